@@ -18,11 +18,15 @@ OFFER_KEY = ("iso", "unit_type", "timestamp")
 OFFERS_SCHEMA = f"iso string, unit_type int, timestamp timestamp_ntz, {doubles(OFFER_MEASURES)}"
 
 
+def with_offer_time(da_offers: DataFrame) -> DataFrame:
+    """Add the ``timestamp`` that an offer's ``begin_time`` spells, null if it is unreadable."""
+    return with_columns_once(da_offers, timestamp=parse_us_time("begin_time"))
+
+
 def check_offers(da_offers: DataFrame) -> DataFrame:
     """Every raw offer with its ``timestamp`` and ``reason``."""
     reason = first_reason(bad_date=F.isnull("timestamp"), missing_value=F.isnull("unit_type"))
-    parsed = with_columns_once(da_offers, timestamp=parse_us_time("begin_time"))
-    return parsed.withColumn("reason", reason)
+    return with_offer_time(da_offers).withColumn("reason", reason)
 
 
 def price_offers(da_offers: DataFrame) -> DataFrame:

@@ -46,6 +46,14 @@ def read_raw(spark: SparkSession, source: str, name: str) -> DataFrame:
     return spark.read.schema(RAW_SCHEMAS[name]).parquet(f"{source}/{name}.parquet")
 
 
+def stream_raw(
+    spark: SparkSession, landing: str, name: str, files_per_batch: int = 1000
+) -> DataFrame:
+    """Follow the Parquet files that land in the folder ``<landing>/<name>.parquet``."""
+    reader = spark.readStream.schema(RAW_SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(f"{landing}/{name}.parquet")
+
+
 def read_raw_tables(spark: SparkSession, source: str, *names: str) -> RawTables:
     """Scans of the named raw tables, or of all seven."""
     return {name: read_raw(spark, source, name) for name in names or RAW_SCHEMAS}
