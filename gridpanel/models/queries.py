@@ -14,14 +14,14 @@ from gridpanel.storage.tables import save_table
 from gridpanel.storage.workspace import materialize, output_folder
 
 
-def observations_from_raw(spark: SparkSession, source: str) -> Observations:
+def _observations(spark: SparkSession, source: str) -> Observations:
     """Build the panel once, and prepare the observations of all markets from that copy."""
     return prepare_observations(materialize(modelled_columns(panel_from_raw(spark, source))))
 
 
 def feature_matrix(spark: SparkSession, source: str) -> DataFrame:
     """Every complete panel hour with its label, split and features, in long form."""
-    return observations_from_raw(spark, source).long_form()
+    return _observations(spark, source).long_form()
 
 
 def shuffle_split(spark: SparkSession, source: str) -> DataFrame:
@@ -36,60 +36,60 @@ def time_split_series(spark: SparkSession, source: str) -> DataFrame:
 
 def linear_regression(spark: SparkSession, source: str) -> DataFrame:
     """The coefficients of the least-squares model with an intercept."""
-    return linear.coefficient_table(spark, linear.fit_linear(observations_from_raw(spark, source)))
+    return linear.coefficient_table(spark, linear.fit_linear(_observations(spark, source)))
 
 
 def ols_summary(spark: SparkSession, source: str) -> DataFrame:
     """Each term of the model without an intercept, with its standard error, test and interval."""
-    return ols.term_tests(observations_from_raw(spark, source))
+    return ols.term_tests(_observations(spark, source))
 
 
 def ols_diagnostics(spark: SparkSession, source: str) -> DataFrame:
     """Goodness of fit and information criteria of the model without an intercept."""
-    return ols.goodness_of_fit(observations_from_raw(spark, source))
+    return ols.goodness_of_fit(_observations(spark, source))
 
 
 def ols_residual_tests(spark: SparkSession, source: str) -> DataFrame:
     """Tests of that model's residuals for serial correlation and normality."""
-    return ols.residual_tests(observations_from_raw(spark, source))
+    return ols.residual_tests(_observations(spark, source))
 
 
 def ridge_alpha_scores(spark: SparkSession, source: str) -> DataFrame:
     """The leave-one-out error of 30 ridge penalties, and the one chosen."""
-    return score_table(spark, fit_ridge(observations_from_raw(spark, source)), "loo_mse")
+    return score_table(spark, fit_ridge(_observations(spark, source)), "loo_mse")
 
 
 def ridge_cv(spark: SparkSession, source: str) -> DataFrame:
     """The ridge coefficients at the cross-validated penalty."""
-    fit = fit_ridge(observations_from_raw(spark, source))
+    fit = fit_ridge(_observations(spark, source))
     return penalized_coefficients(spark, fit).drop("objective")
 
 
 def lasso_alpha_scores(spark: SparkSession, source: str) -> DataFrame:
     """The three-fold error of 30 lasso penalties, and the one chosen."""
-    return score_table(spark, fit_lasso(observations_from_raw(spark, source)), "cv_mse")
+    return score_table(spark, fit_lasso(_observations(spark, source)), "cv_mse")
 
 
 def lasso_cv(spark: SparkSession, source: str) -> DataFrame:
     """The sparse lasso coefficients at the cross-validated penalty."""
-    return penalized_coefficients(spark, fit_lasso(observations_from_raw(spark, source)))
+    return penalized_coefficients(spark, fit_lasso(_observations(spark, source)))
 
 
 def forest_predictions(spark: SparkSession, source: str) -> DataFrame:
     """A random forest's predictions beside the actual values of the held-out hours."""
-    observations = observations_from_raw(spark, source)
+    observations = _observations(spark, source)
     return evaluation.predictions(observations.test, forest.fit_forest(observations)).drop("split")
 
 
 def forest_feature_importance(spark: SparkSession, source: str) -> DataFrame:
     """The 15 features that matter most to the random forest."""
-    return forest.top_features(spark, forest.fit_forest(observations_from_raw(spark, source)))
+    return forest.top_features(spark, forest.fit_forest(_observations(spark, source)))
 
 
 def saved_model_scoring(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Store the linear model, score every complete hour with the reloaded copy, and store that too."""
     folder = output_folder(spark, "saved_model_scoring", output)
-    observations = observations_from_raw(spark, source)
+    observations = _observations(spark, source)
     linear.save_model(spark, linear.fit_linear(observations), folder)
     scored = evaluation.predictions(observations.rows, linear.load_model(spark, folder))
     return save_table(scored, folder, "predictions")
@@ -97,29 +97,29 @@ def saved_model_scoring(spark: SparkSession, source: str, output: str | None = N
 
 def market_linear_fits(spark: SparkSession, source: str) -> DataFrame:
     """Each market's own linear model against the model for all markets."""
-    return evaluation.compare_market_models(observations_from_raw(spark, source))
+    return evaluation.compare_market_models(_observations(spark, source))
 
 
 def monthly_backtest(spark: SparkSession, source: str) -> DataFrame:
     """The linear model's error in every month when it is trained on all earlier hours."""
-    return evaluation.backtest_by_month(observations_from_raw(spark, source))
+    return evaluation.backtest_by_month(_observations(spark, source))
 
 
 def armax_fit(spark: SparkSession, source: str) -> DataFrame:
     """The estimates of the regression with moving-average errors."""
-    series = armax.hourly_series(observations_from_raw(spark, source))
+    series = armax.hourly_series(_observations(spark, source))
     return armax.estimate_table(spark, armax.fit_armax(series))
 
 
 def armax_forecast(spark: SparkSession, source: str) -> DataFrame:
     """That model's one-step-ahead forecasts over the test period."""
-    series = armax.hourly_series(observations_from_raw(spark, source))
+    series = armax.hourly_series(_observations(spark, source))
     return armax.one_step_forecasts(series, armax.fit_armax(series))
 
 
 def market_armax_fits(spark: SparkSession, source: str) -> DataFrame:
     """The moving-average error model fitted separately for every market."""
-    return armax.fit_armax_by_market(armax.hourly_series(observations_from_raw(spark, source)))
+    return armax.fit_armax_by_market(armax.hourly_series(_observations(spark, source)))
 
 
 def trend_band_bootstrap(spark: SparkSession, source: str) -> DataFrame:

@@ -10,6 +10,7 @@ from gridpanel.operators.joins import slice_time
 from gridpanel.panel.build import panel_from_raw, store_panel
 from gridpanel.panel.coverage import input_gaps, inputs_in_overlap
 from gridpanel.sources.raw import read_raw_tables
+from gridpanel.storage.tables import save_csv
 from gridpanel.storage.workspace import output_folder
 
 _EXTRACT = ("actual_load", "forecast_error", "lmp", WIND_OFFER_PRICE, "hh_price", "peak", "wind_share")
@@ -20,6 +21,12 @@ def hourly_panel(spark: SparkSession, source: str) -> DataFrame:
     return panel_from_raw(spark, source)
 
 
+def panel_csv_export(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Store the panel as CSV with headers, for tools that cannot read Parquet, and return that."""
+    folder = output_folder(spark, "panel_csv_export", output)
+    return save_csv(panel_from_raw(spark, source), folder, "panel_csv")
+
+
 def panel_time_slice(
     spark: SparkSession,
     source: str,

@@ -10,9 +10,14 @@ from gridpanel.storage.tables import save_table
 from gridpanel.storage.workspace import output_folder
 
 
+def date_spine(spark: SparkSession, source: str) -> DataFrame:
+    """Every day of each market's run, whether or not a report for it arrived."""
+    return audit.market_days(read_raw(spark, source, "node_prices"))
+
+
 def report_manifest(spark: SparkSession, source: str) -> DataFrame:
     """Every report file that each market should have delivered over its run of days."""
-    return audit.expected_reports(audit.market_days(read_raw(spark, source, "node_prices")))
+    return audit.expected_reports(date_spine(spark, source))
 
 
 def ingest_audit(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

@@ -3,7 +3,7 @@
 import csv
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -12,6 +12,12 @@ from gridpanel.session import small_table
 from gridpanel.storage.tables import CSV_DIALECT
 
 
+def file_details() -> list[Column]:
+    """The ``file_name`` behind a scanned row, and the file's modification time as ``received_at``."""
+    modified = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
+    return [F.col("_metadata.file_name"), modified.alias("received_at")]
+
+
 def read_csv_by_name(
     spark: SparkSession,
     folder: str,
@@ -20,7 +26,7 @@ def read_csv_by_name(
     pattern: str = "*",
     path_columns: tuple[str, ...] = (),
 ) -> DataFrame:
-    """The declared columns of the files in a folder, and the ``file_name`` that each row is from.
+    """The declared columns of the files in a folder, and their `file_details`.
 
     Headings match in snake case and after ``renames``; headings that then collide are refused.
     Other columns, such as an unnamed index, are skipped. ``path_columns`` are read from
@@ -31,14 +37,14 @@ def read_csv_by_name(
     lines = spark.read.text(folder, pathGlobFilter=pattern, recursiveFileLookup=True)
     header = lines.where(F.col("_metadata.file_block_start") == 0).first()
     if header is None:
-        return small_table(spark, [], f"{schema}, file_name string")
+        return small_table(spark, [], f"{schema}, file_name string, received_at timestamp_ntz")
 
     headings = [*next(csv.reader([header.value])), *path_columns]
     names = normalized_names(headings, renames)
     require_columns(names, declared)
-    fields = [StructField(heading, declared.get(name, StringType())) for heading, name in zip(headings, names)]
-    reader = spark.read.schema(StructType(fields)).options(
+    types = [declared.get(name, StringType()) for name in names]
+    reader = spark.read.schema(StructType(list(map(StructField, headings, types)))).options(
         header=True, enforceSchema=False, multiLine=True, pathGlobFilter=pattern, **CSV_DIALECT
     )
-    rows = reader.csv(folder).select("*", "_metadata.file_name").toDF(*names, "file_name")
-    return rows.selectExpr(*(f"`{name}`" for name in declared), "file_name")
+    rows = reader.csv(folder).select("*", *file_details()).toDF(*names, "file_name", "received_at")
+    return rows.selectExpr(*(f"`{name}`" for name in declared), "file_name", "received_at")

@@ -14,7 +14,8 @@ STAGE_RENAMES = {"type": "node_type", "technology": "unit_type"}
 
 def read_stage(spark: SparkSession, folder: str, feed: str) -> DataFrame:
     """One staged feed in that feed's schema. A row-number index goes; a timestamp index stays."""
-    return read_csv_by_name(spark, folder, FEEDS[feed].schema, STAGE_RENAMES).drop("file_name")
+    staged = read_csv_by_name(spark, folder, FEEDS[feed].schema, STAGE_RENAMES)
+    return staged.drop("file_name", "received_at")
 
 
 def stack_stages(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
