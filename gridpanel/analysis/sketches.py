@@ -1,6 +1,6 @@
 """One-pass profiles of the largest raw tables, with quantiles from mergeable sketches."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridpanel.feeds.offers import price_offers
@@ -15,16 +15,21 @@ SKETCH_ACCURACY = 2500
 
 def describe_offers(da_offers: DataFrame, accuracy: int = SKETCH_ACCURACY) -> DataFrame:
     """Exact count, mean and extremes, and approximate quartiles, per unit type and measure."""
-    typed = price_offers(da_offers).where(F.isnotnull("unit_type"))
-    cells = melt(typed, ["unit_type"], OFFER_MEASURES, "measure", "value")
-    quartiles = F.percentile_approx("value", list(QUARTILES.values()), accuracy)
-    return cells.groupBy("unit_type", "measure").agg(
-        F.count("*").alias("n"),
-        F.avg("value").alias("mean"),
-        F.min("value").alias("min"),
-        *(quartiles[index].alias(name) for index, name in enumerate(QUARTILES)),
-        F.max("value").alias("max"),
-    )
+
+    def profile(measure: str) -> Column:
+        quartiles = F.percentile_approx(measure, F.expr(f"array{tuple(QUARTILES.values())}"), accuracy)
+        return F.struct(
+            F.lit(measure).alias("measure"),
+            F.count(measure).alias("n"),
+            F.avg(measure).alias("mean"),
+            F.min(measure).alias("min"),
+            *(quartiles[index].alias(name) for index, name in enumerate(QUARTILES)),
+            F.max(measure).alias("max"),
+        )
+
+    unit_types = price_offers(da_offers).where(F.isnotnull("unit_type")).groupBy("unit_type")
+    profiles = unit_types.agg(F.array(*map(profile, OFFER_MEASURES)).alias("profiles"))
+    return profiles.select("unit_type", F.inline("profiles")).where(F.col("n") > 0)
 
 
 def price_duration_sketch(node_prices: DataFrame, accuracy: int = SKETCH_ACCURACY) -> DataFrame:

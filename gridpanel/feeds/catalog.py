@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -75,8 +76,12 @@ FEEDS = {
 
 
 def build_feeds(raw: RawTables, names: Iterable[str] = FEEDS) -> Feeds:
-    """The named feeds, or all six, as lazy plans over the raw tables."""
-    return {name: FEEDS[name].build(*map(raw.get, FEEDS[name].sources)) for name in names}
+    """The named feeds, or all six, as lazy plans over the raw tables.
+
+    Declaring them takes thousands of short calls into the JVM, so they are declared side by side.
+    """
+    plans = {name: partial(FEEDS[name].build, *map(raw.get, FEEDS[name].sources)) for name in names}
+    return side_by_side(next(iter(raw.values())).sparkSession, plans)
 
 
 def load_feeds(spark: SparkSession, folder: str) -> Feeds:

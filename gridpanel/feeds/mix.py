@@ -11,15 +11,13 @@ from gridpanel.feeds.reasons import count_skipped, first_reason, is_usable
 from gridpanel.functions.clock import hour_start, market_time
 from gridpanel.functions.measures import generation_total
 from gridpanel.functions.parsing import (
-    cell,
     csv_cells,
     parse_decimal,
     parse_hour_ending,
     parse_iso_date,
     strip,
-    unquote,
 )
-from gridpanel.market import DAILY_MIX_START, FUELS, HOUR_KEY, MIX_ARCHIVE_END
+from gridpanel.market import DAILY_MIX_START, FUELS, HOUR_KEY, MATCH_KEY, MIX_ARCHIVE_END
 from gridpanel.operators.columns import with_columns_once
 from gridpanel.sources.names import archive_name
 from gridpanel.sources.raw import doubles
@@ -62,39 +60,40 @@ def check_daily_mix(reports: DataFrame, layouts: Sequence[MixLayout] = MIX_LAYOU
     A report that is empty, or has other names in that place, gives one row.
     """
     described = [name for name in reports.columns if name != "body"]
-    layout = F.col("layout")
-    header = csv_cells(F.get("lines", layout["header_line"]))
-    fuel_headings = F.slice(header, layout["first_fuel_cell"] + 1, len(FUELS))
-    fits = F.sort_array("headings").eqNullSafe(F.lit(sorted(FUELS)))
-    body = data_lines(F.col("lines"), layout["header_line"], layout["footer_lines"])
-    lines = (
+    header_line, first_fuel_cell = F.col("layout.header_line"), F.col("layout.first_fuel_cell")
+    headings = F.slice(csv_cells(F.get("lines", header_line)), first_fuel_cell + 1, len(FUELS))
+    fuel_cells = [
+        f"int(layout.first_fuel_cell + array_position(headings, '{fuel}') - 1) AS {fuel}_cell"
+        for fuel in FUELS
+    ]
+    laid_out = (
         reports.select(
             *described,
             report_lines("body").alias("lines"),
             _layout_on(F.col("report_date"), layouts).alias("layout"),
         )
-        .withColumn("headings", F.transform(fuel_headings, lambda name: F.lower(unquote(name))))
-        .withColumns({"fits": fits, "blank": F.size("lines") == 0})
-        .withColumn("line", F.explode_outer(F.when(F.col("fits"), body)))
-        .withColumn("cells", csv_cells(F.col("line")))
+        .withColumn("headings", F.transform(headings, lambda name: F.lower(strip(name))))
+        .selectExpr(
+            "*",
+            f"sort_array(headings) <=> sort_array(array{FUELS}) AS fits",
+            "size(lines) = 0 AS blank",
+            *fuel_cells,
+        )
     )
 
-    def output_of(fuel: Column) -> Column:
-        index = layout["first_fuel_cell"] + F.array_position("headings", fuel) - 1
-        return parse_decimal(cell("cells", index.cast("int")))
-
+    body = data_lines(F.col("lines"), header_line, F.col("layout.footer_lines"))
+    lines = laid_out.withColumn("line", F.explode_outer(F.when(F.col("fits"), body)))
+    parsed = with_columns_once(
+        lines.withColumn("cells", csv_cells(F.col("line"))),
+        timestamp=hour_start(F.col("report_date"), parse_hour_ending(F.get("cells", 0))),
+    )
+    outputs = [parse_decimal(F.expr(f"get(cells, {fuel}_cell)")).alias(fuel) for fuel in FUELS]
     reason = first_reason(
-        bad_header=~F.col("fits") & ~F.col("blank"),
+        bad_header=F.expr("NOT fits AND NOT blank"),
         no_data=F.isnull("line"),
         bad_hour=F.isnull("timestamp"),
     )
-    parsed = with_columns_once(
-        lines,
-        timestamp=hour_start(F.col("report_date"), parse_hour_ending(cell("cells", 0))),
-        outputs=F.transform(F.expr(f"array{FUELS}"), output_of),
-    )
-    fuels = [f"outputs[{index}] AS {fuel}" for index, fuel in enumerate(FUELS)]
-    return parsed.withColumn("reason", reason).selectExpr(*described, "timestamp", *fuels, "reason")
+    return parsed.select(*described, "timestamp", *outputs, reason.alias("reason"))
 
 
 def scan_daily_mix(report_files: DataFrame, layouts: Sequence[MixLayout] = MIX_LAYOUTS) -> DataFrame:
@@ -168,7 +167,7 @@ def combine_mix(
     return (
         daily.select(*HOUR_KEY, *FUELS, F.lit(True).alias("daily"))
         .unionByName(archive.select(*HOUR_KEY, *FUELS, F.lit(False).alias("daily")))
-        .withColumn("has_daily", F.max("daily").over(Window.partitionBy(*HOUR_KEY)))
+        .withColumn("has_daily", F.max("daily").over(Window.partitionBy(*MATCH_KEY)))
         .where(F.col("daily") | ~F.col("has_daily"))
         .select(*HOUR_KEY, *FUELS, generation_total().alias("total"))
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from gridpanel.feeds.reasons import count_skipped, first_reason, is_usable
 from gridpanel.functions.measures import offer_price, offered_mw
 from gridpanel.functions.parsing import parse_us_time
-from gridpanel.market import HOUR_KEY, OFFER_LIMITS, OFFER_MEASURES, TECHNOLOGIES
+from gridpanel.market import MATCH_KEY, OFFER_LIMITS, OFFER_MEASURES, TECHNOLOGIES
 from gridpanel.operators.columns import snake_case, with_columns_once
 from gridpanel.sources.names import report_name
 from gridpanel.sources.raw import doubles
@@ -63,7 +63,7 @@ def add_offer_totals(totals: DataFrame) -> DataFrame:
     which the pivot and the joins of the panel then reuse.
     """
     summed = ("price_sum", "price_count", *OFFER_LIMITS, "offer_count")
-    hours = totals.repartition(*HOUR_KEY).groupBy(*OFFER_KEY)
+    hours = totals.repartition(*MATCH_KEY).groupBy(*OFFER_KEY)
     return hours.agg(
         F.expr("coalesce(try_divide(sum(price_sum), sum(price_count)), 0) AS wavg_price"),
         *(F.expr(f"sum({name}) AS {name}") for name in summed),
@@ -79,9 +79,16 @@ def hourly_offers(da_offers: DataFrame) -> DataFrame:
     return add_offer_totals(offer_totals(da_offers)).select(*OFFER_KEY, *OFFER_MEASURES)
 
 
+def tally_offers(da_offers: DataFrame, *sums: Column) -> DataFrame:
+    """Each report's offers counted into ``copies`` that share a verdict, and only then checked."""
+    any_type = F.when(F.isnotnull("unit_type"), 0).alias("unit_type")
+    alike = da_offers.groupBy("iso", "report_date", "begin_time", any_type)
+    return check_offers(alike.agg(F.count("*").alias("copies"), *sums))
+
+
 def skipped_offers(da_offers: DataFrame) -> DataFrame:
     """The unusable offers, counted by report and reason."""
-    return count_skipped(check_offers(da_offers), report_name("offers", F.col("report_date")))
+    return count_skipped(tally_offers(da_offers), report_name("offers", F.col("report_date")))
 
 
 def technology_name(unit_type: Column) -> Column:
@@ -109,9 +116,10 @@ def pack_offers(offers: DataFrame, unit_types: Iterable[int] = TECHNOLOGIES) ->
     only the unit types that it has, and is narrow enough for Spark to compile the joins. A map
     holds at most the given ``unit_types``; an hour that has none of them stays, with an empty one.
     """
-    entry = F.struct("unit_type", F.struct(*OFFER_MEASURES))
-    wanted = F.when(F.col("unit_type").isin(*unit_types), entry)
-    return offers.groupBy(*HOUR_KEY).agg(F.map_from_entries(F.collect_list(wanted)).alias("offers"))
+    wanted = f"unit_type IN ({', '.join(map(str, unit_types)) or 'NULL'})"
+    entry = f"struct(unit_type, struct({', '.join(OFFER_MEASURES)}))"
+    packed = F.expr(f"map_from_entries(collect_list({entry}) FILTER (WHERE {wanted})) AS offers")
+    return offers.groupBy(*MATCH_KEY).agg(packed)
 
 
 def offer_cells(unit_types: Iterable[int] = TECHNOLOGIES) -> dict[str, str]:

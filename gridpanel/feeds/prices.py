@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridpanel.feeds.reasons import count_skipped, first_reason
-from gridpanel.market import HOUR_KEY
+from gridpanel.market import HOUR_KEY, MATCH_KEY
 from gridpanel.operators.reshape import unpivot_hours
 from gridpanel.sources.names import report_name
 
@@ -44,9 +44,10 @@ def hourly_hub_prices(node_prices: DataFrame, price_hubs: DataFrame) -> DataFram
 
 def average_hubs(hub_prices: DataFrame) -> DataFrame:
     """Each market's plain mean ``lmp`` per hour, and the number of ``prices`` behind it."""
-    return hub_prices.groupBy(*HOUR_KEY).agg(
+    means = hub_prices.groupBy(*MATCH_KEY).agg(
         F.count("lmp").alias("prices"), F.avg("lmp").alias("lmp")
     )
+    return means.select(*HOUR_KEY, "prices", "lmp")
 
 
 def skipped_prices(node_prices: DataFrame) -> DataFrame:

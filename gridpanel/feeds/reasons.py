@@ -20,6 +20,16 @@ def is_usable() -> Column:
     return F.col("reason") == OK
 
 
+def raw_rows(checked: DataFrame) -> Column:
+    """How many raw rows a checked row stands for: its ``copies`` if like rows were counted first."""
+    return F.col("copies") if "copies" in checked.columns else F.lit(1)
+
+
+def count_usable(checked: DataFrame) -> Column:
+    """Aggregate checked rows to the number of ``usable_rows`` that they stand for."""
+    return F.sum(F.when(is_usable(), raw_rows(checked)).otherwise(0)).alias("usable_rows")
+
+
 def count_skipped(checked: DataFrame, report: Column) -> DataFrame:
     """How many checked rows each market's reports lose for each reason.
 
@@ -28,5 +38,5 @@ def count_skipped(checked: DataFrame, report: Column) -> DataFrame:
     return (
         checked.where(~is_usable())
         .groupBy("iso", report.alias("report"), "reason")
-        .agg(F.count("*").alias("skipped"))
+        .agg(F.sum(raw_rows(checked)).alias("skipped"))
     )

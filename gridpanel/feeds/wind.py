@@ -5,13 +5,7 @@ from pyspark.sql import functions as F
 
 from gridpanel.feeds.reasons import count_skipped, first_reason, is_usable
 from gridpanel.functions.clock import hour_start
-from gridpanel.functions.parsing import (
-    cell,
-    csv_cells,
-    parse_decimal,
-    parse_hour_ending,
-    parse_us_date,
-)
+from gridpanel.functions.parsing import csv_cells, parse_decimal, parse_hour_ending, parse_us_date
 from gridpanel.operators.columns import with_columns_once
 from gridpanel.operators.ordering import keep_greatest
 from gridpanel.sources.text import DELIVERY_ORDER, data_lines, dated_reports, report_lines
@@ -31,8 +25,8 @@ def check_wind(reports: DataFrame, header_line: int = 4, footer_lines: int = 1)
     )
     parsed = with_columns_once(
         lines.withColumn("cells", csv_cells(F.col("line"))),
-        day=parse_us_date(cell("cells", 0)),
-        hour=parse_hour_ending(cell("cells", 1)),
+        day=parse_us_date(F.get("cells", 0)),
+        hour=parse_hour_ending(F.get("cells", 1)),
     )
     reason = first_reason(
         no_data=F.isnull("line"),
@@ -43,7 +37,7 @@ def check_wind(reports: DataFrame, header_line: int = 4, footer_lines: int = 1)
     return parsed.select(
         *described,
         hour_start(F.col("day"), F.col("hour")).alias("timestamp"),
-        parse_decimal(cell("cells", 2)).alias("wind_gen"),
+        parse_decimal(F.get("cells", 2)).alias("wind_gen"),
         reason.alias("reason"),
     )
 

@@ -16,11 +16,22 @@ _ISO_DATE = rf"{_YEAR}-(\d\d)-(\d\d)"
 _DATE_KEY = rf"{_YEAR}(\d\d)(\d\d)"
 _CLOCK = r"((?:[01]?\d|2[0-3]):[0-5]?\d(?::[0-5]?\d)?)"
 _HOUR_ENDING = r"\+?0*([1-9]|1\d|2[0-4])(?:\.0*)?"
-_DECIMAL = r"([+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?)"
+_DECIMAL = r"\A\s*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*+\z"
+
+# Text that is shaped like 06/09/2016 07:00:00, rearranged for a cast, which vets its digits.
+_PADDED_HOUR = """
+    CASE WHEN octet_length({text}) = 19 AND endswith({text}, ':00:00') AND instr({text}, '0000') = 0
+          AND substr({text}, 3, 1) = '/' AND substr({text}, 6, 1) = '/' AND instr({text}, ' ') = 11
+         THEN concat(substr({text}, 7, 4), '-', substr({text}, 1, 2), '-', substr({text}, 4, 2),
+                     substr({text}, 11, 9)) END
+"""
 
 # A comma and the cell after it. A quoted cell may hold commas and doubled quotes.
 _CSV_CELL = r',((?:"[^"]*+(?:""[^"]*+)*+)?[^,]*+)'
 
+# A quoted cell's opening quote, a doubled quote inside it, or its closing quote.
+_QUOTING = r'\A"|"(")|"(?=\s*\z)'
+
 
 def _respell(text: Column | str, pattern: str, template: str) -> Column:
     """Fill ``template`` from ``pattern``. Other text leaves its groups empty, so no cast takes it."""
@@ -42,9 +53,14 @@ def parse_date_key(text: Column | str) -> Column:
     return _respell(text, _DATE_KEY, "$1-$2-$3").try_cast("date")
 
 
-def parse_us_time(text: Column | str) -> Column:
-    """A zone-less time written ``06/09/2016 07:00:00`` or ``6/9/2016 7:00``."""
-    return _respell(text, f"{_US_DATE} {_CLOCK}", "$3-$1-$2 $4").try_cast("timestamp_ntz")
+def parse_us_time(column: str) -> Column:
+    """A zone-less time written ``06/09/2016 07:00:00`` or ``6/9/2016 7:00``.
+
+    Most offers state a zero-padded whole hour, which is cut apart by position without the pattern.
+    """
+    padded_hour = F.expr(_PADDED_HOUR.format(text=f"`{column}`")).try_cast("timestamp_ntz")
+    any_time = _respell(column, f"{_US_DATE} {_CLOCK}", "$3-$1-$2 $4").try_cast("timestamp_ntz")
+    return F.coalesce(padded_hour, any_time)
 
 
 def parse_hour_ending(text: Column | str) -> Column:
@@ -52,16 +68,10 @@ def parse_hour_ending(text: Column | str) -> Column:
     return _respell(text, _HOUR_ENDING, "$1").try_cast("int")
 
 
-def parse_decimal(text: Column | str) -> Column:
+def parse_decimal(text: Column) -> Column:
     """A finite decimal number."""
-    number = _respell(text, _DECIMAL, "$1").try_cast("double")
-    return F.when(F.abs(number) < float("inf"), number)
-
-
-def csv_cells(line: Column) -> Column:
-    """The cells of one CSV line as an array, however many there are. Read them with `cell`."""
-    quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CSV_CELL))
-    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
+    number = text.try_cast("double")
+    return F.when(text.rlike(_DECIMAL) & (F.abs(number) < float("inf")), number)
 
 
 def strip(text: Column | str) -> Column:
@@ -69,11 +79,11 @@ def strip(text: Column | str) -> Column:
     return F.btrim(text, F.lit(string.whitespace))
 
 
-def unquote(text: Column) -> Column:
-    """A cell without its padding and enclosing quotes."""
-    return strip(F.regexp_replace(text, r'\A"(.*)"\s*\z', "$1"))
+def csv_cells(line: Column) -> Column:
+    """The cells of one CSV line as an array, however many there are, unquoted but still padded."""
 
+    def unquote(cell: Column) -> Column:
+        return F.when(cell.startswith('"'), F.regexp_replace(cell, _QUOTING, "$1")).otherwise(cell)
 
-def cell(cells: Column | str, index: Column | int) -> Column:
-    """The bare text of the cell at a position counted from 0, or null if the line is too short."""
-    return unquote(F.get(cells, index))
+    cells = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CSV_CELL))
+    return F.when(line.contains('"'), F.transform(cells, unquote)).otherwise(F.split(line, ","))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from gridpanel.feeds.load import LOAD_SCHEMA, check_load
 from gridpanel.feeds.reasons import is_usable
-from gridpanel.storage.versioned import VersionedTable, by_month
+from gridpanel.storage.versioned import VersionedTable, by_month, stacked
 
 _KEY = ("iso", "region", "timestamp")
 
@@ -35,7 +35,7 @@ def merge_load_reports(output: str, batch: str, load_history: DataFrame) -> bool
     """Merge a batch of raw reports, unless a batch of that name is already in."""
     usable = check_load(load_history).where(is_usable())
     changes = _settle(usable.withColumn("report_dates", F.array("report_date")))
-    return load_table(load_history.sparkSession, output).merge(batch, changes, _settle)
+    return load_table(load_history.sparkSession, output).merge(batch, changes, stacked(_settle))
 
 
 def stored_load(spark: SparkSession, output: str) -> DataFrame:

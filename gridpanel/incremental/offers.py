@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gridpanel.feeds.offers import OFFERS_SCHEMA, add_offer_totals, offer_totals
-from gridpanel.storage.versioned import VersionedTable, by_month
+from gridpanel.storage.versioned import VersionedTable, by_month, stacked
 
 # The sum and count behind each mean price are stored too, because means cannot be added.
 _SCHEMA = (
@@ -20,7 +20,8 @@ def offer_table(spark: SparkSession, output: str) -> VersionedTable:
 def upsert_offers(output: str, batch: str, da_offers: DataFrame) -> bool:
     """Add a batch of raw offers to their hours, unless a batch of that name is already in."""
     totals = add_offer_totals(offer_totals(da_offers))
-    return offer_table(da_offers.sparkSession, output).merge(batch, totals, add_offer_totals)
+    table = offer_table(da_offers.sparkSession, output)
+    return table.merge(batch, totals, stacked(add_offer_totals))
 
 
 def stored_offers(spark: SparkSession, output: str) -> DataFrame:

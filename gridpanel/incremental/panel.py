@@ -36,10 +36,8 @@ def start_panel(output: str, raw: RawTables) -> bool:
     """Store the panel of all that is known so far. Returns false if that was already done."""
     spark, batch = raw["da_offers"].sparkSession, "start"
     upsert_offers(output, batch, raw["da_offers"])
-    stored_offers = offer_table(spark, output).read()
-    panel = build_panel({**build_feeds(raw), "offers": stored_offers})
-    days = _days(stored_offers).distinct()
-    return panel_table(spark, output).rewrite(batch, _at_midnight(days), lambda _: panel)
+    panel = build_panel({**build_feeds(raw), "offers": offer_table(spark, output).read()})
+    return panel_table(spark, output).merge(batch, panel, DataFrame.unionByName)
 
 
 def refresh_panel(output: str, batch: str, known: RawTables, arrived: RawTables) -> bool:
@@ -50,7 +48,10 @@ def refresh_panel(output: str, batch: str, known: RawTables, arrived: RawTables)
     """
     spark = known["price_hubs"].sparkSession
     table = panel_table(spark, output)
-    if not arrived or batch in table.applied_batches():
+    applied = table.applied_batches()
+    if not applied:
+        raise ValueError(f"{output} holds no panel to refresh; start one first")
+    if not arrived or batch in applied:
         return False
     whole = {**known, **{name: known[name].unionByName(rows) for name, rows in arrived.items()}}
     steps = {"days": lambda: materialize(stack(_affected_days(known, arrived, whole)).distinct())}
@@ -58,12 +59,15 @@ def refresh_panel(output: str, batch: str, known: RawTables, arrived: RawTables)
         steps["offers"] = lambda: upsert_offers(output, batch, arrived["da_offers"])
     days = side_by_side(spark, steps)["days"]
 
-    def replace_days(stored: DataFrame) -> DataFrame:
-        kept = stored.withColumn("day", F.to_date("timestamp")).join(days, ["iso", "day"], "left_anti")
-        rebuilt = build_panel(_feeds_on(days, whole, offer_table(spark, output)))
-        return kept.drop("day").unionByName(rebuilt)
+    def replace_days(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
+        return _joined_by_day(stored, days, "left_anti").unionByName(rebuilt)
 
-    return table.rewrite(batch, _at_midnight(days), replace_days)
+    rebuilt = build_panel(_feeds_on(days, whole, offer_table(spark, output)))
+    return table.merge(batch, rebuilt, replace_days, also=table.partitions_of(_at_midnight(days)))
+
+
+def _joined_by_day(hours: DataFrame, days: DataFrame, how: str) -> DataFrame:
+    return hours.withColumn("day", F.to_date("timestamp")).join(days, ["iso", "day"], how).drop("day")
 
 
 def _days(rows: DataFrame, moment: str = "timestamp") -> DataFrame:
@@ -137,6 +141,6 @@ def _feeds_on(days: DataFrame, raw: RawTables, stored_offers: VersionedTable) ->
         "wind": wind.hourly_wind(report_files),
         "lmp": prices.hourly_hub_prices(node_prices, raw["price_hubs"]),
         "mix": mix.combine_mix(mix_reports, thinned(raw["fuel_archive"], "iso")),
-        "offers": months.withColumn("day", F.to_date("timestamp")).join(days, ["iso", "day"], "left_semi"),
+        "offers": _joined_by_day(months, days, "left_semi"),
         "gas": gas.daily_gas(thinned(raw["gas_quotes"], "iso")),
     }

@@ -5,6 +5,9 @@ from datetime import date
 # One market and one hour. Timestamps are zone-less market time and mark the start of the hour.
 HOUR_KEY = ("iso", "timestamp")
 
+# The same key as the panel's inputs are shuffled and sorted by. The hour settles most comparisons.
+MATCH_KEY = ("timestamp", "iso")
+
 HOURS_ENDING = range(1, 25)
 HOUR_COLUMNS = tuple(f"he_{hour}" for hour in HOURS_ENDING)
 

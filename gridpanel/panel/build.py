@@ -7,9 +7,9 @@ from gridpanel.feeds.catalog import Feeds, build_feeds
 from gridpanel.feeds.gas import fill_gas_hours
 from gridpanel.feeds.offers import offer_cells, pack_offers
 from gridpanel.feeds.prices import average_hubs
-from gridpanel.functions.clock import peak_flag
+from gridpanel.functions.clock import hour_number, peak_flag
 from gridpanel.functions.measures import forecast_error, wind_share
-from gridpanel.market import FUELS, HOUR_KEY
+from gridpanel.market import FUELS, HOUR_KEY, MATCH_KEY
 from gridpanel.operators.joins import align
 from gridpanel.sources.raw import doubles, read_raw_tables
 from gridpanel.storage.tables import load_table, save_table
@@ -52,10 +52,15 @@ def panel_inputs(feeds: Feeds) -> dict[str, DataFrame]:
 def build_panel(feeds: Feeds) -> DataFrame:
     """One row per market and hour that all six feeds cover, and more where a feed repeats it.
 
-    All five joins share one partitioning by market and hour, which spreads even the largest
-    market evenly.
+    The inputs are partitioned by market and hour, which spreads even the largest market evenly.
+    Five of them have a bounded number of rows per hour and share one shuffle. The load has no such
+    bound, so it joins last and by the hour's number: a new key gives both sides a shuffle of their
+    own, which is what adaptive execution needs to split a hot hour over many tasks.
     """
-    matched = align(list(panel_inputs(feeds).values()), HOUR_KEY)
+    inputs = panel_inputs(feeds)
+    load, hour = inputs.pop("load"), hour_number("timestamp")
+    others = align(list(inputs.values()), MATCH_KEY).withColumn("hour", hour)
+    matched = align([load.withColumn("hour", hour).drop("timestamp"), others], ["hour", "iso"])
     derived = matched.withColumns({"peak": peak_flag("timestamp"), "wind_share": wind_share()})
     measured = [_OFFER_CELLS.get(name, name) for name in _MEASURED]
     return derived.selectExpr(*HOUR_KEY, *measured, "peak", "wind_share")

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from gridpanel.feeds.load import check_load
 from gridpanel.feeds.mix import check_archive, check_daily_mix
-from gridpanel.feeds.offers import check_offers
+from gridpanel.feeds.offers import tally_offers
 from gridpanel.feeds.prices import check_prices
-from gridpanel.feeds.reasons import is_usable
+from gridpanel.feeds.reasons import count_usable
 from gridpanel.feeds.wind import check_wind
 from gridpanel.functions.clock import days_between
 from gridpanel.market import DAILY_MIX_START, MIX_ARCHIVE_END
@@ -58,12 +58,12 @@ def delivered_reports(raw: RawTables) -> DataFrame:
     """Every report found in the raw tables, by its ``file_name``, with its ``usable_rows``."""
 
     def tally(checked: DataFrame, report: str, name: Column) -> DataFrame:
-        counted = checked.groupBy("iso", report).agg(F.count_if(is_usable()).alias("usable_rows"))
+        counted = checked.groupBy("iso", report).agg(count_usable(checked))
         return counted.select("iso", name.alias("file_name"), "usable_rows")
 
     dated = {
         "lmp": check_prices(raw["node_prices"]),
-        "offers": check_offers(raw["da_offers"]),
+        "offers": tally_offers(raw["da_offers"]),
         "load": check_load(raw["load_history"]),
         "wind": check_wind(latest_deliveries(raw["report_files"], "wind")),
         "mix": check_daily_mix(latest_deliveries(raw["report_files"], "mix")),

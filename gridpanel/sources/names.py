@@ -18,8 +18,7 @@ ARCHIVE_NAME = "Historical_Gen_Fuel_Mix_%04d.xls"
 
 def report_name(feed: str, day: Column) -> Column:
     """The name of a feed's report for a day."""
-    parts = (F.year(day), F.month(day), F.dayofmonth(day))
-    return F.format_string(f"%04d%02d%02d{REPORT_SUFFIXES[feed]}", *parts)
+    return F.concat(F.replace(day.cast("string"), F.lit("-")), F.lit(REPORT_SUFFIXES[feed]))
 
 
 def archive_name(year: Column) -> Column:

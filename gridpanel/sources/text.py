@@ -30,8 +30,8 @@ def latest_deliveries(report_files: DataFrame, feed: str) -> DataFrame:
 
 
 def report_lines(body: Column | str) -> Column:
-    """The array of a report's non-blank lines, which may end in LF or CRLF. Null has none."""
-    lines = F.split(F.coalesce(body, F.lit("")), r"\r?\n")
+    """The array of a report's non-blank lines, none for null. The CR of a CRLF stays as padding."""
+    lines = F.split(F.coalesce(body, F.lit("")), "\n")
     return F.filter(lines, lambda line: line.rlike(r"\S"))
 
 

@@ -1,13 +1,13 @@
 """A partitioned Parquet table that takes each named batch of changes exactly once.
 
-A batch writes fresh copies of the partitions that it touches into a new folder, and then publishes
+A batch writes fresh copies of the partitions that it touches into new folders, and then publishes
 one small commit file that says where every partition now lives. Nothing is overwritten, so a stop
 at any moment leaves the last finished state readable. A table expects one writer at a time.
 """
 
 import json
 import re
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from gridpanel.session import small_table
 from gridpanel.storage import files
 
-Transform = Callable[[DataFrame], DataFrame]
+Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 _COMMIT_NAME = re.compile(r"\d{10}\.json")
 
@@ -26,6 +26,11 @@ def by_month(moment: str) -> Column:
     return F.year(moment) * 100 + F.month(moment)
 
 
+def stacked(reduce: Callable[[DataFrame], DataFrame]) -> Combine:
+    """The way to combine that stacks the changes on the stored rows and reduces the whole."""
+    return lambda stored, changes: reduce(stored.unionByName(changes))
+
+
 class VersionedTable:
     """The table in ``folder``, whose rows the expression ``partition`` assigns to whole numbers.
 
@@ -49,45 +54,41 @@ class VersionedTable:
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """A snapshot of the table, or of some of its partitions. Later batches do not change it."""
         locations = self._last_commit()["partitions"]
-        wanted = locations.keys() if partitions is None else locations.keys() & set(partitions)
-        if not wanted:
-            return small_table(self.spark, [], self.schema)
-        paths = [f"{self.folder}/{locations[partition]}" for partition in sorted(wanted)]
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        return self._scan(locations, locations if partitions is None else partitions)
 
-    def rewrite(self, batch: str, touched: DataFrame, update: Transform) -> bool:
-        """Replace the partitions of the ``touched`` rows by ``update`` of what they hold now.
+    def merge(
+        self, batch: str, changes: DataFrame, combine: Combine, also: Iterable[str] = ()
+    ) -> bool:
+        """Take in a batch unless the table already holds its name, and return whether it was new.
 
-        ``update`` must stay within those partitions. Returns whether the batch was new.
+        Changes that open a new partition are stored as they are. A partition that has both stored
+        rows and changes becomes ``combine(stored, changes)``, and so do those named in ``also``,
+        which lets a batch remove rows. Combining must keep rows in their partition.
         """
         commit = self._last_commit()
         if batch in commit["batches"]:
             return False
-        version, locations = f"{len(commit['batches']):010d}", commit["partitions"]
-        touched.persist()
-        try:
-            if partitions := self.partitions_of(touched):
-                written = self._write(update(self.read(partitions)), f"{version}-{uuid4().hex[:8]}")
-                if strays := written.keys() - set(partitions):
-                    raise ValueError(f"batch {batch} wrote to untouched partitions {sorted(strays)}")
-                locations = {key: locations[key] for key in locations.keys() - set(partitions)}
-                locations.update(written)
-        finally:
-            touched.unpersist()
+        version = f"{len(commit['batches']):010d}"
+        stored, staged = commit["partitions"], self._write(changes, version)
+        shared = stored.keys() & {*staged, *also}
+        locations = {key: path for key, path in (stored | staged).items() if key not in shared}
+        if shared:
+            rows = combine(self._scan(stored, shared), self._scan(staged, shared))
+            combined = self._write(rows, version)
+            if strays := combined.keys() - shared:
+                raise ValueError(f"batch {batch} moved rows to the partitions {sorted(strays)}")
+            locations |= combined
+
         commit = {"batches": [*commit["batches"], batch], "partitions": locations}
         text = json.dumps(commit, indent=1, sort_keys=True)
         files.publish_text(self.spark, f"{self.folder}/commits/{version}.json", text)
         return True
 
-    def merge(self, batch: str, changes: DataFrame, combine: Transform) -> bool:
-        """Stack ``changes`` on the stored rows of their partitions, and store ``combine`` of that."""
-        return self.rewrite(batch, changes, lambda stored: combine(stored.unionByName(changes)))
-
     def superseded_folders(self) -> list[str]:
-        """The data folders that only older snapshots use, for a retention job to remove."""
+        """The data folders that the latest snapshot does not use, for a retention job to remove."""
         in_use = set(self._last_commit()["partitions"].values())
-        attempts = files.list_names(self.spark, f"{self.folder}/data")
-        found = (path for attempt in attempts for path in self._locations(attempt).values())
+        writes = files.list_names(self.spark, f"{self.folder}/data")
+        found = (path for write in writes for path in self._locations(write).values())
         return [f"{self.folder}/{path}" for path in found if path not in in_use]
 
     def _last_commit(self) -> dict:
@@ -97,16 +98,23 @@ class VersionedTable:
             return {"batches": [], "partitions": {}}
         return json.loads(files.read_text(self.spark, f"{folder}/{names[-1]}"))
 
-    def _write(self, rows: DataFrame, attempt: str) -> dict[str, str]:
+    def _scan(self, locations: Mapping[str, str], partitions: Iterable[str]) -> DataFrame:
+        paths = [f"{self.folder}/{locations[key]}" for key in sorted(partitions) if key in locations]
+        if not paths:
+            return small_table(self.spark, [], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def _write(self, rows: DataFrame, version: str) -> dict[str, str]:
+        write = f"{version}-{uuid4().hex[:8]}"
         # Rebalancing gives a small partition one file, and splits a large one over several tasks.
         labelled = rows.withColumn("part", self.partition).hint("rebalance", "part")
-        labelled.write.partitionBy("part").parquet(f"{self.folder}/data/{attempt}")
-        return self._locations(attempt)
+        labelled.write.partitionBy("part").parquet(f"{self.folder}/data/{write}")
+        return self._locations(write)
 
-    def _locations(self, attempt: str) -> dict[str, str]:
-        names = files.list_names(self.spark, f"{self.folder}/data/{attempt}")
+    def _locations(self, write: str) -> dict[str, str]:
+        names = files.list_names(self.spark, f"{self.folder}/data/{write}")
         return {
-            name.removeprefix("part="): f"data/{attempt}/{name}"
+            name.removeprefix("part="): f"data/{write}/{name}"
             for name in names
             if name.startswith("part=")
         }

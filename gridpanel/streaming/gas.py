@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gridpanel.feeds.gas import GAS_SCHEMA, dated_quotes, hours_in_force, quote_spans, settle_quotes
 from gridpanel.market import HOUR_KEY
-from gridpanel.storage.versioned import VersionedTable, by_month
+from gridpanel.storage.versioned import VersionedTable, by_month, stacked
 from gridpanel.streaming.runner import start_stream
 
 
@@ -20,6 +20,10 @@ def _hour_table(spark: SparkSession, output: str) -> VersionedTable:
     return VersionedTable(spark, f"{output}/gas_hours", schema, by_month("timestamp"))
 
 
+def _replace_hours(stored: DataFrame, revised: DataFrame) -> DataFrame:
+    return stored.join(revised.hint("merge"), list(HOUR_KEY), "left_anti").unionByName(revised)
+
+
 def apply_quotes(output: str, batch: str, gas_quotes: DataFrame) -> bool:
     """Settle a batch against the stored daily quotes, then revise the hours next to its dates.
 
@@ -28,17 +32,13 @@ def apply_quotes(output: str, batch: str, gas_quotes: DataFrame) -> bool:
     """
     spark, arrived = gas_quotes.sparkSession, dated_quotes(gas_quotes)
     quotes = _quote_table(spark, output)
-    quotes.merge(batch, arrived, settle_quotes)
+    quotes.merge(batch, settle_quotes(arrived), stacked(settle_quotes))
 
     quoted_days = arrived.groupBy("iso", "date").agg(F.lit(True).alias("arrived"))
-    next_arrived = F.lead("arrived").over(Window.partitionBy("iso").orderBy("date"))
     spans = quote_spans(quotes.read().join(quoted_days, ["iso", "date"], "left"))
-    revised = hours_in_force(spans.withColumn("revise", F.col("arrived") | next_arrived).where("revise"))
-
-    def revise(stored: DataFrame) -> DataFrame:
-        return stored.join(revised, list(HOUR_KEY), "left_anti").unionByName(revised)
-
-    return _hour_table(spark, output).rewrite(batch, revised, revise)
+    next_arrived = F.lead("arrived").over(Window.partitionBy("iso").orderBy("date"))
+    affected = spans.withColumn("affected", F.col("arrived") | next_arrived).where("affected")
+    return _hour_table(spark, output).merge(batch, hours_in_force(affected), _replace_hours)
 
 
 def follow_gas_quotes(gas_quotes: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:

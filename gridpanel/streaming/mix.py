@@ -25,16 +25,18 @@ def _mix_table(spark: SparkSession, output: str) -> VersionedTable:
     return VersionedTable(spark, f"{output}/daily_mix", _SCHEMA, by_month("report_date"))
 
 
+def _keep_latest(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """All lines of each report's latest delivery. One that is on both sides counts once."""
+    both = stack_labelled({"arrived": arrived, "stored": stored}, "side")
+    order = [*map(F.desc, DELIVERY_ORDER), "side"]
+    rank = F.rank().over(Window.partitionBy("iso", "report_date").orderBy(*order))
+    return both.withColumn("rank", rank).where(F.col("rank") == 1).drop("rank", "side")
+
+
 def load_mix_deliveries(output: str, batch: str, report_files: DataFrame) -> bool:
     """Store the lines of each delivered report, unless a later delivery of it is already stored."""
     arrived = check_daily_mix(latest_deliveries(report_files, "mix"))
-    deliveries = Window.partitionBy("iso", "report_date").orderBy(*map(F.desc, DELIVERY_ORDER), "side")
-
-    def keep_latest(stored: DataFrame) -> DataFrame:
-        both = stack_labelled({"arrived": arrived, "stored": stored}, "side")
-        return both.withColumn("rank", F.rank().over(deliveries)).where("rank = 1").drop("rank", "side")
-
-    return _mix_table(report_files.sparkSession, output).rewrite(batch, arrived, keep_latest)
+    return _mix_table(report_files.sparkSession, output).merge(batch, arrived, _keep_latest)
 
 
 def follow_mix_reports(

@@ -8,7 +8,7 @@ from gridpanel.feeds.offers import usable_offers
 from gridpanel.feeds.prices import hourly_hub_prices
 from gridpanel.market import HOUR_KEY, WIND_OFFER_PRICE, WIND_UNIT_TYPE
 from gridpanel.operators.columns import stack
-from gridpanel.storage.versioned import VersionedTable, by_month
+from gridpanel.storage.versioned import VersionedTable, by_month, stacked
 from gridpanel.streaming.runner import start_stream
 
 # Both tables hold sums and counts per market and hour, which any batch can add to in any order.
@@ -45,7 +45,7 @@ def follow_hub_price(
     """Add every hub price of a stream of price reports to its hour. The hub list is static."""
 
     def add_batch(output: str, batch: str, terms: DataFrame) -> None:
-        _hub_table(terms.sparkSession, output).merge(batch, _add_up(terms), _add_up)
+        _hub_table(terms.sparkSession, output).merge(batch, _add_up(terms), stacked(_add_up))
 
     return start_stream(_hub_terms(node_prices, price_hubs), "hub_price", output, add_batch, interval)
 
@@ -69,7 +69,7 @@ def follow_wind_spread(
     """
 
     def add_batch(output: str, batch: str, terms: DataFrame) -> None:
-        _spread_table(terms.sparkSession, output).merge(batch, _add_up(terms), _add_up)
+        _spread_table(terms.sparkSession, output).merge(batch, _add_up(terms), stacked(_add_up))
 
     wind_offers = usable_offers(da_offers.where(F.col("unit_type") == WIND_UNIT_TYPE))
     offer_terms = _as_terms(wind_offers, "wavg_price", "offer_sum", "priced_offers")

@@ -60,16 +60,13 @@ def test_readers_take_their_spellings_and_nothing_else(spark, reader):
 def test_cells_are_split_where_a_csv_writer_joined_them(spark, records):
     text = io.StringIO()
     csv.writer(text).writerows(records)
-    split = evaluate(spark, parsing.csv_cells, text.getvalue().splitlines())
-    assert [["".join(*csv.reader([cell])) for cell in cells] for cells in split] == records
+    assert evaluate(spark, parsing.csv_cells, text.getvalue().splitlines()) == records
 
 
-def test_a_cell_loses_its_quotes_and_padding(spark):
-    def second(line):
-        return parsing.cell(parsing.csv_cells(line), 1)
-
-    lines = ['"a,b", 7 ,c', 'a," 7 "', "a,", "a", 'a,"open,c']
-    assert evaluate(spark, second, lines) == ["7", "7", "", None, '"open,c']
+def test_stray_quotes_shift_no_cell(spark):
+    lines = ['5" tall, 7 ,c', 'a,"7"\r', 'a,"open,c']
+    cells = [['5" tall', " 7 ", "c"], ["a", "7\r"], ["a", "open,c"]]
+    assert evaluate(spark, parsing.csv_cells, lines) == cells
 
 
 def test_hours_ending_run_through_the_hour_that_daylight_saving_skips(spark):

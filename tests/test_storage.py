@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from gridpanel.session import side_by_side, small_table
 from gridpanel.storage import files, workspace
 from gridpanel.storage.tables import save_csv
-from gridpanel.storage.versioned import VersionedTable
+from gridpanel.storage.versioned import VersionedTable, stacked
 from tests.support import rows_of
 
 SCHEMA = "key int, total bigint"
 
 
+@stacked
 def add_up(rows):
     return rows.groupBy("key").agg(F.sum("total").alias("total"))
 
@@ -71,7 +72,8 @@ def test_a_batch_applies_once_and_rewrites_only_its_partitions(spark, table):
     assert rows_of(table.read()) == [(1, 6), (11, 7), (21, 2)]
     assert rows_of(before) == [(1, 5), (11, 7)]
     assert len(set(before.inputFiles()) & set(table.read().inputFiles())) == 1
-    assert [Path(folder).name for folder in table.superseded_folders()] == ["part=0"]
+    old_rows, staged_changes = map(Path, table.superseded_folders())
+    assert old_rows.name == staged_changes.name == "part=0"
 
 
 def test_a_stop_before_the_commit_leaves_the_last_state_and_the_batch_can_be_repeated(spark, table):
@@ -84,9 +86,9 @@ def test_a_stop_before_the_commit_leaves_the_last_state_and_the_batch_can_be_rep
     assert rows_of(table.read()) == [(1, 6), (11, 7)]
 
 
-def test_a_partition_can_be_emptied_but_not_written_unannounced(spark, table):
-    touched = small_table(spark, [(1, 0)], SCHEMA)
-    with pytest.raises(ValueError, match="untouched"):
-        table.rewrite("stray", touched, lambda stored: stored.withColumn("key", F.lit(11)))
-    table.rewrite("clear", touched, lambda stored: stored.limit(0))
+def test_a_partition_can_be_emptied_but_its_rows_cannot_move(spark, table):
+    changes = small_table(spark, [(1, 0)], SCHEMA)
+    with pytest.raises(ValueError, match="moved rows"):
+        table.merge("stray", changes, lambda stored, _: stored.withColumn("key", F.lit(11)))
+    table.merge("clear", changes.limit(0), lambda _, changes: changes, also=["0"])
     assert rows_of(table.read()) == [(11, 7)]
