@@ -16,6 +16,7 @@ from gridpanel.plans import queries as plans
 from gridpanel.plans.collection import run_cleansing, run_collection
 from gridpanel.plans.exploration import run_exploration
 from gridpanel.plans.ingest import run_ingest
+from gridpanel.plans.migration import import_feeds, import_panel
 from gridpanel.plans.modelling import run_model_comparison, run_time_series
 from gridpanel.plans.study import STAGES, run_study
 from gridpanel.quality import queries as quality
@@ -76,6 +77,8 @@ JOBS = {
     "study": run_study,
     "report": run_report,
     "follow": run_stream,
+    "import-feeds": import_feeds,
+    "import-panel": import_panel,
 }
 
 
@@ -91,6 +94,8 @@ def _parser() -> argparse.ArgumentParser:
     jobs["ingest"].add_argument("--hubs", nargs="+", required=True, help="the nodes whose prices are averaged")
     jobs["study"].add_argument("--until", choices=STAGES, help="end after this stage")
     jobs["follow"].add_argument("--interval", help="keep running, with a batch this often: '5 minutes'")
+    for name in ("import-feeds", "import-panel"):
+        jobs[name].add_argument("--market", help="the market of files without an iso column")
     return parser
 
 

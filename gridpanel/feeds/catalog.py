@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridpanel.feeds import gas, load, mix, offers, prices, wind
@@ -91,9 +91,7 @@ def load_feeds(spark: SparkSession, folder: str) -> Feeds:
 
 def report_skipped(skipped: DataFrame, output: str, name: str) -> None:
     """Store the counts of skipped input as ``skipped/<name>`` and log their total."""
-    totals = Observation()
-    save_table(skipped.observe(totals, F.sum("skipped").alias("all")), output, f"skipped/{name}")
-    total = totals.get.get("all") or 0
+    (total,) = save_table(skipped, output, f"skipped/{name}").agg(F.zeroifnull(F.sum("skipped"))).first()
     level = logging.WARNING if total else logging.INFO
     log.log(level, "%s: skipped %d unusable rows or files, see %s/skipped", name, total, output)
 

@@ -79,6 +79,12 @@ def hourly_offers(da_offers: DataFrame) -> DataFrame:
     return add_offer_totals(offer_totals(da_offers)).select(*OFFER_KEY, *OFFER_MEASURES)
 
 
+def average_repeats(offers: DataFrame) -> DataFrame:
+    """An offer feed from elsewhere, with rows that share a unit type and hour averaged into one."""
+    means = [F.avg(measure).alias(measure) for measure in OFFER_MEASURES]
+    return offers.dropna(subset=OFFER_KEY).groupBy(*OFFER_KEY).agg(*means)
+
+
 def tally_offers(da_offers: DataFrame, *sums: Column) -> DataFrame:
     """Each report's offers counted into ``copies`` that share a verdict, and only then checked."""
     any_type = F.when(F.isnotnull("unit_type"), 0).alias("unit_type")

@@ -1,7 +1,7 @@
 """CSV tables whose columns are chosen by name, whatever their order and whatever else they hold."""
 
 import csv
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,20 +18,29 @@ def file_details() -> list[Column]:
     return [F.col("_metadata.file_name"), modified.alias("received_at")]
 
 
+def finite_only(rows: DataFrame) -> DataFrame:
+    """The rows with NaN and infinity as null. Spark would rank them above every real number."""
+    numbers = [name for name, kind in rows.dtypes if kind == "double"]
+    finite = "IF(abs(`{0}`) < double('inf'), `{0}`, NULL)"
+    return rows.withColumns({name: F.expr(finite.format(name)) for name in numbers})
+
+
 def read_csv_by_name(
     spark: SparkSession,
     folder: str,
     schema: str,
     renames: Mapping[str, str] | None = None,
     pattern: str = "*",
-    path_columns: tuple[str, ...] = (),
+    path_columns: Iterable[str] = (),
+    optional: Iterable[str] = (),
 ) -> DataFrame:
     """The declared columns of the files in a folder, and their `file_details`.
 
     Headings match in snake case and after ``renames``; headings that then collide are refused.
-    Other columns, such as an unnamed index, are skipped. ``path_columns`` are read from
-    ``column=value`` folders. One file's header fixes the order, and a file whose header differs
-    is an error. Quoted cells may hold commas, quotes and line breaks. Unreadable cells are null.
+    Other columns, such as an unnamed index, are skipped, and only ``optional`` ones may be absent.
+    ``path_columns`` are read from ``column=value`` folders. One file's header fixes the order, and
+    a file whose header differs is an error. Quoted cells may hold commas, quotes and line breaks.
+    Unreadable cells are null.
     """
     declared = {field.name: field.dataType for field in StructType.fromDDL(schema)}
     lines = spark.read.text(folder, pathGlobFilter=pattern, recursiveFileLookup=True)
@@ -41,10 +50,14 @@ def read_csv_by_name(
 
     headings = [*next(csv.reader([header.value])), *path_columns]
     names = normalized_names(headings, renames)
-    require_columns(names, declared)
+    require_columns([*names, *optional], declared)
     types = [declared.get(name, StringType()) for name in names]
     reader = spark.read.schema(StructType(list(map(StructField, headings, types)))).options(
         header=True, enforceSchema=False, multiLine=True, pathGlobFilter=pattern, **CSV_DIALECT
     )
     rows = reader.csv(folder).select("*", *file_details()).toDF(*names, "file_name", "received_at")
-    return rows.selectExpr(*(f"`{name}`" for name in declared), "file_name", "received_at")
+    columns = [
+        f"`{name}`" if name in names else f"CAST(NULL AS {kind.simpleString()}) AS `{name}`"
+        for name, kind in declared.items()
+    ]
+    return finite_only(rows.selectExpr(*columns, "file_name", "received_at"))

@@ -1,24 +1,33 @@
-"""Feeds that other tools staged as CSV, with an index column and their own spelling of names."""
+"""Feeds and panels that other tools staged as CSV, with an index column and their own spellings."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from gridpanel.feeds.catalog import FEEDS
-from gridpanel.operators.columns import stack_labelled
+from gridpanel.functions.parsing import parse_us_time
 from gridpanel.sources.csv_tables import read_csv_by_name
 
 # Headings, in snake case, that staged feeds use for what the feeds call otherwise.
 STAGE_RENAMES = {"type": "node_type", "technology": "unit_type"}
 
 
-def read_stage(spark: SparkSession, folder: str, feed: str) -> DataFrame:
-    """One staged feed in that feed's schema. A row-number index goes; a timestamp index stays."""
-    staged = read_csv_by_name(spark, folder, FEEDS[feed].schema, STAGE_RENAMES)
-    return staged.drop("file_name", "received_at")
-
-
-def stack_stages(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
-    """The rows of several staged feeds, given as ``feed: folder``, stacked by column name."""
-    stages = {feed: read_stage(spark, folder, feed) for feed, folder in folders.items()}
-    return stack_labelled(stages, "feed")
+def read_stage(
+    spark: SparkSession,
+    path: str,
+    schema: str,
+    market: str | None = None,
+    optional: Iterable[str] = (),
+) -> DataFrame:
+    """A staged file or folder in a declared schema. A row-number index goes; a timestamp stays.
+
+    The ``optional`` columns are null if the stage lacks them. A stage of a single ``market`` needs
+    no ``iso`` column. Timestamps may be written year first or month first.
+    """
+    as_text = schema.replace("timestamp timestamp_ntz", "timestamp string")
+    absent = [*optional, "iso"] if market else optional
+    rows = read_csv_by_name(spark, path, as_text, STAGE_RENAMES, optional=absent)
+    if "timestamp" in rows.columns:
+        year_first = F.col("timestamp").try_cast("timestamp_ntz")
+        rows = rows.withColumn("timestamp", F.coalesce(year_first, parse_us_time("timestamp")))
+    return rows.withColumn("iso", F.coalesce("iso", F.lit(market))).drop("file_name", "received_at")

@@ -30,6 +30,15 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def is_replaceable(spark: SparkSession, path: str) -> bool:
+    """Whether a path is free, or a folder with nothing but the files of a table written by Spark."""
+    system, location = _locate(spark, path)
+    if not system.exists(location):
+        return True
+    spark_files = spark._jvm.org.apache.hadoop.fs.GlobFilter("{part-*,_SUCCESS,_temporary,.*.crc}")
+    return len(system.listStatus(location)) == len(system.listStatus(location, spark_files))
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The whole content of a small UTF-8 file."""
     system, location = _locate(spark, path)

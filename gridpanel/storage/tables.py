@@ -1,12 +1,14 @@
 """Named Parquet and CSV tables inside an output folder.
 
-Saving replaces the earlier table of that name and leaves the rest of the folder alone. It returns
-a scan of what was written, so that later figures describe the files and not the plan behind them.
+Saving replaces the earlier table of that name, and refuses to replace anything that is not a table.
+It returns a scan of what was written, so that later figures describe the files and not their plan.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
+from gridpanel.storage import files
+
 # RFC 4180 quoting, with the padding of every cell kept.
 CSV_DIALECT = {
     "escape": '"',
@@ -21,9 +23,16 @@ _CSV_ROWS_PER_FILE = 2_000_000
 _UNUSED_NULL_MARKER = "\uffff"
 
 
+def _replacing(rows: DataFrame, path: str) -> DataFrameWriter:
+    if not files.is_replaceable(rows.sparkSession, path):
+        raise FileExistsError(f"{path} holds other files than an earlier table; choose another folder")
+    return rows.write.mode("overwrite")
+
+
 def save_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Store rows as the Parquet table ``name``."""
-    rows.write.mode("overwrite").parquet(f"{folder}/{name}")
+    path = f"{folder}/{name}"
+    _replacing(rows, path).parquet(path)
     return load_table(rows.sparkSession, folder, name, rows.schema)
 
 
@@ -34,14 +43,15 @@ def load_table(spark: SparkSession, folder: str, name: str, schema: StructType |
 
 def save_csv(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Store rows as the CSV table ``name``, with a header in every file."""
-    writer = rows.write.mode("overwrite").options(
+    path = f"{folder}/{name}"
+    writer = _replacing(rows, path).options(
         header=True,
         lineSep="\n",
         timestampNTZFormat="yyyy-MM-dd HH:mm:ss",
         maxRecordsPerFile=_CSV_ROWS_PER_FILE,
         **CSV_DIALECT,
     )
-    writer.csv(f"{folder}/{name}")
+    writer.csv(path)
     return load_csv(rows.sparkSession, folder, name, rows.schema)
 
 

@@ -3,6 +3,7 @@
 import csv
 import io
 from datetime import date, datetime
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
@@ -16,7 +17,8 @@ from tests.support import raw
 
 def evaluate(spark, expression, values, kind="string") -> list:
     rows = small_table(spark, [(value,) for value in values], f"value {kind}")
-    return rows.select(expression(F.col("value"))).toArrow().column(0).to_pylist()
+    value = "value" if expression is parsing.parse_us_time else F.col("value")
+    return rows.select(expression(value)).toArrow().column(0).to_pylist()
 
 
 READINGS = {
@@ -55,6 +57,19 @@ def test_readers_take_their_spellings_and_nothing_else(spark, reader):
     assert set(evaluate(spark, reader, [*unreadable, None, "", " ", "a\nb"])) == {None}
 
 
+def test_times_cut_by_position_are_those_that_the_pattern_reads(spark):
+    padded = "06/09/2016 07:00:00"
+    texts = [
+        padded[:at] + "".join(typo) + padded[at + len(typo) :]
+        for at in range(len(padded) - 1)
+        for typo in [*product("039 /:-+T.Z", repeat=2), "0000"]
+    ]
+    rows = small_table(spark, [(text, f"{text} ") for text in texts], "bare string, spaced string")
+    readings = rows.select(parsing.parse_us_time("bare"), parsing.parse_us_time("spaced")).collect()
+    assert all(bare == spaced for bare, spaced in readings)
+    assert any(bare for bare, _ in readings)
+
+
 @settings(max_examples=5, deadline=None, derandomize=True)
 @given(st.lists(st.lists(st.text('a1,". ', max_size=6), min_size=2, max_size=6), min_size=40, max_size=60))
 def test_cells_are_split_where_a_csv_writer_joined_them(spark, records):

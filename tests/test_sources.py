@@ -5,8 +5,11 @@ from pathlib import Path
 
 import pytest
 
-from gridpanel.plans.ingest import ingest_offer_files, ingest_price_files, run_ingest
+from gridpanel.feeds.catalog import FEEDS
 from gridpanel.panel.queries import hourly_panel
+from gridpanel.plans import migration
+from gridpanel.plans.ingest import ingest_offer_files, ingest_price_files, run_ingest
+from gridpanel.quality.queries import ingest_audit
 from gridpanel.sources import landing, stages
 from tests.odd_markets import wind_report
 from tests.support import rows_of
@@ -21,8 +24,8 @@ FILES = {
     "20150609_da_co(1).csv": OFFER_HEADER + "4,,####,2,X,0,n/a,60" + "," * 20,
     "20150609_da_co.csv.tmp": "half a file",
     "20150609_rt_lmp_final.csv": (
-        'Prices, 5" tall\n\nH,Hub,LMP,99\nIn market time\n \nNode,Type,Value,HE 1,HE 2\n'
-        'H,Hub,LMP,30.5,\r\n\r\n" a,\nb ",,MCC,x,2\n'
+        'Prices, 5" tall\n\nH,Hub,LMP,99\nIn market time\n \nNode,Type,Value,HE 2,HE 1\n'
+        'H,Hub,LMP,,30.5\r\n\r\n" a,\nb ",,MCC,2,NaN\n'
     ),
     "20151231_rfal_hist.csv": ",Banner\n" * 5 + ",Day,HE,Region,F,A\n,6/9/2015,1.0,A,110,100\n\n,End\n",
     "20151231_hwd_hist.csv": wind_report(["6/9/2015,1,25"]),
@@ -87,6 +90,13 @@ def test_landed_files_reach_the_panel(spark, landed, tmp_path):
     assert (hour.lmp, hour.coal, hour.wind_wavg_price, hour.hh_price) == (30.5, 3.5, -7, 2.5)
 
 
+def test_an_error_page_in_place_of_prices_shows_in_the_audit(spark, landed, tmp_path):
+    land(Path(landed, "iso=A"), {"20150611_rt_lmp_final.csv": "<p>Sorry, not, available</p>\n" * 6})
+    run_ingest(spark, landed, str(tmp_path / "raw"), hubs=["H"])
+    audit = ingest_audit(spark, str(tmp_path / "raw")).where("feed = 'lmp'")
+    assert [status for _, status in rows_of(audit, "file_name", "status")] == ["ok", "missing", "malformed"]
+
+
 def test_a_folder_without_reports_gives_empty_tables(spark, tmp_path):
     land(tmp_path / "landing" / "iso=A", {"notes.txt": "nothing yet"})
     assert run_ingest(spark, str(tmp_path / "landing"), str(tmp_path / "raw"), hubs=[]).isEmpty()
@@ -98,7 +108,7 @@ def test_stages_lose_a_row_number_and_keep_a_timestamp_index(spark, tmp_path):
         "lmp": 'timestamp,Node,Type,lmp_type,LMP,iso\n2016-01-01 00:00:00,H,"",LMP,-1,A\n',
     }
     folders = {feed: land(tmp_path / feed, {"stage.csv": text}) for feed, text in texts.items()}
-    stacked = stages.stack_stages(spark, folders)
+    stacked = migration.stack_stages(spark, folders)
     assert stacked.columns == ["feed", "iso", "timestamp", "wind_gen", "node", "node_type", "lmp_type", "lmp"]
     assert rows_of(stacked) == [
         ("lmp", "A", datetime(2016, 1, 1), None, "H", None, "LMP", -1),
@@ -112,4 +122,27 @@ def test_stages_lose_a_row_number_and_keep_a_timestamp_index(spark, tmp_path):
 )
 def test_stages_with_colliding_or_missing_names_are_refused(spark, tmp_path, header, complaint):
     with pytest.raises(ValueError, match=complaint):
-        stages.read_stage(spark, land(tmp_path, {"stage.csv": header}), "wind")
+        stages.read_stage(spark, land(tmp_path, {"stage.csv": header}), FEEDS["wind"].schema)
+
+
+def test_single_market_stages_become_a_panel_with_repeated_offers_averaged(spark, tmp_path):
+    hour = "2016-06-09 07:00:00"
+    feeds = {
+        "load.csv": f",region,forecast_load,actual_load,timestamp,iso\n0,M,110,100,{hour},M",
+        "wind.csv": f",wind_gen,timestamp,iso\n0,25,{hour},M",
+        "lmp.csv": f"timestamp,Node,Type,lmp_type,LMP,iso\n{hour},H,Hub,LMP,30,M",
+        "mix.csv": f",timestamp,coal,gas,hydro,nuclear,wind,other,total,iso\n0,{hour},1,2,3,4,5,6,21,M",
+        "offers.csv": (
+            ",Technology,timestamp,wavg_price,Economic Max,Economic Min,Emergency Max\n"
+            "0,61,06/09/2016 07:00:00,10,5,0,5\n0,61,6/9/2016 7:00,20,5,0,5"
+        ),
+        "gas.csv": ",Date,hh_price\n0,2016-06-09,2.5\n1,2016-06-10,2.6",
+    }
+    folder = land(tmp_path / "feeds", feeds)
+    panel = migration.import_feeds(spark, folder, str(tmp_path / "from feeds"), market="M")
+    assert rows_of(panel, "iso", "wind_wavg_price", "hh_price", "peak") == [("M", 15, 2.5, 1)]
+
+    exported = panel.drop("iso").toPandas().dropna(axis="columns").set_index("timestamp")
+    exported.rename(columns=lambda name: name.replace("_", " ").title()).to_csv(tmp_path / "panel.csv")
+    imported = migration.import_panel(spark, str(tmp_path / "panel.csv"), str(tmp_path), market="M")
+    assert imported.collect() == panel.collect()

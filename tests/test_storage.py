@@ -36,6 +36,16 @@ def test_csv_returns_every_value_as_it_was_written(spark, tmp_path):
     assert rows_of(save_csv(written, str(tmp_path), "table")) == rows_of(written)
 
 
+def test_saving_replaces_a_table_but_no_other_files(spark, tmp_path):
+    save_csv(spark.range(5), str(tmp_path), "table")
+    assert save_csv(spark.range(2), str(tmp_path), "table").count() == 2
+    (tmp_path / "table" / "notes.txt").write_text("keep me")
+    for name in ("table", "table/notes.txt"):
+        with pytest.raises(FileExistsError):
+            save_csv(spark.range(1), str(tmp_path), name)
+    assert (tmp_path / "table" / "notes.txt").read_text() == "keep me"
+
+
 def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark, tmp_path):
     def session(master, folder):
         context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
