@@ -25,7 +25,9 @@ def gas_sensitivity(da_offers: DataFrame, gas: DataFrame) -> DataFrame:
     unit_days = (
         usable_offers(da_offers)
         .where(is_whole_hour(timestamp))
-        .groupBy(*UNIT_KEY, F.to_date(timestamp).alias("day"), (F.hour(timestamp) == 0).alias("midnight"))
+        .groupBy(
+            *UNIT_KEY, F.to_date(timestamp).alias("day"), (F.hour(timestamp) == 0).alias("midnight")
+        )
         .agg(F.count("wavg_price").alias("offers"), F.avg("wavg_price").alias("price"))
         .where(F.col("offers") > 0)
     )
@@ -41,7 +43,9 @@ def gas_sensitivity(da_offers: DataFrame, gas: DataFrame) -> DataFrame:
         .withColumn("x", gas_price - total(gas_price).over(unit) / F.sum("offers").over(unit))
     )
     x, n = F.col("x"), F.sum("offers")
-    slope = F.when(F.min(gas_price) < F.max(gas_price), F.try_divide(total(x * price), total(x * x)))
+    slope = F.when(
+        F.min(gas_price) < F.max(gas_price), F.try_divide(total(x * price), total(x * x))
+    )
     return pairs.groupBy(*UNIT_KEY).agg(
         n.alias("n"),
         (total(price) / n).alias("mean_price"),
@@ -51,8 +55,10 @@ def gas_sensitivity(da_offers: DataFrame, gas: DataFrame) -> DataFrame:
 
 
 def owner_price_duration(da_offers: DataFrame) -> DataFrame:
-    """All offers of each owner from highest to lowest price. A large owner is ranked in parallel."""
-    prices = da_offers.where(F.isnotnull("owner_id")).select("owner_id", offer_price().alias("price"))
+    """All offers of each owner from highest to lowest price, ranked in parallel."""
+    prices = da_offers.where(F.isnotnull("owner_id")).select(
+        "owner_id", offer_price().alias("price")
+    )
     return duration_curve(prices, ["owner_id"], "price")
 
 

@@ -13,7 +13,7 @@ REGION_KEY = ("iso", "region")
 
 
 def forecast_accuracy(load: DataFrame) -> DataFrame:
-    """Load forecast errors per region, month and peak flag. ``mape`` leaves out hours without load."""
+    """Load forecast errors per region, month and peak flag. ``mape`` skips hours of zero load."""
     error = forecast_error()
     periods = load.groupBy(
         *REGION_KEY, month_start("timestamp").alias("month"), peak_flag("timestamp").alias("peak")

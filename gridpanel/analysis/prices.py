@@ -45,7 +45,9 @@ def smooth_node_prices(node_prices: DataFrame, periods: Sequence[int] = TREND_PE
 
     The hours are numbered from a running count over the node's days, 366 rows a year at most.
     """
-    numbered = F.transform("prices", lambda lmp, hour: F.struct(hour.alias("hour"), lmp.alias("lmp")))
+    numbered = F.transform(
+        "prices", lambda lmp, hour: F.struct(hour.alias("hour"), lmp.alias("lmp"))
+    )
     days = (
         _node_days(node_prices)
         .withColumn("priced", F.filter(numbered, lambda entry: entry["lmp"].isNotNull()))

@@ -17,7 +17,9 @@ def describe_offers(da_offers: DataFrame, accuracy: int = SKETCH_ACCURACY) -> Da
     """Exact count, mean and extremes, and approximate quartiles, per unit type and measure."""
 
     def profile(measure: str) -> Column:
-        quartiles = F.percentile_approx(measure, F.expr(f"array{tuple(QUARTILES.values())}"), accuracy)
+        quartiles = F.percentile_approx(
+            measure, F.expr(f"array{tuple(QUARTILES.values())}"), accuracy
+        )
         return F.struct(
             F.lit(measure).alias("measure"),
             F.count(measure).alias("n"),

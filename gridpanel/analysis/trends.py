@@ -64,7 +64,7 @@ def line_summaries(lines: DataFrame) -> DataFrame:
 
 
 def line_grid(lines: DataFrame) -> DataFrame:
-    """Each line of three or more points, with its ``fit`` at evenly spaced ``x`` over their range."""
+    """Each line of three or more points, with its ``fit`` at evenly spaced values of ``x``."""
     steps = GRID_POINTS - 1
     x = F.col("x_min") + (F.col("x_max") - F.col("x_min")) * F.col("grid_index") / steps
     return (

@@ -46,7 +46,11 @@ STREAMS = {
     "hub-price": (follow_hub_price, ["node_prices", "price_hubs"], stored_hub_price),
     "mix": (follow_mix_reports, ["report_files"], stored_daily_mix),
     "gas": (follow_gas_quotes, ["gas_quotes"], stored_gas_hours),
-    "wind-spread": (follow_wind_spread, ["da_offers", "node_prices", "price_hubs"], stored_wind_spread),
+    "wind-spread": (
+        follow_wind_spread,
+        ["da_offers", "node_prices", "price_hubs"],
+        stored_wind_spread,
+    ),
 }
 
 
@@ -62,7 +66,10 @@ def run_stream(
 ) -> DataFrame:
     """Keep a stored result current from the Parquet files that land in the raw tables' folders."""
     follow, tables, result = STREAMS[name]
-    inputs = [(read_raw if table == "price_hubs" else stream_raw)(spark, source, table) for table in tables]
+    inputs = [
+        (read_raw if table == "price_hubs" else stream_raw)(spark, source, table)
+        for table in tables
+    ]
     follow(*inputs, output, interval).awaitTermination()
     return result(spark, output)
 
@@ -83,17 +90,26 @@ JOBS = {
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="gridpanel", description="Hourly electricity-market analytics.")
+    parser = argparse.ArgumentParser(
+        prog="gridpanel", description="Hourly electricity-market analytics."
+    )
     commands = parser.add_subparsers(dest="job", required=True)
-    jobs = {name: commands.add_parser(name, help=job.__doc__.splitlines()[0]) for name, job in JOBS.items()}
+    jobs = {
+        name: commands.add_parser(name, help=job.__doc__.splitlines()[0])
+        for name, job in JOBS.items()
+    }
     jobs["report"].add_argument("name", choices=REPORTS, metavar="name", help=", ".join(REPORTS))
     jobs["follow"].add_argument("name", choices=STREAMS)
     for job in jobs.values():
         job.add_argument("input", help="the folder to read")
         job.add_argument("output", help="the folder to write")
-    jobs["ingest"].add_argument("--hubs", nargs="+", required=True, help="the nodes whose prices are averaged")
+    jobs["ingest"].add_argument(
+        "--hubs", nargs="+", required=True, help="the nodes whose prices are averaged"
+    )
     jobs["study"].add_argument("--until", choices=STAGES, help="end after this stage")
-    jobs["follow"].add_argument("--interval", help="keep running, with a batch this often: '5 minutes'")
+    jobs["follow"].add_argument(
+        "--interval", help="keep running, with a batch this often: '5 minutes'"
+    )
     for name in ("import-feeds", "import-panel"):
         jobs[name].add_argument("--market", help="the market of files without an iso column")
     return parser

@@ -91,7 +91,8 @@ def load_feeds(spark: SparkSession, folder: str) -> Feeds:
 
 def report_skipped(skipped: DataFrame, output: str, name: str) -> None:
     """Store the counts of skipped input as ``skipped/<name>`` and log their total."""
-    (total,) = save_table(skipped, output, f"skipped/{name}").agg(F.zeroifnull(F.sum("skipped"))).first()
+    stored = save_table(skipped, output, f"skipped/{name}")
+    (total,) = stored.agg(F.zeroifnull(F.sum("skipped"))).first()
     level = logging.WARNING if total else logging.INFO
     log.log(level, "%s: skipped %d unusable rows or files, see %s/skipped", name, total, output)
 

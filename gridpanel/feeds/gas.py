@@ -45,7 +45,8 @@ def quote_spans(gas: DataFrame) -> DataFrame:
 
     The window holds one row per trading day, however many raw rows the market has.
     """
-    return gas.withColumn("next_date", F.lead("date").over(Window.partitionBy("iso").orderBy("date")))
+    in_time = Window.partitionBy("iso").orderBy("date")
+    return gas.withColumn("next_date", F.lead("date").over(in_time))
 
 
 def days_in_force(spans: DataFrame) -> DataFrame:

@@ -96,7 +96,9 @@ def check_daily_mix(reports: DataFrame, layouts: Sequence[MixLayout] = MIX_LAYOU
     return parsed.select(*described, "timestamp", *outputs, reason.alias("reason"))
 
 
-def scan_daily_mix(report_files: DataFrame, layouts: Sequence[MixLayout] = MIX_LAYOUTS) -> DataFrame:
+def scan_daily_mix(
+    report_files: DataFrame, layouts: Sequence[MixLayout] = MIX_LAYOUTS
+) -> DataFrame:
     """The usable lines of the latest delivery of every daily report. Repeats stay."""
     checked = check_daily_mix(latest_deliveries(report_files, "mix"), layouts)
     return checked.where(is_usable()).select(*HOUR_KEY, *FUELS)
@@ -141,7 +143,7 @@ def sum_archive(fuel_archive: DataFrame) -> DataFrame:
 
 
 def settled_reports(report_files: DataFrame) -> DataFrame:
-    """The daily reports that count: no trial issues, and not a market's still incomplete last day."""
+    """The daily reports that count: no trial issues, and not a market's incomplete last day."""
     last_days = (
         dated_reports(report_files, "mix")
         .groupBy("iso")

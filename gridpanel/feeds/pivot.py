@@ -17,7 +17,9 @@ def pivot_offers(offers: DataFrame) -> DataFrame:
     """
     offers = materialize(offers)
     most = int(offers.sparkSession.conf.get("spark.sql.pivotMaxValues"))
-    filled = offers.groupBy("unit_type").agg(*(F.count(name).alias(name) for name in OFFER_MEASURES))
+    filled = offers.groupBy("unit_type").agg(
+        *(F.count(name).alias(name) for name in OFFER_MEASURES)
+    )
     found = filled.orderBy("unit_type").take(most + 1)
     if len(found) > most:
         raise ValueError(f"more than {most} unit types; raise spark.sql.pivotMaxValues to go on")

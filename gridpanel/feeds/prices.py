@@ -16,7 +16,7 @@ NODE_COLUMNS = ("node", "node_type", "lmp_type")
 
 
 def check_prices(node_prices: DataFrame) -> DataFrame:
-    """Every raw price row with its ``reason``. A row must say which node and component it prices."""
+    """Every raw price row with its ``reason``. A row must name its node and price component."""
     reason = first_reason(missing_value=F.isnull("node") | F.isnull("lmp_type"))
     return node_prices.withColumn("reason", reason)
 

@@ -21,7 +21,7 @@ def is_usable() -> Column:
 
 
 def raw_rows(checked: DataFrame) -> Column:
-    """How many raw rows a checked row stands for: its ``copies`` if like rows were counted first."""
+    """How many raw rows a checked row stands for: its ``copies``, if rows were counted first."""
     return F.col("copies") if "copies" in checked.columns else F.lit(1)
 
 

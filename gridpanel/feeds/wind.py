@@ -14,7 +14,7 @@ WIND_SCHEMA = "iso string, timestamp timestamp_ntz, wind_gen double"
 
 
 def check_wind(reports: DataFrame, header_line: int = 4, footer_lines: int = 1) -> DataFrame:
-    """Every data line of the given wind reports with its ``timestamp``, ``wind_gen`` and ``reason``.
+    """Every data line of the given reports with its ``timestamp``, ``wind_gen`` and ``reason``.
 
     A line holds a day, an hour ending and the output. A report without data lines gives one row.
     """

@@ -34,7 +34,7 @@ _QUOTING = r'\A"|"(")|"(?=\s*\z)'
 
 
 def _respell(text: Column | str, pattern: str, template: str) -> Column:
-    """Fill ``template`` from ``pattern``. Other text leaves its groups empty, so no cast takes it."""
+    """Fill ``template`` from ``pattern``. Other text leaves it blank, and no cast takes that."""
     return F.regexp_replace(text, rf"(?s)\A(?:\s*+{pattern}\s*+|.*)\z", template)
 
 

@@ -26,7 +26,8 @@ def _settle(rows: DataFrame) -> DataFrame:
     """One row per hour. A maximum and a set union, so neither order nor repeats matter."""
     hours = rows.withColumn("stated_on", F.explode("report_dates")).groupBy(*_KEY)
     settled = hours.agg(
-        F.max(F.struct(*_PRECEDENCE)).alias("winner"), F.collect_set("stated_on").alias("report_dates")
+        F.max(F.struct(*_PRECEDENCE)).alias("winner"),
+        F.collect_set("stated_on").alias("report_dates"),
     )
     return settled.select(*_KEY, "winner.*", "report_dates")
 

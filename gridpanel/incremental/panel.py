@@ -67,7 +67,8 @@ def refresh_panel(output: str, batch: str, known: RawTables, arrived: RawTables)
 
 
 def _joined_by_day(hours: DataFrame, days: DataFrame, how: str) -> DataFrame:
-    return hours.withColumn("day", F.to_date("timestamp")).join(days, ["iso", "day"], how).drop("day")
+    dated = hours.withColumn("day", F.to_date("timestamp"))
+    return dated.join(days, ["iso", "day"], how).drop("day")
 
 
 def _days(rows: DataFrame, moment: str = "timestamp") -> DataFrame:

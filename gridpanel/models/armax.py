@@ -51,7 +51,7 @@ class ArmaxFit:
 
 
 def hourly_series(observations: Observations, cut: date = TEST_PERIOD_START) -> Observations:
-    """The observations as time series: one row per hour, no calendar features, and split by time."""
+    """The observations as time series: a row per hour, no calendar features, and split by time."""
     features = tuple(name for name in observations.features if name not in CALENDAR_FEATURES)
     means = [F.expr(f"avg({name}) AS {name}") for name in (*features, "label")]
     hours = observations.rows.groupBy(*HOUR_KEY).agg(*means)
@@ -135,7 +135,9 @@ def fit_armax_by_market(series: Observations) -> DataFrame:
     return (
         second.applyInPandas(summarize, SUMMARY_SCHEMA)
         .groupBy("iso")
-        .applyInPandas(conclude, "iso string, n bigint, theta double, sigma2 double, sigma2_plain double")
+        .applyInPandas(
+            conclude, "iso string, n bigint, theta double, sigma2 double, sigma2_plain double"
+        )
     )
 
 
@@ -148,7 +150,9 @@ def one_step_forecasts(series: Observations, fit: ArmaxFit | None) -> DataFrame:
     if fit is None:
         return small_table(series.rows.sparkSession, [], schema)
     theta = fit.theta
-    blocks = _in_blocks(fit.regression.predict(series.rows).select(*HOUR_KEY, "split", "label", "prediction"))
+    blocks = _in_blocks(
+        fit.regression.predict(series.rows).select(*HOUR_KEY, "split", "label", "prediction")
+    )
 
     def hand_on(key: tuple, hours: pd.DataFrame) -> pd.DataFrame:
         hours = hours.sort_values("timestamp")

@@ -41,8 +41,12 @@ def score_models(observations: Observations, models: Mapping[str, Model | None])
     rows = observations.rows
     for name, model in fitted.items():
         rows = model.predict(rows, f"{name}_prediction")
-    errors = [F.avg((F.col("label") - F.col(f"{name}_prediction")) ** 2).alias(name) for name in fitted]
-    moments = rows.rollup("split").agg(F.count("*").alias("n"), F.var_pop("label").alias("spread"), *errors)
+    errors = [
+        F.avg((F.col("label") - F.col(f"{name}_prediction")) ** 2).alias(name) for name in fitted
+    ]
+    moments = rows.rollup("split").agg(
+        F.count("*").alias("n"), F.var_pop("label").alias("spread"), *errors
+    )
     found = {row.split or "all": row.asDict() for row in moments.collect()}
 
     def scores(name: str, split: str) -> tuple:

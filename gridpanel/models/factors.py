@@ -21,7 +21,7 @@ from pyspark.sql.types import ArrayType, DoubleType, StructType
 
 from gridpanel.session import shuffle_width
 
-# On a cluster that shuffles more widely than this, a group's factors merge in this many branches first.
+# On a cluster that shuffles more widely than this, a group first merges in this many branches.
 MERGE_BRANCHES = 256
 
 
@@ -65,7 +65,9 @@ class Factor:
         return np.linalg.norm(self.r[:, 1:], axis=0)
 
 
-def _merged_by_key(keys: Sequence[str], parts: Iterable[tuple[tuple, Factor]]) -> Iterator[pd.DataFrame]:
+def _merged_by_key(
+    keys: Sequence[str], parts: Iterable[tuple[tuple, Factor]]
+) -> Iterator[pd.DataFrame]:
     merged: dict[tuple, Factor] = {}
     for key, factor in parts:
         merged[key] = merged[key] + factor if key in merged else factor
@@ -97,9 +99,13 @@ def factorize(rows: DataFrame, keys: Sequence[str], features: Sequence[str]) ->
     keys, columns = list(keys), [*features, "label"]
     schema = StructType([rows.schema[key] for key in keys]).add("n", "long")
 
+    def factor_of(group: pd.DataFrame) -> Factor:
+        values = group[columns].to_numpy(float)
+        return Factor(len(values), triangle(np.insert(values, 0, 1, axis=1)))
+
     def reduce(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         parts = (
-            (key, Factor(len(group), triangle(np.insert(group[columns].to_numpy(float), 0, 1, axis=1))))
+            (key, factor_of(group))
             for batch in batches
             for key, group in batch.groupby(keys, sort=False)
         )
@@ -112,5 +118,5 @@ def factorize(rows: DataFrame, keys: Sequence[str], features: Sequence[str]) ->
 
 
 def collect_factors(factors: DataFrame, key: str) -> dict[object, Factor]:
-    """A table of factors as a dictionary. Only for keys of a known, small range: splits or months."""
+    """A table of factors as a dictionary. Only for keys of a small range, like splits or months."""
     return {row[key]: Factor.unpack(row.n, row.factor) for row in factors.collect()}

@@ -12,7 +12,15 @@ from gridpanel.operators.columns import matching, with_columns_once
 from gridpanel.operators.reshape import melt
 
 CALENDAR_FEATURES = ("hour", "month")
-MARKET_FEATURES = ("actual_load", "forecast_load", "forecast_error", *FUELS, "hh_price", "peak", "lmp")
+MARKET_FEATURES = (
+    "actual_load",
+    "forecast_load",
+    "forecast_error",
+    *FUELS,
+    "hh_price",
+    "peak",
+    "lmp",
+)
 
 # Offer columns that are never features: the label itself and those that the study sets aside.
 EXCLUDED_OFFER_COLUMNS = (
@@ -26,7 +34,7 @@ EXCLUDED_OFFER_COLUMNS = (
 
 @dataclass(frozen=True)
 class Observations:
-    """Complete panel rows with ``iso``, ``timestamp``, ``draw``, ``split``, ``label`` and features."""
+    """Complete panel hours, each with its ``label``, features, ``draw`` and ``split``."""
 
     rows: DataFrame
     features: tuple[str, ...]
@@ -58,7 +66,7 @@ def modelled_columns(panel: DataFrame) -> DataFrame:
 
 
 def choose_features(panel: DataFrame) -> tuple[str, ...]:
-    """The market and calendar features, and each offer column filled in at least half of the rows."""
+    """The market and calendar features, and the offer columns that are at least half filled."""
     candidates = offer_candidates(panel.columns)
     rows, *filled = panel.selectExpr("count(*)", *(f"count({name})" for name in candidates)).first()
     common = [name for name, count in zip(candidates, filled) if 2 * count >= rows]

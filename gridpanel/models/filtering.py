@@ -30,7 +30,9 @@ def block_of_hour() -> Column:
     return F.year("timestamp")
 
 
-def run_filter(values: np.ndarray, theta: np.ndarray | float, state: np.ndarray | float) -> np.ndarray:
+def run_filter(
+    values: np.ndarray, theta: np.ndarray | float, state: np.ndarray | float
+) -> np.ndarray:
     """Filter ``values`` along their first axis, from the filtered value before them."""
     filtered = np.empty((len(values), *np.shape(state)))
     for step, value in enumerate(values):
@@ -38,7 +40,9 @@ def run_filter(values: np.ndarray, theta: np.ndarray | float, state: np.ndarray
     return filtered
 
 
-def summarize_block(hours: pd.DataFrame, columns: Sequence[str], thetas: np.ndarray) -> pd.DataFrame:
+def summarize_block(
+    hours: pd.DataFrame, columns: Sequence[str], thetas: np.ndarray
+) -> pd.DataFrame:
     """One row that sums up a block's filtered ``[fading state, 1, columns]`` for every theta."""
     values = hours.sort_values("timestamp")[list(columns)].to_numpy(float)
     values = np.column_stack([np.zeros(len(values)), np.ones(len(values)), values])

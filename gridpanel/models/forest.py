@@ -25,7 +25,7 @@ _MIN_PARTITIONS = 4
 
 
 def _single_precision(features: tuple[str, ...]) -> Column:
-    """The features as one array. Trees need no more digits, and rounding noise in sums drops out."""
+    """The features as one array. Trees need no more digits, and rounding noise drops out."""
     return F.expr(f"array({', '.join(f'float({name})' for name in features)})")
 
 
@@ -43,7 +43,7 @@ class Forest:
         return self.model.transform(vectors).withColumnRenamed("_forest", name).drop("_vector")
 
     def importances(self) -> dict[str, float]:
-        """Each feature's mean share of a tree's error reduction. Without any split, all are equal."""
+        """Each feature's mean share of a tree's error reduction, equal if no tree has a split."""
         shares = self.model.featureImportances.toArray()
         if not shares.any():
             shares += 1 / len(shares)
@@ -51,7 +51,10 @@ class Forest:
 
 
 def fit_forest(
-    observations: Observations, trees: int = TREES, max_depth: int = MAX_DEPTH, seed: int = FOREST_SEED
+    observations: Observations,
+    trees: int = TREES,
+    max_depth: int = MAX_DEPTH,
+    seed: int = FOREST_SEED,
 ) -> Forest | None:
     """Grow each tree on a bootstrap sample of the train observations, all features at every split.
 

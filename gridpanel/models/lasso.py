@@ -81,7 +81,9 @@ def fold_factors(observations: Observations) -> list[Factor]:
     return [factors[fold] for fold in sorted(factors)]
 
 
-def fit_lasso(observations: Observations, folds: Sequence[Factor] | None = None) -> PenalizedFit | None:
+def fit_lasso(
+    observations: Observations, folds: Sequence[Factor] | None = None
+) -> PenalizedFit | None:
     """Minimise ``SSE / (2 * n) + alpha * sum(|weight|)`` at the best alpha. No fold may be empty.
 
     Pass the `fold_factors` if they are already known.

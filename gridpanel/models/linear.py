@@ -66,7 +66,7 @@ def matching_intercept(factor: Factor, coefficients: np.ndarray) -> float:
 
 
 class Solution(NamedTuple):
-    """A least-squares fit. ``variances`` times the error variance are the coefficients' variances."""
+    """A least-squares fit. Its variances are those of the estimates at an error variance of 1."""
 
     intercept: float
     coefficients: np.ndarray

@@ -67,12 +67,14 @@ def goodness_of_fit(observations: Observations) -> DataFrame:
         adjusted = 1 - error_variance * n / total if total and n > rank else None
         f_value = (total - fit.sse) / rank / error_variance if rank and error_variance else None
         condition = singular[0] / singular[rank - 1] if rank else None
-        rows.append((n, rank, r2, adjusted, f_value, *information_criteria(n, fit.sse, rank), condition))
+        rows.append(
+            (n, rank, r2, adjusted, f_value, *information_criteria(n, fit.sse, rank), condition)
+        )
     return small_table(observations.rows.sparkSession, rows, _FIT_SCHEMA)
 
 
 def residual_tests(observations: Observations) -> DataFrame:
-    """One row that tests the train residuals for serial correlation within markets, and normality."""
+    """One row that tests the train residuals for serial correlation and for normality."""
     spark = observations.rows.sparkSession
     factor = train_factor(observations)
     if not factor:

@@ -87,7 +87,7 @@ def forest_feature_importance(spark: SparkSession, source: str) -> DataFrame:
 
 
 def saved_model_scoring(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Store the linear model, score every complete hour with the reloaded copy, and store that too."""
+    """Store the linear model, score every complete hour with the reloaded copy, and store that."""
     folder = output_folder(spark, "saved_model_scoring", output)
     observations = _observations(spark, source)
     linear.save_model(spark, linear.fit_linear(observations), folder)

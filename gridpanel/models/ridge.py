@@ -45,7 +45,9 @@ def leave_one_out_errors(observations: Observations, factor: Factor) -> np.ndarr
             totals += np.sum((errors / (slack[:, None] + scores**2 @ shrinkage)) ** 2, axis=0)
         yield pd.DataFrame({"alpha": ALPHAS, "sse": totals})
 
-    partial = observations.train.selectExpr(*columns).mapInPandas(sum_errors, "alpha double, sse double")
+    partial = observations.train.selectExpr(*columns).mapInPandas(
+        sum_errors, "alpha double, sse double"
+    )
     totals = dict(partial.groupBy("alpha").agg(F.sum("sse")).collect())
     return np.array([totals[alpha] for alpha in ALPHAS]) / n
 

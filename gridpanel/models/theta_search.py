@@ -27,7 +27,7 @@ def _points(low: float, high: float, count: int) -> np.ndarray:
 
 
 def _minima(thetas: np.ndarray, errors: Mapping[float, float]) -> list[tuple[float, float]]:
-    """The error and theta at each local minimum of the polynomial through some trials, best first."""
+    """The error and theta at each minimum of the polynomial through some trials, best first."""
     at = np.arctanh(thetas)
     logs = np.log([max(errors[theta], np.finfo(float).tiny) for theta in thetas])
     curve = Chebyshev.fit(at, logs, len(at) - 1)
@@ -36,7 +36,9 @@ def _minima(thetas: np.ndarray, errors: Mapping[float, float]) -> list[tuple[flo
     places = np.concatenate([at[:1], turns[(at[0] < turns) & (turns < at[-1])], at[-1:]])
     heights = np.concatenate([[np.inf], curve(places), [np.inf]])
     lowest = places[(heights[1:-1] <= heights[:-2]) & (heights[1:-1] <= heights[2:])]
-    return sorted((float(np.exp(curve(place))), round(float(np.tanh(place)), 14)) for place in lowest)
+    return sorted(
+        (float(np.exp(curve(place))), round(float(np.tanh(place)), 14)) for place in lowest
+    )
 
 
 def wide_trials() -> np.ndarray:
@@ -49,9 +51,13 @@ def close_trials(errors: Mapping[float, float]) -> np.ndarray:
     if not errors[0.0]:
         return np.zeros(1)
     minima = _minima(wide_trials(), errors)
-    rivals = [np.arctanh(theta) for error, theta in minima if error <= minima[0][0] * (1 + _RIVAL_MARGIN)]
+    rivals = [
+        np.arctanh(theta) for error, theta in minima if error <= minima[0][0] * (1 + _RIVAL_MARGIN)
+    ]
     groups = [
-        _points(max(place - _CLOSE_REACH, -_RANGE), min(place + _CLOSE_REACH, _RANGE), _CLOSE_POINTS)
+        _points(
+            max(place - _CLOSE_REACH, -_RANGE), min(place + _CLOSE_REACH, _RANGE), _CLOSE_POINTS
+        )
         for place in rivals
     ]
     return np.concatenate([*groups, [0.0]])

@@ -82,7 +82,7 @@ def expand_runs(placed: DataFrame, chunk: int = RUN_CHUNK) -> DataFrame:
 
 
 def value_slices(rows: DataFrame, value: str) -> Column:
-    """Number the values' range in slices of about equal row counts, rising, with nulls in slice 0."""
+    """Cut the values' range into numbered slices of about equal size. Nulls are in the lowest."""
     count = min(shuffle_width(rows.sparkSession), _MAX_VALUE_SLICES)
     shares = [index / count for index in range(count)]
     cuts = sorted(set(rows.approxQuantile(value, shares, 0.25 / count)))

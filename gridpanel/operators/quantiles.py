@@ -67,7 +67,7 @@ def describe(rows: DataFrame, columns: Sequence[str], error: float = SKETCH_ERRO
 def _coarsened(slices_per_bracket: int) -> Column:
     """A ``value`` and its ``slice``. Values between two brackets all become the lower one's top.
 
-    That keeps their order relative to every value inside a bracket, which is all that ranking needs.
+    That keeps their order relative to every value inside a bracket, which is all ranking needs.
     """
     value = F.col("value")
 
@@ -79,7 +79,9 @@ def _coarsened(slices_per_bracket: int) -> Column:
     for bracket in reversed(range(len(QUARTILES))):
         low, high = F.col("brackets")[2 * bracket], F.col("brackets")[2 * bracket + 1]
         kept = F.least(value, high)
-        choices.append(F.when(value >= low, entry(kept, bracket, F.try_divide(kept - low, high - low))))
+        choices.append(
+            F.when(value >= low, entry(kept, bracket, F.try_divide(kept - low, high - low)))
+        )
     return F.coalesce(*choices, entry(F.col("min"), -1, F.lit(0.0)))
 
 

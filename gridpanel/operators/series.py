@@ -167,4 +167,5 @@ def squared_steps(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame
     )
     across = F.col("first") - F.lag("last").over(Window.partitionBy(*keys).orderBy("_month"))
     steps = F.zeroifnull("within") + F.zeroifnull(across**2)
-    return months.withColumn("steps", steps).groupBy(*keys).agg(F.sum("steps").alias("squared_steps"))
+    monthly = months.withColumn("steps", steps)
+    return monthly.groupBy(*keys).agg(F.sum("steps").alias("squared_steps"))

@@ -13,7 +13,15 @@ from gridpanel.sources.raw import read_raw_tables
 from gridpanel.storage.tables import save_csv
 from gridpanel.storage.workspace import output_folder
 
-_EXTRACT = ("actual_load", "forecast_error", "lmp", WIND_OFFER_PRICE, "hh_price", "peak", "wind_share")
+_EXTRACT = (
+    "actual_load",
+    "forecast_error",
+    "lmp",
+    WIND_OFFER_PRICE,
+    "hh_price",
+    "peak",
+    "wind_share",
+)
 
 
 def hourly_panel(spark: SparkSession, source: str) -> DataFrame:

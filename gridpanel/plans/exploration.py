@@ -28,5 +28,6 @@ def run_exploration(spark: SparkSession, panel_folder: str, output: str) -> Data
     def store(name: str, build: Callable[[], DataFrame]) -> int:
         return save_table(build(), output, name).count()
 
-    counts = side_by_side(spark, {name: partial(store, name, build) for name, build in tables.items()})
+    steps = {name: partial(store, name, build) for name, build in tables.items()}
+    counts = side_by_side(spark, steps)
     return small_table(spark, counts.items(), "output string, row_count bigint")

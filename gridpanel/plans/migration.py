@@ -28,6 +28,8 @@ def import_feeds(
     return store_panel(build_panel({**feeds, "offers": average_repeats(feeds["offers"])}), output)
 
 
-def import_panel(spark: SparkSession, path: str, output: str, market: str | None = None) -> DataFrame:
+def import_panel(
+    spark: SparkSession, path: str, output: str, market: str | None = None
+) -> DataFrame:
     """Store a panel that is staged as CSV. It needs columns only for the technologies it has."""
     return store_panel(read_stage(spark, path, PANEL_SCHEMA, market, offer_cells()), output)

@@ -58,7 +58,7 @@ def run_time_series(spark: SparkSession, panel_folder: str, output: str) -> Data
     """
     panel = load_panel(spark, panel_folder)
     steps = {
-        "components": lambda: save_table(wind_price_components(panel), output, "seasonal_decompose"),
+        "parts": lambda: save_table(wind_price_components(panel), output, "seasonal_decompose"),
         "split": lambda: save_table(label_over_time(panel), output, "time_split_series"),
         "fit": lambda: armax.fit_armax(armax.hourly_series(prepare_observations(panel))),
     }

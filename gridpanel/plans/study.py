@@ -50,13 +50,16 @@ def run_study(spark: SparkSession, source: str, output: str, until: str | None =
         reused = files.exists(spark, receipt_path)
         log.info("stage %d, %s: %s", position, name, "already finished" if reused else "running")
         if not reused:
-            result = stage.run(spark, f"{output}/{stage.reads}" if stage.reads else source, f"{output}/{name}")
+            stage_input = f"{output}/{stage.reads}" if stage.reads else source
+            result = stage.run(spark, stage_input, f"{output}/{name}")
             receipt = {"run": uuid4().hex[:12], "source": source, "row_count": result.count()}
             files.publish_text(spark, receipt_path, json.dumps(receipt))
 
         receipt = json.loads(files.read_text(spark, receipt_path))
         if receipt["source"] != source:
-            raise ValueError(f"{output} holds a study of {receipt['source']}; choose another folder")
+            raise ValueError(
+                f"{output} holds a study of {receipt['source']}; choose another folder"
+            )
         rows.append((name, position, receipt["row_count"], reused))
         previous_run = receipt["run"]
         if name == until:

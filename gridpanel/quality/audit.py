@@ -46,9 +46,13 @@ def expected_reports(days: DataFrame) -> DataFrame:
     }
 
     def report(name: Column, feed: str, dated: Column) -> Column:
-        return F.struct(name.alias("file_name"), F.lit(feed).alias("feed"), dated.alias("report_date"))
+        return F.struct(
+            name.alias("file_name"), F.lit(feed).alias("feed"), dated.alias("report_date")
+        )
 
-    due = [F.when(rule, report(report_name(feed, day), feed, day)) for feed, rule in due_when.items()]
+    due = [
+        F.when(rule, report(report_name(feed, day), feed, day)) for feed, rule in due_when.items()
+    ]
     archive = report(archive_name(F.year(day)), "mix_archive", year_end)
     due.append(F.when(closes_year & (day < MIX_ARCHIVE_END), archive))
     return days.select("iso", F.inline(F.array(*due))).where(F.isnotnull("file_name"))
@@ -77,7 +81,7 @@ def delivered_reports(raw: RawTables) -> DataFrame:
 
 
 def audit_reports(raw: RawTables) -> DataFrame:
-    """Each expected report as ``ok``, ``missing``, or ``malformed`` if none of its rows is usable."""
+    """Each expected report as ``ok``, ``missing``, or ``malformed`` if it has no usable row."""
     usable_rows = F.col("usable_rows")
     status = F.when(usable_rows > 0, "ok").when(usable_rows == 0, "malformed").otherwise("missing")
     return (

@@ -9,7 +9,7 @@ from gridpanel.market import FUELS, HOUR_KEY
 from gridpanel.operators.columns import stack_labelled
 from gridpanel.operators.ordering import count_runs
 
-# For the feeds that can repeat an hour: what tells their series apart in a market, and their values.
+# For each feed that can repeat an hour: what tells a market's series apart, and their values.
 GRAINS = {
     "load": ("region", ("forecast_load", "actual_load")),
     "lmp": ("node", ("lmp",)),

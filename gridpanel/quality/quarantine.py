@@ -32,12 +32,16 @@ def quarantine_rows(raw: RawTables, output: str) -> DataFrame:
 
     def set_aside(name: str) -> DataFrame:
         unusable = ROW_CHECKS[name](raw[name]).where(~is_usable())
-        return save_table(unusable.select(*raw[name].columns, "reason"), output, f"quarantine/{name}")
+        return save_table(
+            unusable.select(*raw[name].columns, "reason"), output, f"quarantine/{name}"
+        )
 
     spark = raw["da_offers"].sparkSession
     stored = side_by_side(spark, {name: partial(set_aside, name) for name in ROW_CHECKS})
     every = stack_labelled({name: raw[name].select("iso") for name in stored}, "source")
-    unusable = stack_labelled({name: stored[name].select("iso", "reason") for name in stored}, "source")
+    unusable = stack_labelled(
+        {name: stored[name].select("iso", "reason") for name in stored}, "source"
+    )
     entries = [
         every.withColumns({"reason": F.lit(OK), "rows": F.lit(1)}),
         unusable.withColumns({"reason": F.lit(OK), "rows": F.lit(-1)}),

@@ -21,7 +21,7 @@ def report_manifest(spark: SparkSession, source: str) -> DataFrame:
 
 
 def ingest_audit(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Store and return, for every expected report, whether it loaded, is missing or is unreadable."""
+    """Store and return whether each expected report loaded, is missing or is unreadable."""
     audited = audit.audit_reports(read_raw_tables(spark, source, *audit.AUDITED_TABLES))
     return save_table(audited, output_folder(spark, "ingest_audit", output), "ingest_audit")
 
@@ -33,7 +33,7 @@ def row_quarantine(spark: SparkSession, source: str, output: str | None = None)
 
 
 def feed_grain_check(spark: SparkSession, source: str) -> DataFrame:
-    """The hours that a feed holds more than once, which multiply panel rows or tilt the hub mean."""
+    """The hours that a feed repeats, which multiply panel rows or tilt the hub mean."""
     tables = ("load_history", "report_files", "node_prices", "price_hubs", "fuel_archive")
     feeds = build_feeds(read_raw_tables(spark, source, *tables), consistency.GRAINS)
     return consistency.repeated_hours(feeds)
@@ -42,4 +42,5 @@ def feed_grain_check(spark: SparkSession, source: str) -> DataFrame:
 def mix_source_compare(spark: SparkSession, source: str) -> DataFrame:
     """The daily mix reports reconciled with the yearly archive where both cover the same hours."""
     daily = scan_daily_mix(read_raw(spark, source, "report_files"))
-    return consistency.compare_mix_sources(daily, sum_archive(read_raw(spark, source, "fuel_archive")))
+    archive = sum_archive(read_raw(spark, source, "fuel_archive"))
+    return consistency.compare_mix_sources(daily, archive)

@@ -13,7 +13,7 @@ from gridpanel.storage.tables import CSV_DIALECT
 
 
 def file_details() -> list[Column]:
-    """The ``file_name`` behind a scanned row, and the file's modification time as ``received_at``."""
+    """A scanned row's ``file_name``, and that file's modification time as ``received_at``."""
     modified = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
     return [F.col("_metadata.file_name"), modified.alias("received_at")]
 

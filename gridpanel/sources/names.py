@@ -27,6 +27,6 @@ def archive_name(year: Column) -> Column:
 
 
 def report_date(feed: str, file_name: Column) -> Column:
-    """The date in a file name, or null unless it is exactly the name of one of the feed's reports."""
+    """The date in a file name, or null unless it is exactly the name of a report of the feed."""
     is_report = F.substr(file_name, F.lit(9)) == REPORT_SUFFIXES[feed]
     return F.when(is_report, parse_date_key(F.substring(file_name, 1, 8)))

@@ -50,8 +50,8 @@ def stream_raw(
     spark: SparkSession, landing: str, name: str, files_per_batch: int = 1000
 ) -> DataFrame:
     """Follow the Parquet files that land in the folder ``<landing>/<name>.parquet``."""
-    reader = spark.readStream.schema(RAW_SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(f"{landing}/{name}.parquet")
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    return reader.schema(RAW_SCHEMAS[name]).parquet(f"{landing}/{name}.parquet")
 
 
 def read_raw_tables(spark: SparkSession, source: str, *names: str) -> RawTables:

@@ -31,7 +31,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def is_replaceable(spark: SparkSession, path: str) -> bool:
-    """Whether a path is free, or a folder with nothing but the files of a table written by Spark."""
+    """Whether a path is free, or holds nothing but the files of a table written by Spark."""
     system, location = _locate(spark, path)
     if not system.exists(location):
         return True

@@ -25,7 +25,9 @@ _UNUSED_NULL_MARKER = "\uffff"
 
 def _replacing(rows: DataFrame, path: str) -> DataFrameWriter:
     if not files.is_replaceable(rows.sparkSession, path):
-        raise FileExistsError(f"{path} holds other files than an earlier table; choose another folder")
+        raise FileExistsError(
+            f"{path} holds other files than an earlier table; choose another folder"
+        )
     return rows.write.mode("overwrite")
 
 

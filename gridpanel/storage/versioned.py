@@ -99,7 +99,9 @@ class VersionedTable:
         return json.loads(files.read_text(self.spark, f"{folder}/{names[-1]}"))
 
     def _scan(self, locations: Mapping[str, str], partitions: Iterable[str]) -> DataFrame:
-        paths = [f"{self.folder}/{locations[key]}" for key in sorted(partitions) if key in locations]
+        paths = [
+            f"{self.folder}/{locations[key]}" for key in sorted(partitions) if key in locations
+        ]
         if not paths:
             return small_table(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)

@@ -41,7 +41,9 @@ def apply_quotes(output: str, batch: str, gas_quotes: DataFrame) -> bool:
     return _hour_table(spark, output).merge(batch, hours_in_force(affected), _replace_hours)
 
 
-def follow_gas_quotes(gas_quotes: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
+def follow_gas_quotes(
+    gas_quotes: DataFrame, output: str, interval: str | None = None
+) -> StreamingQuery:
     """Keep the hourly gas price current from a stream of raw quotes, however late they are."""
     return start_stream(gas_quotes, "gas", output, apply_quotes, interval)
 

@@ -47,7 +47,9 @@ def follow_hub_price(
     def add_batch(output: str, batch: str, terms: DataFrame) -> None:
         _hub_table(terms.sparkSession, output).merge(batch, _add_up(terms), stacked(_add_up))
 
-    return start_stream(_hub_terms(node_prices, price_hubs), "hub_price", output, add_batch, interval)
+    return start_stream(
+        _hub_terms(node_prices, price_hubs), "hub_price", output, add_batch, interval
+    )
 
 
 def stored_hub_price(spark: SparkSession, output: str) -> DataFrame:

@@ -93,7 +93,9 @@ def lasso_fit(x: np.ndarray, y: np.ndarray, alpha: float) -> tuple[float, np.nda
         gram = z[:, active].T @ z[:, active]
         if len(active) and np.linalg.eigvalsh(gram)[0] > 1e-12:
             weights = np.zeros(x.shape[1])
-            weights[active] = np.linalg.solve(gram, z[:, active].T @ target - len(y) * alpha * signs)
+            weights[active] = np.linalg.solve(
+                gram, z[:, active].T @ target - len(y) * alpha * signs
+            )
             objective = np.mean((target - z @ weights) ** 2) / 2 + alpha * np.abs(weights).sum()
             best = min(best, (objective, weights), key=lambda candidate: candidate[0])
     coefficients = best[1] / norms
@@ -101,7 +103,7 @@ def lasso_fit(x: np.ndarray, y: np.ndarray, alpha: float) -> tuple[float, np.nda
 
 
 def serial_filter(values: np.ndarray, markets: np.ndarray, theta: float) -> np.ndarray:
-    """``f[t] = values[t] - theta * f[t - 1]`` within each market of rows sorted by market and time."""
+    """``f[t] = values[t] - theta * f[t - 1]`` per market, for rows sorted by market and time."""
     filtered = values.astype(float)
     for row in range(1, len(values)):
         if markets[row] == markets[row - 1]:
@@ -112,7 +114,9 @@ def serial_filter(values: np.ndarray, markets: np.ndarray, theta: float) -> np.n
 def armax_at(hours: pd.DataFrame, features, theta: float) -> tuple[float, float, np.ndarray]:
     """The least sum of squared errors at a theta, with its constant and coefficients."""
     x, y = arrays(hours, features)
-    filtered = serial_filter(np.column_stack([np.ones(len(y)), x, y]), hours["iso"].to_numpy(), theta)
+    filtered = serial_filter(
+        np.column_stack([np.ones(len(y)), x, y]), hours["iso"].to_numpy(), theta
+    )
     constant, coefficients = linear_fit(filtered[:, 1:-1], filtered[:, -1], filtered[:, 0])
     return float(np.sum((filtered @ [constant, *coefficients, -1]) ** 2)), constant, coefficients
 
@@ -122,5 +126,7 @@ def armax_theta(hours: pd.DataFrame, features) -> float:
     grid = np.linspace(-0.99, 0.99, 67)
     for _ in range(16):
         best = int(np.argmin([armax_at(hours, features, theta)[0] for theta in grid]))
-        theta, grid = grid[best], np.linspace(grid[max(best - 1, 0)], grid[min(best + 1, len(grid) - 1)], 6)
+        theta, grid = grid[best], np.linspace(
+            grid[max(best - 1, 0)], grid[min(best + 1, len(grid) - 1)], 6
+        )
     return float(theta)

@@ -25,7 +25,15 @@ BAD_CELLS = ("", " ", "n/a", "NaN", "inf", "1e999", "1.5d", '"1,234.5"')
 
 def wind_report(lines: list[str], newline: str = "\n") -> str:
     """A wind report whose banner and footer look like data."""
-    banner = ["Wind output", "", "01/01/2016,1,72", "  ", '"In MWh, metered"', "Final", "Day,HE,MWh"]
+    banner = [
+        "Wind output",
+        "",
+        "01/01/2016,1,72",
+        "  ",
+        '"In MWh, metered"',
+        "Final",
+        "Day,HE,MWh",
+    ]
     return newline.join([*banner, *lines, "01/01/2016,2,99", ""])
 
 
@@ -58,10 +66,17 @@ class _Markets:
         self.tables[table] += [row] * self.mostly(1, (2, 3))
 
     def offers(self, iso: str, day: date) -> None:
-        for unit, unit_type in enumerate((61, 61, 4, 4, 41, 52, self.random.choice((7, -3, 99, None)))):
+        for unit, unit_type in enumerate(
+            (61, 61, 4, 4, 41, 52, self.random.choice((7, -3, 99, None)))
+        ):
             for hour in range(24):
-                spellings = (f"{day:%m/%d/%Y} {hour:02d}:00:00", f" {day.month}/{day.day}/{day.year} {hour}:00 ")
-                begin = self.mostly(self.random.choice(spellings), (*BAD_TIMES, f"{day:%m/%d/%Y} {hour}:30"))
+                spellings = (
+                    f"{day:%m/%d/%Y} {hour:02d}:00:00",
+                    f" {day.month}/{day.day}/{day.year} {hour}:00 ",
+                )
+                begin = self.mostly(
+                    self.random.choice(spellings), (*BAD_TIMES, f"{day:%m/%d/%Y} {hour}:30")
+                )
                 curve = {}
                 for segment in range(1, self.mostly(3, (0, 1, 10), 0.1) + 1):
                     curve[f"price{segment}"] = self.number(-20, 60, 0.05)
@@ -84,9 +99,20 @@ class _Markets:
     def prices(self, iso: str, day: date) -> None:
         for node in NODES:
             for component in ("LMP", self.random.choice(("LMP", "MCC", "lmp", None))):
-                cells = {f"he_{n}": self.mostly(self.number(-30, 170, 0.05), (150.0,)) for n in range(1, 25)}
+                cells = {
+                    f"he_{n}": self.mostly(self.number(-30, 170, 0.05), (150.0,))
+                    for n in range(1, 25)
+                }
                 node_type = self.random.choice(("Hub", "", None))
-                self.add("node_prices", iso, day, node=node, node_type=node_type, lmp_type=component, **cells)
+                self.add(
+                    "node_prices",
+                    iso,
+                    day,
+                    node=node,
+                    node_type=node_type,
+                    lmp_type=component,
+                    **cells,
+                )
 
     def load(self, iso: str, day: date, report_date: date) -> None:
         for region in (iso, iso.swapcase() + " ", self.random.choice(REGIONS)):
@@ -97,7 +123,11 @@ class _Markets:
                     iso,
                     report_date,
                     market_day=self.mostly(self.random.choice(spellings), BAD_DAYS, 0.01),
-                    hour_ending=self.mostly(self.random.choice((f"{hour}", f" {hour}.0")), ("0", "25", "7.5", "HE", None), 0.01),
+                    hour_ending=self.mostly(
+                        self.random.choice((f"{hour}", f" {hour}.0")),
+                        ("0", "25", "7.5", "HE", None),
+                        0.01,
+                    ),
                     region=region,
                     forecast_load=self.number(900, 1100, 0.005),
                     actual_load=self.mostly(self.number(900, 1100, 0.005), (0.0,)),
@@ -107,17 +137,33 @@ class _Markets:
         lines = []
         for day in days:
             for hour in range(1, 25):
-                output = self.mostly(self.number(0, 500, 0), (*BAD_CELLS, ' 7.5 ', '"12.5"', "-.5"), 0.05)
+                output = self.mostly(
+                    self.number(0, 500, 0), (*BAD_CELLS, ' 7.5 ', '"12.5"', "-.5"), 0.05
+                )
                 line = f"{day:%m/%d/%Y},{hour},{output}"
-                odd = ([line, line], [f"{line},extra"], [f"{day:%m/%d/%Y},{hour}"], [f"{day},1,5"], ["", line])
+                odd = (
+                    [line, line],
+                    [f"{line},extra"],
+                    [f"{day:%m/%d/%Y},{hour}"],
+                    [f"{day},1,5"],
+                    ["", line],
+                )
                 lines += self.mostly([line], odd, 0.05)
         body = wind_report(lines, self.random.choice(("\n", "\r\n")))
-        self.add("report_files", iso, days[-1], file_name=f"{days[-1]:%Y%m%d}_hwd_hist.csv", body=body)
+        self.add(
+            "report_files", iso, days[-1], file_name=f"{days[-1]:%Y%m%d}_hwd_hist.csv", body=body
+        )
 
     def mix(self, iso: str, day: date) -> None:
-        fuels = [self.random.choice((str.upper, str.title))(fuel) for fuel in self.random.sample(FUELS, 6)]
+        fuels = [
+            self.random.choice((str.upper, str.title))(fuel)
+            for fuel in self.random.sample(FUELS, 6)
+        ]
         lines = [
-            [self.mostly(hour, (1, 25, "Avg")), *(self.mostly(self.number(0, 900, 0), BAD_CELLS, 0.01) for _ in FUELS)]
+            [
+                self.mostly(hour, (1, 25, "Avg")),
+                *(self.mostly(self.number(0, 900, 0), BAD_CELLS, 0.01) for _ in FUELS),
+            ]
             for hour in range(1, 25)
         ]
         lines[5] = lines[5][: self.random.randint(1, 7)]
@@ -132,14 +178,17 @@ class _Markets:
                     iso,
                     day,
                     sheet=self.random.choice(("2015", "2015(1)")),
-                    market_date=self.mostly(f"{day}", (f" {day} ", "Market Date", "2015-02-30", "2015-6-9", None), 0.03),
+                    market_date=self.mostly(
+                        f"{day}", (f" {day} ", "Market Date", "2015-02-30", "2015-6-9", None), 0.03
+                    ),
                     hour_ending=self.mostly(hour, (0, 25, -(2**31), None), 0.01),
                     fuel_type=self.mostly(fuel.upper(), (fuel.title(), None), 0.01),
                     mw=self.number(-5, 900),
                 )
 
     def gas(self, iso: str, day: date) -> None:
-        for spelled in (f"{day}", f" {day.month}/{day.day}/{day.year}")[: self.random.randint(1, 2)]:
+        spellings = (f"{day}", f" {day.month}/{day.day}/{day.year}")
+        for spelled in spellings[: self.random.randint(1, 2)]:
             self.add("gas_quotes", iso, day, quote_date=spelled, hh_price=self.number(2, 4, 0.05))
         self.add("gas_quotes", iso, day, quote_date=self.random.choice(BAD_DAYS), hh_price=9.0)
 
@@ -184,7 +233,9 @@ def odd_tables(seed: int = 0) -> dict[str, list[dict]]:
         ("LATE", "notes.txt", ""),
     ):
         markets.add("report_files", iso, late, file_name=name, body=body)
-    markets.tables["price_hubs"] = [{"node": node} for node in ("ONE.HUB", "TWO.HUB", "TWO.HUB", "NONE")]
+    markets.tables["price_hubs"] = [
+        {"node": node} for node in ("ONE.HUB", "TWO.HUB", "TWO.HUB", "NONE")
+    ]
     return markets.tables
 
 

@@ -81,7 +81,8 @@ def _in_order(table: pa.Table) -> pa.Table:
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """The same columns, types and rows in any order. Floats may differ by rounding."""
     actual, expected = (
-        _in_order(rows.toArrow() if isinstance(rows, DataFrame) else rows) for rows in (actual, expected)
+        _in_order(rows.toArrow() if isinstance(rows, DataFrame) else rows)
+        for rows in (actual, expected)
     )
     assert list(zip(actual.column_names, actual.schema.types)) == list(
         zip(expected.column_names, expected.schema.types)
@@ -90,6 +91,8 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     for name in actual.column_names:
         if pa.types.is_floating(actual[name].type):
             assert actual[name].is_null().equals(expected[name].is_null()), name
-            np.testing.assert_allclose(actual[name], expected[name], rtol=1e-8, atol=1e-8, err_msg=name)
+            np.testing.assert_allclose(
+                actual[name], expected[name], rtol=1e-8, atol=1e-8, err_msg=name
+            )
         else:
             assert actual[name].to_pylist() == expected[name].to_pylist(), name

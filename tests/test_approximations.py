@@ -27,14 +27,20 @@ def defined(source: str, name: str):
 def test_offer_quartiles_are_off_by_at_most_a_thousandth_in_rank(spark, source):
     measures = ["economic_max", "economic_min", "emergency_max", "wavg_price"]
     cells = defined(source, "checked_offers").melt("unit_type", measures, "measure").dropna()
-    profile = queries.offer_describe_approx(spark, source).toPandas().set_index(["unit_type", "measure"])
+    profile = queries.offer_describe_approx(spark, source).toPandas().set_index(
+        ["unit_type", "measure"]
+    )
     groups = cells.groupby(["unit_type", "measure"])["value"]
     assert len(profile) == len(groups)
     for key, values in groups:
         found, values, n = profile.loc[key], np.sort(values), len(values)
-        assert list(found[["n", "mean", "min", "max"]]) == pytest.approx([n, values.mean(), values[0], values[-1]])
+        assert list(found[["n", "mean", "min", "max"]]) == pytest.approx(
+            [n, values.mean(), values[0], values[-1]]
+        )
         for name, share in {"q25": 0.25, "q50": 0.5, "q75": 0.75}.items():
-            low, high = values.take([floor((share - 0.001) * n) - 1, ceil((share + 0.001) * n)], mode="clip")
+            low, high = values.take(
+                [floor((share - 0.001) * n) - 1, ceil((share + 0.001) * n)], mode="clip"
+            )
             assert low - 1e-9 <= found[name] <= high + 1e-9
 
 
@@ -48,7 +54,9 @@ def test_the_sketched_duration_curve_falls_from_the_highest_price_to_the_lowest(
         assert list(curve["price"].iloc[[0, -1]]) == [prices[0], prices[-1]]
         assert curve["price"].is_monotonic_decreasing
         for share, price in zip(curve["percent"] / 100, curve["price"]):
-            high, low = prices.take([floor((share - 0.001) * n) - 1, ceil((share + 0.001) * n)], mode="clip")
+            high, low = prices.take(
+                [floor((share - 0.001) * n) - 1, ceil((share + 0.001) * n)], mode="clip"
+            )
             assert low <= price <= high
 
 
@@ -60,10 +68,21 @@ def hours(spark):
     price = 5 - 0.01 * wind + random.normal(0, (wind - 990) / 200)
     coal = [1.0, 1.0, 2.0, 5.0, *[None] * (n - 4)]
     rows = [
-        ("A", datetime(2016, 1, 1) + timedelta(hours=at // 2), wind[at], coal[at], 3.0, None, None, None, price[at])
+        (
+            "A",
+            datetime(2016, 1, 1) + timedelta(hours=at // 2),
+            wind[at],
+            coal[at],
+            3.0,
+            None,
+            None,
+            None,
+            price[at],
+        )
         for at in range(n)
     ]
-    schema = f"iso string, timestamp timestamp_ntz, {doubles(trends.trend_features(['wind_wavg_price']))}"
+    features = trends.trend_features(["wind_wavg_price"])
+    schema = f"iso string, timestamp timestamp_ntz, {doubles(features)}"
     return small_table(spark, rows, schema)
 
 
@@ -74,7 +93,8 @@ def test_bootstrap_band_agrees_with_classical_resampling(hours):
     perfect = bands[bands["feature"] == "wind_wavg_price"]
     assert list(perfect["band_high"]) == pytest.approx(list(perfect["band_low"]))
 
-    band, pairs = bands[bands["feature"] == "wind"], hours.toPandas()[["wind", "wind_wavg_price"]].to_numpy()
+    band = bands[bands["feature"] == "wind"]
+    pairs = hours.toPandas()[["wind", "wind_wavg_price"]].to_numpy()
     resamples = np.random.default_rng(1).choice(pairs, (10_000, len(pairs)))
     fits = np.array([np.polyval(np.polyfit(*resample.T, 1), band["x"]) for resample in resamples])
     assert band["band_low"].between(*np.percentile(fits, [0.5, 6], axis=0)).all()

@@ -2,7 +2,6 @@
 
 from datetime import date, datetime
 
-import numpy as np
 import pandas as pd
 import pytest
 
@@ -48,8 +47,11 @@ def test_pooled_fit_equals_the_serial_fit(spark, series, fit):
 
     estimates = armax.estimate_table(spark, fit).toPandas().set_index("term")
     assert list(estimates.index) == [*series.features, "const", "ma1"]
-    assert list(estimates["estimate"]) == pytest.approx([*coefficients, constant, fit.theta], abs=1e-8)
-    assert abs(estimates.loc["price", "estimate"] + 2) < 3 * estimates.loc["price", "std_error"] < 0.5
+    assert list(estimates["estimate"]) == pytest.approx(
+        [*coefficients, constant, fit.theta], abs=1e-8
+    )
+    estimate, std_error = estimates.loc["price"]
+    assert abs(estimate + 2) < 3 * std_error < 0.5
 
     summary = armax.summary_table(spark, fit).first()
     assert (summary.n, summary.sigma2) == pytest.approx((len(hours), sse / len(hours)))
@@ -63,7 +65,9 @@ def test_each_market_finds_its_own_theta(series):
     for iso, figures in fits.items():
         own = hours[hours["iso"] == iso]
         theta = brute_force.armax_theta(own, series.features)
-        variances = [brute_force.armax_at(own, series.features, at)[0] / len(own) for at in (theta, 0)]
+        variances = [
+            brute_force.armax_at(own, series.features, at)[0] / len(own) for at in (theta, 0)
+        ]
         assert figures == pytest.approx([len(own), theta, *variances], abs=1e-6)
     assert fits["A"][1] == pytest.approx(0.7, abs=0.1)
     assert fits["B"][1] == pytest.approx(-0.3, abs=0.2)
@@ -78,7 +82,9 @@ def test_forecasts_continue_the_recursion_across_blocks(series, fit, cut):
     hours["forecast"] = y - brute_force.serial_filter(unexplained, hours["iso"].to_numpy(), 0.98)
     expected = hours[hours["timestamp"].dt.date >= cut]
 
-    forecasts = in_time_order(armax.one_step_forecasts(armax.hourly_series(series, cut), slow_fading))
+    forecasts = in_time_order(
+        armax.one_step_forecasts(armax.hourly_series(series, cut), slow_fading)
+    )
     assert list(forecasts["timestamp"]) == list(expected["timestamp"])
     assert list(forecasts["actual"]) == pytest.approx(list(expected["label"]))
     assert list(forecasts["forecast"]) == pytest.approx(list(expected["forecast"]))
@@ -96,7 +102,9 @@ def test_forecasts_continue_the_recursion_across_blocks(series, fit, cut):
     ids=["inside", "lower limit", "upper limit", "two close minima", "perfect fit"],
 )
 def test_two_passes_find_the_global_minimum(error, best):
-    trials = theta_search.close_trials({theta: error(theta) for theta in theta_search.wide_trials()})
+    trials = theta_search.close_trials(
+        {theta: error(theta) for theta in theta_search.wide_trials()}
+    )
     found = theta_search.best_theta(trials, {theta: error(theta) for theta in trials})
     assert found == pytest.approx((error(best), best), abs=1e-8)
 

@@ -16,7 +16,13 @@ from gridpanel.sources.raw import read_raw_tables
 from tests.odd_markets import mix_report, wind_report
 from tests.support import raw, rows_of, write_source
 
-LOAD_ROW = {"market_day": "6/9/2016", "hour_ending": "1", "region": "A", "forecast_load": 2, "actual_load": 1}
+LOAD_ROW = {
+    "market_day": "6/9/2016",
+    "hour_ending": "1",
+    "region": "A",
+    "forecast_load": 2,
+    "actual_load": 1,
+}
 OFFER_ROW = {"unit_type": 61, "begin_time": "06/09/2016 07:00:00"}
 
 
@@ -36,12 +42,19 @@ def test_a_newer_load_report_supersedes_its_year_even_if_unusable(spark):
     history = raw(
         spark,
         "load_history",
-        {**LOAD_ROW, "report_date": date(2015, 12, 31), "market_day": "12/31/2015", "hour_ending": "24.0"},
+        {
+            **LOAD_ROW,
+            "report_date": date(2015, 12, 31),
+            "market_day": "12/31/2015",
+            "hour_ending": "24.0",
+        },
         {**LOAD_ROW, "report_date": date(2016, 6, 9)},
         {**LOAD_ROW, "report_date": date(2016, 6, 10), "actual_load": None},
     )
     assert rows_of(load.hourly_load(history)) == [("A", datetime(2015, 12, 31, 23), "A", 2, 1)]
-    assert rows_of(load.skipped_load(history)) == [("A", "20160610_rfal_hist.xls", "missing_value", 1)]
+    assert rows_of(load.skipped_load(history)) == [
+        ("A", "20160610_rfal_hist.xls", "missing_value", 1)
+    ]
 
 
 def test_wind_lines_are_found_by_position_and_their_faults_reported(spark):
@@ -68,8 +81,16 @@ def test_wind_lines_are_found_by_position_and_their_faults_reported(spark):
 
 def test_a_hub_listed_twice_gives_24_hours_with_their_nulls(spark):
     named = [("H", "LMP"), ("H", "MCC"), ("h", "LMP"), ("H ", "LMP"), (None, "LMP")]
-    rows = raw(spark, "node_prices", *({"node": node, "lmp_type": kind, "he_24": -3} for node, kind in named))
-    hours = rows_of(prices.hourly_hub_prices(rows, raw(spark, "price_hubs", {"node": "H"}, {"node": "H"})), "timestamp", "lmp")
+    rows = raw(
+        spark,
+        "node_prices",
+        *({"node": node, "lmp_type": kind, "he_24": -3} for node, kind in named),
+    )
+    hours = rows_of(
+        prices.hourly_hub_prices(rows, raw(spark, "price_hubs", {"node": "H"}, {"node": "H"})),
+        "timestamp",
+        "lmp",
+    )
     assert hours == [(datetime(2016, 6, 9, hour), -3 if hour == 23 else None) for hour in range(24)]
 
 
@@ -107,7 +128,9 @@ def test_mix_layout_follows_the_date_and_can_be_replaced(spark):
         spark,
         "report_files",
         mix_file(old, line),
-        mix_file(new, body=mix_report(new, [line[:-1]], [fuel.upper() for fuel in reversed(FUELS)])),
+        mix_file(
+            new, body=mix_report(new, [line[:-1]], [fuel.upper() for fuel in reversed(FUELS)])
+        ),
         mix_file(date(2016, 1, 5), line, layout_of=old),
     )
     assert rows_of(mix.scan_daily_mix(files)) == [
@@ -117,18 +140,32 @@ def test_mix_layout_follows_the_date_and_can_be_replaced(spark):
     assert rows_of(mix.skipped_daily_mix(files)) == [("A", "20160105_sr_gfm.csv", "bad_header", 1)]
 
     old_from_new = [mix.MixLayout(new, header_line=8, first_fuel_cell=34)]
-    assert rows_of(mix.scan_daily_mix(files, old_from_new), "timestamp") == [(datetime(2016, 1, 5),)]
+    rescanned = mix.scan_daily_mix(files, old_from_new)
+    assert rows_of(rescanned, "timestamp") == [(datetime(2016, 1, 5),)]
 
 
 def test_daily_mix_wins_over_the_archive_except_on_trial_and_last_days(spark):
     days = [date(2015, 7, 31), date(2015, 8, 1), date(2015, 8, 2)]
     files = raw(spark, "report_files", *(mix_file(day, [1, 9, "", 9, 9, 9, 9]) for day in days))
     archived = [
-        {"market_date": str(day), "hour_ending": hour, "fuel_type": fuel.upper(), "mw": 1, "sheet": fuel}
-        for day, hour in [(days[0], 1), (days[1], 1), (days[1], 2), (days[2], 1), (date(2016, 1, 1), 1)]
+        {
+            "market_date": str(day),
+            "hour_ending": hour,
+            "fuel_type": fuel.upper(),
+            "mw": 1,
+            "sheet": fuel,
+        }
+        for day, hour in [
+            (days[0], 1),
+            (days[1], 1),
+            (days[1], 2),
+            (days[2], 1),
+            (date(2016, 1, 1), 1),
+        ]
         for fuel in FUELS
     ]
-    assert rows_of(mix.hourly_mix(files, raw(spark, "fuel_archive", *archived)), "timestamp", "coal", "total") == [
+    combined = mix.hourly_mix(files, raw(spark, "fuel_archive", *archived))
+    assert rows_of(combined, "timestamp", "coal", "total") == [
         (datetime(2015, 7, 31), 1, 6),
         (datetime(2015, 8, 1), 9, None),
         (datetime(2015, 8, 1, 1), 1, 6),
@@ -164,4 +201,5 @@ def test_publishing_replaces_the_feed_and_reports_what_it_skipped(spark, tmp_pat
         "A,2016-06-09 00:00:00,A,2.0,1.0",
     ]
     assert "load: skipped 1 " in caplog.text
-    assert rows_of(spark.read.parquet(f"{output}/skipped/load"), "reason", "skipped") == [("bad_hour", 1)]
+    skipped = spark.read.parquet(f"{output}/skipped/load")
+    assert rows_of(skipped, "reason", "skipped") == [("bad_hour", 1)]

@@ -51,8 +51,13 @@ def test_the_planted_feature_ranks_first(spark, forest):
 
 def test_neither_the_layout_nor_the_test_labels_change_the_forest(observations, forest):
     label = F.when(F.col("split") == "train", F.col("label")).otherwise(-1e6)
-    disturbed = Observations(observations.rows.repartition(7).withColumn("label", label), observations.features)
-    assert_same_rows(predictions(observations.test, fit_forest(disturbed)), predictions(observations.test, forest))
+    disturbed = Observations(
+        observations.rows.repartition(7).withColumn("label", label), observations.features
+    )
+    assert_same_rows(
+        predictions(observations.test, fit_forest(disturbed)),
+        predictions(observations.test, forest),
+    )
 
 
 def test_without_train_observations_there_is_no_forest(spark, observations):

@@ -23,7 +23,11 @@ def evaluate(spark, expression, values, kind="string") -> list:
 
 READINGS = {
     parsing.parse_us_date: (
-        {"06/09/2016": date(2016, 6, 9), " 6/9/2016\t": date(2016, 6, 9), "2/29/2016": date(2016, 2, 29)},
+        {
+            "06/09/2016": date(2016, 6, 9),
+            " 6/9/2016\t": date(2016, 6, 9),
+            "2/29/2016": date(2016, 2, 29),
+        },
         ["2/29/2015", "13/45/2015", "6/9/16", "6/9/20160", "6/9/0000", "6/9/2016 x", "2016-06-09"],
     ),
     parsing.parse_iso_date: (
@@ -71,7 +75,11 @@ def test_times_cut_by_position_are_those_that_the_pattern_reads(spark):
 
 
 @settings(max_examples=5, deadline=None, derandomize=True)
-@given(st.lists(st.lists(st.text('a1,". ', max_size=6), min_size=2, max_size=6), min_size=40, max_size=60))
+@given(
+    st.lists(
+        st.lists(st.text('a1,". ', max_size=6), min_size=2, max_size=6), min_size=40, max_size=60
+    )
+)
 def test_cells_are_split_where_a_csv_writer_joined_them(spark, records):
     text = io.StringIO()
     csv.writer(text).writerows(records)
@@ -85,7 +93,9 @@ def test_stray_quotes_shift_no_cell(spark):
 
 
 def test_hours_ending_run_through_the_hour_that_daylight_saving_skips(spark):
-    starts = evaluate(spark, lambda hour: clock.hour_start(F.lit(date(2016, 3, 13)), hour), [1, 3, 24], "int")
+    starts = evaluate(
+        spark, lambda hour: clock.hour_start(F.lit(date(2016, 3, 13)), hour), [1, 3, 24], "int"
+    )
     assert starts == [datetime(2016, 3, 13, hour) for hour in (0, 2, 23)]
 
     times = [*starts, datetime(1969, 12, 31, 23)]

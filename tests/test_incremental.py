@@ -16,24 +16,41 @@ from tests.odd_markets import odd_tables
 from tests.support import assert_same_rows, raw, rows_of, write_source
 
 
-def test_offer_batches_add_up_in_any_order_and_a_replay_changes_nothing(spark, odd_source, tmp_path):
+def test_offer_batches_add_up_in_any_order_and_a_replay_changes_nothing(
+    spark, odd_source, tmp_path
+):
     offers, output = read_raw(spark, odd_source, "da_offers"), str(tmp_path)
     part = F.pmod(F.hash("economic_max"), F.lit(3))
-    applied = [upsert_offers(output, f"part {number}", offers.where(part == number)) for number in (2, 0, 2, 1)]
+    applied = [
+        upsert_offers(output, f"part {number}", offers.where(part == number))
+        for number in (2, 0, 2, 1)
+    ]
     assert applied == [True, True, False, True]
     assert offer_table(spark, output).applied_batches() == ["part 2", "part 0", "part 1"]
-    assert_same_rows(stored_offers(spark, output).drop("offer_count", "last_received_at"), hourly_offers(offers))
+    assert_same_rows(
+        stored_offers(spark, output).drop("offer_count", "last_received_at"), hourly_offers(offers)
+    )
 
 
 def test_an_older_load_report_fills_holes_but_never_overwrites(spark, tmp_path):
     def report(day: int, *hours: tuple):
-        common = {"report_date": date(2016, 6, day), "market_day": "6/1/2016", "region": "A", "forecast_load": 1}
-        return raw(spark, "load_history", *({**common, "hour_ending": hour, "actual_load": mw} for hour, mw in hours))
+        common = {
+            "report_date": date(2016, 6, day),
+            "market_day": "6/1/2016",
+            "region": "A",
+            "forecast_load": 1,
+        }
+        return raw(
+            spark,
+            "load_history",
+            *({**common, "hour_ending": hour, "actual_load": mw} for hour, mw in hours),
+        )
 
     newer, older = report(9, ("1", 10), ("1.0", 11), ("2", None)), report(2, ("1", 99), ("2", 20))
     for batch, rows in {"newer": newer, "older": older, "older under another name": older}.items():
         merge_load_reports(str(tmp_path), batch, rows)
-    assert rows_of(stored_load(spark, str(tmp_path)), "timestamp", "actual_load", "report_date", "versions") == [
+    merged = stored_load(spark, str(tmp_path))
+    assert rows_of(merged, "timestamp", "actual_load", "report_date", "versions") == [
         (datetime(2016, 6, 1, 0), 11, date(2016, 6, 9), 2),
         (datetime(2016, 6, 1, 1), 20, date(2016, 6, 2), 1),
     ]
@@ -53,9 +70,27 @@ LATER = {"received_at": datetime(2017, 1, 1)}
 # Each batch changes one input per market, so that no other input's days can hide a missed one.
 ARRIVALS = {
     "offer, price, archive row and gas quote": {
-        "da_offers": {"iso": "LATE", "unit_type": 61, "begin_time": "6/29/2016 3:00", "price1": 900, "mw1": 1},
-        "node_prices": {"iso": "007", "report_date": date(2016, 3, 13), "node": "ONE.HUB", "lmp_type": "LMP", "he_4": 999},
-        "fuel_archive": {"iso": "EARLY", "market_date": "2015-07-30", "hour_ending": 4, "fuel_type": "COAL", "mw": 5},
+        "da_offers": {
+            "iso": "LATE",
+            "unit_type": 61,
+            "begin_time": "6/29/2016 3:00",
+            "price1": 900,
+            "mw1": 1,
+        },
+        "node_prices": {
+            "iso": "007",
+            "report_date": date(2016, 3, 13),
+            "node": "ONE.HUB",
+            "lmp_type": "LMP",
+            "he_4": 999,
+        },
+        "fuel_archive": {
+            "iso": "EARLY",
+            "market_date": "2015-07-30",
+            "hour_ending": 4,
+            "fuel_type": "COAL",
+            "mw": 5,
+        },
         "gas_quotes": {"iso": "Nø/rth=1 %", "quote_date": "2016-01-02", "hh_price": 77},
     },
     "reports that withdraw hours, and one that settles the last day": {
@@ -74,7 +109,9 @@ ARRIVALS = {
 def test_a_refresh_equals_a_rebuild(spark, kept_panel, batch):
     (output, known), arrived = kept_panel, {}
     for name, rows in ARRIVALS[batch].items():
-        arrived[name] = raw(spark, name, *({**LATER, **row} for row in (rows if isinstance(rows, list) else [rows])))
+        arrived[name] = raw(
+            spark, name, *({**LATER, **row} for row in (rows if isinstance(rows, list) else [rows]))
+        )
     before = set(rows_of(panel.panel_table(spark, output).read()))
 
     assert panel.refresh_panel(output, batch, known, arrived)

@@ -17,7 +17,7 @@ from tests.support import assert_same_rows, rows_of, run_sql, write_source
 
 @pytest.fixture(scope="module")
 def resumed_study(spark, tiny_source, tmp_path_factory):
-    """A study whose first run stopped with part of the panel written, and the second run's result."""
+    """A study that stopped with part of the panel written, and the result of its second run."""
     output = str(tmp_path_factory.mktemp("study"))
 
     def stop_half_way(spark, feeds, output):
@@ -49,17 +49,23 @@ def test_a_study_folder_is_not_reused_for_another_source(spark, odd_source, resu
         study.run_study(spark, odd_source, resumed_study[0])
 
 
-def test_model_comparison_stores_scores_coefficients_and_importances(spark, tiny_source, resumed_study):
+def test_model_comparison_stores_scores_coefficients_and_importances(
+    spark, tiny_source, resumed_study
+):
     def stored(name: str):
         return spark.read.parquet(f"{resumed_study[0]}/model_comparison/{name}")
 
     scores = stored("model_scores")
     assert all(r2 > 0.5 for (r2,) in rows_of(scores, "r2"))
     straight_from_raw = queries.model_comparison(spark, tiny_source)
-    assert_same_rows(scores.where("model != 'forest'"), straight_from_raw.where("model != 'forest'"))
+    assert_same_rows(
+        scores.where("model != 'forest'"), straight_from_raw.where("model != 'forest'")
+    )
     assert stored("forest_feature_importance").count() == 15
     assert stored("lasso_coefficients").count() == stored("linear_model").count()
-    assert_same_rows(stored("ridge_coefficients").drop("objective"), cli.REPORTS["ridge_cv"](spark, tiny_source))
+    assert_same_rows(
+        stored("ridge_coefficients").drop("objective"), cli.REPORTS["ridge_cv"](spark, tiny_source)
+    )
 
 
 def test_time_series_report_summarises_the_stored_model(spark, tiny_source, tmp_path):

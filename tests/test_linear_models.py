@@ -47,7 +47,9 @@ def test_factors_merge_alike_through_branches(observations, monkeypatch):
     monkeypatch.setattr(factors, "MERGE_BRANCHES", 2)
     branched = linear.train_factor(observations)
     assert branched.n == direct.n
-    np.testing.assert_allclose(branched.r.T @ branched.r, direct.r.T @ direct.r, rtol=1e-9, atol=1e-6)
+    np.testing.assert_allclose(
+        branched.r.T @ branched.r, direct.r.T @ direct.r, rtol=1e-9, atol=1e-6
+    )
 
 
 def test_saved_model_predicts_the_same_and_refuses_incomplete_input(spark, observations, tmp_path):
@@ -102,7 +104,9 @@ def test_residual_tests_step_across_months_but_not_across_markets(observations,
     kurtosis = np.mean(centered**4) / np.mean(centered**2) ** 2
 
     tests = ols.residual_tests(observations).first()
-    assert tests.durbin_watson == pytest.approx((steps**2).sum() / (residuals["residual"] ** 2).sum())
+    assert tests.durbin_watson == pytest.approx(
+        (steps**2).sum() / (residuals["residual"] ** 2).sum()
+    )
     assert (tests.n, tests.skew, tests.kurtosis) == pytest.approx((len(y), skew, kurtosis))
     assert tests.jarque_bera == pytest.approx(len(y) / 6 * (skew**2 + (kurtosis - 3) ** 2 / 4))
     assert tests.omnibus_p == pytest.approx(math.exp(-tests.omnibus / 2))
@@ -118,7 +122,13 @@ def test_a_fit_without_spare_observations_has_no_errors_or_tests(spark):
 
 @pytest.mark.parametrize(
     ("freedom", "critical"),
-    [(1, 12.7062047362), (2, 4.3026527297), (10, 2.2281388520), (100, 1.9839715185), (1e12, 1.9599639845)],
+    [
+        (1, 12.7062047362),
+        (2, 4.3026527297),
+        (10, 2.2281388520),
+        (100, 1.9839715185),
+        (1e12, 1.9599639845),
+    ],
 )
 def test_student_quantiles_match_published_tables(freedom, critical):
     assert distributions.student_critical(0.05, freedom) == pytest.approx(critical, rel=1e-9)
@@ -126,9 +136,15 @@ def test_student_quantiles_match_published_tables(freedom, critical):
 
 @pytest.mark.parametrize("t", [0, 1e-9, 0.01, 1, -3, 7, 500])
 def test_student_tails_match_their_closed_forms(t):
-    assert distributions.student_tails(t, 1) == pytest.approx(1 - 2 * math.atan(abs(t)) / math.pi, rel=1e-9)
-    assert distributions.student_tails(t, 2) == pytest.approx(1 - abs(t) / math.sqrt(2 + t * t), rel=1e-9)
-    assert distributions.student_tails(t, 1e15) == pytest.approx(math.erfc(abs(t) / math.sqrt(2)), rel=1e-9)
+    assert distributions.student_tails(t, 1) == pytest.approx(
+        1 - 2 * math.atan(abs(t)) / math.pi, rel=1e-9
+    )
+    assert distributions.student_tails(t, 2) == pytest.approx(
+        1 - abs(t) / math.sqrt(2 + t * t), rel=1e-9
+    )
+    assert distributions.student_tails(t, 1e15) == pytest.approx(
+        math.erfc(abs(t) / math.sqrt(2)), rel=1e-9
+    )
 
 
 @pytest.mark.parametrize("n", [20, 400])
@@ -172,7 +188,9 @@ def test_lasso_equals_a_search_over_all_signs(observations, train):
             errors.append(brute_force.rmse(fitted, *arrays(train[fold == held_out], FEATURES)) ** 2)
         assert fit.scores[ALPHAS.index(alpha)] == pytest.approx(np.mean(errors), rel=1e-8)
 
-    assert fit.objective == pytest.approx(brute_force.lasso_fit(*arrays(train, FEATURES), fit.alpha)[2])
+    assert fit.objective == pytest.approx(
+        brute_force.lasso_fit(*arrays(train, FEATURES), fit.alpha)[2]
+    )
     assert fit.scores[ALPHAS.index(fit.alpha)] == pytest.approx(min(fit.scores))
     assert fit.model.coefficients["constant"] == 0
 
@@ -189,7 +207,9 @@ def test_lasso_steps_end_at_the_optimum_for_copied_and_dependent_features(rows,
         weights = solve_lasso(design, target, penalty, weights, 1e-11)
         pull = design.T @ (target - design @ weights)
         assert np.all(np.abs(pull) <= penalty + 1e-8)
-        assert pull[weights != 0] == pytest.approx(penalty * np.sign(weights[weights != 0]), abs=1e-8)
+        assert pull[weights != 0] == pytest.approx(
+            penalty * np.sign(weights[weights != 0]), abs=1e-8
+        )
 
 
 def test_market_models_beside_the_pooled_model(observations, train):
@@ -199,7 +219,11 @@ def test_market_models_beside_the_pooled_model(observations, train):
     for iso, *figures in compared:
         own, held_out = (arrays(rows[rows["iso"] == iso], FEATURES) for rows in (train, test))
         fit = brute_force.linear_fit(*own)
-        errors = [brute_force.rmse(fit, *own), brute_force.rmse(fit, *held_out), brute_force.rmse(pooled, *held_out)]
+        errors = [
+            brute_force.rmse(fit, *own),
+            brute_force.rmse(fit, *held_out),
+            brute_force.rmse(pooled, *held_out),
+        ]
         assert figures == pytest.approx([len(own[1]), len(held_out[1]), *errors])
 
 
@@ -211,7 +235,9 @@ def test_backtest_trains_only_on_earlier_months(observations):
         month for month in set(months) if (months < month).sum() > 2 * len(FEATURES)
     )
     for month, *figures in result:
-        earlier, (x, y) = arrays(rows[months < month], FEATURES), arrays(rows[months == month], FEATURES)
+        earlier, (x, y) = arrays(rows[months < month], FEATURES), arrays(
+            rows[months == month], FEATURES
+        )
         error = brute_force.rmse(brute_force.linear_fit(*earlier), x, y)
         assert figures == pytest.approx([len(earlier[1]), len(y), error, 1 - error**2 / y.var()])
 

@@ -52,7 +52,9 @@ def by_term(table, column, terms):
 
 def test_linear_regression_and_its_saved_scores(spark, source, rows, features, train):
     intercept, coefficients = brute_force.linear_fit(*train)
-    found = by_term(queries.linear_regression(spark, source), "coefficient", [*features, "intercept"])
+    found = by_term(
+        queries.linear_regression(spark, source), "coefficient", [*features, "intercept"]
+    )
     assert found == pytest.approx([*coefficients, intercept], abs=1e-8)
 
     scored = queries.saved_model_scoring(spark, source).toPandas()
@@ -83,7 +85,9 @@ def test_ridge(spark, source, features, train):
 def test_lasso_meets_the_conditions_for_an_optimum(spark, source, features, train):
     (x, y), z = train, brute_force.unit_length(train[0])[0]
     [(alpha,)] = rows_of(queries.lasso_alpha_scores(spark, source).where("chosen"), "alpha")
-    *found, intercept = by_term(queries.lasso_cv(spark, source), "coefficient", [*features, "intercept"])
+    *found, intercept = by_term(
+        queries.lasso_cv(spark, source), "coefficient", [*features, "intercept"]
+    )
     pull, signs = z.T @ (y - intercept - x @ found) / len(y) / alpha, np.sign(found)
     assert np.all(np.abs(pull) <= 1 + 1e-6)
     assert pull[signs != 0] == pytest.approx(signs[signs != 0])
@@ -93,17 +97,25 @@ def test_market_fits_and_backtest(spark, source, rows, features):
     markets = rows_of(queries.market_linear_fits(spark, source), "iso", "test_rmse")
     months = rows_of(queries.monthly_backtest(spark, source), "month", "rmse")
     assert markets and months
-    in_train, month = rows["split"] == "train", rows["timestamp"].dt.to_period("M").dt.start_time.dt.date
-    cases = [((rows["iso"] == iso) & in_train, (rows["iso"] == iso) & ~in_train, error) for iso, error in markets]
+    in_train = rows["split"] == "train"
+    month = rows["timestamp"].dt.to_period("M").dt.start_time.dt.date
+    cases = [
+        ((rows["iso"] == iso) & in_train, (rows["iso"] == iso) & ~in_train, error)
+        for iso, error in markets
+    ]
     cases += [(month < start, month == start, error) for start, error in months]
     for fitted_on, tested_on, error in cases:
         fit = brute_force.linear_fit(*brute_force.arrays(rows[fitted_on], features))
-        assert error == pytest.approx(brute_force.rmse(fit, *brute_force.arrays(rows[tested_on], features)))
+        assert error == pytest.approx(
+            brute_force.rmse(fit, *brute_force.arrays(rows[tested_on], features))
+        )
 
 
 def test_moving_average_models(spark, source, hours):
     features, train = list(hours.columns[2:-1]), hours[hours["timestamp"] < "2016-07-01"]
-    *found, theta = by_term(queries.armax_fit(spark, source), "estimate", ["const", *features, "ma1"])
+    *found, theta = by_term(
+        queries.armax_fit(spark, source), "estimate", ["const", *features, "ma1"]
+    )
     assert theta == pytest.approx(brute_force.armax_theta(train, features), abs=1e-6)
     _, constant, coefficients = brute_force.armax_at(train, features, theta)
     assert found == pytest.approx([constant, *coefficients], abs=1e-7)
@@ -112,7 +124,9 @@ def test_moving_average_models(spark, source, hours):
     markets = rows_of(queries.market_armax_fits(spark, source), "iso", "theta")
     assert markets
     for iso, theta in markets:
-        assert theta == pytest.approx(brute_force.armax_theta(train[train["iso"] == iso], features), abs=1e-6)
+        assert theta == pytest.approx(
+            brute_force.armax_theta(train[train["iso"] == iso], features), abs=1e-6
+        )
 
 
 def test_forest_beats_the_train_mean(spark, source, rows, features, train):

@@ -23,7 +23,7 @@ def at(hours: float) -> datetime:
 def test_names_are_cleaned_and_collisions_refused():
     assert columns.snake_case("Two Engine Jet - One Expander") == "two_engine_jet_one_expander"
     assert columns.normalized_names(["Type", "LMP"], {"type": "node_type"}) == ["node_type", "lmp"]
-    assert columns.matching(["a_price", "b_price", "c"], "price", without=["b_price"]) == ["a_price"]
+    assert columns.matching(["a_max", "b_max", "c"], "max", without=["b_max"]) == ["a_max"]
     with pytest.raises(ValueError, match="value"):
         columns.normalized_names(["Value", "value"])
 
@@ -53,12 +53,20 @@ def test_a_date_ends_a_slice_with_its_last_hour(spark, start, end, count):
 
 def test_duration_curve_with_a_hot_key_a_hot_value_and_nulls(spark):
     random = np.random.default_rng(0)
-    values = {"hot": [*random.normal(0, 50, 3000), *[7.0] * 2000, None, None], "small": [5, None, 9, 5], "void": [None]}
-    rows = small_table(spark, [(key, value) for key in values for value in values[key]], "key string, value double")
+    values = {
+        "hot": [*random.normal(0, 50, 3000), *[7.0] * 2000, None, None],
+        "small": [5, None, 9, 5],
+        "void": [None],
+    }
+    rows = small_table(
+        spark, [(key, value) for key in values for value in values[key]], "key string, value double"
+    )
     expected = [
         (key, position, value)
         for key in sorted(values)
-        for position, value in enumerate(sorted(values[key], key=lambda value: np.inf if value is None else -value))
+        for position, value in enumerate(
+            sorted(values[key], key=lambda value: np.inf if value is None else -value)
+        )
     ]
     assert rows_of(ordering.duration_curve(rows, ["key"], "value")) == expected
     assert ordering.duration_curve(rows.limit(0), ["key"], "value").isEmpty()
@@ -66,14 +74,18 @@ def test_duration_curve_with_a_hot_key_a_hot_value_and_nulls(spark):
 
 def test_value_slices_are_even_however_the_values_cluster(spark):
     rows = spark.range(8000).select((1e6 + F.col("id") ** 4 * 1e-15).alias("value"))
-    sizes = [count for _, count in rows.groupBy(ordering.value_slices(rows, "value")).count().collect()]
+    sizes = [
+        count for _, count in rows.groupBy(ordering.value_slices(rows, "value")).count().collect()
+    ]
     assert len(sizes) == 8
     assert max(sizes) < 1600
 
 
 def test_a_long_run_is_expanded_by_several_tasks(spark):
     run = small_table(spark, [("a", 1000, 5)], "key string, copies bigint, position bigint")
-    expanded = rows_of(ordering.expand_runs(run, chunk=64).select("position", F.spark_partition_id()))
+    expanded = rows_of(
+        ordering.expand_runs(run, chunk=64).select("position", F.spark_partition_id())
+    )
     assert [position for position, _ in expanded] == list(range(5, 1005))
     assert len({task for _, task in expanded}) > 4
 
@@ -102,10 +114,13 @@ def test_centered_averages_equal_a_convolution_at_any_block_size(spark, block):
     values = np.random.default_rng(0).normal(size=90)
     values[50] = np.nan
     present = [("a", index - 20, value) for index, value in enumerate(values) if index != 50]
-    rows = small_table(spark, [*present, ("short", 0, 1.0)], "key string, position int, value double")
+    rows = small_table(
+        spark, [*present, ("short", 0, 1.0)], "key string, position int, value double"
+    )
     averaged = series.centered_averages(rows, ["key"], "value", {"even": 10, "odd": 5}, block)
     found = averaged.toPandas().sort_values(["key", "position"])
-    for name, weights in {"even": np.array([0.5, *[1] * 9, 0.5]) / 10, "odd": np.ones(5) / 5}.items():
+    kernels = {"even": np.array([0.5, *[1] * 9, 0.5]) / 10, "odd": np.ones(5) / 5}
+    for name, weights in kernels.items():
         padded = np.pad(values, len(weights) // 2, constant_values=np.nan)
         expected = np.delete(np.convolve(padded, weights, "valid"), 50)
         np.testing.assert_allclose(found[name], [*expected, np.nan])
@@ -136,7 +151,9 @@ def test_runs_cross_midnight_and_end_at_a_missing_hour(spark):
 
 
 def test_gaps_reach_the_ends_of_a_span_and_ignore_half_hours(spark):
-    rows = small_table(spark, [("a", at(hour), None) for hour in (-9, 2, 2, 3, 4.5, 30, 99)], SERIES)
+    rows = small_table(
+        spark, [("a", at(hour), None) for hour in (-9, 2, 2, 3, 4.5, 30, 99)], SERIES
+    )
     spans = [("a", at(0), at(40.5)), ("absent", at(0.5), at(3)), ("reversed", at(900), at(1))]
     spans = small_table(spark, spans, SPANS)
     assert rows_of(series.missing_runs(joins.clip(rows, spans, ["key"]), spans, ["key"])) == [

@@ -61,7 +61,9 @@ def test_a_time_slice_is_pushed_into_the_stored_panel(large, tiny_source):
 
 
 def test_top_rows_are_limited_before_their_shuffle(large, tiny_source):
-    assert re.search(r"WindowGroupLimit .* 5, Partial", plan_of(REPORTS["panel_preview"](large, tiny_source)))
+    assert re.search(
+        r"WindowGroupLimit .* 5, Partial", plan_of(REPORTS["panel_preview"](large, tiny_source))
+    )
 
 
 def test_an_hour_that_holds_most_load_rows_is_split_over_tasks(spark, tiny_source):
@@ -74,5 +76,6 @@ def test_an_hour_that_holds_most_load_rows_is_split_over_tasks(spark, tiny_sourc
         f"'{iso}'", f"TIMESTAMP_NTZ '{hour}'", f"'{iso}'", "rand(1)", "-1"
     )
     panel = build_panel({**feeds, "load": feeds["load"].union(restated)})
-    tasks = panel.selectExpr("spark_partition_id() AS task", "forecast_load", "actual_load").toPandas()
+    loads = panel.select("forecast_load", "actual_load")
+    tasks = loads.selectExpr("*", "spark_partition_id() AS task").toPandas()
     assert tasks[tasks["actual_load"] == -1]["task"].nunique() >= 4

@@ -20,14 +20,18 @@ OFFER_HEADER = (
     f"Economic Min,Economic Max,Emergency Max,{CURVE}\r\n"
 )
 FILES = {
-    "20150609_da_co.csv": OFFER_HEADER + '61,"a, ""b""\r\nc",6/9/2015 0:00,1,X,0,50,60,10,-7' + "," * 18,
+    "20150609_da_co.csv": (
+        OFFER_HEADER + '61,"a, ""b""\r\nc",6/9/2015 0:00,1,X,0,50,60,10,-7' + "," * 18
+    ),
     "20150609_da_co(1).csv": OFFER_HEADER + "4,,####,2,X,0,n/a,60" + "," * 20,
     "20150609_da_co.csv.tmp": "half a file",
     "20150609_rt_lmp_final.csv": (
         'Prices, 5" tall\n\nH,Hub,LMP,99\nIn market time\n \nNode,Type,Value,HE 2,HE 1\n'
         'H,Hub,LMP,,30.5\r\n\r\n" a,\nb ",,MCC,2,NaN\n'
     ),
-    "20151231_rfal_hist.csv": ",Banner\n" * 5 + ",Day,HE,Region,F,A\n,6/9/2015,1.0,A,110,100\n\n,End\n",
+    "20151231_rfal_hist.csv": (
+        ",Banner\n" * 5 + ",Day,HE,Region,F,A\n,6/9/2015,1.0,A,110,100\n\n,End\n"
+    ),
     "20151231_hwd_hist.csv": wind_report(["6/9/2015,1,25"]),
     "Historical_Gen_Fuel_Mix_2015.csv": (
         'Title\n\nFuel Type,"RT Generation (State Estimated), MW",Market Date,HourEnding\r\n'
@@ -86,7 +90,8 @@ def test_landed_files_reach_the_panel(spark, landed, tmp_path):
     assert dict(rows_of(counts, "source", "row_count"))["gas_quotes"] == 2
 
     [hour] = hourly_panel(spark, source).collect()
-    assert (hour.timestamp, hour.forecast_error, hour.wind_share) == (datetime(2015, 6, 9), 10, 0.25)
+    assert hour.timestamp == datetime(2015, 6, 9)
+    assert (hour.forecast_error, hour.wind_share) == (10, 0.25)
     assert (hour.lmp, hour.coal, hour.wind_wavg_price, hour.hh_price) == (30.5, 3.5, -7, 2.5)
 
 
@@ -94,7 +99,8 @@ def test_an_error_page_in_place_of_prices_shows_in_the_audit(spark, landed, tmp_
     land(Path(landed, "iso=A"), {"20150611_rt_lmp_final.csv": "<p>Sorry, not, available</p>\n" * 6})
     run_ingest(spark, landed, str(tmp_path / "raw"), hubs=["H"])
     audit = ingest_audit(spark, str(tmp_path / "raw")).where("feed = 'lmp'")
-    assert [status for _, status in rows_of(audit, "file_name", "status")] == ["ok", "missing", "malformed"]
+    statuses = [status for _, status in rows_of(audit, "file_name", "status")]
+    assert statuses == ["ok", "missing", "malformed"]
 
 
 def test_a_folder_without_reports_gives_empty_tables(spark, tmp_path):
@@ -109,7 +115,16 @@ def test_stages_lose_a_row_number_and_keep_a_timestamp_index(spark, tmp_path):
     }
     folders = {feed: land(tmp_path / feed, {"stage.csv": text}) for feed, text in texts.items()}
     stacked = migration.stack_stages(spark, folders)
-    assert stacked.columns == ["feed", "iso", "timestamp", "wind_gen", "node", "node_type", "lmp_type", "lmp"]
+    assert stacked.columns == [
+        "feed",
+        "iso",
+        "timestamp",
+        "wind_gen",
+        "node",
+        "node_type",
+        "lmp_type",
+        "lmp",
+    ]
     assert rows_of(stacked) == [
         ("lmp", "A", datetime(2016, 1, 1), None, "H", None, "LMP", -1),
         ("wind", " Nø ", datetime(2016, 3, 13, 2), 2.5, None, None, None, None),
@@ -131,7 +146,9 @@ def test_single_market_stages_become_a_panel_with_repeated_offers_averaged(spark
         "load.csv": f",region,forecast_load,actual_load,timestamp,iso\n0,M,110,100,{hour},M",
         "wind.csv": f",wind_gen,timestamp,iso\n0,25,{hour},M",
         "lmp.csv": f"timestamp,Node,Type,lmp_type,LMP,iso\n{hour},H,Hub,LMP,30,M",
-        "mix.csv": f",timestamp,coal,gas,hydro,nuclear,wind,other,total,iso\n0,{hour},1,2,3,4,5,6,21,M",
+        "mix.csv": (
+            f",timestamp,coal,gas,hydro,nuclear,wind,other,total,iso\n0,{hour},1,2,3,4,5,6,21,M"
+        ),
         "offers.csv": (
             ",Technology,timestamp,wavg_price,Economic Max,Economic Min,Emergency Max\n"
             "0,61,06/09/2016 07:00:00,10,5,0,5\n0,61,6/9/2016 7:00,20,5,0,5"
@@ -143,6 +160,7 @@ def test_single_market_stages_become_a_panel_with_repeated_offers_averaged(spark
     assert rows_of(panel, "iso", "wind_wavg_price", "hh_price", "peak") == [("M", 15, 2.5, 1)]
 
     exported = panel.drop("iso").toPandas().dropna(axis="columns").set_index("timestamp")
-    exported.rename(columns=lambda name: name.replace("_", " ").title()).to_csv(tmp_path / "panel.csv")
+    exported.columns = [name.replace("_", " ").title() for name in exported.columns]
+    exported.to_csv(tmp_path / "panel.csv")
     imported = migration.import_panel(spark, str(tmp_path / "panel.csv"), str(tmp_path), market="M")
     assert imported.collect() == panel.collect()

@@ -30,9 +30,24 @@ def table(spark, tmp_path) -> VersionedTable:
 
 
 def test_csv_returns_every_value_as_it_was_written(spark, tmp_path):
-    texts = [None, "", " ", ' a,"b" ', "two\nlines", "two\r\nlines", "back\\", "#hash", "Côte Δ", '""']
-    rows = [(text, datetime(2016, 3, 13, 2, 0, 1), 0.1 + index / 3) for index, text in enumerate(texts)]
-    written = small_table(spark, [*rows, ("x", None, None)], "text string, at timestamp_ntz, value double")
+    texts = [
+        None,
+        "",
+        " ",
+        ' a,"b" ',
+        "two\nlines",
+        "two\r\nlines",
+        "back\\",
+        "#hash",
+        "Côte Δ",
+        '""',
+    ]
+    rows = [
+        (text, datetime(2016, 3, 13, 2, 0, 1), 0.1 + index / 3) for index, text in enumerate(texts)
+    ]
+    written = small_table(
+        spark, [*rows, ("x", None, None)], "text string, at timestamp_ntz, value double"
+    )
     assert rows_of(save_csv(written, str(tmp_path), "table")) == rows_of(written)
 
 
@@ -68,7 +83,9 @@ def test_a_published_file_is_never_replaced(spark, tmp_path):
 def test_a_failing_step_lets_the_others_finish(spark):
     finished = []
     with pytest.raises(ZeroDivisionError):
-        side_by_side(spark, {"bad": lambda: 1 / 0, "good": lambda: finished.append(spark.range(3).count())})
+        side_by_side(
+            spark, {"bad": lambda: 1 / 0, "good": lambda: finished.append(spark.range(3).count())}
+        )
     assert finished == [3]
 
 

@@ -1,7 +1,7 @@
 """Streams end up like the batch feeds, in whatever order rows land and wherever they stop."""
 
 import random
-from datetime import date, datetime
+from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -32,8 +32,12 @@ def land(landing: Path, name: str, part: int) -> None:
 
 def wind_spread(spark, source):
     offers = REPORTS["offer_feed"](spark, source).where("unit_type = 61")
-    matched = offers.join(REPORTS["mean_hub_price"](spark, source).where("prices > 0"), ["iso", "timestamp"])
-    return matched.selectExpr("iso", "timestamp", "wavg_price AS wind_wavg_price", "lmp", "lmp - wavg_price AS spread")
+    matched = offers.join(
+        REPORTS["mean_hub_price"](spark, source).where("prices > 0"), ["iso", "timestamp"]
+    )
+    return matched.selectExpr(
+        "iso", "timestamp", "wavg_price AS wind_wavg_price", "lmp", "lmp - wavg_price AS spread"
+    )
 
 
 IN_ONE_GO = {
@@ -46,7 +50,9 @@ IN_ONE_GO = {
 
 
 @pytest.mark.parametrize("stream", STREAMS)
-def test_a_restarted_stream_of_shuffled_rows_equals_the_batch_result(spark, odd_source, tmp_path, stream):
+def test_a_restarted_stream_of_shuffled_rows_equals_the_batch_result(
+    spark, odd_source, tmp_path, stream
+):
     landing, output = tmp_path / "landing", str(tmp_path / "kept")
     for part in range(PARTS):
         for name in STREAMS[stream][1]:
@@ -56,7 +62,9 @@ def test_a_restarted_stream_of_shuffled_rows_equals_the_batch_result(spark, odd_
     assert_same_rows(result.select(*expected.columns), expected)
 
 
-def test_a_batch_that_was_stored_but_not_checkpointed_is_not_counted_twice(spark, odd_source, tmp_path):
+def test_a_batch_that_was_stored_but_not_checkpointed_is_not_counted_twice(
+    spark, odd_source, tmp_path
+):
     landing, output, seen = tmp_path / "landing", str(tmp_path / "kept"), []
     for part in range(PARTS):
         land(landing, "da_offers", part)
@@ -78,7 +86,11 @@ def test_a_batch_that_was_stored_but_not_checkpointed_is_not_counted_twice(spark
 
 def test_an_unreadable_redelivery_empties_its_day_for_good(spark, tmp_path):
     def delivery(file_id: int, body: str):
-        return raw(spark, "report_files", {"file_id": file_id, "file_name": "20160609_sr_gfm.csv", "body": body})
+        return raw(
+            spark,
+            "report_files",
+            {"file_id": file_id, "file_name": "20160609_sr_gfm.csv", "body": body},
+        )
 
     output, readable = str(tmp_path), mix_report(date(2016, 6, 9), [[1, *range(6)]])
     for batch in ("first", "the same file again"):
@@ -89,12 +101,16 @@ def test_an_unreadable_redelivery_empties_its_day_for_good(spark, tmp_path):
     load_mix_deliveries(output, "newest", delivery(3, "<html>Not available</html>"))
     load_mix_deliveries(output, "straggler", delivery(2, readable))
     assert stored_daily_mix(spark, output).isEmpty()
-    assert rows_of(stored_mix_faults(spark, output)) == [("A", "20160609_sr_gfm.csv", "bad_header", 1)]
+    assert rows_of(stored_mix_faults(spark, output)) == [
+        ("A", "20160609_sr_gfm.csv", "bad_header", 1)
+    ]
 
 
 def test_a_late_quote_takes_over_only_until_the_next_one(spark, tmp_path):
     def quotes(*days: tuple[str, float]):
-        return raw(spark, "gas_quotes", *({"quote_date": day, "hh_price": price} for day, price in days))
+        return raw(
+            spark, "gas_quotes", *({"quote_date": day, "hh_price": price} for day, price in days)
+        )
 
     output = str(tmp_path)
     apply_quotes(output, "on time", quotes(("2016-01-30", 1), ("2016-02-01", 2), ("2016-02-05", 4)))
