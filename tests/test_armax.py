@@ -70,7 +70,13 @@ def test_each_market_finds_its_own_theta(series):
         ]
         assert figures == pytest.approx([len(own), theta, *variances], abs=1e-6)
     assert fits["A"][1] == pytest.approx(0.7, abs=0.1)
-    assert fits["B"][1] == pytest.approx(-0.3, abs=0.2)
+
+
+def test_long_series_reveal_their_planted_theta(spark):
+    planted = {"A": 0.7, "B": -0.3}
+    hours = pd.concat(planted_hours({iso: 4000}, theta, 7) for iso, theta in planted.items())
+    fits = armax.fit_armax_by_market(armax.hourly_series(as_observations(spark, hours)))
+    assert dict(rows_of(fits, "iso", "theta")) == pytest.approx(planted, abs=0.05)
 
 
 @pytest.mark.parametrize("cut", [date(2016, 7, 1), date(2014, 1, 1)])
