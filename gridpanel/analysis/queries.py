@@ -6,11 +6,16 @@ from gridpanel.analysis import bidding, demand, prices, profile, sketches, trend
 from gridpanel.feeds.gas import daily_gas
 from gridpanel.feeds.load import hourly_load
 from gridpanel.feeds.mix import hourly_mix
+from gridpanel.market import HOUR_KEY, WIND_OFFER_PRICE
 from gridpanel.panel.build import panel_from_raw
 from gridpanel.sources.raw import read_raw, read_raw_tables
 from gridpanel.storage.workspace import materialize
 
 
+def _wind_prices(spark: SparkSession, source: str) -> DataFrame:
+    return materialize(panel_from_raw(spark, source).select(*HOUR_KEY, WIND_OFFER_PRICE))
+
+
 def panel_preview(spark: SparkSession, source: str) -> DataFrame:
     """The first five panel rows of every market."""
     return profile.first_rows(panel_from_raw(spark, source))
@@ -28,12 +33,12 @@ def offer_price_series(spark: SparkSession, source: str) -> DataFrame:
 
 def duration_curve(spark: SparkSession, source: str) -> DataFrame:
     """Each market's hourly wind offer prices ranked from highest to lowest."""
-    return profile.wind_price_duration(panel_from_raw(spark, source))
+    return profile.wind_price_duration(_wind_prices(spark, source))
 
 
 def seasonal_decompose(spark: SparkSession, source: str) -> DataFrame:
     """Each market's wind offer price split into trend, 720-row seasonal pattern and remainder."""
-    return profile.wind_price_components(panel_from_raw(spark, source))
+    return profile.wind_price_components(_wind_prices(spark, source))
 
 
 def trend_fits(spark: SparkSession, source: str) -> DataFrame:

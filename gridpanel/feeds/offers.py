@@ -39,44 +39,14 @@ def usable_offers(da_offers: DataFrame) -> DataFrame:
     return check_offers(price_offers(da_offers)).where(is_usable())
 
 
-def offer_totals(da_offers: DataFrame) -> DataFrame:
-    """Sums and counts over the usable offers, in one or a few rows per unit type and hour.
-
-    Offers are summed by their time as it is spelled, so that a time is parsed once per group and
-    not once per unit. `add_offer_totals` then unites the spellings.
-    """
-    spelled = da_offers.withColumn("price", offer_price()).groupBy("iso", "unit_type", "begin_time")
-    totals = spelled.agg(
-        F.sum("price").alias("price_sum"),
-        F.count("price").alias("price_count"),
-        *(F.sum(limit).alias(limit) for limit in OFFER_LIMITS),
-        F.count("*").alias("offer_count"),
-        F.max("received_at").alias("last_received_at"),
-    )
-    return check_offers(totals).where(is_usable()).drop("begin_time", "reason")
-
-
-def add_offer_totals(totals: DataFrame) -> DataFrame:
-    """Add totals up to one row per market, unit type and hour, with its mean ``wavg_price``.
-
-    An hour in which no offer has a price is priced 0. The shuffle is by market and hour alone,
-    which the pivot and the joins of the panel then reuse.
-    """
-    summed = ("price_sum", "price_count", *OFFER_LIMITS, "offer_count")
-    hours = totals.repartition(*MATCH_KEY).groupBy(*OFFER_KEY)
-    return hours.agg(
-        F.expr("coalesce(try_divide(sum(price_sum), sum(price_count)), 0) AS wavg_price"),
-        *(F.expr(f"sum({name}) AS {name}") for name in summed),
-        F.max("last_received_at").alias("last_received_at"),
-    )
-
-
 def hourly_offers(da_offers: DataFrame) -> DataFrame:
     """The plain mean price and the summed limits per market, unit type and hour.
 
-    Repeated and resubmitted offers all count.
+    Repeated and resubmitted offers all count. An hour in which no offer has a price is priced 0.
     """
-    return add_offer_totals(offer_totals(da_offers)).select(*OFFER_KEY, *OFFER_MEASURES)
+    price = F.zeroifnull(F.avg("wavg_price")).alias("wavg_price")
+    limits = [F.sum(limit).alias(limit) for limit in OFFER_LIMITS]
+    return usable_offers(da_offers).groupBy(*OFFER_KEY).agg(price, *limits)
 
 
 def average_repeats(offers: DataFrame) -> DataFrame:

@@ -1,8 +1,10 @@
 """The offer feed as a stored table that new and late offers add to."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from gridpanel.feeds.offers import OFFERS_SCHEMA, add_offer_totals, offer_totals
+from gridpanel.feeds.offers import OFFER_KEY, OFFERS_SCHEMA, usable_offers
+from gridpanel.market import OFFER_LIMITS
 from gridpanel.storage.versioned import VersionedTable, by_month, stacked
 
 # The sum and count behind each mean price are stored too, because means cannot be added.
@@ -17,11 +19,29 @@ def offer_table(spark: SparkSession, output: str) -> VersionedTable:
     return VersionedTable(spark, f"{output}/offer_feed", _SCHEMA, by_month("timestamp"))
 
 
+def _add_up(rows: DataFrame) -> DataFrame:
+    """One row per market, unit type and hour, from single offers or from earlier totals."""
+    mean_price = F.try_divide(F.sum("price_sum"), F.sum("price_count"))
+    summed = (*OFFER_LIMITS, "offer_count", "price_sum", "price_count")
+    return rows.groupBy(*OFFER_KEY).agg(
+        F.zeroifnull(mean_price).alias("wavg_price"),
+        F.max("last_received_at").alias("last_received_at"),
+        *(F.sum(name).alias(name) for name in summed),
+    )
+
+
 def upsert_offers(output: str, batch: str, da_offers: DataFrame) -> bool:
     """Add a batch of raw offers to their hours, unless a batch of that name is already in."""
-    totals = add_offer_totals(offer_totals(da_offers))
+    offers = usable_offers(da_offers).withColumns(
+        {
+            "offer_count": F.lit(1),
+            "price_sum": F.col("wavg_price"),
+            "price_count": F.isnotnull("wavg_price").cast("int"),
+            "last_received_at": F.col("received_at"),
+        }
+    )
     table = offer_table(da_offers.sparkSession, output)
-    return table.merge(batch, totals, stacked(add_offer_totals))
+    return table.merge(batch, _add_up(offers), stacked(_add_up))
 
 
 def stored_offers(spark: SparkSession, output: str) -> DataFrame:

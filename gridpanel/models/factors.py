@@ -76,8 +76,11 @@ def _merged_by_key(
         yield pd.DataFrame(rows, columns=[*keys, "n", "factor"])
 
 
-def merge_factors(factors: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Merge a table of keys, ``n`` and ``factor`` to one row per key, one factor at a time."""
+def merge_factors(factors: DataFrame, keys: Sequence[str], premerged: bool = False) -> DataFrame:
+    """Merge a table of keys, ``n`` and ``factor`` to one row per key, one factor at a time.
+
+    Each task merges its own rows before the shuffle, unless they are ``premerged``.
+    """
     keys, schema = list(keys), factors.select(*keys, "n", "factor").schema
 
     def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -88,6 +91,8 @@ def merge_factors(factors: DataFrame, keys: Sequence[str]) -> DataFrame:
         )
         return _merged_by_key(keys, parts)
 
+    if not premerged:
+        factors = factors.mapInPandas(merge, schema)
     if shuffle_width(factors.sparkSession) > MERGE_BRANCHES:
         branch = F.spark_partition_id() % MERGE_BRANCHES
         factors = factors.repartition(*keys, branch).mapInPandas(merge, schema)
@@ -114,7 +119,7 @@ def factorize(rows: DataFrame, keys: Sequence[str], features: Sequence[str]) ->
     partial = rows.selectExpr(*keys, *columns).mapInPandas(
         reduce, schema.add("factor", ArrayType(DoubleType()))
     )
-    return merge_factors(partial, keys)
+    return merge_factors(partial, keys, premerged=True)
 
 
 def collect_factors(factors: DataFrame, key: str) -> dict[object, Factor]:

@@ -7,9 +7,7 @@ from pyspark.sql import functions as F
 
 from gridpanel.functions.clock import market_time
 from gridpanel.market import HOUR_KEY, WIND_OFFER_PRICE
-from gridpanel.operators.ordering import place_runs
-from gridpanel.session import shuffle_width
-from gridpanel.storage.workspace import materialize
+from gridpanel.operators.ordering import place_runs, slice_runs
 
 TRAIN, TEST = "train", "test"
 SPLIT_SEED = 7
@@ -46,12 +44,9 @@ def label_over_time(panel: DataFrame, cut: date = TEST_PERIOD_START) -> DataFram
 def shuffle_hours(
     panel: DataFrame, test_share: float = TEST_SHARE, seed: int = SPLIT_SEED
 ) -> DataFrame:
-    """The distinct panel hours in a repeatable random order, with an exact share held out.
-
-    Draws are uniform, so equal ranges of them are equal shares of the work.
-    """
-    hours = materialize(panel.select(*HOUR_KEY).distinct().withColumn("draw", draw(seed)))
-    draw_range = F.floor(F.col("draw") / _DRAW_RANGE * shuffle_width(panel.sparkSession))
-    placed = place_runs(hours.withColumn("copies", F.lit(1)), [], ["draw", *HOUR_KEY], draw_range)
+    """The distinct panel hours in a repeatable random order, with an exact share held out."""
+    order = ["draw", *HOUR_KEY]
+    hours = slice_runs(panel.select(*HOUR_KEY, draw(seed).alias("draw")), [], order)
+    placed = place_runs(hours.withColumn("copies", F.lit(1)), [], order)
     split = F.when(F.col("position") < test_share * hours.count(), TEST).otherwise(TRAIN)
     return placed.select(*HOUR_KEY, "draw", "position", split.alias("split"))

@@ -7,7 +7,7 @@ the earlier slices are added afterwards.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gridpanel.session import shuffle_width
@@ -16,9 +16,6 @@ from gridpanel.storage.workspace import materialize
 # The longest run that one row expands into. Longer runs are shared out over several tasks.
 RUN_CHUNK = 100_000
 
-# The most slices that an order of values is cut into, which bounds the size of their expression.
-_MAX_VALUE_SLICES = 4096
-
 
 def top_k(
     rows: DataFrame, keys: Sequence[Column | str], order: Sequence[Column | str], k: int
@@ -42,66 +39,58 @@ def count_runs(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
 
 
-def place_runs(
-    runs: DataFrame, keys: Sequence[str], order: Sequence[Column | str], slice_of: Column
-) -> DataFrame:
-    """Add each run's ``position``: the number of copies before it within its key.
-
-    ``slice_of`` must never be null and never fall along ``order``. Keys must not be null. The runs
-    are read twice, so pass a stored table.
-    """
-    sliced = runs.withColumn("_slice", slice_of)
-    slices_before = Window.partitionBy(*keys).orderBy("_slice")
-    offsets = (
-        sliced.groupBy(*keys, "_slice")
-        .agg(F.sum("copies").alias("copies"))
-        .select(*keys, "_slice", copies_before(slices_before).alias("_offset"))
-    )
-    runs_before = Window.partitionBy(*keys, "_slice").orderBy(*order)
-    position = F.col("_offset") + copies_before(runs_before)
-    return sliced.join(offsets, [*keys, "_slice"]).select(*runs.columns, position.alias("position"))
-
-
-def copies_before(window: Window) -> Column:
+def copies_before(window: WindowSpec) -> Column:
     """The sum of ``copies`` over the earlier rows of an ordered window."""
     so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return F.sum("copies").over(so_far) - F.col("copies")
 
 
-def expand_runs(placed: DataFrame, chunk: int = RUN_CHUNK) -> DataFrame:
-    """Turn placed runs back into single rows at consecutive positions."""
-    columns = [name for name in placed.columns if name not in ("copies", "position")]
-    last = F.col("position") + F.col("copies") - 1
-    chunks = placed.select(
-        *columns,
-        last.alias("_last"),
-        F.explode(F.sequence("position", last, F.lit(chunk))).alias("_first"),
-    ).repartition(shuffle_width(placed.sparkSession), *columns, "_first")
-    positions = F.sequence("_first", F.least(F.col("_first") + (chunk - 1), F.col("_last")))
-    return chunks.select(*columns, F.explode(positions).alias("position"))
+def slice_runs(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """A stored table of the rows' runs, each with the number of its ``slice``.
 
+    The slices are the partitions of a range shuffle, which Spark balances by sampling: small keys
+    share a slice and a large key spans many. Sampling varies, which is why the result is stored.
+    """
+    ranged = count_runs(rows).repartitionByRange(*keys, *order)
+    return materialize(ranged.withColumn("slice", F.spark_partition_id()))
 
-def value_slices(rows: DataFrame, value: str) -> Column:
-    """Cut the values' range into numbered slices of about equal size. Nulls are in the lowest."""
-    count = min(shuffle_width(rows.sparkSession), _MAX_VALUE_SLICES)
-    shares = [index / count for index in range(count)]
-    cuts = sorted(set(rows.approxQuantile(value, shares, 0.25 / count)))
 
-    def bisect(low: int, high: int) -> str:
-        if low == high:
-            return str(low)
-        middle = (low + high) // 2
-        above, below = bisect(middle + 1, high), bisect(low, middle)
-        return f"IF(`{value}` >= double('{cuts[middle]!r}'), {above}, {below})"
+def place_runs(runs: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """Give sliced runs their ``position``: the number of copies before them within their key.
 
-    return F.expr(bisect(0, len(cuts)))
+    Keys must not be null.
+    """
+    sizes = runs.groupBy(*keys, "slice").agg(F.sum("copies").alias("copies"))
+    earlier_slices = copies_before(Window.partitionBy(*keys).orderBy("slice"))
+    offsets = sizes.select(*keys, "slice", earlier_slices.alias("position"))
+    earlier_runs = copies_before(Window.partitionBy(*keys, "slice").orderBy(*order))
+    placed = runs.join(offsets, [*keys, "slice"])
+    return placed.withColumn("position", F.col("position") + earlier_runs).drop("slice")
+
+
+def number_rows(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], chunk: int = RUN_CHUNK
+) -> DataFrame:
+    """Add each row's ``position`` within its key, from 0 and without gaps.
+
+    Rows are shuffled by their values, so store them first if they hold floating-point sums.
+    """
+    runs = slice_runs(rows, keys, order)
+    first, last = F.col("position"), F.col("last")
+    placed = place_runs(runs, keys, order).withColumn("last", first + F.col("copies") - 1)
+    if not runs.where(F.col("copies") > chunk).isEmpty():
+        placed = (
+            placed.withColumn("position", F.explode(F.sequence(first, last, F.lit(chunk))))
+            .withColumn("last", F.least(last, first + (chunk - 1)))
+            .repartition(shuffle_width(rows.sparkSession), *keys, "position")
+        )
+    return placed.select(*rows.columns, F.explode(F.sequence(first, last)).alias("position"))
 
 
 def duration_curve(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Each key's values from highest to lowest, nulls last, at positions counted from 0."""
-    runs = materialize(count_runs(rows.select(*keys, value)))
-    placed = place_runs(runs, keys, [F.desc_nulls_last(value)], -value_slices(runs, value))
-    return expand_runs(placed).select(*keys, "position", value)
+    numbered = number_rows(rows.select(*keys, value), keys, [F.desc_nulls_last(value)])
+    return numbered.select(*keys, "position", value)
 
 
 def repeatable_layout(rows: DataFrame, keys: Sequence[str], partitions: int) -> DataFrame:

@@ -5,11 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from gridpanel.operators.ordering import count_runs, place_runs
+from gridpanel.operators.ordering import place_runs, slice_runs
 from gridpanel.operators.reshape import melt
-from gridpanel.session import shuffle_width, small_table
+from gridpanel.session import small_table
 from gridpanel.sources.raw import doubles
-from gridpanel.storage.workspace import materialize
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 
@@ -42,20 +41,19 @@ def describe(rows: DataFrame, columns: Sequence[str], error: float = SKETCH_ERRO
         if summary is None:
             return name, 0, None, None, None, None, None
         if summary.n * error < 2:
-            return *summary[:-1], [summary.min, *[summary.max] * 5]
+            # Too few values for a bracket to be sure of both neighbours, so one spans them all.
+            return *summary[:-1], [summary.min, summary.max] * len(QUARTILES)
         return tuple(summary)
 
-    # One row per column, so its size is known.
+    # One row per column, so it is known to be small enough to broadcast.
     plan = small_table(
         spark,
         [planned(name, found.get(name)) for name in columns],
         f"column_name string, n bigint, {doubles(['mean', 'std', 'min', 'max'])}, "
         "brackets array<double>",
     )
-    coarse = cells.join(F.broadcast(plan), "column_name").select(
-        "column_name", "n", F.inline(F.array(_coarsened(shuffle_width(spark))))
-    )
-    placed = place_runs(materialize(count_runs(coarse)), ["column_name"], ["value"], F.col("slice"))
+    coarse = cells.join(F.broadcast(plan), "column_name").select("column_name", "n", _coarsened())
+    placed = place_runs(slice_runs(coarse, ["column_name"], ["value"]), ["column_name"], ["value"])
     quartiles = placed.groupBy("column_name").agg(
         *(_interpolated(share).alias(name) for name, share in QUARTILES.items())
     )
@@ -64,25 +62,17 @@ def describe(rows: DataFrame, columns: Sequence[str], error: float = SKETCH_ERRO
     )
 
 
-def _coarsened(slices_per_bracket: int) -> Column:
-    """A ``value`` and its ``slice``. Values between two brackets all become the lower one's top.
+def _coarsened() -> Column:
+    """The ``value`` if it is inside a bracket, else the top of the bracket below, or the minimum.
 
-    That keeps their order relative to every value inside a bracket, which is all ranking needs.
+    That keeps its order relative to every value inside a bracket, which is all ranking needs.
     """
-    value = F.col("value")
-
-    def entry(kept: Column, bracket: int, share: Column) -> Column:
-        position = F.floor((2 * bracket + F.zeroifnull(share)) * slices_per_bracket)
-        return F.struct(kept.alias("value"), position.alias("slice"))
-
-    choices = []
-    for bracket in reversed(range(len(QUARTILES))):
-        low, high = F.col("brackets")[2 * bracket], F.col("brackets")[2 * bracket + 1]
-        kept = F.least(value, high)
-        choices.append(
-            F.when(value >= low, entry(kept, bracket, F.try_divide(kept - low, high - low)))
-        )
-    return F.coalesce(*choices, entry(F.col("min"), -1, F.lit(0.0)))
+    value, brackets = F.col("value"), F.col("brackets")
+    capped = [
+        F.when(value >= brackets[low], F.least(value, brackets[low + 1]))
+        for low in reversed(range(0, 2 * len(QUARTILES), 2))
+    ]
+    return F.coalesce(*capped, "min").alias("value")
 
 
 def _interpolated(share: float) -> Column:

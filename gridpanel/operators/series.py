@@ -6,19 +6,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridpanel.functions.clock import from_hour_number, hour_number, is_whole_hour, month_number
-from gridpanel.operators.ordering import count_runs, expand_runs, place_runs
+from gridpanel.operators.ordering import number_rows
 from gridpanel.storage.workspace import materialize
 
 # How many positions of a series one task averages.
 SERIES_BLOCK = 8192
 
 
-def number_in_time(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Each series' timestamps and values, with their ``position`` in that order from 0."""
-    runs = materialize(count_runs(rows.select(*keys, "timestamp", value)))
-    return expand_runs(place_runs(runs, keys, ["timestamp", value], month_number("timestamp")))
-
-
 def centered_averages(
     rows: DataFrame,
     keys: Sequence[str],
@@ -84,7 +78,7 @@ def decompose(rows: DataFrame, keys: Sequence[str], value: str, period: int) ->
     The period counts rows and not hours, so gaps shift the phase. Null values are left out.
     """
     observed = rows.select(*keys, "timestamp", F.col(value).alias("observed")).dropna()
-    numbered = number_in_time(observed, keys, "observed")
+    numbered = number_rows(observed, keys, ["timestamp", "observed"])
     trended = materialize(centered_averages(numbered, keys, "observed", {"trend": period}))
     profile = seasonal_profile(trended, keys, "observed", period)
     resid = F.col("observed") - F.col("trend") - F.col("seasonal")

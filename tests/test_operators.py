@@ -16,6 +16,14 @@ SERIES = "key string, timestamp timestamp_ntz, value double"
 SPANS = "key string, span_start timestamp_ntz, span_end timestamp_ntz"
 
 
+@pytest.fixture(scope="module")
+def spark(spark):
+    """A session that keeps its shuffles wide, so that even these few rows span several slices."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    return session
+
+
 def at(hours: float) -> datetime:
     return datetime(2016, 1, 31) + timedelta(hours=hours)
 
@@ -72,22 +80,22 @@ def test_duration_curve_with_a_hot_key_a_hot_value_and_nulls(spark):
     assert ordering.duration_curve(rows.limit(0), ["key"], "value").isEmpty()
 
 
-def test_value_slices_are_even_however_the_values_cluster(spark):
-    rows = spark.range(8000).select((1e6 + F.col("id") ** 4 * 1e-15).alias("value"))
-    sizes = [
-        count for _, count in rows.groupBy(ordering.value_slices(rows, "value")).count().collect()
-    ]
+def test_a_hot_key_is_sliced_evenly_however_its_values_cluster(spark):
+    rows = spark.range(8000).selectExpr(
+        "IF(id < 6000, 0, id) AS key", "1e6 + pow(id, 4) * 1e-15 AS value"
+    )
+    slices = ordering.slice_runs(rows, ["key"], ["value"]).groupBy("slice").count()
+    sizes = [size for _, size in slices.collect()]
     assert len(sizes) == 8
     assert max(sizes) < 1600
 
 
 def test_a_long_run_is_expanded_by_several_tasks(spark):
-    run = small_table(spark, [("a", 1000, 5)], "key string, copies bigint, position bigint")
-    expanded = rows_of(
-        ordering.expand_runs(run, chunk=64).select("position", F.spark_partition_id())
-    )
-    assert [position for position, _ in expanded] == list(range(5, 1005))
-    assert len({task for _, task in expanded}) > 4
+    rows = spark.range(1005).selectExpr("'a' AS key", "least(id, 5) AS value")
+    numbered = ordering.number_rows(rows, ["key"], ["value"], chunk=64)
+    found = rows_of(numbered.select("position", "value", F.spark_partition_id()))
+    assert [row[:2] for row in found] == [(position, min(position, 5)) for position in range(1005)]
+    assert len({task for _, value, task in found if value == 5}) > 4
 
 
 @pytest.mark.parametrize("error", [1e-3, 0.03])

@@ -31,12 +31,12 @@ def large(spark):
         ("archive_fuel_totals", 1),
         ("offer_describe_approx", 1),
         ("report_manifest", 1),
-        ("decode_technology", 2),
+        ("decode_technology", 1),
         ("peak_offpeak_prices", 2),
         ("price_spike_runs", 2),
         ("top_priced_units", 2),
         ("node_price_trend", 3),
-        ("owner_duration_curve", 5),
+        ("owner_duration_curve", 4),
         ("hourly_panel", 20),
     ],
 )
