@@ -75,17 +75,17 @@ def run_stream(
 
 
 JOBS = {
-    "ingest": run_ingest,
-    "collect": run_collection,
-    "cleanse": run_cleansing,
-    "explore": run_exploration,
-    "compare-models": run_model_comparison,
-    "time-series": run_time_series,
-    "study": run_study,
-    "report": run_report,
-    "follow": run_stream,
-    "import-feeds": import_feeds,
-    "import-panel": import_panel,
+    "ingest": (run_ingest, "load landed report files into the raw tables"),
+    "collect": (run_collection, "turn the raw tables into six feeds"),
+    "cleanse": (run_cleansing, "match stored feeds into the hourly panel"),
+    "explore": (run_exploration, "profile a stored panel and store the tables behind its charts"),
+    "compare-models": (run_model_comparison, "score four regression models on a stored panel"),
+    "time-series": (run_time_series, "decompose and model a stored panel's wind offer price"),
+    "study": (run_study, "run the five jobs above in order, resuming an earlier run"),
+    "report": (run_report, "compute one named report from the raw tables"),
+    "follow": (run_stream, "keep a result current from raw Parquet files as they land"),
+    "import-feeds": (import_feeds, "build the panel from six feeds that were staged as CSV"),
+    "import-panel": (import_panel, "store a panel that was staged as CSV"),
 }
 
 
@@ -94,10 +94,7 @@ def _parser() -> argparse.ArgumentParser:
         prog="gridpanel", description="Hourly electricity-market analytics."
     )
     commands = parser.add_subparsers(dest="job", required=True)
-    jobs = {
-        name: commands.add_parser(name, help=job.__doc__.splitlines()[0])
-        for name, job in JOBS.items()
-    }
+    jobs = {name: commands.add_parser(name, help=purpose) for name, (_, purpose) in JOBS.items()}
     jobs["report"].add_argument("name", choices=REPORTS, metavar="name", help=", ".join(REPORTS))
     jobs["follow"].add_argument("name", choices=STREAMS)
     for job in jobs.values():
@@ -120,5 +117,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(_parser().parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("gridpanel").setLevel(logging.INFO)
-    job, source, output = options.pop("job"), options.pop("input"), options.pop("output")
-    JOBS[job](build_session(f"gridpanel {job}"), source, output, **options).show(40, truncate=False)
+    name, source, output = options.pop("job"), options.pop("input"), options.pop("output")
+    job, _ = JOBS[name]
+    job(build_session(f"gridpanel {name}"), source, output, **options).show(40, truncate=False)

@@ -20,6 +20,9 @@ FOREST_SEED = 1
 # Each further level costs another pass over the data and doubles the statistics that it gathers.
 MAX_DEPTH = 10
 
+# Split statistics that a task holds at once. Spark's 256 MB overflow an executor of default size.
+_STATISTICS_MB = 48
+
 _ROWS_PER_PARTITION = 250_000
 _MIN_PARTITIONS = 4
 
@@ -75,6 +78,7 @@ def fit_forest(
         numTrees=trees,
         maxDepth=max_depth,
         featureSubsetStrategy="all",
+        maxMemoryInMB=_STATISTICS_MB,
         seed=seed,
     )
     model = learner.fit(train.withColumn("_vector", array_to_vector("values")))
