@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gridpanel.feeds.offers import offer_cells, offer_column, pack_offers
 from gridpanel.market import HOUR_KEY, OFFER_MEASURES
-from gridpanel.operators.reshape import melt
+from gridpanel.operators.reshape import numbered_cells
 from gridpanel.storage.workspace import materialize
 
 
@@ -38,12 +38,10 @@ def pivot_offers(offers: DataFrame) -> DataFrame:
 def column_totals(wide: DataFrame) -> DataFrame:
     """The filled cells, null cells and sum of each measure column of a stored wide table."""
     measures = [name for name in wide.columns if name not in HOUR_KEY]
-    return (
-        melt(wide, [], measures, "column_name", "value")
-        .groupBy("column_name")
-        .agg(
-            F.count("*").alias("filled_rows"),
-            (wide.count() - F.count("*")).alias("null_rows"),
-            F.sum("value").alias("value_sum"),
-        )
-    )
+    totals = numbered_cells(wide, measures).groupBy("column")
+    return totals.agg(
+        F.lit(measures).cast("array<string>")[F.col("column")].alias("column_name"),
+        F.count("*").alias("filled_rows"),
+        (wide.count() - F.count("*")).alias("null_rows"),
+        F.sum("value").alias("value_sum"),
+    ).drop("column")

@@ -48,10 +48,9 @@ def refresh_panel(output: str, batch: str, known: RawTables, arrived: RawTables)
     """
     spark = known["price_hubs"].sparkSession
     table = panel_table(spark, output)
-    applied = table.applied_batches()
-    if not applied:
+    if not table.version():
         raise ValueError(f"{output} holds no panel to refresh; start one first")
-    if not arrived or batch in applied:
+    if not arrived or table.holds(batch):
         return False
     whole = {**known, **{name: known[name].unionByName(rows) for name, rows in arrived.items()}}
     steps = {"days": lambda: materialize(stack(_affected_days(known, arrived, whole)).distinct())}

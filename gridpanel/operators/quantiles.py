@@ -1,12 +1,14 @@
 """Summary statistics with exact quartiles, without gathering any column in one task."""
 
+import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridpanel.operators.ordering import place_runs, slice_runs
-from gridpanel.operators.reshape import melt
+from gridpanel.operators.reshape import numbered_cells
 from gridpanel.session import small_table
 from gridpanel.sources.raw import doubles
 
@@ -16,63 +18,77 @@ QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 SKETCH_ERROR = 1e-3
 
 
+class _Summary(NamedTuple):
+    n: int = 0
+    mean: float | None = None
+    std: float | None = None
+    min: float | None = None
+    max: float | None = None
+    brackets: Sequence[float] = ()
+
+
 def describe(rows: DataFrame, columns: Sequence[str], error: float = SKETCH_ERROR) -> DataFrame:
     """Count, mean, sample deviation, extremes and interpolated quartiles of each column.
 
     The first pass takes the moments and sketches a narrow bracket around each quartile. The second
     keeps the values inside the brackets and only counts the others, so that about one value in a
     hundred is shuffled and ranked. ``error`` sets that share and has no effect on the result.
-    The rows are read twice, so pass a stored table.
+    The rows are read several times, so pass a stored table.
     """
-    spark = rows.sparkSession
-    cells = melt(rows, [], columns, "column_name", "value")
-    shares = [share + side * 2 * error for share in QUARTILES.values() for side in (-1, 1)]
-    summaries = cells.groupBy("column_name").agg(
-        F.count("value").alias("n"),
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"),
-        F.min("value").alias("min"),
-        F.max("value").alias("max"),
-        F.percentile_approx("value", shares, round(2 / error)).alias("brackets"),
+    cells = numbered_cells(rows, columns)
+    summaries = _summarize(cells, len(columns), error)
+    moments = small_table(
+        rows.sparkSession,
+        [(column, columns[column], *summary[:-1]) for column, summary in enumerate(summaries)],
+        f"column int, column_name string, n bigint, {doubles(['mean', 'std', 'min', 'max'])}",
     )
-    found = {summary.column_name: summary for summary in summaries.collect()}
-
-    def planned(name: str, summary: Row | None) -> tuple:
-        if summary is None:
-            return name, 0, None, None, None, None, None
-        if summary.n * error < 2:
-            # Too few values for a bracket to be sure of both neighbours, so one spans them all.
-            return *summary[:-1], [summary.min, summary.max] * len(QUARTILES)
-        return tuple(summary)
-
-    # One row per column, so it is known to be small enough to broadcast.
-    plan = small_table(
-        spark,
-        [planned(name, found.get(name)) for name in columns],
-        f"column_name string, n bigint, {doubles(['mean', 'std', 'min', 'max'])}, "
-        "brackets array<double>",
-    )
-    coarse = cells.join(F.broadcast(plan), "column_name").select("column_name", "n", _coarsened())
-    placed = place_runs(slice_runs(coarse, ["column_name"], ["value"]), ["column_name"], ["value"])
-    quartiles = placed.groupBy("column_name").agg(
-        *(_interpolated(share).alias(name) for name, share in QUARTILES.items())
+
+    coarse = cells.withColumn("value", _coarsened(summaries, error))
+    placed = place_runs(slice_runs(coarse, ["column"], ["value"]), ["column"], ["value"])
+    # The moments have one row per column, so they are known to be small.
+    quartiles = (
+        placed.join(F.broadcast(moments), "column")
+        .groupBy("column")
+        .agg(*(_interpolated(share).alias(name) for name, share in QUARTILES.items()))
     )
-    return plan.join(quartiles, "column_name", "left").select(
+    return moments.join(quartiles, "column", "left").select(
         "column_name", "n", "mean", "std", "min", *QUARTILES, "max"
     )
 
 
-def _coarsened() -> Column:
-    """The ``value`` if it is inside a bracket, else the top of the bracket below, or the minimum.
+def _summarize(cells: DataFrame, columns: int, error: float) -> list[_Summary]:
+    """The first pass: one summary for each of the numbered columns."""
+    shares = [share + side * 2 * error for share in QUARTILES.values() for side in (-1, 1)]
+    summaries = cells.groupBy("column").agg(
+        F.count("value"),
+        F.avg("value"),
+        F.stddev_samp("value"),
+        F.min("value"),
+        F.max("value"),
+        F.percentile_approx("value", shares, round(2 / error)),
+    )
+    found = {column: _Summary(*figures) for column, *figures in summaries.collect()}
+    return [found.get(column, _Summary()) for column in range(columns)]
+
+
+def _coarsened(summaries: Sequence[_Summary], error: float) -> Column:
+    """The ``value`` if it is inside a bracket, else the top of the bracket below, if there is one.
 
-    That keeps its order relative to every value inside a bracket, which is all ranking needs.
+    That keeps its order relative to every value inside a bracket, which is all ranking needs. In a
+    column too short for a bracket to be sure of both neighbours, every value counts as inside.
     """
-    value, brackets = F.col("value"), F.col("brackets")
+    everything = [-math.inf, math.inf] * len(QUARTILES)
+    brackets = [summary.brackets if summary.n * error >= 2 else everything for summary in summaries]
+
+    def of_column(bounds: Sequence[float]) -> Column:
+        literals = ", ".join(f"double('{bound!r}')" for bound in bounds)
+        return F.expr(f"array({literals})")[F.col("column")]
+
+    value, bounds = F.col("value"), [of_column(bounds) for bounds in zip(*brackets)]
     capped = [
-        F.when(value >= brackets[low], F.least(value, brackets[low + 1]))
-        for low in reversed(range(0, 2 * len(QUARTILES), 2))
+        F.when(value >= low, F.least(value, top)) for low, top in zip(bounds[::2], bounds[1::2])
     ]
-    return F.coalesce(*capped, "min").alias("value")
+    return F.coalesce(*reversed(capped), F.lit(-math.inf))
 
 
 def _interpolated(share: float) -> Column:

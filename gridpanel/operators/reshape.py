@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 
 from gridpanel.functions.clock import add_hours
 from gridpanel.market import HOUR_COLUMNS
+from gridpanel.operators.columns import stack
+
+# Spark compiles scans of up to 100 columns, and reads wider ones row by row.
+_COLUMNS_PER_SCAN = 64
 
 
 def unpivot_hours(days: DataFrame, keep: Sequence[str], value: str) -> DataFrame:
@@ -19,18 +23,28 @@ def unpivot_hours(days: DataFrame, keep: Sequence[str], value: str) -> DataFrame
     return days.select(*keep, "report_date", cells).select(*keep, timestamp, value)
 
 
+def _filled_cells(rows: DataFrame, keep: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    # Exploding an array of doubles is much cheaper than `unpivot`, which projects once per column.
+    cells = F.expr(f"array({', '.join(f'double(`{column}`)' for column in columns)})")
+    return rows.select(*keep, F.posexplode(cells).alias("_index", "_cell")).dropna(subset="_cell")
+
+
 def melt(
     rows: DataFrame, keep: Sequence[str], columns: Sequence[str], name: str, value: str
 ) -> DataFrame:
-    """One row for each non-null cell of the numeric ``columns``: its column's name and its value.
-
-    A column can be both kept and melted. Exploding a plain array of doubles is much cheaper than
-    ``unpivot`` on a wide table, which builds a projection for every column.
-    """
-    cells = ", ".join(f"double(`{column}`)" for column in columns)
-    names = ", ".join(map(repr, columns))
-    return (
-        rows.select(*keep, F.posexplode(F.expr(f"array({cells})")).alias("_index", "_cell"))
-        .where(F.col("_cell").isNotNull())
-        .select(*keep, F.expr(f"array({names})[_index]").alias(name), F.col("_cell").alias(value))
+    """One row for each non-null cell of the numeric ``columns``: its column's name and value."""
+    names = F.expr(f"array({', '.join(map(repr, columns))})")
+    return _filled_cells(rows, keep, columns).select(
+        *keep, names[F.col("_index")].alias(name), F.col("_cell").alias(value)
     )
+
+
+def numbered_cells(stored: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each non-null ``value`` of a wide stored table, with the number of its ``column``."""
+    scans = [
+        _filled_cells(stored, [], columns[start : start + _COLUMNS_PER_SCAN]).selectExpr(
+            f"_index + {start} AS column", "double(_cell) AS value"
+        )
+        for start in range(0, max(len(columns), 1), _COLUMNS_PER_SCAN)
+    ]
+    return stack(scans)

@@ -1,5 +1,7 @@
 """Small bookkeeping files, through the same Hadoop file systems that hold the tables."""
 
+from bisect import bisect_left
+from collections.abc import Callable
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -30,6 +32,24 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def has_files(spark: SparkSession, folder: str) -> bool:
+    """Whether there is any file in or below a folder, which must exist."""
+    system, location = _locate(spark, folder)
+    return system.listFiles(location, True).hasNext()
+
+
+def count_numbered(spark: SparkSession, path_of: Callable[[int], str]) -> int:
+    """How many files of a gapless series from 0 exist, found by bisection and without a listing."""
+
+    def is_missing(number: int) -> bool:
+        return not exists(spark, path_of(number))
+
+    beyond = 0
+    while not is_missing(beyond):
+        beyond = 2 * beyond + 1
+    return bisect_left(range(beyond), True, key=is_missing)
+
+
 def is_replaceable(spark: SparkSession, path: str) -> bool:
     """Whether a path is free, or holds nothing but the files of a table written by Spark."""
     system, location = _locate(spark, path)

@@ -6,8 +6,8 @@ at any moment leaves the last finished state readable. A table expects one write
 """
 
 import json
-import re
 from collections.abc import Callable, Iterable, Mapping
+from urllib.parse import quote
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,8 +18,6 @@ from gridpanel.storage import files
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
-_COMMIT_NAME = re.compile(r"\d{10}\.json")
-
 
 def by_month(moment: str) -> Column:
     """Partition numbers such as 201606, for the month of a date or timestamp column."""
@@ -45,7 +43,16 @@ class VersionedTable:
 
     def applied_batches(self) -> list[str]:
         """The names of the batches that the table holds, oldest first."""
-        return self._last_commit()["batches"]
+        return [self._commit(version)["batch"] for version in range(self.version())]
+
+    def version(self) -> int:
+        """How many batches the table holds."""
+        return files.count_numbered(self.spark, self._commit_path)
+
+    def holds(self, batch: str) -> bool:
+        """Whether a batch is in. Each leaves a marker before the next one is committed."""
+        is_last = self._last_commit()["batch"] == batch
+        return is_last or files.exists(self.spark, self._marker_path(batch))
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that some rows fall into."""
@@ -65,10 +72,10 @@ class VersionedTable:
         rows and changes becomes ``combine(stored, changes)``, and so do those named in ``also``,
         which lets a batch remove rows. Combining must keep rows in their partition.
         """
-        commit = self._last_commit()
-        if batch in commit["batches"]:
+        if self.holds(batch):
             return False
-        version = f"{len(commit['batches']):010d}"
+        version = self.version()
+        commit = self._commit(version - 1)
         stored, staged = commit["partitions"], self._write(changes, version)
         shared = stored.keys() & {*staged, *also}
         locations = {key: path for key, path in (stored | staged).items() if key not in shared}
@@ -79,9 +86,10 @@ class VersionedTable:
                 raise ValueError(f"batch {batch} moved rows to the partitions {sorted(strays)}")
             locations |= combined
 
-        commit = {"batches": [*commit["batches"], batch], "partitions": locations}
-        text = json.dumps(commit, indent=1, sort_keys=True)
-        files.publish_text(self.spark, f"{self.folder}/commits/{version}.json", text)
+        if version and not files.exists(self.spark, marker := self._marker_path(commit["batch"])):
+            files.publish_text(self.spark, marker, "")
+        text = json.dumps({"batch": batch, "partitions": locations}, indent=1, sort_keys=True)
+        files.publish_text(self.spark, self._commit_path(version), text)
         return True
 
     def superseded_folders(self) -> list[str]:
@@ -91,12 +99,19 @@ class VersionedTable:
         found = (path for write in writes for path in self._locations(write).values())
         return [f"{self.folder}/{path}" for path in found if path not in in_use]
 
+    def _commit_path(self, version: int) -> str:
+        return f"{self.folder}/commits/{version:010d}.json"
+
+    def _marker_path(self, batch: str) -> str:
+        return f"{self.folder}/applied/{quote(batch, safe='')}.batch"
+
+    def _commit(self, version: int) -> dict:
+        if version < 0:
+            return {"batch": None, "partitions": {}}
+        return json.loads(files.read_text(self.spark, self._commit_path(version)))
+
     def _last_commit(self) -> dict:
-        folder = f"{self.folder}/commits"
-        names = list(filter(_COMMIT_NAME.fullmatch, files.list_names(self.spark, folder)))
-        if not names:
-            return {"batches": [], "partitions": {}}
-        return json.loads(files.read_text(self.spark, f"{folder}/{names[-1]}"))
+        return self._commit(self.version() - 1)
 
     def _scan(self, locations: Mapping[str, str], partitions: Iterable[str]) -> DataFrame:
         paths = [
@@ -106,8 +121,8 @@ class VersionedTable:
             return small_table(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
-    def _write(self, rows: DataFrame, version: str) -> dict[str, str]:
-        write = f"{version}-{uuid4().hex[:8]}"
+    def _write(self, rows: DataFrame, version: int) -> dict[str, str]:
+        write = f"{version:010d}-{uuid4().hex[:8]}"
         # Rebalancing gives a small partition one file, and splits a large one over several tasks.
         labelled = rows.withColumn("part", self.partition).hint("rebalance", "part")
         labelled.write.partitionBy("part").parquet(f"{self.folder}/data/{write}")

@@ -103,8 +103,9 @@ def test_an_error_page_in_place_of_prices_shows_in_the_audit(spark, landed, tmp_
     assert statuses == ["ok", "missing", "malformed"]
 
 
-def test_a_folder_without_reports_gives_empty_tables(spark, tmp_path):
-    land(tmp_path / "landing" / "iso=A", {"notes.txt": "nothing yet"})
+@pytest.mark.parametrize("other_files", [{}, {"notes.txt": "nothing yet"}])
+def test_a_folder_without_reports_gives_empty_tables(spark, tmp_path, other_files):
+    land(tmp_path / "landing" / "iso=A", other_files)
     assert run_ingest(spark, str(tmp_path / "landing"), str(tmp_path / "raw"), hubs=[]).isEmpty()
 
 

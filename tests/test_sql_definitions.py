@@ -4,7 +4,7 @@ import pytest
 
 from gridpanel.cli import REPORTS
 from gridpanel.plain_sql import find_definitions, standalone_sql
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, run_sql, write_source
 
 DEFINITIONS = find_definitions()
 
@@ -16,3 +16,10 @@ def test_report_matches_its_sql(spark, request, name, tables):
     expected = run_sql(source, standalone_sql(name, DEFINITIONS))
     assert expected.num_rows
     assert_same_rows(REPORTS[name](spark, source), expected)
+
+
+@pytest.mark.parametrize("name", ["offer_pivot", "panel_gaps", "shuffle_split", "panel_describe"])
+def test_report_matches_its_sql_on_empty_tables(spark, tmp_path, name):
+    source = write_source(tmp_path, {})
+    expected = run_sql(source, standalone_sql(name, DEFINITIONS))
+    assert_same_rows(REPORTS[name](spark, source), expected)

@@ -80,6 +80,12 @@ def test_a_published_file_is_never_replaced(spark, tmp_path):
     assert files.read_text(spark, f"{tmp_path}/note") == "première"
 
 
+def test_numbered_files_are_counted(spark, tmp_path):
+    for count in range(10):
+        assert files.count_numbered(spark, lambda number: f"{tmp_path}/{number}") == count
+        (tmp_path / str(count)).touch()
+
+
 def test_a_failing_step_lets_the_others_finish(spark):
     finished = []
     with pytest.raises(ZeroDivisionError):
@@ -94,6 +100,7 @@ def test_a_batch_applies_once_and_rewrites_only_its_partitions(spark, table):
     assert table.merge("second", changes, add_up)
     assert not table.merge("second", changes, add_up)
     assert table.merge("empty", changes.limit(0), add_up)
+    assert not table.merge("first", changes, add_up)
 
     assert table.applied_batches() == ["first", "second", "empty"]
     assert rows_of(table.read()) == [(1, 6), (11, 7), (21, 2)]
@@ -113,6 +120,20 @@ def test_a_stop_before_the_commit_leaves_the_last_state_and_the_batch_can_be_rep
     assert rows_of(table.read()) == [(1, 6), (11, 7)]
 
 
+def test_a_writer_that_another_overtook_commits_nothing(spark, table):
+    changes = small_table(spark, [(1, 1)], SCHEMA)
+
+    def overtaken(stored, staged):
+        table.merge("other: 1/2", changes, add_up)
+        return add_up(stored, staged)
+
+    with pytest.raises(FileExistsError):
+        table.merge("slow", changes, overtaken)
+    assert table.merge("slow", changes, add_up)
+    assert table.holds("other: 1/2")
+    assert rows_of(table.read()) == [(1, 7), (11, 7)]
+
+
 def test_a_partition_can_be_emptied_but_its_rows_cannot_move(spark, table):
     changes = small_table(spark, [(1, 0)], SCHEMA)
     with pytest.raises(ValueError, match="moved rows"):
