@@ -26,9 +26,10 @@ RANK_TOLERANCE = 1e-9
 
 
 class ScaledFeatures(NamedTuple):
-    """Features divided by their norms, as ``left * singular @ right`` without dependent directions.
+    """Features divided by their norms, as ``left * singular @ right``.
 
-    Constant features are left out; ``varying`` marks the others.
+    Constant features are left out; ``varying`` marks the others. Each row of ``dependences`` holds
+    weights under which the scaled features cancel.
     """
 
     varying: np.ndarray
@@ -36,6 +37,7 @@ class ScaledFeatures(NamedTuple):
     left: np.ndarray
     singular: np.ndarray
     right: np.ndarray
+    dependences: np.ndarray
 
     def original_units(self, weights: np.ndarray) -> np.ndarray:
         """Weights of the scaled features as coefficients of all features, 0 for constant ones."""
@@ -51,7 +53,11 @@ def scale_features(factor: Factor, center: bool = True) -> ScaledFeatures:
     varying = norms > CONSTANT_TOLERANCE * factor.magnitudes[:-1]
     left, singular, right = np.linalg.svd(columns[:, varying] / norms[varying], full_matrices=False)
     kept = singular > RANK_TOLERANCE
-    return ScaledFeatures(varying, norms[varying], left[:, kept], singular[kept], right[kept])
+    # Rounding would otherwise give every feature a trace of a part in every dependence.
+    dependences = right[~kept] * (np.linalg.norm(right[~kept], axis=0) > RANK_TOLERANCE)
+    return ScaledFeatures(
+        varying, norms[varying], left[:, kept], singular[kept], right[kept], dependences
+    )
 
 
 def squared_error(factor: Factor, intercept: float, coefficients: np.ndarray) -> float:
@@ -83,9 +89,10 @@ def least_squares(factor: Factor, fit_intercept: bool = True) -> Solution:
     """
     scaled = scale_features(factor, center=fit_intercept)
     label = (factor.centered if fit_intercept else factor.r)[:, -1]
-    basis, mixing = np.linalg.qr((scaled.right * scaled.norms).T)
+    any_inverse = (scaled.right / scaled.norms).T @ (scaled.left / scaled.singular).T
+    idle, _ = np.linalg.qr((scaled.dependences / scaled.norms).T)
     inverse = np.zeros((len(scaled.varying), len(label)))
-    inverse[scaled.varying] = basis @ np.linalg.solve(mixing.T, (scaled.left / scaled.singular).T)
+    inverse[scaled.varying] = any_inverse - idle @ (idle.T @ any_inverse)
     coefficients = inverse @ label
     intercept = intercept_variance = 0.0
     if fit_intercept:

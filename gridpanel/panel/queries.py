@@ -30,9 +30,9 @@ def hourly_panel(spark: SparkSession, source: str) -> DataFrame:
 
 
 def panel_csv_export(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Store the panel as CSV with headers, for tools that cannot read Parquet, and return that."""
-    folder = output_folder(spark, "panel_csv_export", output)
-    return save_csv(panel_from_raw(spark, source), folder, "panel_csv")
+    """Store and return the panel as CSV in time order, for tools that cannot read Parquet."""
+    in_order = panel_from_raw(spark, source).orderBy(*HOUR_KEY)
+    return save_csv(in_order, output_folder(spark, "panel_csv_export", output), "panel_csv")
 
 
 def panel_time_slice(

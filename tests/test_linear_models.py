@@ -42,6 +42,18 @@ def test_least_squares_takes_the_smallest_norm_among_dependent_features(observat
     assert model.coefficients["price"] == pytest.approx(-2, abs=0.4)
 
 
+def test_dependent_coefficients_stay_exact_beside_a_feature_in_far_smaller_units():
+    random = np.random.default_rng(0)
+    actual, miss, tiny = random.integers(1e5, 1e6, 500), random.integers(
+        -999, 999, 500
+    ), random.random(500)
+    x = np.column_stack([actual, actual + miss, miss, tiny * 1e-4])
+    smallest = np.array([1e-6, 3e-6, 2e-6, 1e4])
+    rows = np.column_stack([np.ones(500), x, x @ smallest])
+    fit = linear.least_squares(factors.Factor(500, factors.triangle(rows)))
+    np.testing.assert_allclose(fit.coefficients, smallest, rtol=1e-10)
+
+
 def test_factors_merge_alike_through_branches(observations, monkeypatch):
     direct = linear.train_factor(observations)
     monkeypatch.setattr(factors, "MERGE_BRANCHES", 2)
