@@ -67,7 +67,7 @@ def refresh_panel(output: str, batch: str, known: RawTables, arrived: RawTables)
 
 def _joined_by_day(hours: DataFrame, days: DataFrame, how: str) -> DataFrame:
     dated = hours.withColumn("day", F.to_date("timestamp"))
-    return dated.join(days, ["iso", "day"], how).drop("day")
+    return dated.join(days.hint("merge"), ["iso", "day"], how).drop("day")
 
 
 def _days(rows: DataFrame, moment: str = "timestamp") -> DataFrame:
@@ -126,11 +126,15 @@ def _feeds_on(days: DataFrame, raw: RawTables, stored_offers: VersionedTable) ->
     Limiting the offers is enough for that, since a panel hour needs all six feeds. The other inputs
     are thinned out only where it takes no shuffle.
     """
-    few_days = days.count() <= BROADCAST_DAYS
+    count, first, last = days.agg(F.count("*"), F.min("day"), F.max("day")).first()
 
     def thinned(rows: DataFrame, *keys: str) -> DataFrame:
+        if "report_date" in keys:
+            rows = rows.where(F.col("report_date").between(F.lit(first), F.lit(last)))
+        if count > BROADCAST_DAYS:
+            return rows
         wanted = days.withColumnRenamed("day", "report_date").select(*keys)
-        return rows.join(F.broadcast(wanted), list(keys), "left_semi") if few_days else rows
+        return rows.join(F.broadcast(wanted), list(keys), "left_semi")
 
     months = stored_offers.read(stored_offers.partitions_of(_at_midnight(days)))
     report_files = thinned(raw["report_files"], "iso")

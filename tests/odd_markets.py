@@ -66,9 +66,8 @@ class _Markets:
         self.tables[table] += [row] * self.mostly(1, (2, 3))
 
     def offers(self, iso: str, day: date) -> None:
-        for unit, unit_type in enumerate(
-            (61, 61, 4, 4, 41, 52, self.random.choice((7, -3, 99, None)))
-        ):
+        rare_type = self.random.choice((7, -3, 99, None))
+        for unit, unit_type in enumerate((61, 61, 4, 4, 41, 52, rare_type)):
             for hour in range(24):
                 spellings = (
                     f"{day:%m/%d/%Y} {hour:02d}:00:00",
@@ -138,7 +137,7 @@ class _Markets:
         for day in days:
             for hour in range(1, 25):
                 output = self.mostly(
-                    self.number(0, 500, 0), (*BAD_CELLS, ' 7.5 ', '"12.5"', "-.5"), 0.05
+                    self.number(0, 500, 0), (*BAD_CELLS, " 7.5 ", '"12.5"', "-.5"), 0.05
                 )
                 line = f"{day:%m/%d/%Y},{hour},{output}"
                 odd = (

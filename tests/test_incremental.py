@@ -123,6 +123,14 @@ def test_a_refresh_equals_a_rebuild(spark, kept_panel, batch):
     assert {row[0] for row in before ^ set(rows_of(refreshed))} == {row[0] for row in before}
 
 
+def test_rows_that_affect_no_day_rewrite_nothing(spark, kept_panel):
+    output, known = kept_panel
+    before = panel.panel_table(spark, output).read().inputFiles()
+    arrived = {"da_offers": raw(spark, "da_offers", {"begin_time": "####"})}
+    assert panel.refresh_panel(output, "unreadable offer", known, arrived)
+    assert panel.panel_table(spark, output).read().inputFiles() == before
+
+
 def test_a_stopped_refresh_resumes_and_leaves_other_months_untouched(spark, tmp_path, monkeypatch):
     tables, output = odd_tables(seed=1), str(tmp_path / "kept")
     whole = read_raw_tables(spark, write_source(tmp_path, tables))

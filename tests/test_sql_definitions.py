@@ -1,14 +1,30 @@
 """Every report that plain SQL can state returns what that SQL returns."""
 
+from functools import cache
+
 import pytest
 
 from gridpanel.cli import REPORTS
+from gridpanel.panel.build import panel_from_raw
 from gridpanel.plain_sql import find_definitions, standalone_sql
+from gridpanel.storage.workspace import materialize
 from tests.support import assert_same_rows, run_sql, write_source
 
 DEFINITIONS = find_definitions()
 
 
+@cache
+def stored_panel(spark, source):
+    return materialize(panel_from_raw(spark, source))
+
+
+@pytest.fixture(autouse=True)
+def analyses_share_one_panel(monkeypatch):
+    """The panel's own reports build it afresh; those that only read it get a stored copy."""
+    for package in ("analysis", "models", "plans"):
+        monkeypatch.setattr(f"gridpanel.{package}.queries.panel_from_raw", stored_panel)
+
+
 @pytest.mark.parametrize("tables", ["sample_source", "odd_source"])
 @pytest.mark.parametrize("name", [name for name in REPORTS if name in DEFINITIONS])
 def test_report_matches_its_sql(spark, request, name, tables):
