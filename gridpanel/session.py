@@ -1,7 +1,8 @@
-"""Helpers around the Spark session. The library itself never changes a session's SQL settings."""
+"""Helpers around the Spark session."""
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 import pyarrow as pa
@@ -50,7 +51,7 @@ def side_by_side(spark: SparkSession, steps: Mapping[str, Callable[[], T]]) -> d
     """
     with ThreadPoolExecutor(max_workers=len(steps)) as pool:
         running = {
-            name: pool.submit(inheritable_thread_target(spark)(step))
+            name: pool.submit(copy_context().run, inheritable_thread_target(spark)(step))
             for name, step in steps.items()
         }
     return {name: future.result() for name, future in running.items()}

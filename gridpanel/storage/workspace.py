@@ -2,6 +2,11 @@
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import cache
+from pathlib import Path
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +15,13 @@ from gridpanel.storage import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
+
+@cache
+def _local_folder() -> str:
+    return Path(tempfile.mkdtemp(prefix="gridpanel-")).as_uri()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
@@ -19,8 +31,7 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="gridpanel-"))
-    return context.getCheckpointDir()
+    return _local_folder()
 
 
 def output_folder(spark: SparkSession, job: str, chosen: str | None = None) -> str:
@@ -28,13 +39,28 @@ def output_folder(spark: SparkSession, job: str, chosen: str | None = None) -> s
     return chosen or f"{shared_folder(spark)}/gridpanel/{job}-{uuid4().hex}"
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove what `materialize` writes within a block at its end. Store results inside it."""
+    with files.temporary_folder(spark, f"{shared_folder(spark)}/gridpanel/scratch") as folder:
+        outer = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(outer)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once and return a scan of them, which lasts until the application ends.
+    """Compute rows once and return a scan of them.
 
-    Unlike a cache, the copy outlives any executor and gives every reader the very same values,
-    down to the last bit of a floating-point sum. Ranking by value relies on that.
+    The copy lasts until the enclosing `scratch_scope` ends, or else the application. Unlike a cache,
+    it outlives any executor and gives every reader the very same values, down to the last bit of a
+    floating-point sum. Ranking by value relies on that.
     """
     spark = rows.sparkSession
-    folder = files.make_temporary_folder(spark, f"{shared_folder(spark)}/gridpanel/scratch")
-    rows.write.parquet(f"{folder}/rows")
-    return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    folder = _scope_folder.get() or files.make_temporary_folder(
+        spark, f"{shared_folder(spark)}/gridpanel/scratch"
+    )
+    path = f"{folder}/{uuid4().hex}"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

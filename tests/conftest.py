@@ -7,6 +7,12 @@ from gridpanel.session import build_session
 from tests.odd_markets import write_odd_markets
 
 
+def _given_source(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {scale}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
+
+
 @pytest.fixture(scope="session")
 def spark():
     """A session in a zone with daylight saving, which market time must never notice."""
@@ -22,16 +28,22 @@ def spark():
     return session
 
 
+@pytest.fixture(scope="session")
+def large_source() -> str:
+    """Sixteen markets, and enough rows to measure a model's accuracy."""
+    return _given_source("sf0.1")
+
+
 @pytest.fixture(scope="session")
 def sample_source() -> str:
     """Three markets over a few months each."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _given_source("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def tiny_source() -> str:
     """Three markets over a few days each."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return _given_source("sf0.001")
 
 
 @pytest.fixture(scope="session")
