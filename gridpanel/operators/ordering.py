@@ -10,7 +10,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from gridpanel.session import shuffle_width
 from gridpanel.storage.workspace import materialize
 
 # The longest run that one row expands into. Longer runs are shared out over several tasks.
@@ -75,16 +74,21 @@ def number_rows(
 
     Rows are shuffled by their values, so store them first if they hold floating-point sums.
     """
-    runs = slice_runs(rows, keys, order)
-    first, last = F.col("position"), F.col("last")
-    placed = place_runs(runs, keys, order).withColumn("last", first + F.col("copies") - 1)
-    if not runs.where(F.col("copies") > chunk).isEmpty():
-        placed = (
-            placed.withColumn("position", F.explode(F.sequence(first, last, F.lit(chunk))))
-            .withColumn("last", F.least(last, first + (chunk - 1)))
-            .repartition(shuffle_width(rows.sparkSession), *keys, "position")
-        )
-    return placed.select(*rows.columns, F.explode(F.sequence(first, last)).alias("position"))
+    copies, first = F.col("copies"), F.col("first")
+    firsts = F.explode(F.sequence(F.lit(0), copies - 1, F.lit(chunk)))
+    chunks = count_runs(rows).withColumn("first", firsts).repartitionByRange(*keys, *order, "first")
+    spelled_out = chunks.sortWithinPartitions(*keys, *order).select(
+        *rows.columns, F.explode(F.sequence(first + 1, F.least(first + chunk, copies)))
+    )
+    marks = {"slice": F.spark_partition_id(), "position": F.monotonically_increasing_id()}
+    numbered = materialize(spelled_out.select(*rows.columns).withColumns(marks))
+
+    sizes = numbered.groupBy(*keys, "slice").agg(
+        F.count("*").alias("copies"), F.min("position").alias("first")
+    )
+    shift = copies_before(Window.partitionBy(*keys).orderBy("slice")) - first
+    placed = numbered.join(sizes.select(*keys, "slice", shift.alias("shift")), [*keys, "slice"])
+    return placed.select(*rows.columns, (F.col("position") + F.col("shift")).alias("position"))
 
 
 def duration_curve(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
