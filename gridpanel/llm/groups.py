@@ -20,6 +20,20 @@ def broadcast_if_few(keys: DataFrame) -> DataFrame:
     return F.broadcast(keys) if keys.count() <= BROADCAST_ROWS else keys
 
 
+def _salted(rows: DataFrame, spread: str) -> DataFrame:
+    return rows.withColumn("salt", F.pmod(F.xxhash64(spread), shuffle_width(rows.sparkSession)))
+
+
+def look_up(rows: DataFrame, table: DataFrame, key: str, spread: str) -> DataFrame:
+    """Left-join a table with one row per key, salting each key by the rows' column ``spread``.
+
+    A row of the table is copied only for the salts that its key really has.
+    """
+    salted = _salted(rows, spread)
+    copies = salted.select(key, "salt").distinct().join(table, key)
+    return salted.join(copies, [key, "salt"], "left").drop("salt")
+
+
 def with_group_totals(
     rows: DataFrame, key: str, spread: str, having: Column | None = None, **totals: Total
 ) -> DataFrame:
@@ -28,7 +42,7 @@ def with_group_totals(
     A group is salted by the column ``spread``, so only one row for each salt meets in one task.
     Groups whose totals fail ``having`` are left out. Keys must not be null.
     """
-    salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread), shuffle_width(rows.sparkSession)))
+    salted = _salted(rows, spread)
     parts = salted.groupBy(key, "salt").agg(
         *(total(value).alias(name) for name, (total, value) in totals.items())
     )

@@ -17,11 +17,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridpanel.executors import Batches, map_batches
 from gridpanel.llm.arrays import as_lists, pack, row_sums, unpack
 from gridpanel.llm.attention import Architecture, AttentionModel
 from gridpanel.llm.corpus import texts_of
 from gridpanel.llm.subwords import count_ranks, word_encoder
-from gridpanel.llm.tasks import SLICE_BYTES, Batches, map_batches, map_slices, slices
+from gridpanel.llm.tasks import SLICE_BYTES, map_slices, slices
 from gridpanel.llm.words import Lexicon, distinct_strings, split_words
 from gridpanel.storage.workspace import materialize
 

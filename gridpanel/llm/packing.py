@@ -15,10 +15,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridpanel.executors import Batches, map_batches
 from gridpanel.llm.arrays import offsets_of, owners_of, pack, ranges
 from gridpanel.llm.corpus import texts_of
 from gridpanel.llm.subwords import text_encoder
-from gridpanel.llm.tasks import Batches, map_batches, map_slices
+from gridpanel.llm.tasks import map_slices
 
 PIECE_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 FIT_RULES = ("residual_norm", "dot_product")

@@ -1,52 +1,17 @@
-"""Running this package's Python code in Spark tasks, a bounded amount of text at a time."""
+"""Working through a partition a bounded amount of text at a time."""
 
-import io
-import zipfile
 from collections.abc import Callable, Iterable, Iterator
-from pathlib import Path
-from urllib.parse import quote, urlsplit
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame
 
-import gridpanel
+from gridpanel.executors import Batches, map_batches
 from gridpanel.llm.arrays import unpack
-from gridpanel.storage import files
-from gridpanel.storage.workspace import shared_folder
-
-Batches = Iterator[pa.RecordBatch]
 
 # Working arrays take some tens of times the text that they describe.
 SLICE_BYTES = 4 << 20
 
-_supplied_applications: set[str] = set()
-
-
-def supply_executors(spark: SparkSession) -> None:
-    """Send the library to the executors, once, so that it need not be installed there."""
-    context, package = spark.sparkContext, Path(gridpanel.__file__).parent
-    if context.applicationId in _supplied_applications or not package.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for module in package.rglob("*.py"):
-            archive.writestr(str(module.relative_to(package.parent)), module.read_bytes())
-    folder = files.make_temporary_folder(spark, f"{shared_folder(spark)}/gridpanel/code")
-    files.publish_bytes(spark, f"{folder}/gridpanel.zip", content.getvalue())
-    context.addPyFile(files.qualified(spark, f"{folder}/gridpanel.zip"))
-    _supplied_applications.add(context.applicationId)
-
-
-def map_batches(
-    rows: DataFrame, work: Callable[[Batches], Batches], schema: StructType | str
-) -> DataFrame:
-    """``mapInArrow`` for a function that uses this package."""
-    supply_executors(rows.sparkSession)
-    return rows.mapInArrow(work, schema)
-
 
 def map_slices(
     rows: DataFrame,
@@ -76,10 +41,3 @@ def slices(
     for batch in batches:
         for first, end in spans(unpack(batch[column])[1], max_bytes):
             yield batch[first:end]
-
-
-def locate(path: str) -> tuple[FileSystem, str]:
-    """The Arrow file system of a path as Spark spells it, and the path within that system."""
-    if not urlsplit(path).scheme:
-        return FileSystem.from_uri(Path(path).absolute())
-    return FileSystem.from_uri(quote(path.replace("s3a://", "s3://", 1), safe=":/@"))

@@ -22,11 +22,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gridpanel.executors import Batches, locate, map_batches
 from gridpanel.llm.arrays import offsets_of, pack
 from gridpanel.llm.corpus import texts_of
 from gridpanel.llm.elias_fano import EliasFano
 from gridpanel.llm.subwords import text_encoder
-from gridpanel.llm.tasks import SLICE_BYTES, Batches, locate, map_batches, slices, spans
+from gridpanel.llm.tasks import SLICE_BYTES, slices, spans
 from gridpanel.session import shuffle_width
 from gridpanel.storage import files
 

@@ -107,10 +107,9 @@ class Words:
         """The words themselves."""
         return pack(self.content[self.inside], offsets_of(self.lengths), pa.string())
 
-    def hashes(self, prefix: int | None = None) -> np.ndarray:
-        """A 64-bit hash of every word, or of its first ``prefix`` bytes."""
-        lengths = self.lengths if prefix is None else np.minimum(self.lengths, prefix)
-        return hash_spans(self.content, self.starts, lengths)
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of every word."""
+        return hash_spans(self.content, self.starts, self.lengths)
 
 
 def _classify(content: np.ndarray, table: bytes) -> np.ndarray:

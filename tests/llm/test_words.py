@@ -6,10 +6,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from gridpanel.executors import locate
 from gridpanel.llm import words
 from gridpanel.llm.queries import SCORING_RANKS, TRAINING_TOKENIZER
 from gridpanel.llm.subwords import TextEncoder, WordMemo, text_encoder, tokenizer_file, word_encoder
-from gridpanel.llm.tasks import locate, slices
+from gridpanel.llm.tasks import slices
 from tests.llm.support import ODD_ROWS, library_ids
 
 FRAGMENTS = [*" \n\t\r\x0b\x1c\u0085  　.,'!1éßя漢😀×", "the", "s", "ll", "<|endoftext|>"]
