@@ -4,15 +4,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridpanel.llm.corpus import read_corpus
+from gridpanel.llm.dedup import near_duplicate_classes
 from gridpanel.llm.language_model import score_documents
 from gridpanel.llm.packing import Packing, cut_pieces, pack_pieces
 from gridpanel.llm.quality import assess_quality
+from gridpanel.llm.search import build_index, search
+from gridpanel.llm.segmentation import best_segmentations
 from gridpanel.llm.subwords import tokenizer_file
 from gridpanel.llm.token_store import read_token_store, write_token_store
-from gridpanel.storage.workspace import output_folder
+from gridpanel.llm.toxicity import (
+    ToxicityModel,
+    label_categories,
+    sample_labelled,
+    score_toxicity,
+    train_toxicity,
+)
+from gridpanel.llm.warc_source import write_warc
+from gridpanel.llm.web_archive import list_archived_pages, page_records
+from gridpanel.storage.workspace import materialize, output_folder
 
 TRAINING_TOKENIZER = "byte_bpe_50k.json"
 SCORING_RANKS = "byte_bpe_multi_50k.tiktoken"
+PIECE_MODEL = "piece_bpe_32k.model"
 PACKED_END_ID = 0
 STORED_END_ID = 2
 
@@ -21,17 +34,32 @@ def _with_checksum(rows: DataFrame) -> DataFrame:
     return rows.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
 
+def corpus_toxicity_model(spark: SparkSession, source: str) -> ToxicityModel:
+    """The classifier chain that a corpus's own ``labels`` teach."""
+    docs, labels = (read_corpus(spark, source, name) for name in ("documents", "labels"))
+    return train_toxicity(label_categories(sample_labelled(docs, labels)))
+
+
+def training_pieces(docs: DataFrame) -> DataFrame:
+    """Documents encoded and cut for sequences of 2,048 tokens."""
+    tokenizer = tokenizer_file(TRAINING_TOKENIZER)
+    return cut_pieces(docs, tokenizer, Packing().longest_piece, PACKED_END_ID)
+
+
 def document_quality(spark: SparkSession, source: str) -> DataFrame:
     """Every document's word and line measures, whether it is kept, and its cleaned text."""
     return assess_quality(read_corpus(spark, source, "documents"))
 
 
+def similar_documents(spark: SparkSession, source: str) -> DataFrame:
+    """The ten best BM25 matches, among all documents, of each one whose id is a multiple of 100."""
+    docs = read_corpus(spark, source, "documents")
+    return search(materialize(build_index(docs)), docs.where(F.col("doc_id") % 100 == 0))
+
+
 def packed_pieces(spark: SparkSession, source: str) -> DataFrame:
     """The place of every piece of every document in sequences of 2,048 tokens, with a checksum."""
-    docs, packing = read_corpus(spark, source, "documents"), Packing()
-    tokenizer = tokenizer_file(TRAINING_TOKENIZER)
-    pieces = cut_pieces(docs, tokenizer, packing.longest_piece, PACKED_END_ID)
-    return pack_pieces(_with_checksum(pieces), packing)
+    return pack_pieces(_with_checksum(training_pieces(read_corpus(spark, source, "documents"))))
 
 
 def language_model_scores(spark: SparkSession, source: str) -> DataFrame:
@@ -41,6 +69,29 @@ def language_model_scores(spark: SparkSession, source: str) -> DataFrame:
     return score_documents(docs, held_out, tokenizer_file(SCORING_RANKS))
 
 
+def piece_segmentations(spark: SparkSession, source: str) -> DataFrame:
+    """The three best SentencePiece encodings of every document, each decoded again as a check."""
+    return best_segmentations(read_corpus(spark, source, "documents"), tokenizer_file(PIECE_MODEL))
+
+
+def document_toxicity(spark: SparkSession, source: str) -> DataFrame:
+    """Every document's probability of each kind of toxicity, and whether it is kept."""
+    docs = read_corpus(spark, source, "documents")
+    return score_toxicity(docs, corpus_toxicity_model(spark, source))
+
+
+def archived_pages(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Archive all pages as WARC files, and list what those then hold."""
+    folder = output_folder(spark, "archives", output)
+    write_warc(page_records(read_corpus(spark, source, "pages")), folder)
+    return list_archived_pages(spark, folder)
+
+
+def duplicate_classes(spark: SparkSession, source: str) -> DataFrame:
+    """Every document's class of near duplicates, and whether it is the one of them that stays."""
+    return near_duplicate_classes(read_corpus(spark, source, "documents"))
+
+
 def stored_tokens(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Store all documents as token ids, and read back each one's place, length and checksum."""
     folder = output_folder(spark, "tokens", output)
