@@ -10,6 +10,7 @@ from gridpanel.market import FUELS, HOUR_KEY, WIND_OFFER_PRICE
 from gridpanel.models.splits import TEST, TRAIN, draw, split_by_draw
 from gridpanel.operators.columns import matching, with_columns_once
 from gridpanel.operators.reshape import melt
+from gridpanel.storage.workspace import materialize
 
 CALENDAR_FEATURES = ("hour", "month")
 MARKET_FEATURES = (
@@ -49,6 +50,10 @@ class Observations:
         """The held-out rows."""
         return self.rows.where(F.col("split") == TEST)
 
+    def stored(self) -> "Observations":
+        """A copy for models that make many passes, which then need not filter and hash again."""
+        return Observations(materialize(self.rows), self.features)
+
     def long_form(self) -> DataFrame:
         """One row per observation and feature."""
         return melt(self.rows, [*HOUR_KEY, "split", "label"], self.features, "feature", "value")

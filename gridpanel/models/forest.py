@@ -1,24 +1,40 @@
-"""A random forest of the wind offer price, trained by Spark ML."""
+"""A random forest of the wind offer price, whose trees have no limit of depth.
+
+Spark ML grows the *crown* of every tree, in a pass over all rows for each level, while its nodes are
+too large for one task. The rows of each of its leaves then meet in a task, which grows that
+*branch* to the end (as in PLANET: Panda et al., 2009). A full tree has more nodes than the data has
+rows, so the branches stay a stored table, and rows go to them to be predicted.
+"""
 
 import math
 from dataclasses import dataclass
 
-from pyspark.ml.functions import array_to_vector
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gridpanel.executors import supply_executors
 from gridpanel.market import HOUR_KEY
+from gridpanel.models.branches import Branch, grow_branch
 from gridpanel.models.features import Observations
 from gridpanel.operators.columns import require_columns
 from gridpanel.operators.ordering import repeatable_layout
-from gridpanel.session import small_table
+from gridpanel.session import shuffle_width, small_table
+from gridpanel.storage.workspace import materialize
 
 TREES = 20
 FOREST_SEED = 1
 
-# Each further level costs another pass over the data and doubles the statistics that it gathers.
-MAX_DEPTH = 10
+# A crown tries this many thresholds for each feature. Branches try every one.
+CROWN_BINS = 128
+
+# A crown splits a node as long as both parts keep this share of the rows, or this many rows.
+_BRANCH_SHARE = 1 / 8
+_BRANCH_ROWS = 100_000
+_DEEPEST_CROWN = 30
 
 # Split statistics that a task holds at once. Spark's 256 MB overflow an executor of default size.
 _STATISTICS_MB = 48
@@ -26,40 +42,126 @@ _STATISTICS_MB = 48
 _ROWS_PER_PARTITION = 250_000
 _MIN_PARTITIONS = 4
 
+_BRANCH_KEY = ("tree", "leaf")
+_BRANCH_SCHEMA = (
+    "tree int, leaf int, weight bigint, feature_gains array<double>, feature array<bigint>, "
+    "threshold array<double>, left array<bigint>, right array<bigint>, mean array<double>, "
+    "gain array<double>"
+)
+
 
 def _single_precision(features: tuple[str, ...]) -> Column:
     """The features as one array. Trees need no more digits, and rounding noise drops out."""
     return F.expr(f"array({', '.join(f'float({name})' for name in features)})")
 
 
+def _matrix(rows: pa.Table) -> np.ndarray:
+    return rows["values"].combine_chunks().flatten().to_numpy(False).reshape(len(rows), -1)
+
+
+def _by_branch(crowns: RandomForestRegressionModel, points: DataFrame) -> DataFrame:
+    """Rows with ``values``, once for every ``tree`` and with the ``leaf`` of its crown."""
+    spread = points.repartition(shuffle_width(points.sparkSession), "values")
+    routed = crowns.transform(spread.withColumn("vector", array_to_vector("values")))
+    leaves = F.posexplode(vector_to_array("leaves").cast("array<int>")).alias(*_BRANCH_KEY)
+    return routed.select(*points.columns, leaves)
+
+
 @dataclass(frozen=True)
 class Forest:
-    """A trained forest and the names of its features."""
+    """The crowns of a trained forest, the table of their branches, and the names of its features."""
 
-    model: RandomForestRegressionModel
+    crowns: RandomForestRegressionModel
+    branches: DataFrame
     features: tuple[str, ...]
 
     def predict(self, rows: DataFrame, name: str = "prediction") -> DataFrame:
         """Add the mean prediction of the trees. Input that lacks a feature is refused."""
+
+        def descend(points: pa.Table, stored: pa.Table) -> pa.Table:
+            branch = Branch(*(stored[field][0].values.to_numpy() for field in Branch._fields))
+            votes = branch.predict(_matrix(points)) if len(points) else np.empty(0)
+            return pa.table({"point": points["point"], "vote": votes})
+
         require_columns(rows.columns, self.features)
-        vectors = rows.withColumn("_vector", array_to_vector(_single_precision(self.features)))
-        return self.model.transform(vectors).withColumnRenamed("_forest", name).drop("_vector")
+        keyed = rows.withColumn("_values", _single_precision(self.features))
+        points = keyed.select(F.col("_values").alias("values")).distinct()
+        points = materialize(points.withColumn("point", F.monotonically_increasing_id()))
+        votes = (
+            _by_branch(self.crowns, points)
+            .groupBy(*_BRANCH_KEY)
+            .cogroup(self.branches.groupBy(*_BRANCH_KEY))
+            .applyInArrow(descend, "point bigint, vote double")
+        )
+        # Rounding must not carry the mean of equal votes beyond them.
+        mean = F.least(F.greatest(F.avg("vote"), F.min("vote")), F.max("vote"))
+        means = votes.groupBy("point").agg(mean.alias(name)).join(points, "point")
+        predicted = keyed.join(means.select(F.col("values").alias("_values"), name), "_values")
+        return predicted.drop("_values")
 
     def importances(self) -> dict[str, float]:
         """Each feature's mean share of a tree's error reduction, equal if no tree has a split."""
-        shares = self.model.featureImportances.toArray()
-        if not shares.any():
-            shares += 1 / len(shares)
+        weight, mean, tree = F.col("weight"), F.col("mean")[0], Window.partitionBy("tree")
+        tree_mean = F.sum(weight * mean).over(tree) / F.sum(weight).over(tree)
+        branches = self.branches.select(
+            "tree", "feature_gains", (weight * (mean - tree_mean) ** 2).alias("crown_gain")
+        )
+        in_branches = (F.sum(F.col("feature_gains")[at]) for at in range(len(self.features)))
+        totals = branches.groupBy("tree").agg(F.sum("crown_gain"), F.array(*in_branches))
+
+        crowns, shares = self.crowns.trees, np.zeros(len(self.features))
+        for number, crown_gain, branch_gains in sorted(totals.collect()):
+            gains = crown_gain * crowns[number].featureImportances.toArray() + branch_gains
+            shares += gains / (gains.sum() or 1)
+        shares = shares / shares.sum() if shares.any() else shares + 1 / len(shares)
         return dict(zip(self.features, shares.tolist(), strict=True))
 
 
+def _leaf_depths(crowns: RandomForestRegressionModel) -> list[list[int]]:
+    """The depth of every leaf of every crown, which Spark shows only as the indent of its line."""
+    outlines = (crown.toDebugString.splitlines() for crown in crowns.trees)
+    return [[line.index("Predict") - 2 for line in lines if "Predict" in line] for lines in outlines]
+
+
+def _grow_branches(
+    crowns: RandomForestRegressionModel, rows: DataFrame, max_depth: int | None, seed: int
+) -> DataFrame:
+    """Grow each branch on a bootstrap sample of its rows. Equal features travel as one row."""
+    depths = None if max_depth is None else _leaf_depths(crowns)
+
+    def grow(key: tuple, points: pa.Table) -> pa.Table:
+        tree, leaf = (part.as_py() for part in key)
+        points, random = points.sort_by("draw"), np.random.default_rng([seed, tree, leaf])
+        weights = np.zeros(len(points), np.int64)
+        while not weights.any():
+            weights = random.poisson(points["copies"].to_numpy())
+        values, drawn = _matrix(points), weights > 0
+        depth = math.inf if depths is None else max_depth - depths[tree][leaf]
+        labels = points["label"].to_numpy()
+        branch = grow_branch(values[drawn], labels[drawn], weights[drawn], depth, random)
+        row = {
+            "tree": np.int32(tree),
+            "leaf": np.int32(leaf),
+            "weight": weights.sum(),
+            "feature_gains": np.bincount(branch.feature.clip(0), branch.gain, values.shape[1]),
+            **branch._asdict(),
+        }
+        return pa.table({name: [value] for name, value in row.items()})
+
+    supply_executors(rows.sparkSession)
+    points = rows.groupBy("values").agg(F.avg("label").alias("label"), F.count("*").alias("copies"))
+    routed = _by_branch(crowns, points.withColumn("draw", F.xxhash64("values")))
+    return materialize(routed.groupBy(*_BRANCH_KEY).applyInArrow(grow, _BRANCH_SCHEMA))
+
+
 def fit_forest(
     observations: Observations,
     trees: int = TREES,
-    max_depth: int = MAX_DEPTH,
+    max_depth: int | None = None,
+    max_bins: int = CROWN_BINS,
     seed: int = FOREST_SEED,
 ) -> Forest | None:
-    """Grow each tree on a bootstrap sample of the train observations, all features at every split.
+    """Grow each tree on bootstrap samples of the train observations, all features at every split.
 
     Spark draws the samples by partition, so the rows are first laid out by their market and hour.
     The forest then depends on the train rows and the seed, and not on how they were stored.
@@ -73,16 +175,19 @@ def fit_forest(
     partitions = max(_MIN_PARTITIONS, math.ceil(count / _ROWS_PER_PARTITION))
     train = repeatable_layout(rows, HOUR_KEY, partitions)
     learner = RandomForestRegressor(
-        featuresCol="_vector",
-        predictionCol="_forest",
+        featuresCol="vector",
+        predictionCol="",
+        leafCol="leaves",
         numTrees=trees,
-        maxDepth=max_depth,
+        maxDepth=_DEEPEST_CROWN if max_depth is None else min(max_depth, _DEEPEST_CROWN),
+        maxBins=max_bins,
+        minInstancesPerNode=min(math.ceil(count * _BRANCH_SHARE), _BRANCH_ROWS),
         featureSubsetStrategy="all",
         maxMemoryInMB=_STATISTICS_MB,
         seed=seed,
     )
-    model = learner.fit(train.withColumn("_vector", array_to_vector("values")))
-    return Forest(model, observations.features)
+    crowns = learner.fit(train.withColumn("vector", array_to_vector("values")))
+    return Forest(crowns, _grow_branches(crowns, rows, max_depth, seed), observations.features)
 
 
 def top_features(spark: SparkSession, forest: Forest | None, count: int = 15) -> DataFrame:

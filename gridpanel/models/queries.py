@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gridpanel.analysis.trends import calm_hours
-from gridpanel.models import armax, evaluation, forest, linear, ols, splits
+from gridpanel.models import armax, evaluation, linear, ols, splits
 from gridpanel.models.bootstrap import bootstrap_bands
 from gridpanel.models.features import Observations, modelled_columns, prepare_observations
+from gridpanel.models.forest import CROWN_BINS, fit_forest, top_features
 from gridpanel.models.lasso import fit_lasso
 from gridpanel.models.penalties import penalized_coefficients, score_table
 from gridpanel.models.ridge import fit_ridge
@@ -75,15 +76,21 @@ def lasso_cv(spark: SparkSession, source: str) -> DataFrame:
     return penalized_coefficients(spark, fit_lasso(_observations(spark, source)))
 
 
-def forest_predictions(spark: SparkSession, source: str) -> DataFrame:
+def forest_predictions(
+    spark: SparkSession, source: str, max_depth: int | None = None, max_bins: int = CROWN_BINS
+) -> DataFrame:
     """A random forest's predictions beside the actual values of the held-out hours."""
     observations = _observations(spark, source)
-    return evaluation.predictions(observations.test, forest.fit_forest(observations)).drop("split")
+    forest = fit_forest(observations, max_depth=max_depth, max_bins=max_bins)
+    return evaluation.predictions(observations.test, forest).drop("split")
 
 
-def forest_feature_importance(spark: SparkSession, source: str) -> DataFrame:
+def forest_feature_importance(
+    spark: SparkSession, source: str, max_depth: int | None = None, max_bins: int = CROWN_BINS
+) -> DataFrame:
     """The 15 features that matter most to the random forest."""
-    return forest.top_features(spark, forest.fit_forest(_observations(spark, source)))
+    forest = fit_forest(_observations(spark, source), max_depth=max_depth, max_bins=max_bins)
+    return top_features(spark, forest)
 
 
 def saved_model_scoring(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

@@ -6,7 +6,7 @@ from gridpanel.analysis.profile import wind_price_components
 from gridpanel.models import armax
 from gridpanel.models.evaluation import Model, score_models
 from gridpanel.models.features import Observations, prepare_observations
-from gridpanel.models.forest import fit_forest, top_features
+from gridpanel.models.forest import CROWN_BINS, fit_forest, top_features
 from gridpanel.models.lasso import fit_lasso, fold_factors
 from gridpanel.models.linear import linear_model, save_model
 from gridpanel.models.penalties import penalized_coefficients
@@ -15,10 +15,11 @@ from gridpanel.models.splits import label_over_time
 from gridpanel.panel.build import load_panel
 from gridpanel.session import side_by_side
 from gridpanel.storage.tables import save_table
+from gridpanel.storage.workspace import scratch_scope
 
 
-def _grow_forest(observations: Observations, output: str) -> dict[str, Model | None]:
-    forest = fit_forest(observations)
+def _grow_forest(observations: Observations, output: str, **limits) -> dict[str, Model | None]:
+    forest = fit_forest(observations, **limits)
     importances = top_features(observations.rows.sparkSession, forest)
     save_table(importances.coalesce(1), output, "forest_feature_importance")
     return {"forest": forest}
@@ -36,19 +37,27 @@ def _fit_linear_family(observations: Observations, output: str) -> dict[str, Mod
     return {"linear": linear, **{name: fit and fit.model for name, fit in fits.items()}}
 
 
-def run_model_comparison(spark: SparkSession, panel_folder: str, output: str) -> DataFrame:
+def run_model_comparison(
+    spark: SparkSession,
+    panel_folder: str,
+    output: str,
+    max_depth: int | None = None,
+    max_bins: int = CROWN_BINS,
+) -> DataFrame:
     """Fit forest, linear, ridge and lasso models on one split, and store and return their scores.
 
     The coefficients, the chosen alphas and the forest's top features are stored beside the scores.
     """
-    observations = prepare_observations(load_panel(spark, panel_folder))
-    steps = {
-        "forest": lambda: _grow_forest(observations, output),
-        "linear": lambda: _fit_linear_family(observations, output),
-    }
-    fitted = side_by_side(spark, steps)
-    scores = score_models(observations, fitted["forest"] | fitted["linear"])
-    return save_table(scores.coalesce(1), output, "model_scores")
+    limits = {"max_depth": max_depth, "max_bins": max_bins}
+    with scratch_scope(spark):
+        observations = prepare_observations(load_panel(spark, panel_folder)).stored()
+        steps = {
+            "forest": lambda: _grow_forest(observations, output, **limits),
+            "linear": lambda: _fit_linear_family(observations, output),
+        }
+        fitted = side_by_side(spark, steps)
+        scores = score_models(observations, fitted["forest"] | fitted["linear"])
+        return save_table(scores.coalesce(1), output, "model_scores")
 
 
 def run_time_series(spark: SparkSession, panel_folder: str, output: str) -> DataFrame:

@@ -5,6 +5,7 @@ Results go under ``output``, by default a new folder in the shared workspace.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridpanel.models.forest import CROWN_BINS
 from gridpanel.panel.build import panel_from_raw, store_panel
 from gridpanel.plans.collection import run_collection
 from gridpanel.plans.exploration import run_exploration
@@ -29,10 +30,16 @@ def exploration_report(spark: SparkSession, source: str, output: str | None = No
     return run_exploration(spark, folder, folder)
 
 
-def model_comparison(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def model_comparison(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    max_depth: int | None = None,
+    max_bins: int = CROWN_BINS,
+) -> DataFrame:
     """Store the panel, fit four models on one split, and return their RMSE and R-squared."""
     folder = _folder_with_panel(spark, source, "model_comparison", output)
-    return run_model_comparison(spark, folder, folder)
+    return run_model_comparison(spark, folder, folder, max_depth, max_bins)
 
 
 def time_series_report(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

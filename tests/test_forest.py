@@ -4,10 +4,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from gridpanel.models.branches import grow_branch
 from gridpanel.models.evaluation import predictions, score_models
 from gridpanel.models.features import Observations
 from gridpanel.models.forest import fit_forest, top_features
 from gridpanel.models.linear import fit_linear
+from gridpanel.models.queries import forest_feature_importance
 from tests.brute_force import as_observations, planted_hours
 from tests.support import assert_same_rows, rows_of
 
@@ -63,3 +65,39 @@ def test_neither_the_layout_nor_the_test_labels_change_the_forest(observations,
 def test_without_train_observations_there_is_no_forest(spark, observations):
     assert fit_forest(Observations(observations.test, observations.features)) is None
     assert top_features(spark, None).isEmpty()
+
+
+def test_a_branch_takes_the_best_splits_and_grows_until_it_fits():
+    random = np.random.default_rng(0)
+    values, weights = random.normal(size=(200, 4)).round(1), random.integers(1, 4, 200)
+    labels = values[:, 1] ** 2 + values[:, 2] + random.normal(size=200)
+
+    def error(rows: np.ndarray, depth: int) -> float:
+        mean = np.average(labels[rows], weights=weights[rows])
+        cuts = [column <= cut for column in values.T for cut in np.unique(column[rows])[:-1]]
+        if not depth or not cuts:
+            return weights[rows] @ (labels[rows] - mean) ** 2
+        low = min(cuts, key=lambda low: error(rows & low, 0) + error(rows & ~low, 0))
+        return error(rows & low, depth - 1) + error(rows & ~low, depth - 1)
+
+    shallow, whole = (grow_branch(values, labels, weights, depth, random) for depth in (3, np.inf))
+    assert weights @ (labels - shallow.predict(values)) ** 2 == pytest.approx(error(weights > 0, 3))
+    assert whole.predict(values) == pytest.approx(labels)
+    assert whole.gain.sum() == pytest.approx(error(weights > 0, 0))
+
+
+def test_trees_follow_detail_that_ten_levels_cannot(spark):
+    hours = planted_hours({"A": 6000})
+    hours["label"] = np.sin(400 * hours["price"])
+    rippled = as_observations(spark, hours, features=["price"])
+    forests = {"whole": fit_forest(rippled), "cut": fit_forest(rippled, max_depth=10)}
+    errors = dict(rows_of(score_models(rippled, forests).where("split = 'test'"), "model", "rmse"))
+    assert errors["whole"] < 0.15 < 0.3 < errors["cut"]
+
+
+def test_the_importance_report_ranks_fifteen_features(spark, tiny_source):
+    ranks, features, importances = zip(*rows_of(forest_feature_importance(spark, tiny_source)))
+    assert ranks == tuple(range(1, 16))
+    assert len(set(features)) == 15
+    assert list(importances) == sorted(importances, reverse=True)
+    assert 0.8 < sum(importances) <= 1
