@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,14 +16,16 @@ from gridpanel.panel import queries as panel
 from gridpanel.plans import queries as plans
 from gridpanel.plans.collection import run_cleansing, run_collection
 from gridpanel.plans.exploration import run_exploration
-from gridpanel.plans.ingest import run_ingest
+from gridpanel.plans.ingest import run_ingest, triage_offer_files
 from gridpanel.plans.migration import import_feeds, import_panel
 from gridpanel.plans.modelling import run_model_comparison, run_time_series
 from gridpanel.plans.study import STAGES, run_study
 from gridpanel.quality import queries as quality
-from gridpanel.session import build_session
+from gridpanel.session import build_session, small_table
 from gridpanel.sources.raw import read_raw, stream_raw
 from gridpanel.storage.tables import save_table
+from gridpanel.storage.versioned import superseded_folders
+from gridpanel.storage.workspace import scratch_scope
 from gridpanel.streaming.gas import follow_gas_quotes, stored_gas_hours
 from gridpanel.streaming.mix import follow_mix_reports, stored_daily_mix
 from gridpanel.streaming.offers import follow_offers
@@ -54,11 +57,19 @@ STREAMS = {
 }
 
 
-def run_report(spark: SparkSession, source: str, output: str, name: str) -> DataFrame:
+def run_report(spark: SparkSession, source: str, output: str, name: str, **options) -> DataFrame:
     """Compute one named report from the raw tables, and store it as ``<output>/reports/<name>``."""
     query = REPORTS[name]
-    options = {"output": output} if "output" in inspect.signature(query).parameters else {}
-    return save_table(query(spark, source, **options), output, f"reports/{name}")
+    if "output" in inspect.signature(query).parameters:
+        options["output"] = output
+    with scratch_scope(spark):
+        return save_table(query(spark, source, **options), output, f"reports/{name}")
+
+
+def list_superseded(spark: SparkSession, table: str, output: str) -> DataFrame:
+    """Store as ``<output>/superseded`` the folders that a kept table's latest version does not use."""
+    folders = [(folder,) for folder in superseded_folders(spark, table)]
+    return save_table(small_table(spark, folders, "folder string").coalesce(1), output, "superseded")
 
 
 def run_stream(
@@ -76,6 +87,7 @@ def run_stream(
 
 JOBS = {
     "ingest": (run_ingest, "load landed report files into the raw tables"),
+    "triage-offers": (triage_offer_files, "load offer files, and account for what is set aside"),
     "collect": (run_collection, "turn the raw tables into six feeds"),
     "cleanse": (run_cleansing, "match stored feeds into the hourly panel"),
     "explore": (run_exploration, "profile a stored panel and store the tables behind its charts"),
@@ -84,6 +96,7 @@ JOBS = {
     "study": (run_study, "run the five jobs above in order, resuming an earlier run"),
     "report": (run_report, "compute one named report from the raw tables"),
     "follow": (run_stream, "keep a result current from raw Parquet files as they land"),
+    "superseded": (list_superseded, "list the old folders of a table that is kept current"),
     "import-feeds": (import_feeds, "build the panel from six feeds that were staged as CSV"),
     "import-panel": (import_panel, "store a panel that was staged as CSV"),
 }
@@ -107,6 +120,15 @@ def _parser() -> argparse.ArgumentParser:
     jobs["follow"].add_argument(
         "--interval", help="keep running, with a batch this often: '5 minutes'"
     )
+    for name in ("ingest", "collect"):
+        for end in ("first", "last"):
+            jobs[name].add_argument(
+                f"--{end}-day", type=date.fromisoformat, help=f"the {end} day to replace"
+            )
+    for name in ("compare-models", "report"):
+        forest = jobs[name].add_argument_group("forest", argument_default=argparse.SUPPRESS)
+        forest.add_argument("--max-depth", type=int, help="stop the trees at this depth")
+        forest.add_argument("--max-bins", type=int, help="thresholds tried for the first splits")
     for name in ("import-feeds", "import-panel"):
         jobs[name].add_argument("--market", help="the market of files without an iso column")
     return parser

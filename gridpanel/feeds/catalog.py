@@ -7,11 +7,16 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gridpanel.feeds import gas, load, mix, offers, prices, wind
+from gridpanel.feeds.reasons import count_skipped, is_usable, raw_rows
+from gridpanel.functions.clock import ALL_TIME, Period
 from gridpanel.session import side_by_side
-from gridpanel.sources.raw import RawTables, read_raw_tables
-from gridpanel.storage.tables import load_csv, save_csv, save_table
+from gridpanel.sources.raw import RawTables, read_raw
+from gridpanel.storage.monthly import MonthlyTable
+from gridpanel.storage.tables import save_table
+from gridpanel.storage.workspace import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -20,57 +25,59 @@ Feeds = Mapping[str, DataFrame]
 
 @dataclass(frozen=True)
 class Feed:
-    """One feed. ``build`` and ``skipped`` take the raw tables named in ``sources``, in order."""
+    """One feed. ``build`` and ``account`` take the raw tables named in ``sources``, in order."""
 
     sources: tuple[str, ...]
     build: Callable[..., DataFrame]
-    skipped: Callable[..., DataFrame]
+    account: Callable[..., DataFrame]
     schema: str
     main_value: str
+    moment: str = "timestamp"
 
 
 FEEDS = {
     "load": Feed(
         sources=("load_history",),
         build=load.hourly_load,
-        skipped=load.skipped_load,
+        account=load.account_for_load,
         schema=load.LOAD_SCHEMA,
         main_value="actual_load",
     ),
     "wind": Feed(
         sources=("report_files",),
         build=wind.hourly_wind,
-        skipped=wind.skipped_wind,
+        account=wind.account_for_wind,
         schema=wind.WIND_SCHEMA,
         main_value="wind_gen",
     ),
     "lmp": Feed(
         sources=("node_prices", "price_hubs"),
         build=prices.hourly_hub_prices,
-        skipped=lambda node_prices, _: prices.skipped_prices(node_prices),
+        account=prices.account_for_prices,
         schema=prices.LMP_SCHEMA,
         main_value="lmp",
     ),
     "mix": Feed(
         sources=("report_files", "fuel_archive"),
         build=mix.hourly_mix,
-        skipped=mix.skipped_mix,
+        account=mix.account_for_mix,
         schema=mix.MIX_SCHEMA,
         main_value="total",
     ),
     "offers": Feed(
         sources=("da_offers",),
         build=offers.hourly_offers,
-        skipped=offers.skipped_offers,
+        account=offers.account_for_offers,
         schema=offers.OFFERS_SCHEMA,
         main_value="wavg_price",
     ),
     "gas": Feed(
         sources=("gas_quotes",),
         build=gas.daily_gas,
-        skipped=gas.skipped_gas,
+        account=gas.account_for_gas,
         schema=gas.GAS_SCHEMA,
         main_value="hh_price",
+        moment="date",
     ),
 }
 
@@ -84,9 +91,14 @@ def build_feeds(raw: RawTables, names: Iterable[str] = FEEDS) -> Feeds:
     return side_by_side(next(iter(raw.values())).sparkSession, plans)
 
 
+def _feed_table(spark: SparkSession, folder: str, name: str) -> MonthlyTable:
+    feed = FEEDS[name]
+    return MonthlyTable(spark, folder, name, feed.schema, feed.moment, [feed.moment], as_csv=True)
+
+
 def load_feeds(spark: SparkSession, folder: str) -> Feeds:
-    """Scans of the six feeds that `publish_feed` stored in a folder."""
-    return {name: load_csv(spark, folder, name, feed.schema) for name, feed in FEEDS.items()}
+    """Scans of the six feeds that `store_feed` stored in a folder."""
+    return {name: _feed_table(spark, folder, name).read() for name in FEEDS}
 
 
 def report_skipped(skipped: DataFrame, output: str, name: str) -> None:
@@ -97,12 +109,30 @@ def report_skipped(skipped: DataFrame, output: str, name: str) -> None:
     log.log(level, "%s: skipped %d unusable rows or files, see %s/skipped", name, total, output)
 
 
-def publish_feed(spark: SparkSession, name: str, source: str, output: str) -> DataFrame:
-    """Build one feed, store it as the CSV table ``<output>/<name>`` and report what it skipped."""
+def store_feed(name: str, raw: RawTables, output: str, period: Period = ALL_TIME) -> DataFrame:
+    """Build a period of one feed into the CSV table ``<output>/<name>``, and return that table.
+
+    The raw rows are read and checked once, for the feed and for the report of what it skipped.
+    """
     feed = FEEDS[name]
-    tables = read_raw_tables(spark, source, *feed.sources).values()
-    steps = {
-        "stored": lambda: save_csv(feed.build(*tables), output, name),
-        "skipped": lambda: report_skipped(feed.skipped(*tables), output, name),
-    }
-    return side_by_side(spark, steps)["stored"]
+    # Daily mix reports share a table with others, so only that feed can tell which are in a period.
+    account = partial(feed.account, period=period) if name == "mix" else feed.account
+    checked, columns = account(*map(raw.get, feed.sources)), StructType.fromDDL(feed.schema).names
+    spark, copies = checked.sparkSession, raw_rows(checked).alias("copies")
+    report = name if period == ALL_TIME else f"{name}_{period.first or ''}_{period.last or ''}"
+    with scratch_scope(spark):
+        checked = materialize(checked.select(*columns, "reason", "report", copies))
+        usable = checked.where(is_usable()).select(*columns)
+        steps = {
+            "stored": partial(_feed_table(spark, output, name).save, usable, period),
+            "skipped": partial(report_skipped, count_skipped(checked), output, report),
+        }
+        return side_by_side(spark, steps)["stored"]
+
+
+def publish_feed(
+    spark: SparkSession, name: str, source: str, output: str, period: Period = ALL_TIME
+) -> DataFrame:
+    """`store_feed` from the raw tables in a folder, of whose daily reports only a period's count."""
+    raw = {table: read_raw(spark, source, table, period) for table in FEEDS[name].sources}
+    return store_feed(name, raw, output, period)

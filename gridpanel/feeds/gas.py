@@ -3,18 +3,21 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridpanel.feeds.reasons import count_skipped, first_reason, is_usable
+from gridpanel.feeds.reasons import first_reason, is_usable
 from gridpanel.functions.clock import add_hours, days_between
-from gridpanel.functions.parsing import parse_iso_date, parse_us_date
+from gridpanel.functions.parsing import parse_any_date
 from gridpanel.operators.columns import with_columns_once
 from gridpanel.operators.ordering import keep_greatest
 
 GAS_SCHEMA = "iso string, date date, hh_price double"
 
+# Of a day's quotes, the greatest in this order counts.
+_PRECEDENCE = ("received_at", "hh_price")
+
 
 def check_quotes(gas_quotes: DataFrame) -> DataFrame:
     """Every raw sheet row with its ``date`` and ``reason``. Titles and headings have no date."""
-    day = F.coalesce(parse_iso_date("quote_date"), parse_us_date("quote_date"))
+    day = parse_any_date("quote_date")
     reason = first_reason(bad_date=F.isnull("date"))
     return with_columns_once(gas_quotes, date=day).withColumn("reason", reason)
 
@@ -27,7 +30,7 @@ def dated_quotes(gas_quotes: DataFrame) -> DataFrame:
 
 def settle_quotes(quotes: DataFrame) -> DataFrame:
     """One of the dated quotes per market and day: the last received, then the higher price."""
-    return keep_greatest(quotes, ["iso", "date"], ["received_at", "hh_price"])
+    return keep_greatest(quotes, ["iso", "date"], _PRECEDENCE)
 
 
 def daily_gas(gas_quotes: DataFrame) -> DataFrame:
@@ -35,9 +38,14 @@ def daily_gas(gas_quotes: DataFrame) -> DataFrame:
     return settle_quotes(dated_quotes(gas_quotes)).drop("received_at")
 
 
-def skipped_gas(gas_quotes: DataFrame) -> DataFrame:
-    """The rows without a readable date, counted by market."""
-    return count_skipped(check_quotes(gas_quotes), F.lit("gas price sheet"))
+def account_for_gas(gas_quotes: DataFrame) -> DataFrame:
+    """`daily_gas`, and one more row per market that counts its rows without a readable date."""
+    days = check_quotes(gas_quotes).groupBy("iso", "date", "reason")
+    return days.agg(
+        F.max(F.struct(*_PRECEDENCE))["hh_price"].alias("hh_price"),
+        F.count("*").alias("copies"),
+        F.lit("gas price sheet").alias("report"),
+    )
 
 
 def quote_spans(gas: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridpanel.feeds.reasons import count_skipped, first_reason, is_usable
+from gridpanel.feeds.reasons import first_reason, is_usable
 from gridpanel.functions.clock import hour_start
 from gridpanel.functions.parsing import parse_hour_ending, parse_us_date
 from gridpanel.operators.columns import with_columns_once
@@ -42,7 +42,7 @@ def hourly_load(load_history: DataFrame) -> DataFrame:
     return usable.select("iso", "timestamp", "region", "forecast_load", "actual_load")
 
 
-def skipped_load(load_history: DataFrame) -> DataFrame:
-    """The unusable rows of the newest reports, counted by report and reason."""
+def account_for_load(load_history: DataFrame) -> DataFrame:
+    """All rows of the newest reports, usable or not."""
     checked = check_load(newest_reports(load_history))
-    return count_skipped(checked, report_name("load", F.col("report_date")))
+    return checked.withColumn("report", report_name("load", F.col("report_date")))

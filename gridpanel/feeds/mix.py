@@ -7,8 +7,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridpanel.feeds.reasons import count_skipped, first_reason, is_usable
-from gridpanel.functions.clock import hour_start, market_time
+from gridpanel.feeds.reasons import first_reason, if_skipped, is_usable
+from gridpanel.functions.clock import ALL_TIME, Period, hour_start, market_time
 from gridpanel.functions.measures import generation_total
 from gridpanel.functions.parsing import (
     csv_cells,
@@ -104,14 +104,6 @@ def scan_daily_mix(
     return checked.where(is_usable()).select(*HOUR_KEY, *FUELS)
 
 
-def skipped_daily_mix(
-    report_files: DataFrame, layouts: Sequence[MixLayout] = MIX_LAYOUTS
-) -> DataFrame:
-    """The unreadable daily reports and lines, counted by report and reason."""
-    checked = check_daily_mix(latest_deliveries(report_files, "mix"), layouts)
-    return count_skipped(checked, F.col("file_name"))
-
-
 def check_archive(fuel_archive: DataFrame) -> DataFrame:
     """Every raw archive row with its ``timestamp`` and ``reason``."""
     hour = F.when(F.col("hour_ending").between(1, 24), F.col("hour_ending"))
@@ -125,54 +117,64 @@ def check_archive(fuel_archive: DataFrame) -> DataFrame:
     )
 
 
-def sum_archive(fuel_archive: DataFrame) -> DataFrame:
-    """One row per market and hour, each fuel summed over all regions and sheets.
-
-    Minor fuels add to nothing, but still make their hour present. Apart from padding a date has
-    only one spelling, so rows are summed first and each hour is checked once.
-    """
+def _tally_archive(fuel_archive: DataFrame, *keys: str) -> DataFrame:
+    """Archive rows summed by hour and only then checked, as a date has but one spelling."""
     sums = [F.expr(f"sum(IF(fuel_type = '{fuel.upper()}', mw, NULL)) AS {fuel}") for fuel in FUELS]
     hours = fuel_archive.groupBy(
         "iso",
         strip("market_date").alias("market_date"),
         "hour_ending",
         F.when(F.isnotnull("fuel_type"), "any").alias("fuel_type"),
+        *keys,
     )
-    usable = check_archive(hours.agg(*sums)).where(is_usable())
+    return check_archive(hours.agg(*sums, F.count("*").alias("copies")))
+
+
+def sum_archive(fuel_archive: DataFrame) -> DataFrame:
+    """One row per market and hour, each fuel summed over all regions and sheets.
+
+    Minor fuels add to nothing, but still make their hour present.
+    """
+    usable = _tally_archive(fuel_archive).where(is_usable())
     return usable.select(*HOUR_KEY, *FUELS, generation_total().alias("total"))
 
 
+def _last_days(report_files: DataFrame) -> DataFrame:
+    markets = dated_reports(report_files, "mix").groupBy("iso")
+    return markets.agg(F.max("report_date").alias("report_date"))
+
+
 def settled_reports(report_files: DataFrame) -> DataFrame:
     """The daily reports that count: no trial issues, and not a market's incomplete last day."""
-    last_days = (
-        dated_reports(report_files, "mix")
-        .groupBy("iso")
-        .agg(F.max("report_date").alias("report_date"))
-    )
     return (
         latest_deliveries(report_files, "mix")
         .where(F.col("report_date") >= DAILY_MIX_START)
-        .join(last_days, ["iso", "report_date"], "left_anti")
+        .join(_last_days(report_files), ["iso", "report_date"], "left_anti")
     )
 
 
+def _prefer_daily(daily: DataFrame, archive: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A window decides between the two, where an anti-join would parse every report twice."""
+    return (
+        archive.withColumn("daily", F.lit(False))
+        .unionByName(daily.select(*archive.columns, F.lit(True).alias("daily")))
+        .withColumn("has_daily", F.max("daily").over(Window.partitionBy(*keys)))
+        .where(F.col("daily") | ~F.col("has_daily"))
+        .select(*archive.columns, generation_total().alias("total"))
+    )
+
+
+def _is_archived() -> Column:
+    return F.col("timestamp") < market_time(MIX_ARCHIVE_END)
+
+
 def combine_mix(
     reports: DataFrame, fuel_archive: DataFrame, layouts: Sequence[MixLayout] = MIX_LAYOUTS
 ) -> DataFrame:
-    """The rows of the given daily reports, with the archive filling the hours that none has.
-
-    A window over each hour decides between the two, where an anti-join would parse every daily
-    report twice.
-    """
+    """The rows of the given daily reports, with the archive filling the hours that none has."""
     daily = check_daily_mix(reports, layouts).where(is_usable())
-    archive = sum_archive(fuel_archive).where(F.col("timestamp") < market_time(MIX_ARCHIVE_END))
-    return (
-        daily.select(*HOUR_KEY, *FUELS, F.lit(True).alias("daily"))
-        .unionByName(archive.select(*HOUR_KEY, *FUELS, F.lit(False).alias("daily")))
-        .withColumn("has_daily", F.max("daily").over(Window.partitionBy(*MATCH_KEY)))
-        .where(F.col("daily") | ~F.col("has_daily"))
-        .select(*HOUR_KEY, *FUELS, generation_total().alias("total"))
-    )
+    archive = sum_archive(fuel_archive).where(_is_archived()).drop("total")
+    return _prefer_daily(daily, archive, MATCH_KEY)
 
 
 def hourly_mix(
@@ -182,7 +184,27 @@ def hourly_mix(
     return combine_mix(settled_reports(report_files), fuel_archive, layouts)
 
 
-def skipped_mix(report_files: DataFrame, fuel_archive: DataFrame) -> DataFrame:
-    """What the daily reports and the archives lose, counted by report and reason."""
-    archives = count_skipped(check_archive(fuel_archive), archive_name(F.col("archive_year")))
-    return skipped_daily_mix(report_files).unionByName(archives)
+def account_for_mix(
+    report_files: DataFrame, fuel_archive: DataFrame, period: Period = ALL_TIME
+) -> DataFrame:
+    """`hourly_mix`, and what the archives and all daily reports, settled or not, lose.
+
+    Only the daily reports of a period are read, so the result holds for its days alone.
+    """
+    last_days = _last_days(report_files).withColumn("is_last", F.lit(True))
+    reports = period.select(latest_deliveries(report_files, "mix"), "report_date")
+    is_settled = (F.col("report_date") >= DAILY_MIX_START) & F.isnull("is_last")
+    daily = (
+        check_daily_mix(reports.join(last_days, ["iso", "report_date"], "left"))
+        .where(~is_usable() | is_settled)
+        .withColumns({"report": if_skipped(F.col("file_name")), "copies": F.lit(1)})
+    )
+    keys = [*MATCH_KEY, "reason", "report"]
+    archive = (
+        _tally_archive(fuel_archive, "archive_year")
+        .where(~is_usable() | _is_archived())
+        .withColumn("report", if_skipped(archive_name(F.col("archive_year"))))
+        .groupBy(*keys)
+        .agg(*(F.sum(name).alias(name) for name in (*FUELS, "copies")))
+    )
+    return _prefer_daily(daily, archive, keys)

@@ -6,7 +6,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridpanel.feeds.reasons import count_skipped, first_reason, is_usable
+from gridpanel.feeds.reasons import first_reason, if_skipped, is_usable
 from gridpanel.functions.measures import offer_price, offered_mw
 from gridpanel.functions.parsing import parse_us_time
 from gridpanel.market import MATCH_KEY, OFFER_LIMITS, OFFER_MEASURES, TECHNOLOGIES
@@ -39,14 +39,17 @@ def usable_offers(da_offers: DataFrame) -> DataFrame:
     return check_offers(price_offers(da_offers)).where(is_usable())
 
 
+def _measures() -> list[Column]:
+    price = F.zeroifnull(F.avg("wavg_price")).alias("wavg_price")
+    return [price, *(F.sum(limit).alias(limit) for limit in OFFER_LIMITS)]
+
+
 def hourly_offers(da_offers: DataFrame) -> DataFrame:
     """The plain mean price and the summed limits per market, unit type and hour.
 
     Repeated and resubmitted offers all count. An hour in which no offer has a price is priced 0.
     """
-    price = F.zeroifnull(F.avg("wavg_price")).alias("wavg_price")
-    limits = [F.sum(limit).alias(limit) for limit in OFFER_LIMITS]
-    return usable_offers(da_offers).groupBy(*OFFER_KEY).agg(price, *limits)
+    return usable_offers(da_offers).groupBy(*OFFER_KEY).agg(*_measures())
 
 
 def average_repeats(offers: DataFrame) -> DataFrame:
@@ -62,9 +65,11 @@ def tally_offers(da_offers: DataFrame, *sums: Column) -> DataFrame:
     return check_offers(alike.agg(F.count("*").alias("copies"), *sums))
 
 
-def skipped_offers(da_offers: DataFrame) -> DataFrame:
-    """The unusable offers, counted by report and reason."""
-    return count_skipped(tally_offers(da_offers), report_name("offers", F.col("report_date")))
+def account_for_offers(da_offers: DataFrame) -> DataFrame:
+    """`hourly_offers`, and from the same aggregation the unusable offers' counts by report."""
+    report = if_skipped(report_name("offers", F.col("report_date")))
+    alike = check_offers(price_offers(da_offers)).groupBy(*OFFER_KEY, "reason", report)
+    return alike.agg(*_measures(), F.count("*").alias("copies"))
 
 
 def technology_name(unit_type: Column) -> Column:

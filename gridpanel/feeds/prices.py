@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridpanel.feeds.reasons import count_skipped, first_reason
+from gridpanel.feeds.reasons import first_reason, is_usable
 from gridpanel.market import HOUR_KEY, MATCH_KEY
 from gridpanel.operators.reshape import unpivot_hours
 from gridpanel.sources.names import report_name
@@ -50,6 +50,11 @@ def average_hubs(hub_prices: DataFrame) -> DataFrame:
     return means.select(*HOUR_KEY, "prices", "lmp")
 
 
-def skipped_prices(node_prices: DataFrame) -> DataFrame:
-    """The price rows without a node or component, counted by report."""
-    return count_skipped(check_prices(node_prices), report_name("lmp", F.col("report_date")))
+def account_for_prices(node_prices: DataFrame, price_hubs: DataFrame) -> DataFrame:
+    """`hourly_hub_prices`, and one row for each raw row that names no node or component."""
+    hubs = price_hubs.distinct().withColumn("is_hub", F.lit(True))
+    days = check_prices(node_prices).where(~is_usable() | (F.col("lmp_type") == "LMP"))
+    days = days.join(hubs, "node", "left").where(~is_usable() | F.col("is_hub"))
+    days = days.withColumn("report", report_name("lmp", F.col("report_date")))
+    hours = unpivot_hours(days, ["iso", *NODE_COLUMNS, "report", "reason"], "lmp")
+    return hours.where(is_usable() | (F.hour("timestamp") == 0))

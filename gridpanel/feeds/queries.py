@@ -9,9 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridpanel.feeds import gas, mix, offers, pivot, prices
 from gridpanel.feeds.catalog import publish_feed, report_skipped
+from gridpanel.feeds.reasons import count_skipped, is_usable
+from gridpanel.market import FUELS, HOUR_KEY
 from gridpanel.sources.raw import read_raw, read_raw_tables
+from gridpanel.sources.text import latest_deliveries
 from gridpanel.storage.tables import save_table
-from gridpanel.storage.workspace import output_folder
+from gridpanel.storage.workspace import materialize, output_folder
 
 
 def load_feed(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -51,10 +54,11 @@ def daily_mix_scan(
     layouts: Sequence[mix.MixLayout] = mix.MIX_LAYOUTS,
 ) -> DataFrame:
     """The daily fuel-mix reports of all layouts in one schema. What was unreadable is stored."""
-    report_files = read_raw(spark, source, "report_files")
-    skipped = mix.skipped_daily_mix(report_files, layouts)
-    report_skipped(skipped, output_folder(spark, "daily_mix_scan", output), "daily_mix")
-    return mix.scan_daily_mix(report_files, layouts)
+    reports = latest_deliveries(read_raw(spark, source, "report_files"), "mix")
+    checked = materialize(mix.check_daily_mix(reports, layouts))
+    folder = output_folder(spark, "daily_mix_scan", output)
+    report_skipped(count_skipped(checked, "file_name"), folder, "daily_mix")
+    return checked.where(is_usable()).select(*HOUR_KEY, *FUELS)
 
 
 def archive_fuel_totals(spark: SparkSession, source: str) -> DataFrame:

@@ -1,7 +1,9 @@
 """Why a raw row or report is left out of its feed.
 
 Every feed has a ``check_*`` step that keeps all raw rows and adds a ``reason``. The feed, its
-report of skipped input, the audit and the quarantine all read that one verdict.
+report of skipped input, the audit and the quarantine all read that one verdict. A feed's
+``account_for_*`` step gives the first two from one scan: the feed's rows, and beside them what was
+skipped, with its ``report``.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -20,6 +22,11 @@ def is_usable() -> Column:
     return F.col("reason") == OK
 
 
+def if_skipped(report: Column) -> Column:
+    """The ``report`` of a checked row that has a fault. Usable rows of all reports group as one."""
+    return F.when(~is_usable(), report).alias("report")
+
+
 def raw_rows(checked: DataFrame) -> Column:
     """How many raw rows a checked row stands for: its ``copies``, if rows were counted first."""
     return F.col("copies") if "copies" in checked.columns else F.lit(1)
@@ -30,13 +37,13 @@ def count_usable(checked: DataFrame) -> Column:
     return F.sum(F.when(is_usable(), raw_rows(checked)).otherwise(0)).alias("usable_rows")
 
 
-def count_skipped(checked: DataFrame, report: Column) -> DataFrame:
+def count_skipped(checked: DataFrame, report: str = "report") -> DataFrame:
     """How many checked rows each market's reports lose for each reason.
 
     A report that is unreadable as a whole counts as one.
     """
     return (
         checked.where(~is_usable())
-        .groupBy("iso", report.alias("report"), "reason")
+        .groupBy("iso", F.col(report).alias("report"), "reason")
         .agg(F.sum(raw_rows(checked)).alias("skipped"))
     )

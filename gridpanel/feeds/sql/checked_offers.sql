@@ -1,5 +1,5 @@
 -- Every raw offer with its time, its weighted price and the reason it is unusable, if any.
-SELECT * EXCLUDE (prices, mws),
+SELECT *,
        CASE WHEN regexp_matches(trim(begin_time), '^\d{1,2}/\d{1,2}/\d{4} \d')
             THEN try_strptime(trim(begin_time), ['%m/%d/%Y %H:%M:%S', '%m/%d/%Y %H:%M'])
        END AS timestamp,

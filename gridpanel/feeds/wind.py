@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridpanel.feeds.reasons import count_skipped, first_reason, is_usable
+from gridpanel.feeds.reasons import first_reason, is_usable
 from gridpanel.functions.clock import hour_start
 from gridpanel.functions.parsing import csv_cells, parse_decimal, parse_hour_ending, parse_us_date
 from gridpanel.operators.columns import with_columns_once
@@ -54,6 +54,6 @@ def hourly_wind(report_files: DataFrame) -> DataFrame:
     return usable.select("iso", "timestamp", "wind_gen")
 
 
-def skipped_wind(report_files: DataFrame) -> DataFrame:
-    """The unreadable files and lines among the newest reports, counted by report and reason."""
-    return count_skipped(check_wind(newest_reports(report_files)), F.col("file_name"))
+def account_for_wind(report_files: DataFrame) -> DataFrame:
+    """All lines of the newest reports, usable or not, and a row for each report without any."""
+    return check_wind(newest_reports(report_files)).withColumnRenamed("file_name", "report")

@@ -5,8 +5,9 @@ and move the hour that daylight saving skips, so these helpers work from the dat
 """
 
 from datetime import date
+from typing import NamedTuple
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridpanel.market import PEAK_HOURS
@@ -37,6 +38,11 @@ def month_number(moment: Column | str) -> Column:
     return F.year(moment) * 12 + F.month(moment)
 
 
+def by_month(moment: Column | str) -> Column:
+    """The month of a date or timestamp as a number such as 201606, which names its partition."""
+    return F.year(moment) * 100 + F.month(moment)
+
+
 def is_whole_hour(timestamp: Column) -> Column:
     """Whether a timestamp is the very start of an hour."""
     return timestamp == add_hours(F.to_date(timestamp), F.hour(timestamp))
@@ -60,3 +66,31 @@ def days_between(first: Column, last: Column) -> Column:
 def peak_flag(timestamp: Column | str, peak_hours: tuple[int, int] = PEAK_HOURS) -> Column:
     """1 for an hour that starts within the peak period, else 0."""
     return F.hour(timestamp).between(*peak_hours).cast("int")
+
+
+def _between(value: Column, low: Column | int | None, high: Column | int | None) -> Column:
+    from_low = F.lit(True) if low is None else value >= low
+    return from_low if high is None else from_low & (value <= high)
+
+
+class Period(NamedTuple):
+    """Whole days from ``first`` through ``last``. Either end may be left open."""
+
+    first: date | None = None
+    last: date | None = None
+
+    def covers(self, moment: Column | str) -> Column:
+        """Whether the day of a date or timestamp is in the period."""
+        ends = (day and F.lit(day.isoformat()[:10]).cast("date") for day in self)
+        return _between(F.to_date(moment), *ends)
+
+    def touches(self, month: str) -> Column:
+        """Whether a month, numbered as in `by_month`, has a day in the period."""
+        return _between(F.col(month), *(day and day.year * 100 + day.month for day in self))
+
+    def select(self, rows: DataFrame, moment: Column | str) -> DataFrame:
+        """The rows within the period. Undated rows are only within `ALL_TIME`."""
+        return rows.where(self.covers(moment)) if any(self) else rows
+
+
+ALL_TIME = Period()

@@ -48,6 +48,11 @@ def parse_iso_date(text: Column | str) -> Column:
     return _respell(text, _ISO_DATE, "$1-$2-$3").try_cast("date")
 
 
+def parse_any_date(text: Column | str) -> Column:
+    """A date written year first or month first."""
+    return F.coalesce(parse_iso_date(text), parse_us_date(text))
+
+
 def parse_date_key(text: Column | str) -> Column:
     """A date written ``20160609``, as in file names."""
     return _respell(text, _DATE_KEY, "$1-$2-$3").try_cast("date")
@@ -74,6 +79,11 @@ def parse_decimal(text: Column) -> Column:
     return F.when(text.rlike(_DECIMAL) & (F.abs(number) < float("inf")), number)
 
 
+def parse_whole_number(text: Column, kind: str) -> Column:
+    """An ``int`` or ``bigint`` written ``61`` or ``61.0``."""
+    return F.coalesce(text.try_cast(kind), _respell(text, r"([+-]?\d+)\.0*", "$1").try_cast(kind))
+
+
 def strip(text: Column | str) -> Column:
     """Text without the white space around it."""
     return F.btrim(text, F.lit(string.whitespace))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from gridpanel.feeds.load import LOAD_SCHEMA, check_load
 from gridpanel.feeds.reasons import is_usable
-from gridpanel.storage.versioned import VersionedTable, by_month, stacked
+from gridpanel.storage.versioned import VersionedTable, market_months, stacked
 
 _KEY = ("iso", "region", "timestamp")
 
@@ -19,7 +19,7 @@ _PRECEDENCE = ("report_date", "actual_load", "forecast_load")
 def load_table(spark: SparkSession, output: str) -> VersionedTable:
     """The table of merged reports under ``output``. An hour lists every report that stated it."""
     schema = f"{LOAD_SCHEMA}, report_date date, report_dates array<date>"
-    return VersionedTable(spark, f"{output}/merged_load", schema, by_month("timestamp"))
+    return market_months(spark, f"{output}/merged_load", schema)
 
 
 def _settle(rows: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gridpanel.feeds.offers import OFFER_KEY, OFFERS_SCHEMA, usable_offers
 from gridpanel.market import OFFER_LIMITS
-from gridpanel.storage.versioned import VersionedTable, by_month, stacked
+from gridpanel.storage.versioned import VersionedTable, market_months, stacked
 
 # The sum and count behind each mean price are stored too, because means cannot be added.
 _SCHEMA = (
@@ -16,7 +16,7 @@ _SCHEMA = (
 
 def offer_table(spark: SparkSession, output: str) -> VersionedTable:
     """The table behind the offer feed that is kept under ``output``."""
-    return VersionedTable(spark, f"{output}/offer_feed", _SCHEMA, by_month("timestamp"))
+    return market_months(spark, f"{output}/offer_feed", _SCHEMA)
 
 
 def _add_up(rows: DataFrame) -> DataFrame:

@@ -11,25 +11,20 @@ from pyspark.sql import functions as F
 
 from gridpanel.feeds import gas, load, mix, offers, prices, wind
 from gridpanel.feeds.catalog import Feeds, build_feeds
+from gridpanel.functions.clock import Period
+from gridpanel.functions.parsing import strip
 from gridpanel.incremental.offers import offer_table, upsert_offers
 from gridpanel.operators.columns import stack
 from gridpanel.panel.build import PANEL_SCHEMA, build_panel
 from gridpanel.session import side_by_side
 from gridpanel.sources.raw import RawTables
-from gridpanel.storage.versioned import VersionedTable, by_month
-from gridpanel.storage.workspace import materialize
-
-# A month is stored in this many groups of markets, so that a late report rewrites only one.
-MARKET_GROUPS = 4
-
-# Up to this many affected market days are broadcast, to thin the inputs out as they are scanned.
-BROADCAST_DAYS = 500_000
+from gridpanel.storage.versioned import VersionedTable, market_months
+from gridpanel.storage.workspace import materialize, scratch_scope
 
 
 def panel_table(spark: SparkSession, output: str) -> VersionedTable:
     """The panel that is kept under ``output``."""
-    partition = by_month("timestamp") * 100 + F.pmod(F.hash("iso"), F.lit(MARKET_GROUPS))
-    return VersionedTable(spark, f"{output}/current_panel", PANEL_SCHEMA, partition)
+    return market_months(spark, f"{output}/current_panel", PANEL_SCHEMA)
 
 
 def start_panel(output: str, raw: RawTables) -> bool:
@@ -56,13 +51,14 @@ def refresh_panel(output: str, batch: str, known: RawTables, arrived: RawTables)
     steps = {"days": lambda: materialize(stack(_affected_days(known, arrived, whole)).distinct())}
     if "da_offers" in arrived:
         steps["offers"] = lambda: upsert_offers(output, batch, arrived["da_offers"])
-    days = side_by_side(spark, steps)["days"]
 
     def replace_days(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
         return _joined_by_day(stored, days, "left_anti").unionByName(rebuilt)
 
-    rebuilt = build_panel(_feeds_on(days, whole, offer_table(spark, output)))
-    return table.merge(batch, rebuilt, replace_days, also=table.partitions_of(_at_midnight(days)))
+    with scratch_scope(spark):
+        days = side_by_side(spark, steps)["days"]
+        rebuilt = build_panel(_feeds_on(days, whole, offer_table(spark, output)))
+        return table.merge(batch, rebuilt, replace_days, table.partitions_of(_at_midnight(days)))
 
 
 def _joined_by_day(hours: DataFrame, days: DataFrame, how: str) -> DataFrame:
@@ -124,27 +120,25 @@ def _feeds_on(days: DataFrame, raw: RawTables, stored_offers: VersionedTable) ->
     """Feeds whose panel is exactly that of the given market days.
 
     Limiting the offers is enough for that, since a panel hour needs all six feeds. The other inputs
-    are thinned out only where it takes no shuffle.
+    are thinned out to those markets and to the span of those days, to save work.
     """
-    count, first, last = days.agg(F.count("*"), F.min("day"), F.max("day")).first()
+    span = Period(*days.agg(F.min("day"), F.max("day")).first())
+    markets = materialize(days.select("iso").distinct())
+    report_days = days.withColumnRenamed("day", "report_date")
+
+    def of_markets(table: str) -> DataFrame:
+        return raw[table].join(markets, "iso", "left_semi")
 
-    def thinned(rows: DataFrame, *keys: str) -> DataFrame:
-        if "report_date" in keys:
-            rows = rows.where(F.col("report_date").between(F.lit(first), F.lit(last)))
-        if count > BROADCAST_DAYS:
-            return rows
-        wanted = days.withColumnRenamed("day", "report_date").select(*keys)
-        return rows.join(F.broadcast(wanted), list(keys), "left_semi")
+    def of_days(reports: DataFrame) -> DataFrame:
+        return span.select(reports, "report_date").join(report_days, report_days.columns, "left_semi")
 
     months = stored_offers.read(stored_offers.partitions_of(_at_midnight(days)))
-    report_files = thinned(raw["report_files"], "iso")
-    mix_reports = thinned(mix.settled_reports(report_files), "iso", "report_date")
-    node_prices = thinned(raw["node_prices"], "iso", "report_date")
+    archive = of_markets("fuel_archive").where(strip("market_date").between(*map(str, span)))
     return {
-        "load": load.hourly_load(thinned(raw["load_history"], "iso")),
-        "wind": wind.hourly_wind(report_files),
-        "lmp": prices.hourly_hub_prices(node_prices, raw["price_hubs"]),
-        "mix": mix.combine_mix(mix_reports, thinned(raw["fuel_archive"], "iso")),
+        "load": span.select(load.hourly_load(of_markets("load_history")), "timestamp"),
+        "wind": span.select(wind.hourly_wind(of_markets("report_files")), "timestamp"),
+        "lmp": prices.hourly_hub_prices(of_days(raw["node_prices"]), raw["price_hubs"]),
+        "mix": mix.combine_mix(of_days(mix.settled_reports(of_markets("report_files"))), archive),
         "offers": _joined_by_day(months, days, "left_semi"),
-        "gas": gas.daily_gas(thinned(raw["gas_quotes"], "iso")),
+        "gas": gas.daily_gas(of_markets("gas_quotes")),
     }

@@ -7,12 +7,12 @@ from gridpanel.feeds.catalog import Feeds, build_feeds
 from gridpanel.feeds.gas import fill_gas_hours
 from gridpanel.feeds.offers import offer_cells, pack_offers
 from gridpanel.feeds.prices import average_hubs
-from gridpanel.functions.clock import hour_number, peak_flag
+from gridpanel.functions.clock import ALL_TIME, Period, hour_number, is_whole_hour, peak_flag
 from gridpanel.functions.measures import forecast_error, wind_share
 from gridpanel.market import FUELS, HOUR_KEY, MATCH_KEY
 from gridpanel.operators.joins import align
 from gridpanel.sources.raw import doubles, read_raw_tables
-from gridpanel.storage.tables import load_table, save_table
+from gridpanel.storage.monthly import MonthlyTable
 
 # Every known technology has its four columns whether or not it occurs, so the schema is fixed.
 _OFFER_CELLS = offer_cells()
@@ -59,6 +59,7 @@ def build_panel(feeds: Feeds) -> DataFrame:
     """
     inputs = panel_inputs(feeds)
     load, hour = inputs.pop("load"), hour_number("timestamp")
+    load = load.where(is_whole_hour(F.col("timestamp")))
     others = align(list(inputs.values()), MATCH_KEY).withColumn("hour", hour)
     matched = align([load.withColumn("hour", hour).drop("timestamp"), others], ["hour", "iso"])
     derived = matched.withColumns({"peak": peak_flag("timestamp"), "wind_share": wind_share()})
@@ -71,11 +72,15 @@ def panel_from_raw(spark: SparkSession, source: str) -> DataFrame:
     return build_panel(build_feeds(read_raw_tables(spark, source)))
 
 
+def _panel_table(spark: SparkSession, folder: str) -> MonthlyTable:
+    return MonthlyTable(spark, folder, PANEL_TABLE, PANEL_SCHEMA, "timestamp", MATCH_KEY)
+
+
 def store_panel(panel: DataFrame, folder: str) -> DataFrame:
-    """Store the panel as Parquet in a folder, replacing an earlier one."""
-    return save_table(panel, folder, PANEL_TABLE)
+    """Store the panel in a folder, by month and in time order, replacing an earlier one."""
+    return _panel_table(panel.sparkSession, folder).save(panel)
 
 
-def load_panel(spark: SparkSession, folder: str) -> DataFrame:
-    """Scan the panel stored in a folder, with its declared schema."""
-    return load_table(spark, folder, PANEL_TABLE, PANEL_SCHEMA)
+def load_panel(spark: SparkSession, folder: str, period: Period = ALL_TIME) -> DataFrame:
+    """Scan the panel stored in a folder, or just the files that hold a period of it."""
+    return _panel_table(spark, folder).read(period)

@@ -5,9 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from gridpanel.feeds.catalog import build_feeds
+from gridpanel.functions.clock import Period
 from gridpanel.market import HOUR_KEY, WIND_OFFER_PRICE
 from gridpanel.operators.joins import slice_time
-from gridpanel.panel.build import panel_from_raw, store_panel
+from gridpanel.panel.build import load_panel, panel_from_raw, store_panel
 from gridpanel.panel.coverage import input_gaps, inputs_in_overlap
 from gridpanel.sources.raw import read_raw_tables
 from gridpanel.storage.tables import save_csv
@@ -43,7 +44,9 @@ def panel_time_slice(
     end: date | None = date(2016, 7, 1),
 ) -> DataFrame:
     """Store the panel and extract its main columns from ``start`` through the whole day ``end``."""
-    stored = store_panel(panel_from_raw(spark, source), output_folder(spark, "panel", output))
+    folder = output_folder(spark, "panel", output)
+    store_panel(panel_from_raw(spark, source), folder)
+    stored = load_panel(spark, folder, Period(start, end))
     return slice_time(stored, start, end).select(*HOUR_KEY, *_EXTRACT)
 
 

@@ -13,6 +13,7 @@ from gridpanel.plans.exploration import run_exploration
 from gridpanel.plans.modelling import run_model_comparison, run_time_series
 from gridpanel.session import small_table
 from gridpanel.storage import files
+from gridpanel.storage.workspace import scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -51,8 +52,9 @@ def run_study(spark: SparkSession, source: str, output: str, until: str | None =
         log.info("stage %d, %s: %s", position, name, "already finished" if reused else "running")
         if not reused:
             stage_input = f"{output}/{stage.reads}" if stage.reads else source
-            result = stage.run(spark, stage_input, f"{output}/{name}")
-            receipt = {"run": uuid4().hex[:12], "source": source, "row_count": result.count()}
+            with scratch_scope(spark):
+                row_count = stage.run(spark, stage_input, f"{output}/{name}").count()
+            receipt = {"run": uuid4().hex[:12], "source": source, "row_count": row_count}
             files.publish_text(spark, receipt_path, json.dumps(receipt))
 
         receipt = json.loads(files.read_text(spark, receipt_path))

@@ -1,5 +1,7 @@
 """The reports that each market should have delivered, and what became of them."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -58,7 +60,7 @@ def expected_reports(days: DataFrame) -> DataFrame:
     return days.select("iso", F.inline(F.array(*due))).where(F.isnotnull("file_name"))
 
 
-def delivered_reports(raw: RawTables) -> DataFrame:
+def delivered_reports(raw: RawTables, rejected_offers: Iterable[DataFrame] = ()) -> DataFrame:
     """Every report found in the raw tables, by its ``file_name``, with its ``usable_rows``."""
 
     def tally(checked: DataFrame, report: str, name: Column) -> DataFrame:
@@ -67,7 +69,7 @@ def delivered_reports(raw: RawTables) -> DataFrame:
 
     dated = {
         "lmp": check_prices(raw["node_prices"]),
-        "offers": tally_offers(raw["da_offers"]),
+        "offers": stack([tally_offers(raw["da_offers"]), *rejected_offers]),
         "load": check_load(raw["load_history"]),
         "wind": check_wind(latest_deliveries(raw["report_files"], "wind")),
         "mix": check_daily_mix(latest_deliveries(raw["report_files"], "mix")),
@@ -80,13 +82,16 @@ def delivered_reports(raw: RawTables) -> DataFrame:
     return stack([*tallies, tally(archives, "archive_year", archive_name(F.col("archive_year")))])
 
 
-def audit_reports(raw: RawTables) -> DataFrame:
-    """Each expected report as ``ok``, ``missing``, or ``malformed`` if it has no usable row."""
+def audit_reports(raw: RawTables, rejected_offers: Iterable[DataFrame] = ()) -> DataFrame:
+    """Each expected report as ``ok``, ``missing``, or ``malformed`` if it has no usable row.
+
+    Offer files and rows that ingestion rejected show that their report did arrive.
+    """
     usable_rows = F.col("usable_rows")
     status = F.when(usable_rows > 0, "ok").when(usable_rows == 0, "malformed").otherwise("missing")
     return (
         expected_reports(market_days(raw["node_prices"]))
-        .join(delivered_reports(raw), ["iso", "file_name"], "left")
+        .join(delivered_reports(raw, rejected_offers), ["iso", "file_name"], "left")
         .select("iso", "file_name", "feed", status.alias("status"), "usable_rows")
         .fillna(0, "usable_rows")
     )

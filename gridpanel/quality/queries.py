@@ -5,7 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from gridpanel.feeds.catalog import build_feeds
 from gridpanel.feeds.mix import scan_daily_mix, sum_archive
 from gridpanel.quality import audit, consistency, quarantine
-from gridpanel.sources.raw import read_raw, read_raw_tables
+from gridpanel.sources.raw import (
+    GARBLED_ROWS,
+    MALFORMED_FILES,
+    read_raw,
+    read_raw_tables,
+    rejected_table,
+)
+from gridpanel.storage import files
 from gridpanel.storage.tables import save_table
 from gridpanel.storage.workspace import output_folder
 
@@ -22,7 +29,12 @@ def report_manifest(spark: SparkSession, source: str) -> DataFrame:
 
 def ingest_audit(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Store and return whether each expected report loaded, is missing or is unreadable."""
-    audited = audit.audit_reports(read_raw_tables(spark, source, *audit.AUDITED_TABLES))
+    rejected = [
+        rejected_table(spark, source, name).read()
+        for name in (MALFORMED_FILES, GARBLED_ROWS)
+        if files.exists(spark, f"{source}/{name}")
+    ]
+    audited = audit.audit_reports(read_raw_tables(spark, source, *audit.AUDITED_TABLES), rejected)
     return save_table(audited, output_folder(spark, "ingest_audit", output), "ingest_audit")
 
 

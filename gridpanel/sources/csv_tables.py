@@ -3,21 +3,15 @@
 import csv
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
 
 from gridpanel.operators.columns import normalized_names, require_columns
 from gridpanel.session import small_table
 from gridpanel.storage.tables import CSV_DIALECT
 
 
-def file_details() -> list[Column]:
-    """A scanned row's ``file_name``, and that file's modification time as ``received_at``."""
-    modified = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
-    return [F.col("_metadata.file_name"), modified.alias("received_at")]
-
-
 def finite_only(rows: DataFrame) -> DataFrame:
     """The rows with NaN and infinity as null. Spark would rank them above every real number."""
     numbers = [name for name, kind in rows.dtypes if kind == "double"]
@@ -27,37 +21,41 @@ def finite_only(rows: DataFrame) -> DataFrame:
 
 def read_csv_by_name(
     spark: SparkSession,
-    folder: str,
+    path: str,
     schema: str,
     renames: Mapping[str, str] | None = None,
-    pattern: str = "*",
-    path_columns: Iterable[str] = (),
     optional: Iterable[str] = (),
 ) -> DataFrame:
-    """The declared columns of the files in a folder, and their `file_details`.
+    """The declared columns of one table, which is a file or a folder of files with the same header.
 
     Headings match in snake case and after ``renames``; headings that then collide are refused.
     Other columns, such as an unnamed index, are skipped, and only ``optional`` ones may be absent.
-    ``path_columns`` are read from ``column=value`` folders. One file's header fixes the order, and
-    a file whose header differs is an error. Quoted cells may hold commas, quotes and line breaks.
-    Unreadable cells are null.
+    Quoted cells may hold commas, quotes and line breaks. An unreadable cell is an error.
     """
     declared = {field.name: field.dataType for field in StructType.fromDDL(schema)}
-    lines = spark.read.text(folder, pathGlobFilter=pattern, recursiveFileLookup=True)
+    lines = spark.read.text(path, recursiveFileLookup=True)
     header = lines.where(F.col("_metadata.file_block_start") == 0).first()
     if header is None:
-        return small_table(spark, [], f"{schema}, file_name string, received_at timestamp_ntz")
+        return small_table(spark, [], schema)
 
-    headings = [*next(csv.reader([header.value])), *path_columns]
+    headings = next(csv.reader([header.value]))
     names = normalized_names(headings, renames)
     require_columns([*names, *optional], declared)
+    # Data-frame tools write a whole number as 1.0 once its column has a gap.
     types = [declared.get(name, StringType()) for name in names]
+    types = [DoubleType() if kind == IntegerType() else kind for kind in types]
     reader = spark.read.schema(StructType(list(map(StructField, headings, types)))).options(
-        header=True, enforceSchema=False, multiLine=True, pathGlobFilter=pattern, **CSV_DIALECT
+        header=True,
+        enforceSchema=False,
+        mode="FAILFAST",
+        multiLine=True,
+        recursiveFileLookup=True,
+        positiveInf="inf",
+        negativeInf="-inf",
+        **CSV_DIALECT,
     )
-    rows = reader.csv(folder).select("*", *file_details()).toDF(*names, "file_name", "received_at")
     columns = [
-        f"`{name}`" if name in names else f"CAST(NULL AS {kind.simpleString()}) AS `{name}`"
+        f"try_cast({f'`{name}`' if name in names else 'NULL'} AS {kind.simpleString()}) AS `{name}`"
         for name, kind in declared.items()
     ]
-    return finite_only(rows.selectExpr(*columns, "file_name", "received_at"))
+    return finite_only(reader.csv(path).toDF(*names).selectExpr(*columns))

@@ -26,7 +26,12 @@ def archive_name(year: Column) -> Column:
     return F.format_string(ARCHIVE_NAME, year)
 
 
+def named_date(file_name: Column | str) -> Column:
+    """The date that a file name starts with, if it does."""
+    return parse_date_key(F.substring(file_name, 1, 8))
+
+
 def report_date(feed: str, file_name: Column) -> Column:
     """The date in a file name, or null unless it is exactly the name of a report of the feed."""
     is_report = F.substr(file_name, F.lit(9)) == REPORT_SUFFIXES[feed]
-    return F.when(is_report, parse_date_key(F.substring(file_name, 1, 8)))
+    return F.when(is_report, named_date(file_name))

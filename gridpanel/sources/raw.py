@@ -3,8 +3,14 @@
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from gridpanel.functions.clock import ALL_TIME, Period
+from gridpanel.functions.parsing import parse_any_date
 from gridpanel.market import HOUR_COLUMNS, OFFER_LIMITS, OFFER_SEGMENTS
+from gridpanel.sources.names import named_date
+from gridpanel.storage.monthly import MONTH, MonthlyTable
 
 RawTables = Mapping[str, DataFrame]
 
@@ -40,17 +46,51 @@ RAW_SCHEMAS = {
     ),
 }
 
+# The tables in which a report holds just its own day.
+DAILY_TABLES = ("da_offers", "node_prices")
 
-def read_raw(spark: SparkSession, source: str, name: str) -> DataFrame:
-    """Scan ``<source>/<name>.parquet``, which may be one file or a folder of them."""
-    return spark.read.schema(RAW_SCHEMAS[name]).parquet(f"{source}/{name}.parquet")
+# Where ingestion leaves the offer files and rows that it could not load, beside the raw tables.
+MALFORMED_FILES = "rejected/malformed_offer_files"
+GARBLED_ROWS = "rejected/garbled_offer_rows"
+REJECTED_SCHEMA = "iso string, report_date date, path string, reason string, cells array<string>"
+
+
+def raw_columns(name: str) -> list[str]:
+    """The names of a raw table's columns."""
+    return StructType.fromDDL(RAW_SCHEMAS[name]).names
+
+
+def raw_table(spark: SparkSession, source: str, name: str) -> MonthlyTable:
+    """A raw table of reports, whose rows are dated by their report. Gas quotes date themselves."""
+    dates = {
+        "fuel_archive": F.make_date("archive_year", F.lit(12), F.lit(31)),
+        "gas_quotes": parse_any_date("quote_date"),
+        "report_files": named_date("file_name"),
+    }
+    moment = dates.get(name, "report_date")
+    return MonthlyTable(spark, source, f"{name}.parquet", RAW_SCHEMAS[name], moment)
+
+
+def rejected_table(spark: SparkSession, source: str, name: str) -> MonthlyTable:
+    """`MALFORMED_FILES`, with the ``cells`` of each header, or `GARBLED_ROWS`."""
+    return MonthlyTable(spark, source, name, REJECTED_SCHEMA, "report_date", order=["path"])
+
+
+def read_raw(spark: SparkSession, source: str, name: str, period: Period = ALL_TIME) -> DataFrame:
+    """Scan ``<source>/<name>.parquet``, which may be one file or a folder of them.
+
+    A period limits only the `DAILY_TABLES`, since any report of the others may bear on its days.
+    """
+    if name in DAILY_TABLES and period != ALL_TIME:
+        return raw_table(spark, source, name).read(period)
+    return spark.read.schema(RAW_SCHEMAS[name]).parquet(f"{source}/{name}.parquet").drop(MONTH)
 
 
 def stream_raw(
     spark: SparkSession, landing: str, name: str, files_per_batch: int = 1000
 ) -> DataFrame:
     """Follow the Parquet files that land in the folder ``<landing>/<name>.parquet``."""
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
     return reader.schema(RAW_SCHEMAS[name]).parquet(f"{landing}/{name}.parquet")
 
 

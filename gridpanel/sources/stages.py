@@ -1,17 +1,26 @@
 """Feeds and panels that other tools staged as CSV, with an index column and their own spellings."""
 
+import re
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridpanel.functions.parsing import parse_us_time
+from gridpanel.functions.parsing import parse_us_date, parse_us_time
 from gridpanel.sources.csv_tables import read_csv_by_name
 
 # Headings, in snake case, that staged feeds use for what the feeds call otherwise.
 STAGE_RENAMES = {"type": "node_type", "technology": "unit_type"}
 
 
+def _moment(name: str) -> Column:
+    """A date or time in either spelling. Other text is an error, as its row would silently vanish."""
+    text = F.col(name)
+    refusal = F.when(text != "", F.raise_error(F.concat(F.lit(f"unreadable {name}: "), text)))
+    midnight = parse_us_date(text).cast("timestamp_ntz")
+    return F.coalesce(text.try_cast("timestamp_ntz"), parse_us_time(name), midnight, refusal)
+
+
 def read_stage(
     spark: SparkSession,
     path: str,
@@ -22,12 +31,11 @@ def read_stage(
     """A staged file or folder in a declared schema. A row-number index goes; a timestamp stays.
 
     The ``optional`` columns are null if the stage lacks them. A stage of a single ``market`` needs
-    no ``iso`` column. Timestamps may be written year first or month first.
+    no ``iso`` column. Dates and timestamps may be written year first or month first.
     """
-    as_text = schema.replace("timestamp timestamp_ntz", "timestamp string")
+    as_text = re.sub(r"\b(timestamp|date) (timestamp_ntz|date)\b", r"\1 string", schema)
     absent = [*optional, "iso"] if market else optional
     rows = read_csv_by_name(spark, path, as_text, STAGE_RENAMES, optional=absent)
-    if "timestamp" in rows.columns:
-        year_first = F.col("timestamp").try_cast("timestamp_ntz")
-        rows = rows.withColumn("timestamp", F.coalesce(year_first, parse_us_time("timestamp")))
-    return rows.withColumn("iso", F.coalesce("iso", F.lit(market))).drop("file_name", "received_at")
+    kinds = {"timestamp": "timestamp_ntz", "date": "date"}
+    moments = {name: _moment(name).cast(kinds[name]) for name in kinds.keys() & rows.columns}
+    return rows.withColumns({**moments, "iso": F.coalesce("iso", F.lit(market))})

@@ -7,6 +7,11 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# The folders of a table that is partitioned by month are named this, "=" and the month.
+MONTH_FOLDER = "year_month"
+
+_TABLE_CONTENT = f"{{part-*,{MONTH_FOLDER}=*,_SUCCESS,_temporary,.spark-staging-*,.*.crc}}"
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -33,12 +38,6 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
-def has_files(spark: SparkSession, folder: str) -> bool:
-    """Whether there is any file in or below a folder, which must exist."""
-    system, location = _locate(spark, folder)
-    return system.listFiles(location, True).hasNext()
-
-
 def count_numbered(spark: SparkSession, path_of: Callable[[int], str]) -> int:
     """How many files of a gapless series from 0 exist, found by bisection and without a listing."""
 
@@ -56,7 +55,7 @@ def is_replaceable(spark: SparkSession, path: str) -> bool:
     system, location = _locate(spark, path)
     if not system.exists(location):
         return True
-    spark_files = spark._jvm.org.apache.hadoop.fs.GlobFilter("{part-*,_SUCCESS,_temporary,.*.crc}")
+    spark_files = spark._jvm.org.apache.hadoop.fs.GlobFilter(_TABLE_CONTENT)
     return len(system.listStatus(location)) == len(system.listStatus(location, spark_files))
 
 

@@ -31,10 +31,10 @@ def _replacing(rows: DataFrame, path: str) -> DataFrameWriter:
     return rows.write.mode("overwrite")
 
 
-def save_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
-    """Store rows as the Parquet table ``name``."""
+def save_table(rows: DataFrame, folder: str, name: str, **options: str) -> DataFrame:
+    """Store rows as the Parquet table ``name``, with any options of Spark's writer."""
     path = f"{folder}/{name}"
-    _replacing(rows, path).parquet(path)
+    _replacing(rows, path).save(path, "parquet", **options)
     return load_table(rows.sparkSession, folder, name, rows.schema)
 
 
@@ -43,7 +43,7 @@ def load_table(spark: SparkSession, folder: str, name: str, schema: StructType |
     return spark.read.schema(schema).parquet(f"{folder}/{name}")
 
 
-def save_csv(rows: DataFrame, folder: str, name: str) -> DataFrame:
+def save_csv(rows: DataFrame, folder: str, name: str, **options: str) -> DataFrame:
     """Store rows as the CSV table ``name``, with a header in every file."""
     path = f"{folder}/{name}"
     writer = _replacing(rows, path).options(
@@ -53,7 +53,7 @@ def save_csv(rows: DataFrame, folder: str, name: str) -> DataFrame:
         maxRecordsPerFile=_CSV_ROWS_PER_FILE,
         **CSV_DIALECT,
     )
-    writer.csv(path)
+    writer.save(path, "csv", **options)
     return load_csv(rows.sparkSession, folder, name, rows.schema)
 
 

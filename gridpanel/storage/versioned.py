@@ -13,15 +13,16 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridpanel.functions.clock import by_month
 from gridpanel.session import small_table
 from gridpanel.storage import files
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
-
-def by_month(moment: str) -> Column:
-    """Partition numbers such as 201606, for the month of a date or timestamp column."""
-    return F.year(moment) * 100 + F.month(moment)
+# Into how many buckets a new table spreads its markets. A table keeps the number it started with.
+BUCKETS_SETTING = "spark.gridpanel.marketBuckets"
+DEFAULT_BUCKETS = 256
+_MAX_BUCKETS = 100_000
 
 
 def stacked(reduce: Callable[[DataFrame], DataFrame]) -> Combine:
@@ -29,17 +30,60 @@ def stacked(reduce: Callable[[DataFrame], DataFrame]) -> Combine:
     return lambda stored, changes: reduce(stored.unionByName(changes))
 
 
+def _commit_path(folder: str, version: int) -> str:
+    return f"{folder}/commits/{version:010d}.json"
+
+
+def _count_commits(spark: SparkSession, folder: str) -> int:
+    return files.count_numbered(spark, lambda version: _commit_path(folder, version))
+
+
+def _locations(spark: SparkSession, folder: str, write: str) -> dict[str, str]:
+    return {
+        name.removeprefix("part="): f"data/{write}/{name}"
+        for name in files.list_names(spark, f"{folder}/data/{write}")
+        if name.startswith("part=")
+    }
+
+
+def superseded_folders(spark: SparkSession, folder: str) -> list[str]:
+    """The data folders of a table that a retention job may remove, once older readers are done.
+
+    Those of a batch that may still be running are not among them.
+    """
+    version = _count_commits(spark, folder)
+    if not version:
+        return []
+    commit = json.loads(files.read_text(spark, _commit_path(folder, version - 1)))
+    writes = [name for name in files.list_names(spark, f"{folder}/data") if name < f"{version:010d}"]
+    found = {path for write in writes for path in _locations(spark, folder, write).values()}
+    return [f"{folder}/{path}" for path in sorted(found.difference(commit["partitions"].values()))]
+
+
 class VersionedTable:
     """The table in ``folder``, whose rows the expression ``partition`` assigns to whole numbers.
 
-    Commit files list the partitions, so the expression must have a bounded range, as months do.
+    Each of those is divided further by a hash of the column ``spread``, if one is named, so that a
+    batch for one market leaves the files of nearly all others alone. Commit files list the
+    partitions, so the expression must have a bounded range, as months do.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, partition: Column):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str,
+        partition: Column,
+        spread: str | None = None,
+    ):
         self.spark = spark
         self.folder = folder
         self.schema = schema
         self.partition = partition
+        self.buckets = self._last_commit()["buckets"]
+        if spread:
+            bucket = F.pmod(F.hash(spread), min(self.buckets, _MAX_BUCKETS))
+            self.partition = partition.cast("long") * _MAX_BUCKETS + bucket
 
     def applied_batches(self) -> list[str]:
         """The names of the batches that the table holds, oldest first."""
@@ -47,7 +91,7 @@ class VersionedTable:
 
     def version(self) -> int:
         """How many batches the table holds."""
-        return files.count_numbered(self.spark, self._commit_path)
+        return _count_commits(self.spark, self.folder)
 
     def holds(self, batch: str) -> bool:
         """Whether a batch is in. Each leaves a marker before the next one is committed."""
@@ -88,27 +132,19 @@ class VersionedTable:
 
         if version and not files.exists(self.spark, marker := self._marker_path(commit["batch"])):
             files.publish_text(self.spark, marker, "")
-        text = json.dumps({"batch": batch, "partitions": locations}, indent=1, sort_keys=True)
-        files.publish_text(self.spark, self._commit_path(version), text)
+        commit = {"batch": batch, "buckets": self.buckets, "partitions": locations}
+        text = json.dumps(commit, indent=1, sort_keys=True)
+        files.publish_text(self.spark, _commit_path(self.folder, version), text)
         return True
 
-    def superseded_folders(self) -> list[str]:
-        """The data folders that the latest snapshot does not use, for a retention job to remove."""
-        in_use = set(self._last_commit()["partitions"].values())
-        writes = files.list_names(self.spark, f"{self.folder}/data")
-        found = (path for write in writes for path in self._locations(write).values())
-        return [f"{self.folder}/{path}" for path in found if path not in in_use]
-
-    def _commit_path(self, version: int) -> str:
-        return f"{self.folder}/commits/{version:010d}.json"
-
     def _marker_path(self, batch: str) -> str:
         return f"{self.folder}/applied/{quote(batch, safe='')}.batch"
 
     def _commit(self, version: int) -> dict:
         if version < 0:
-            return {"batch": None, "partitions": {}}
-        return json.loads(files.read_text(self.spark, self._commit_path(version)))
+            buckets = int(self.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+            return {"batch": None, "buckets": buckets, "partitions": {}}
+        return json.loads(files.read_text(self.spark, _commit_path(self.folder, version)))
 
     def _last_commit(self) -> dict:
         return self._commit(self.version() - 1)
@@ -126,12 +162,11 @@ class VersionedTable:
         # Rebalancing gives a small partition one file, and splits a large one over several tasks.
         labelled = rows.withColumn("part", self.partition).hint("rebalance", "part")
         labelled.write.partitionBy("part").parquet(f"{self.folder}/data/{write}")
-        return self._locations(write)
-
-    def _locations(self, write: str) -> dict[str, str]:
-        names = files.list_names(self.spark, f"{self.folder}/data/{write}")
-        return {
-            name.removeprefix("part="): f"data/{write}/{name}"
-            for name in names
-            if name.startswith("part=")
-        }
+        return _locations(self.spark, self.folder, write)
+
+
+def market_months(
+    spark: SparkSession, folder: str, schema: str, moment: str = "timestamp"
+) -> VersionedTable:
+    """A table with a partition for every month and bucket of markets."""
+    return VersionedTable(spark, folder, schema, by_month(moment), spread="iso")

@@ -2,5 +2,5 @@
 
 Rows can be weeks late and none may be dropped, so no watermark could ever close an hour, and a
 streaming aggregation would hold all history as state. These jobs keep no stream state at all:
-each micro-batch is merged into the months of a stored table that it touches.
+each micro-batch is merged into the markets and months of a stored table that it touches.
 """

@@ -6,18 +6,19 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gridpanel.feeds.gas import GAS_SCHEMA, dated_quotes, hours_in_force, quote_spans, settle_quotes
 from gridpanel.market import HOUR_KEY
-from gridpanel.storage.versioned import VersionedTable, by_month, stacked
+from gridpanel.storage.versioned import VersionedTable, market_months, stacked
 from gridpanel.streaming.runner import start_stream
 
 
 def _quote_table(spark: SparkSession, output: str) -> VersionedTable:
+    """One quote per day. The one next to a date may be years away, so markets alone divide it."""
     schema = f"{GAS_SCHEMA}, received_at timestamp_ntz"
-    return VersionedTable(spark, f"{output}/gas_quotes", schema, F.year("date"))
+    return VersionedTable(spark, f"{output}/gas_quotes", schema, F.lit(0), spread="iso")
 
 
 def _hour_table(spark: SparkSession, output: str) -> VersionedTable:
     schema = "iso string, timestamp timestamp_ntz, quote_date date, hh_price double"
-    return VersionedTable(spark, f"{output}/gas_hours", schema, by_month("timestamp"))
+    return market_months(spark, f"{output}/gas_hours", schema)
 
 
 def _replace_hours(stored: DataFrame, revised: DataFrame) -> DataFrame:
@@ -35,7 +36,8 @@ def apply_quotes(output: str, batch: str, gas_quotes: DataFrame) -> bool:
     quotes.merge(batch, settle_quotes(arrived), stacked(settle_quotes))
 
     quoted_days = arrived.groupBy("iso", "date").agg(F.lit(True).alias("arrived"))
-    spans = quote_spans(quotes.read().join(quoted_days, ["iso", "date"], "left"))
+    markets = quotes.read(quotes.partitions_of(arrived))
+    spans = quote_spans(markets.join(quoted_days, ["iso", "date"], "left"))
     next_arrived = F.lead("arrived").over(Window.partitionBy("iso").orderBy("date"))
     affected = spans.withColumn("affected", F.col("arrived") | next_arrived).where("affected")
     return _hour_table(spark, output).merge(batch, hours_in_force(affected), _replace_hours)

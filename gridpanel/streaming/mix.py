@@ -10,7 +10,7 @@ from gridpanel.market import FUELS, HOUR_KEY
 from gridpanel.operators.columns import stack_labelled
 from gridpanel.sources.raw import doubles
 from gridpanel.sources.text import DELIVERY_ORDER, latest_deliveries
-from gridpanel.storage.versioned import VersionedTable, by_month
+from gridpanel.storage.versioned import VersionedTable, market_months
 from gridpanel.streaming.runner import start_stream
 
 # Unusable lines and unreadable files are stored too, with their reason. That records them, and
@@ -22,7 +22,7 @@ _SCHEMA = (
 
 
 def _mix_table(spark: SparkSession, output: str) -> VersionedTable:
-    return VersionedTable(spark, f"{output}/daily_mix", _SCHEMA, by_month("report_date"))
+    return market_months(spark, f"{output}/daily_mix", _SCHEMA, "report_date")
 
 
 def _keep_latest(stored: DataFrame, arrived: DataFrame) -> DataFrame:
@@ -53,4 +53,4 @@ def stored_daily_mix(spark: SparkSession, output: str) -> DataFrame:
 
 def stored_mix_faults(spark: SparkSession, output: str) -> DataFrame:
     """The unreadable files and lines among those deliveries, counted by report and reason."""
-    return count_skipped(_mix_table(spark, output).read(), F.col("file_name"))
+    return count_skipped(_mix_table(spark, output).read(), "file_name")

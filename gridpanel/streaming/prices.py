@@ -8,7 +8,7 @@ from gridpanel.feeds.offers import usable_offers
 from gridpanel.feeds.prices import hourly_hub_prices
 from gridpanel.market import HOUR_KEY, WIND_OFFER_PRICE, WIND_UNIT_TYPE
 from gridpanel.operators.columns import stack
-from gridpanel.storage.versioned import VersionedTable, by_month, stacked
+from gridpanel.storage.versioned import VersionedTable, market_months, stacked
 from gridpanel.streaming.runner import start_stream
 
 # Both tables hold sums and counts per market and hour, which any batch can add to in any order.
@@ -17,11 +17,11 @@ _SPREAD_SCHEMA = f"{_HUB_SCHEMA}, offer_sum double, priced_offers bigint"
 
 
 def _hub_table(spark: SparkSession, output: str) -> VersionedTable:
-    return VersionedTable(spark, f"{output}/hub_price", _HUB_SCHEMA, by_month("timestamp"))
+    return market_months(spark, f"{output}/hub_price", _HUB_SCHEMA)
 
 
 def _spread_table(spark: SparkSession, output: str) -> VersionedTable:
-    return VersionedTable(spark, f"{output}/wind_spread", _SPREAD_SCHEMA, by_month("timestamp"))
+    return market_months(spark, f"{output}/wind_spread", _SPREAD_SCHEMA)
 
 
 def _as_terms(rows: DataFrame, value: str, total: str, count: str) -> DataFrame:

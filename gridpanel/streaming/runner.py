@@ -1,13 +1,21 @@
 """Running a stream into stored tables, exactly once."""
 
+import json
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from gridpanel.storage import files
+
 ApplyBatch = Callable[[str, str, DataFrame], object]
 
 
+def _query_id(spark: SparkSession, checkpoint: str) -> str | None:
+    path = f"{checkpoint}/metadata"
+    return json.loads(files.read_text(spark, path))["id"] if files.exists(spark, path) else None
+
+
 def start_stream(
     rows: DataFrame, name: str, output: str, apply_batch: ApplyBatch, interval: str | None = None
 ) -> StreamingQuery:
@@ -16,11 +24,23 @@ def start_stream(
     With an ``interval`` such as ``"5 minutes"`` the stream keeps running; without, it takes in
     what has landed and ends. Its checkpoint lies beside its tables. After a stop Spark repeats the
     unfinished batch under the same name, and a table that already holds that name skips it.
+
+    Batch names mean something only together with their checkpoint, so the tables record its id and
+    refuse any other: a new one would have new input skipped, or old input counted twice.
     """
+    spark = rows.sparkSession
+    checkpoint, record = f"{output}/checkpoints/{name}", f"{output}/streams/{name}.id"
+    if files.exists(spark, record) and files.read_text(spark, record) != _query_id(spark, checkpoint):
+        raise ValueError(
+            f"{output} was filled from another checkpoint than {checkpoint}; "
+            "restore that one, or choose a new folder"
+        )
+
+    def apply(batch: DataFrame, number: int) -> None:
+        if not files.exists(spark, record):
+            files.publish_text(spark, record, _query_id(spark, checkpoint))
+        apply_batch(output, f"{name}-{number}", batch)
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return (
-        rows.writeStream.option("checkpointLocation", f"{output}/checkpoints/{name}")
-        .foreachBatch(lambda batch, number: apply_batch(output, f"{name}-{number}", batch))
-        .trigger(**trigger)
-        .start()
-    )
+    writer = rows.writeStream.option("checkpointLocation", checkpoint)
+    return writer.foreachBatch(apply).trigger(**trigger).start()

@@ -9,6 +9,7 @@ import pytest
 from gridpanel.feeds import gas, load, mix, offers, prices, wind
 from gridpanel.feeds.catalog import FEEDS, build_feeds, publish_feed
 from gridpanel.feeds.pivot import pivot_offers
+from gridpanel.feeds.reasons import count_skipped
 from gridpanel.market import FUELS
 from gridpanel.panel.build import PANEL_SCHEMA, build_panel
 from gridpanel.session import small_table
@@ -52,7 +53,7 @@ def test_a_newer_load_report_supersedes_its_year_even_if_unusable(spark):
         {**LOAD_ROW, "report_date": date(2016, 6, 10), "actual_load": None},
     )
     assert rows_of(load.hourly_load(history)) == [("A", datetime(2015, 12, 31, 23), "A", 2, 1)]
-    assert rows_of(load.skipped_load(history)) == [
+    assert rows_of(count_skipped(load.account_for_load(history))) == [
         ("A", "20160610_rfal_hist.xls", "missing_value", 1)
     ]
 
@@ -71,7 +72,7 @@ def test_wind_lines_are_found_by_position_and_their_faults_reported(spark):
         ("A", datetime(2016, 6, 9, 0), 5.5),
         ("A", datetime(2016, 6, 9, 1), None),
     ]
-    assert rows_of(wind.skipped_wind(files), "report", "reason") == [
+    assert rows_of(count_skipped(wind.account_for_wind(files)), "report", "reason") == [
         ("20151231_hwd_hist.csv", "no_data"),
         ("20160609_hwd_hist.csv", "bad_cell_count"),
         ("20160609_hwd_hist.csv", "bad_date"),
@@ -137,7 +138,8 @@ def test_mix_layout_follows_the_date_and_can_be_replaced(spark):
         ("A", datetime(2016, 1, 3), 1, 2, 3, 4, 5, 6),
         ("A", datetime(2016, 1, 4), None, 5, 4, 3, 2, 1),
     ]
-    assert rows_of(mix.skipped_daily_mix(files)) == [("A", "20160105_sr_gfm.csv", "bad_header", 1)]
+    skipped = count_skipped(mix.account_for_mix(files, raw(spark, "fuel_archive")))
+    assert rows_of(skipped) == [("A", "20160105_sr_gfm.csv", "bad_header", 1)]
 
     old_from_new = [mix.MixLayout(new, header_line=8, first_fuel_cell=34)]
     rescanned = mix.scan_daily_mix(files, old_from_new)
@@ -195,7 +197,7 @@ def test_publishing_replaces_the_feed_and_reports_what_it_skipped(spark, tmp_pat
         publish_feed(spark, "load", source, output)
     assert publish_feed(spark, "load", source, output).count() == 1
 
-    [written] = Path(output, "load").glob("*.csv")
+    [written] = Path(output, "load").glob("year_month=201606/*.csv")
     assert written.read_text().splitlines() == [
         "iso,timestamp,region,forecast_load,actual_load",
         "A,2016-06-09 00:00:00,A,2.0,1.0",
@@ -203,3 +205,24 @@ def test_publishing_replaces_the_feed_and_reports_what_it_skipped(spark, tmp_pat
     assert "load: skipped 1 " in caplog.text
     skipped = spark.read.parquet(f"{output}/skipped/load")
     assert rows_of(skipped, "reason", "skipped") == [("bad_hour", 1)]
+
+
+def test_skipped_offers_prices_quotes_and_archive_rows_are_counted(spark):
+    def skipped(name: str, *tables) -> list[tuple]:
+        return rows_of(count_skipped(FEEDS[name].account(*tables)).drop("iso"))
+
+    timed = {"begin_time": "6/9/2016 7:00"}
+    assert skipped("offers", raw(spark, "da_offers", {}, {}, timed, {**timed, "unit_type": 4})) == [
+        ("20160609_da_co.csv", "bad_date", 2),
+        ("20160609_da_co.csv", "missing_value", 1),
+    ]
+    node_prices = raw(spark, "node_prices", {}, {"node": "H"}, {"node": "H", "lmp_type": "MCC"})
+    hubs = raw(spark, "price_hubs", {"node": "H"}, {"node": "H"})
+    assert skipped("lmp", node_prices, hubs) == [("20160609_rt_lmp_final.csv", "missing_value", 2)]
+    quotes = raw(spark, "gas_quotes", {}, {"quote_date": "Date"}, {"quote_date": "6/9/2016"})
+    assert skipped("gas", quotes) == [("gas price sheet", "bad_date", 2)]
+    archive = raw(spark, "fuel_archive", {}, {}, {"market_date": "?"}, {"market_date": "2015-06-09"})
+    assert skipped("mix", raw(spark, "report_files"), archive) == [
+        ("Historical_Gen_Fuel_Mix_2015.xls", "bad_date", 3),
+        ("Historical_Gen_Fuel_Mix_2015.xls", "bad_hour", 1),
+    ]

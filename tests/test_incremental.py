@@ -12,6 +12,7 @@ from gridpanel.incremental.load import merge_load_reports, stored_load
 from gridpanel.incremental.offers import offer_table, stored_offers, upsert_offers
 from gridpanel.panel.build import build_panel
 from gridpanel.sources.raw import read_raw, read_raw_tables
+from gridpanel.storage.versioned import BUCKETS_SETTING
 from tests.odd_markets import odd_tables
 from tests.support import assert_same_rows, raw, rows_of, write_source
 
@@ -32,6 +33,21 @@ def test_offer_batches_add_up_in_any_order_and_a_replay_changes_nothing(
     )
 
 
+def test_one_late_offer_leaves_the_files_of_other_markets_alone(spark, tmp_path):
+    offer = {"unit_type": 61, "begin_time": "6/9/2016 7:00", "price1": 5, "mw1": 1}
+    offers, late = [{**offer, "iso": f"M{n}"} for n in range(40)], {**offer, "iso": "M7", "price1": 9}
+    upsert_offers(str(tmp_path), "all markets", raw(spark, "da_offers", *offers))
+    before = set(stored_offers(spark, str(tmp_path)).inputFiles())
+
+    reconfigured = spark.newSession()
+    reconfigured.conf.set(BUCKETS_SETTING, "3")
+    upsert_offers(str(tmp_path), "late", raw(reconfigured, "da_offers", late))
+    stored = stored_offers(spark, str(tmp_path)).drop("offer_count", "last_received_at")
+    assert_same_rows(stored, hourly_offers(raw(spark, "da_offers", *offers, late)))
+    [rewritten] = set(stored.inputFiles()) - before
+    assert spark.read.parquet(rewritten).count() <= 2
+
+
 def test_an_older_load_report_fills_holes_but_never_overwrites(spark, tmp_path):
     def report(day: int, *hours: tuple):
         common = {
@@ -143,7 +159,6 @@ def test_a_stopped_refresh_resumes_and_leaves_other_months_untouched(spark, tmp_
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(panel, "build_panel", lambda feeds: 1 / 0)
         panel.refresh_panel(output, "late unit", known, arrived)
-    monkeypatch.setattr(panel, "BROADCAST_DAYS", 0)
     panel.refresh_panel(output, "late unit", known, arrived)
 
     refreshed = panel.panel_table(spark, output).read()

@@ -5,12 +5,22 @@ from pathlib import Path
 
 import pytest
 
-from gridpanel.feeds.catalog import FEEDS
+from gridpanel.cli import main
+from gridpanel.feeds.catalog import FEEDS, load_feeds
+from gridpanel.feeds.gas import daily_gas
+from gridpanel.feeds.wind import hourly_wind
 from gridpanel.panel.queries import hourly_panel
 from gridpanel.plans import migration
-from gridpanel.plans.ingest import ingest_offer_files, ingest_price_files, run_ingest
+from gridpanel.plans.collection import run_collection, summarize_days
+from gridpanel.plans.ingest import (
+    ingest_offer_files,
+    ingest_price_files,
+    run_ingest,
+    triage_offer_files,
+)
 from gridpanel.quality.queries import ingest_audit
 from gridpanel.sources import landing, stages
+from gridpanel.sources.raw import GARBLED_ROWS, read_raw, rejected_table
 from tests.odd_markets import wind_report
 from tests.support import rows_of
 
@@ -23,7 +33,7 @@ FILES = {
     "20150609_da_co.csv": (
         OFFER_HEADER + '61,"a, ""b""\r\nc",6/9/2015 0:00,1,X,0,50,60,10,-7' + "," * 18
     ),
-    "20150609_da_co(1).csv": OFFER_HEADER + "4,,####,2,X,0,n/a,60" + "," * 20,
+    "20150609_da_co(1).csv": OFFER_HEADER + "4.0,,####,2,X,0, ,60" + "," * 20,
     "20150609_da_co.csv.tmp": "half a file",
     "20150609_rt_lmp_final.csv": (
         'Prices, 5" tall\n\nH,Hub,LMP,99\nIn market time\n \nNode,Type,Value,HE 2,HE 1\n'
@@ -60,11 +70,79 @@ def test_offer_columns_are_chosen_by_name_over_all_parts_of_a_day(spark, landed,
     assert rows_of(totals) == [("A", date(2015, 6, 9), 2, 1, 1, 50)]
 
 
-def test_an_offer_file_with_another_header_is_an_error(spark, landed):
-    swapped = OFFER_HEADER.replace("Economic Min,Economic Max", "Economic Max,Economic Min")
-    land(Path(landed, "iso=A"), {"20150610_da_co.csv": swapped + "4"})
-    with pytest.raises(Exception, match="header does not conform"):
-        landing.read_offer_files(spark, landed).collect()
+def test_good_offers_load_past_bad_files_and_rows_which_are_reported(spark, landed, tmp_path):
+    header, row = OFFER_HEADER.strip(), "61,,6/9/2015 1:00,3,X,0,50,60,100,20" + "," * 18
+    garbled = row.replace(",20", ',"1,000.00"')
+    files = {
+        "20150610_da_co.csv": "<html>\n<p>Sorry, not available</p>\n</html>",
+        "20150611_da_co.csv": "\n".join(",".join(line.split(",")[::-1]) for line in (header, row)),
+        "20150612_da_co.csv": f"\ufeffNote,{header}\nx,{row}\nx,{garbled}\nx,{row[:-19]}",
+        "20150613_da_co.csv": f"{header},price1\n{row},5",
+        "20150614_rt_lmp_final.csv": FILES["20150609_rt_lmp_final.csv"],
+    }
+    land(Path(landed, "iso=A"), files)
+    source = str(tmp_path / "raw")
+    assert rows_of(triage_offer_files(spark, landed, source).drop("iso"))[1:] == [
+        (date(2015, 6, 10), 1, 0, 0, 0, None),
+        (date(2015, 6, 11), 0, 0, 1, 1, 20),
+        (date(2015, 6, 12), 0, 2, 1, 1, 20),
+        (date(2015, 6, 13), 1, 0, 0, 0, None),
+    ]
+    rows = rows_of(rejected_table(spark, source, GARBLED_ROWS).read(), "reason", "path", "cells")
+    assert [(reason, Path(path).name, cells[10]) for reason, path, cells in rows] == [
+        ("bad_cell_count", "20150612_da_co.csv", "2"),
+        ("bad_number", "20150612_da_co.csv", "1,000.00"),
+    ]
+
+    run_ingest(spark, landed, source, hubs=["H"])
+    audit = rows_of(ingest_audit(spark, source).where("feed = 'offers'"), "file_name", "status")
+    assert [status for _, status in audit] == ["ok", "malformed", "ok", "ok", "malformed", "missing"]
+
+
+def test_owners_deliveries_and_arrival_times_are_kept(spark, tmp_path):
+    market, wind = tmp_path / "iso=A%2FB+C", "20151231_hwd_hist.csv"
+    offer = "7,North,2015-06-08 11:00:00.5,61,late,6/9/2015 0:00,1" + "," * 24
+    quotes = "Title\nUnit\nDate,Price,Received At\n2015-06-08,9,2015-06-09\n2015-06-09,8,2015-06-20"
+    land(market, {"20150609_da_co.csv": f"Owner Code,Region,Received At,{OFFER_HEADER}{offer}"})
+    land(market, {"gas_prices.csv": quotes})
+    corrections = "Title\nUnit\nDate,Price\n2015-06-08,2\n2015-06-09,3"
+    land(market / "received=2015-06-12", {"gas_prices.csv": corrections})
+    for delivery, output in ((2, 10), (1, 20)):
+        folder = market / "received=2016-01-02T07%3A30%3A00" / f"delivery={delivery}"
+        land(folder, {wind: wind_report([f"6/9/2015,1,{output}"])})
+
+    offers = landing.check_offer_records(landing.check_offer_files(spark, str(tmp_path)))
+    assert rows_of(offers, "iso", "owner_id", "region", "remark", "received_at") == [
+        ("A/B+C", 7, "North", "late", datetime(2015, 6, 8, 11, 0, 0, 500_000))
+    ]
+    gas = daily_gas(landing.read_gas_sheets(spark, str(tmp_path)))
+    assert rows_of(gas, "date", "hh_price") == [(date(2015, 6, 8), 2), (date(2015, 6, 9), 8)]
+    reports = landing.read_text_reports(spark, str(tmp_path))
+    assert rows_of(reports, "received_at") == [(datetime(2016, 1, 2, 7, 30),)] * 2
+    assert rows_of(hourly_wind(reports), "wind_gen") == [(10,)]
+
+
+def test_a_period_is_ingested_and_collected_without_touching_other_days(spark, landed, tmp_path):
+    source, feeds, day = str(tmp_path / "raw"), str(tmp_path / "feeds"), date(2015, 6, 10)
+    run_ingest(spark, landed, source, hubs=["H"])
+    run_collection(spark, source, feeds)
+    restated = FILES["20150609_rt_lmp_final.csv"].replace("30.5", "99")
+    land(Path(landed, "iso=A"), {f"201506{n:02d}_rt_lmp_final.csv": restated for n in (9, 10, 11)})
+
+    main(["ingest", landed, source, "--first-day", str(day), "--hubs", "H"])
+    prices = read_raw(spark, source, "node_prices").where("lmp_type = 'LMP'")
+    assert [price for _, price in rows_of(prices, "report_date", "he_1")] == [30.5, 99, 99]
+    run_collection(spark, source, feeds, day, day)
+    days = rows_of(summarize_days(load_feeds(spark, feeds)), "feed", "day", "value_sum")
+    assert [row[1:] for row in days if row[0] == "lmp"] == [(date(2015, 6, 9), 30.5), (day, 99)]
+    assert len(days) == 8
+
+
+def test_a_long_sheet_is_streamed_in_batches_and_loses_only_its_footer(spark, tmp_path):
+    rows = "".join(f",6/9/2015,1,A,{n},1\n" for n in range(10_000))
+    land(tmp_path / "iso=A", {"20151231_rfal_hist.csv": ",Banner\n" * 6 + rows})
+    loads = landing.read_load_sheets(spark, str(tmp_path), footer_lines=2)
+    assert rows_of(loads, "forecast_load") == [(n,) for n in range(9998)]
 
 
 def test_price_files_are_read_past_banners_that_look_like_data(spark, landed):
@@ -141,10 +219,23 @@ def test_stages_with_colliding_or_missing_names_are_refused(spark, tmp_path, hea
         stages.read_stage(spark, land(tmp_path, {"stage.csv": header}), FEEDS["wind"].schema)
 
 
+@pytest.mark.parametrize(
+    ("row", "complaint"), [("A,June,2.5", "unreadable date: June"), ("A,6/9/2016,two", "MALFORMED")]
+)
+def test_an_unreadable_staged_cell_is_an_error(spark, tmp_path, row, complaint):
+    folder = land(tmp_path, {"gas.csv": f"iso,Date,hh_price\n{row}"})
+    with pytest.raises(Exception, match=complaint):
+        stages.read_stage(spark, folder, FEEDS["gas"].schema).collect()
+
+
 def test_single_market_stages_become_a_panel_with_repeated_offers_averaged(spark, tmp_path):
+    """The load at half past joins no hour, and a gas date may be written month first."""
     hour = "2016-06-09 07:00:00"
     feeds = {
-        "load.csv": f",region,forecast_load,actual_load,timestamp,iso\n0,M,110,100,{hour},M",
+        "load.csv": (
+            f",region,forecast_load,actual_load,timestamp,iso\n0,M,110,100,{hour},M\n"
+            "1,M,999,999,2016-06-09 07:30:00,M"
+        ),
         "wind.csv": f",wind_gen,timestamp,iso\n0,25,{hour},M",
         "lmp.csv": f"timestamp,Node,Type,lmp_type,LMP,iso\n{hour},H,Hub,LMP,30,M",
         "mix.csv": (
@@ -154,7 +245,7 @@ def test_single_market_stages_become_a_panel_with_repeated_offers_averaged(spark
             ",Technology,timestamp,wavg_price,Economic Max,Economic Min,Emergency Max\n"
             "0,61,06/09/2016 07:00:00,10,5,0,5\n0,61,6/9/2016 7:00,20,5,0,5"
         ),
-        "gas.csv": ",Date,hh_price\n0,2016-06-09,2.5\n1,2016-06-10,2.6",
+        "gas.csv": ",Date,hh_price\n0,6/9/2016,2.5\n1,2016-06-10,2.6",
     }
     folder = land(tmp_path / "feeds", feeds)
     panel = migration.import_feeds(spark, folder, str(tmp_path / "from feeds"), market="M")

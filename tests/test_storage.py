@@ -1,16 +1,18 @@
 """Stored tables: exact CSV, the shared workspace, and batches that apply exactly once."""
 
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
+from gridpanel.functions.clock import Period
 from gridpanel.session import side_by_side, small_table
 from gridpanel.storage import files, workspace
+from gridpanel.storage.monthly import MonthlyTable
 from gridpanel.storage.tables import save_csv
-from gridpanel.storage.versioned import VersionedTable, stacked
+from gridpanel.storage.versioned import VersionedTable, stacked, superseded_folders
 from tests.support import rows_of
 
 SCHEMA = "key int, total bigint"
@@ -73,6 +75,36 @@ def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark, tmp_
     assert workspace.shared_folder(spark).removeprefix("file:") in stored
 
 
+def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
+    def stored_file() -> Path:
+        return Path(workspace.materialize(spark.range(1)).inputFiles()[0].removeprefix("file:"))
+
+    outside = stored_file()
+    with workspace.scratch_scope(spark):
+        inside = [stored_file(), side_by_side(spark, {"thread": stored_file})["thread"]]
+        assert all(file.exists() for file in inside)
+    assert outside.exists() and not any(file.exists() for file in inside)
+
+
+@pytest.mark.parametrize("as_csv", [False, True])
+def test_a_period_is_replaced_and_other_days_and_months_are_not(spark, tmp_path, as_csv):
+    def dated(value: str, *days: tuple[int, int]) -> list[tuple]:
+        return [(date(2016, *day), value) for day in days]
+
+    schema = "day date, value string"
+    table = MonthlyTable(spark, str(tmp_path), "t", schema, "day", ["day"], as_csv)
+    old = [(None, "old"), *dated("old", (1, 5), (2, 9), (2, 10), (3, 1), (4, 3))]
+    table.save(small_table(spark, old, schema))
+    january = list(tmp_path.glob("t/year_month=201601/*"))
+
+    new = small_table(spark, dated("new", (2, 9), (2, 11), (4, 2)), schema)
+    for _ in range(2):
+        stored = table.save(new, Period(date(2016, 2, 10), date(2016, 4, 2)))
+        assert rows_of(stored) == [*old[:3], *dated("new", (2, 11), (4, 2)), old[-1]]
+    assert january == list(tmp_path.glob("t/year_month=201601/*")) != []
+    assert rows_of(table.read(Period(last=date(2016, 2, 9)))) == old[1:3]
+
+
 def test_a_published_file_is_never_replaced(spark, tmp_path):
     files.publish_text(spark, f"{tmp_path}/note", "première")
     with pytest.raises(FileExistsError):
@@ -106,7 +138,7 @@ def test_a_batch_applies_once_and_rewrites_only_its_partitions(spark, table):
     assert rows_of(table.read()) == [(1, 6), (11, 7), (21, 2)]
     assert rows_of(before) == [(1, 5), (11, 7)]
     assert len(set(before.inputFiles()) & set(table.read().inputFiles())) == 1
-    old_rows, staged_changes = map(Path, table.superseded_folders())
+    old_rows, staged_changes = map(Path, superseded_folders(spark, table.folder))
     assert old_rows.name == staged_changes.name == "part=0"
 
 

@@ -1,6 +1,7 @@
 """Streams end up like the batch feeds, in whatever order rows land and wherever they stop."""
 
 import random
+import shutil
 from datetime import date
 from pathlib import Path
 
@@ -84,6 +85,17 @@ def test_a_batch_that_was_stored_but_not_checkpointed_is_not_counted_twice(
     assert_same_rows(stored_offers(spark, output).select(*expected.columns), expected)
 
 
+def test_a_table_refuses_a_stream_that_lost_its_checkpoint(spark, tmp_path):
+    landing, output = tmp_path / "landing", tmp_path / "kept"
+    land(landing, "da_offers", 0)
+    run_stream(spark, str(landing), str(output), "offers")
+    restored = tmp_path / "restored without the checkpoint"
+    shutil.copytree(output, restored, ignore=shutil.ignore_patterns("checkpoints"))
+    land(landing, "da_offers", 1)
+    with pytest.raises(ValueError, match="another checkpoint"):
+        run_stream(spark, str(landing), str(restored), "offers")
+
+
 def test_an_unreadable_redelivery_empties_its_day_for_good(spark, tmp_path):
     def delivery(file_id: int, body: str):
         return raw(
