@@ -7,6 +7,7 @@ from gridpanel.feeds.gas import days_in_force, quote_spans
 from gridpanel.feeds.offers import usable_offers
 from gridpanel.functions.clock import is_whole_hour, month_start
 from gridpanel.functions.measures import offer_price
+from gridpanel.market import HOUR_KEY, OFFER_SEGMENTS, WIND_UNIT_TYPE
 from gridpanel.operators.ordering import duration_curve, top_k
 
 UNIT_KEY = ("iso", "unit_id")
@@ -89,3 +90,42 @@ def dearest_units(da_offers: DataFrame, count: int = 15) -> DataFrame:
     order = [F.round("mean_price", _RANKED_DECIMALS).desc(), "unit_id"]
     ranked = top_k(units, ["unit_type", "year"], order, count)
     return ranked.select("unit_type", "year", "rank", "unit_id", "mean_price", "offers")
+
+
+def supply_curves(da_offers: DataFrame) -> DataFrame:
+    """The MW on offer, in all and from wind, at every distinct price of each market's hours.
+
+    Only a unit's latest offers for an hour count. At a price it supplies the largest MW among its
+    segments up to that price, so each segment adds what it exceeds the cheaper ones by. Repeated
+    offers are folded before an hour's units meet in one task.
+    """
+    curve = [f"{part}{n}" for n in OFFER_SEGMENTS for part in ("price", "mw")]
+    segments = ", ".join(f"struct(price{n} AS price, mw{n} AS supply_mw)" for n in OFFER_SEGMENTS)
+    unit, hour = Window.partitionBy(*HOUR_KEY, "unit_id"), Window.partitionBy(*HOUR_KEY)
+    cheaper = unit.orderBy("price").rowsBetween(Window.unboundedPreceding, -1)
+    amounts, is_wind = ("supply_mw", "wind_mw"), F.col("unit_type") == WIND_UNIT_TYPE
+
+    def added(name: str) -> Column:
+        return F.greatest(F.col(name) - F.coalesce(F.max(name).over(cheaper), F.lit(0)), F.lit(0))
+
+    steps = (
+        usable_offers(da_offers)
+        .select(*HOUR_KEY, "unit_id", "unit_type", "received_at", *curve)
+        .distinct()
+        .repartition(*HOUR_KEY)
+        .withColumn("latest", F.max("received_at").over(unit))
+        .where("received_at = latest")
+        .selectExpr(*HOUR_KEY, "unit_id", "unit_type", f"inline(array({segments}))")
+        .where("price IS NOT NULL AND supply_mw > 0")
+        .withColumn("wind_mw", F.when(is_wind, F.col("supply_mw")).otherwise(0))
+        .withColumns({name: added(name) for name in amounts})
+        .groupBy(*HOUR_KEY, "price")
+        .agg(*(F.sum(name).alias(name) for name in amounts))
+    )
+    rising = hour.orderBy("price")
+    return steps.select(
+        *HOUR_KEY,
+        (F.row_number().over(rising) - 1).cast("long").alias("position"),
+        "price",
+        *(F.sum(name).over(rising).alias(name) for name in amounts),
+    )

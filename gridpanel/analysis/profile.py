@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gridpanel.market import HOUR_KEY, WIND_OFFER_PRICE
 from gridpanel.operators.columns import matching
+from gridpanel.operators.correlation import correlate_columns
 from gridpanel.operators.ordering import duration_curve, top_k
 from gridpanel.operators.quantiles import describe
 from gridpanel.operators.reshape import melt
@@ -38,6 +39,11 @@ def describe_panel(panel: DataFrame) -> DataFrame:
     return describe(panel, [name for name in panel.columns if name not in HOUR_KEY])
 
 
+def correlate_panel(panel: DataFrame) -> DataFrame:
+    """The correlation of every two numeric columns, over the rows of all markets that have both."""
+    return correlate_columns(panel, [name for name in panel.columns if name not in HOUR_KEY])
+
+
 def charted_prices(columns: Iterable[str]) -> list[str]:
     """The offer price columns that the exploration follows: all but run-of-river's."""
     return matching(columns, "_wavg_price$", without=["run_of_river_wavg_price"])

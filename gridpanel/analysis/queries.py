@@ -26,6 +26,11 @@ def panel_describe(spark: SparkSession, source: str) -> DataFrame:
     return profile.describe_panel(materialize(panel_from_raw(spark, source)))
 
 
+def panel_correlations(spark: SparkSession, source: str) -> DataFrame:
+    """How closely every two numeric panel columns move together, to spot redundant features."""
+    return profile.correlate_panel(panel_from_raw(spark, source))
+
+
 def offer_price_series(spark: SparkSession, source: str) -> DataFrame:
     """The offer price over time for each technology, in long form for charting."""
     return profile.price_series(panel_from_raw(spark, source))
@@ -114,6 +119,11 @@ def owner_capacity_shares(spark: SparkSession, source: str) -> DataFrame:
     return bidding.capacity_shares(read_raw(spark, source, "da_offers"))
 
 
+def offer_supply_curve(spark: SparkSession, source: str) -> DataFrame:
+    """Each market's hourly supply curve: the MW offered up to every price, and wind's part of it."""
+    return bidding.supply_curves(read_raw(spark, source, "da_offers"))
+
+
 def top_priced_units(spark: SparkSession, source: str) -> DataFrame:
     """The 15 units with the highest mean offer price for each unit type and year."""
     return bidding.dearest_units(read_raw(spark, source, "da_offers"))

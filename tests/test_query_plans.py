@@ -1,12 +1,13 @@
 """The shape of the physical plans, which is what has to hold on far larger data."""
 
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import DataFrame
 
 from gridpanel.cli import REPORTS
-from gridpanel.feeds.catalog import build_feeds
+from gridpanel.feeds.catalog import FEEDS, build_feeds
 from gridpanel.panel.build import build_panel
 from gridpanel.sources.raw import read_raw_tables
 
@@ -36,6 +37,7 @@ def large(spark):
         ("price_spike_runs", 2),
         ("top_priced_units", 2),
         ("node_price_trend", 3),
+        ("offer_supply_curve", 2),
         ("owner_duration_curve", 4),
         ("hourly_panel", 20),
     ],
@@ -60,6 +62,32 @@ def test_a_time_slice_is_pushed_into_the_stored_panel(large, tiny_source):
     assert "LessThan(timestamp,2016-07-02T00:00)" in plan
 
 
+def test_a_time_slice_opens_only_the_files_of_its_months(large, odd_source, tmp_path):
+    days = date(2016, 3, 13), date(2016, 6, 29)
+    extract = REPORTS["panel_time_slice"](large, odd_source, str(tmp_path), *days)
+    assert re.search(r"PartitionFilters: .*>= 201603.*<= 201606", plan_of(extract))
+    assert {row.timestamp.month for row in extract.collect()} == {3, 6}
+    scan = extract._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numFiles").value() == 2 < len(list(tmp_path.rglob("*.parquet")))
+
+
+@pytest.mark.parametrize(
+    ("name", "figures"),
+    [
+        ("load", ["actual_load"]),
+        ("wind", ["body"]),
+        ("lmp", ["he_24"]),
+        ("mix", ["body", "mw"]),
+        ("offers", ["begin_time"]),
+        ("gas", ["quote_date"]),
+    ],
+)
+def test_one_scan_serves_a_feed_and_its_skip_counts(large, tiny_source, name, figures):
+    tables = read_raw_tables(large, tiny_source, *FEEDS[name].sources).values()
+    scanned = " ".join(re.findall(r"ReadSchema: (\S+)", plan_of(FEEDS[name].account(*tables))))
+    assert [scanned.count(f",{column}:") for column in figures] == [1] * len(figures)
+
+
 def test_top_rows_are_limited_before_their_shuffle(large, tiny_source):
     assert re.search(
         r"WindowGroupLimit .* 5, Partial", plan_of(REPORTS["panel_preview"](large, tiny_source))
