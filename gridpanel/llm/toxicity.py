@@ -226,19 +226,19 @@ def _probabilities(docs: DataFrame, model: ToxicityModel) -> Column:
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
-    """One row for each input row, repeated or without id: ``kept``, and ``p_<category>`` for all.
+    """One row for each input row, repeated or without id: ``flagged``, and each ``p_<category>``.
 
-    A document is kept unless the last category's probability is above the threshold. A null or
+    A document is flagged if the last category's probability is above the threshold. A null or
     empty text has no features, and is scored by the intercepts alone.
     """
     scored = docs.select("doc_id", _probabilities(docs, model).alias("p"))
     return scored.select(
         "doc_id",
-        (F.col("p")[model.categories[-1]] <= threshold).alias("kept"),
+        (F.col("p")[model.categories[-1]] > threshold).alias("flagged"),
         *(F.col("p")[name].alias(f"p_{name}") for name in model.categories),
     )
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
-    """The rows that `score_toxicity` keeps, unchanged."""
+    """The rows that `score_toxicity` does not flag, unchanged."""
     return docs.where(_probabilities(docs, model)[model.categories[-1]] <= threshold)

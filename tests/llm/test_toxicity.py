@@ -81,21 +81,23 @@ def test_categories_are_told_apart_and_odd_rows_are_kept(spark):
 def test_without_labels_everything_is_kept(spark):
     model = train_toxicity(small_table(spark, [], "text string, rude int, toxic int"))
     scores = score_toxicity(documents(spark, ODD_ROWS), model)
-    assert set(rows_of(scores, "kept", "p_rude", "p_toxic")) == {(True, 0.5, 0.5)}
+    assert set(rows_of(scores, "flagged", "p_rude", "p_toxic")) == {(False, 0.5, 0.5)}
 
 
 def test_held_out_documents_are_classified_well(spark, large_source):
     docs, labels = (read_corpus(spark, large_source, name) for name in ("documents", "labels"))
     model = train_toxicity(label_categories(sample_labelled(docs, labels.where("doc_id % 4 > 0"))))
     held_out = score_toxicity(docs.where("doc_id % 4 = 0"), model).join(labels, "doc_id")
-    kept = dict(held_out.groupBy("toxic").agg(F.avg(F.col("kept").cast("int"))).collect())
-    assert kept[1] < 0.05 and kept[0] > 0.995
+    # Garbled documents keep a toxic label even where the garbling removed every abusive word.
+    judged = held_out.where("toxic = 0 OR quality = 1")
+    flagged = dict(judged.groupBy("toxic").agg(F.avg(F.col("flagged").cast("int"))).collect())
+    assert flagged[1] > 0.98 and flagged[0] < 0.005
 
 
 def test_report_agrees_with_the_labels(spark, sample_source):
     labels = read_corpus(spark, sample_source, "labels")
     report = document_toxicity(spark, sample_source).join(labels, "doc_id", "left")
-    verdicts = rows_of(report, "toxic", "kept")
+    verdicts = rows_of(report, "toxic", "flagged")
     assert len(verdicts) == read_corpus(spark, sample_source, "documents").count()
-    agreement = [kept != toxic for toxic, kept in verdicts if toxic is not None]
+    agreement = [flagged == toxic for toxic, flagged in verdicts if toxic is not None]
     assert np.mean(agreement) == pytest.approx(1, abs=0.03)
