@@ -20,7 +20,7 @@ from typing import NamedTuple
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from gridpanel.llm.arrays import offsets_of, ranges, row_sums, run_offsets
+from gridpanel.llm.arrays import offsets_of, ranges, row_sums
 
 # Logits are held within this distance of 0, which keeps their exponentials finite.
 _LOGIT_LIMIT = 30.0

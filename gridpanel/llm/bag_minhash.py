@@ -99,7 +99,7 @@ def _octaves(bags: Bags, entries: np.ndarray) -> _Processes:
 
 
 def _halves(whole: _Processes) -> _Processes:
-    """Split ranges. One half, at random, has the pending point, and the other waits on from there."""
+    """Split ranges. One half, at random, has the pending point, and the other waits on."""
     rate, in_upper = whole.rate // 2, (whole.state & 1).view(np.int64)
     holder, other = mix(whole.state + 1), mix(whole.state + 2)
     halves = (

@@ -85,11 +85,11 @@ def learnt_text(text: Column, loss_spans: Column) -> Column:
 def digest_conversations(formatted: DataFrame) -> DataFrame:
     """Counts and SHA-256 digests of every path, read back from its text and mask alone.
 
-    ``turns_sha256`` covers role, line feed, text and line feed of each turn. A digest is sequential,
-    so this check, unlike the formatting, needs a whole conversation in one task.
+    ``turns_sha256`` covers role, line feed, text and line feed of each turn. A digest is
+    sequential, so this check, unlike the formatting, needs a whole conversation in one task.
     """
     turns = F.col("turns")
-    listed = F.transform(turns, lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
+    listed = F.transform(turns, lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
     part = F.struct(
         "part",
         F.array_join(listed, "").alias("listing"),

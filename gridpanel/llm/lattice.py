@@ -32,7 +32,7 @@ _BORDER = (1 << 21) - 1
 
 
 def _log_probabilities(scores: np.ndarray) -> np.ndarray:
-    """A unigram model's scores as they are. A BPE model's only rank the pieces: apply Zipf's law."""
+    """A unigram model's scores as they are. A BPE model's are ranks, for Zipf's law."""
     if (scores != scores.round()).any():
         return scores
     weights = 1 / (1 + np.argsort(np.argsort(-scores, kind="stable")))
@@ -76,7 +76,8 @@ class PieceModel:
                 state = branches.setdefault(state << 21 | ord(character), len(branches) + 1)
             ends.append(state)
         self._branches = pd.Index(list(branches))
-        self._piece_at = np.full(len(branches) + 1, self.no_piece, np.min_scalar_type(self.no_piece))
+        id_type = np.min_scalar_type(self.no_piece)
+        self._piece_at = np.full(len(branches) + 1, self.no_piece, id_type)
         self._piece_at[ends] = list(self.pieces)
 
     def normalize(self, text: str) -> str:

@@ -41,7 +41,7 @@ def build_index(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFrame:
 
 
 def _query_blocks(index: DataFrame, queries: DataFrame, block_bytes: int) -> DataFrame:
-    """The queries indexed as shards of their own, with the ``corpus_frequencies`` of their terms."""
+    """The queries indexed as shards, with the ``corpus_frequencies`` of their terms."""
     texts = materialize(keep_greatest(texts_of(queries), ["doc_id"], ["text"]))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     blocks = build_index(texts.repartition(ceil(size / block_bytes)), block_bytes)
@@ -86,7 +86,7 @@ def search(
     per_shard = index.select(F.explode("lengths").alias("length"))
     documents, mean_length = per_shard.agg(F.count("*"), F.avg("length")).first()
     bm25 = Bm25(documents, mean_length or 1.0, k1, b)
-    query_files = [unquote(path) for path in _query_blocks(index, queries, block_bytes).inputFiles()]
+    query_files = list(map(unquote, _query_blocks(index, queries, block_bytes).inputFiles()))
 
     def blocks() -> Batches:
         for system, name in map(locate, query_files):

@@ -29,7 +29,7 @@ _IDS_PER_BATCH = 1 << 20
 
 
 def _spaced_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The distinct words with the spaces before them, their uses, and the offsets of each text's."""
+    """The distinct words with the spaces before them, their uses, and each text's offset."""
     content, offsets = unpack(texts)
     is_space = content == ord(" ")
     is_cut = np.zeros(len(content) + 1, bool)

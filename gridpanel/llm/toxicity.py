@@ -149,7 +149,7 @@ def _select_features(examples: DataFrame, n_categories: int, limit: int) -> np.n
         rows, hashes, _ = count_in_rows(hashes[np.argsort(rows, kind="stable")], offsets)
         features, feature, holders = np.unique(hashes, return_inverse=True, return_counts=True)
         labels = from_lists(batch["labels"])[0].reshape(len(batch), -1) == 1
-        positives = [np.bincount(feature[label[rows]], minlength=len(features)) for label in labels.T]
+        positives = [np.bincount(feature[has[rows]], minlength=len(features)) for has in labels.T]
         return pa.record_batch([features, holders, *positives], ["feature", "holders", *names])
 
     schema = ", ".join(f"{name} bigint" for name in ("feature", "holders", *names))
@@ -188,11 +188,11 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Fit a chain on a bounded sample: ``text``, and one label column per category, in order.
 
-    Labels are booleans or 0 and 1. A row with a null label is left out of that link's fit. Copies of
-    a text count once. Without any row, every probability is one half.
+    Labels are booleans or 0 and 1. A row with a null label is left out of that link's fit.
+    Copies of a text count once. Without any row, every probability is one half.
     """
     categories = [name for name in labelled.columns if name != "text"]
-    labels = F.array(*(F.coalesce(F.col(name).cast("double"), F.lit(np.nan)) for name in categories))
+    labels = F.array(*(F.nvl(F.col(name).cast("double"), F.lit(np.nan)) for name in categories))
     examples = labelled.select(whole_text().alias("text"), labels.alias("labels"))
     examples = _distinct_examples(examples)
     features = _select_features(examples, len(categories), max_features)

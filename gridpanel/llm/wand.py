@@ -93,7 +93,7 @@ class Shard:
         )
 
     def entries(self, lists: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For all entries of some lists: which of those lists each is in, and where it is stored."""
+        """For all entries of some lists: which of them each is in, and where it is stored."""
         sizes = self.frequencies[lists]
         return owners_of(sizes), ranges(offsets_of(self.frequencies)[lists], sizes)
 

@@ -168,9 +168,9 @@ class _Drafts(source.WriterCommitMessage):
 class WarcWriter(source.DataSourceArrowWriter):
     """Adds ``.warc.gz`` files to the folder ``path``, with every record compressed on its own.
 
-    A row has a ``block``, any of `FIELD_COLUMNS`, and perhaps a map of more ``headers``. Tasks write
-    hidden drafts, and only those of accepted attempts are given their name in the end. Further
-    options are ``fileBytes`` and ``compressionLevel``.
+    A row has a ``block``, any of `FIELD_COLUMNS`, and perhaps a map of more ``headers``. Tasks
+    write hidden drafts, and only those of accepted attempts are given their name in the end.
+    Further options are ``fileBytes`` and ``compressionLevel``.
     """
 
     def __init__(self, options: Mapping[str, str]):
@@ -226,7 +226,7 @@ class WarcSource(source.DataSource):
 
 
 def register(spark: SparkSession) -> None:
-    """Make the format known to a session, and allow it the pushdown without which it cannot read."""
+    """Make the format known to a session, and turn on the pushdown that it needs."""
     supply_executors(spark)
     spark.conf.set(PUSHDOWN_SETTING, "true")
     spark.dataSource.register(WarcSource)

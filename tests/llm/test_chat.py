@@ -50,8 +50,9 @@ def test_the_best_branch_is_formatted_and_broken_trees_do_no_harm(spark):
         (2, 4, 77, None, None, float("nan")),
     ]
     formatted = format_paths(best_paths(small_table(spark, rows, MESSAGES)))
+    greeting = "### user: Hi</turn>\n### assistant: Héllo 😀</turn>\n"
     assert rows_of(formatted, "conv_id", "path_score", "text", "loss_spans") == [
-        (1, 2, "### user: Hi</turn>\n### assistant: Héllo 😀</turn>\n", [{"start": 35, "length": 7}]),
+        (1, 2, greeting, [{"start": 35, "length": 7}]),
         (2, 0, "### : </turn>\n", []),
     ]
 

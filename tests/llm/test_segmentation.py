@@ -63,7 +63,8 @@ def test_the_n_best_are_distinct_the_best_and_decode_to_the_text(texts, n_best):
 @settings(deadline=None)
 def test_decoding_agrees_with_the_library(text):
     ids = library().encode(text, add_bos=True, add_eos=True)
-    assert model().decode(np.array(ids), np.array([0, len(ids)]))[0].as_py() == library().decode(ids)
+    [decoded] = model().decode(np.array(ids), np.array([0, len(ids)])).to_pylist()
+    assert decoded == library().decode(ids)
 
 
 def test_odd_rows_make_the_round_trip(spark):

@@ -49,15 +49,17 @@ def test_the_chain_learns_a_category_that_no_linear_model_can():
 
 def test_a_link_that_only_memorises_is_not_trusted_by_the_next():
     noise = (np.arange(300) // 3 % 2).astype(float)
-    links = fit_chain(sparse(np.eye(300)), np.column_stack([noise, noise]), np.arange(300) % 3, 0.01)
-    assert (predict_chain(sparse(np.eye(300)), links)[:, 0].round() == noise).all()
+    own_feature = sparse(np.eye(300))
+    links = fit_chain(own_feature, np.column_stack([noise, noise]), np.arange(300) % 3, 0.01)
+    assert (predict_chain(own_feature, links)[:, 0].round() == noise).all()
     assert abs(links[1][-1]) < 0.1
 
 
 def test_the_sample_is_bounded_and_ignores_unusable_labels(spark):
     docs = documents(spark, [*ODD_ROWS, *((n, "text") for n in range(100, 130))])
     rows = [(9, 0), (9, 1), (4, None), (None, 1), *((n, 0) for n in range(100, 130))]
-    sample = sample_labelled(docs, small_table(spark, rows, "doc_id bigint, toxic int"), per_class=5)
+    labels = small_table(spark, rows, "doc_id bigint, toxic int")
+    sample = sample_labelled(docs, labels, per_class=5)
     assert [toxic for toxic, _ in rows_of(sample, "toxic", "doc_id")] == [False] * 5 + [True]
 
 

@@ -75,14 +75,15 @@ def test_pushed_conditions_select_what_spark_would(spark, crawl):
 
 def test_unwanted_files_are_not_planned_and_unwanted_blocks_not_decoded(crawl, monkeypatch):
     decoded = []
-    monkeypatch.setattr(warc_source, "decode_block", lambda _, block: (decoded.append(block), block))
+    monkeypatch.setattr(warc_source, "decode_block", lambda _, block: (decoded.append(block), b""))
     reader = WarcReader({"path": crawl, "partitionBytes": "1"})
     assert len(reader.partitions()) == 2
     assert len(WarcReader({"path": crawl}).partitions()) == 1
 
     on_payload = source.EqualTo(("http_status",), 200)
-    pushed = [source.StringEndsWith(("file",), ".warc"), source.EqualTo(("record_type",), "warcinfo")]
-    assert reader.pushFilters([*pushed, on_payload]) == [on_payload]
+    on_file = source.StringEndsWith(("file",), ".warc")
+    on_header = source.EqualTo(("record_type",), "warcinfo")
+    assert reader.pushFilters([on_file, on_header, on_payload]) == [on_payload]
     (partition,) = reader.partitions()
     assert sum(map(len, reader.read(partition))) == 1
     assert decoded == [b"info"]
@@ -114,7 +115,8 @@ def test_equal_payloads_are_stored_once_and_found_again(spark, tmp_path):
     def listed(row: tuple) -> tuple:
         payload = (row[2] or "").encode()
         digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
-        return row[0], len(payload), digest, "revisit" if expected[row] else "response", expected[row]
+        kind = "revisit" if expected[row] else "response"
+        return row[0], len(payload), digest, kind, expected[row]
 
     assert rows_of(list_archived_pages(spark, str(tmp_path))) == in_order(map(listed, rows))
     archives = [gzip.decompress(file.read_bytes()) for file in tmp_path.iterdir()]

@@ -14,7 +14,8 @@ from gridpanel.llm.tasks import slices
 from tests.llm.support import ODD_ROWS, library_ids
 
 FRAGMENTS = [*" \n\t\r\x0b\x1c\u0085  　.,'!1éßя漢😀×", "the", "s", "ll", "<|endoftext|>"]
-TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=12)).map("".join), min_size=1)
+TEXT = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=12)).map("".join)
+TEXTS = st.lists(TEXT, min_size=1)
 
 
 def rows(values, offsets) -> list[list]:
