@@ -120,7 +120,7 @@ def owner_capacity_shares(spark: SparkSession, source: str) -> DataFrame:
 
 
 def offer_supply_curve(spark: SparkSession, source: str) -> DataFrame:
-    """Each market's hourly supply curve: the MW offered up to every price, and wind's part of it."""
+    """Each market's hourly supply curve: the MW offered up to every price, and wind's part."""
     return bidding.supply_curves(read_raw(spark, source, "da_offers"))
 
 

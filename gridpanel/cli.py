@@ -67,9 +67,9 @@ def run_report(spark: SparkSession, source: str, output: str, name: str, **optio
 
 
 def list_superseded(spark: SparkSession, table: str, output: str) -> DataFrame:
-    """Store as ``<output>/superseded`` the folders that a kept table's latest version does not use."""
-    folders = [(folder,) for folder in superseded_folders(spark, table)]
-    return save_table(small_table(spark, folders, "folder string").coalesce(1), output, "superseded")
+    """Store as ``<output>/superseded`` the folders that a kept table no longer uses."""
+    folders = small_table(spark, zip(superseded_folders(spark, table)), "folder string")
+    return save_table(folders.coalesce(1), output, "superseded")
 
 
 def run_stream(

@@ -133,6 +133,6 @@ def store_feed(name: str, raw: RawTables, output: str, period: Period = ALL_TIME
 def publish_feed(
     spark: SparkSession, name: str, source: str, output: str, period: Period = ALL_TIME
 ) -> DataFrame:
-    """`store_feed` from the raw tables in a folder, of whose daily reports only a period's count."""
+    """`store_feed` from a folder of raw tables. Only the period's daily reports count."""
     raw = {table: read_raw(spark, source, table, period) for table in FEEDS[name].sources}
     return store_feed(name, raw, output, period)

@@ -130,7 +130,8 @@ def _feeds_on(days: DataFrame, raw: RawTables, stored_offers: VersionedTable) ->
         return raw[table].join(markets, "iso", "left_semi")
 
     def of_days(reports: DataFrame) -> DataFrame:
-        return span.select(reports, "report_date").join(report_days, report_days.columns, "left_semi")
+        in_span = span.select(reports, "report_date")
+        return in_span.join(report_days, ["iso", "report_date"], "left_semi")
 
     months = stored_offers.read(stored_offers.partitions_of(_at_midnight(days)))
     archive = of_markets("fuel_archive").where(strip("market_date").between(*map(str, span)))

@@ -10,7 +10,7 @@ _LABEL_STEPS = 2**24
 
 
 class Branch(NamedTuple):
-    """Nodes, the root first. A leaf has the ``feature`` -1. ``gain`` is the error a split removes."""
+    """Nodes, the root first. A leaf has the ``feature`` -1. ``gain`` is the error removed."""
 
     feature: np.ndarray
     threshold: np.ndarray

@@ -1,12 +1,13 @@
 """A random forest of the wind offer price, whose trees have no limit of depth.
 
-Spark ML grows the *crown* of every tree, in a pass over all rows for each level, while its nodes are
-too large for one task. The rows of each of its leaves then meet in a task, which grows that
+Spark ML grows the *crown* of every tree, in a pass over all rows for each level, while its nodes
+are too large for one task. The rows of each of its leaves then meet in a task, which grows that
 *branch* to the end (as in PLANET: Panda et al., 2009). A full tree has more nodes than the data has
 rows, so the branches stay a stored table, and rows go to them to be predicted.
 """
 
 import math
+import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -69,7 +70,7 @@ def _by_branch(crowns: RandomForestRegressionModel, points: DataFrame) -> DataFr
 
 @dataclass(frozen=True)
 class Forest:
-    """The crowns of a trained forest, the table of their branches, and the names of its features."""
+    """The crowns of a trained forest, the table of their branches, and its features' names."""
 
     crowns: RandomForestRegressionModel
     branches: DataFrame
@@ -119,8 +120,8 @@ class Forest:
 
 def _leaf_depths(crowns: RandomForestRegressionModel) -> list[list[int]]:
     """The depth of every leaf of every crown, which Spark shows only as the indent of its line."""
-    outlines = (crown.toDebugString.splitlines() for crown in crowns.trees)
-    return [[line.index("Predict") - 2 for line in lines if "Predict" in line] for lines in outlines]
+    outlines = (crown.toDebugString for crown in crowns.trees)
+    return [list(map(len, re.findall("  ( *)Predict", outline))) for outline in outlines]
 
 
 def _grow_branches(

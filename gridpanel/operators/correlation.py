@@ -18,6 +18,7 @@ NEGLIGIBLE = 1e-9
 _FIGURES = ("mean", "squares", "low", "high")
 _SIDES = [f"{figure}_{side}" for side in "ab" for figure in _FIGURES]
 _MOMENTS_SCHEMA = f"a bigint, b bigint, n bigint, products double, {doubles(_SIDES)}"
+_PAIRS_SCHEMA = "a bigint, b bigint, column_a string, column_b string"
 
 
 def _pair_moments(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -38,8 +39,9 @@ def _pair_moments(batch: pa.RecordBatch) -> pa.RecordBatch:
         means = np.nansum(shared, axis=1) / np.maximum(counts, 1)
         centred = np.nan_to_num(shared - means[:, None])
         products[:, columns] = centred @ centred[columns].T
-        found = (means, (centred**2).sum(axis=1), np.fmin.reduce(shared, 1), np.fmax.reduce(shared, 1))
-        for matrix, figure in zip((n, *figures), (counts, *found)):
+        extremes = np.fmin.reduce(shared, axis=1), np.fmax.reduce(shared, axis=1)
+        found = (counts, means, (centred**2).sum(axis=1), *extremes)
+        for matrix, figure in zip((n, *figures), found):
             matrix[:, columns] = figure[:, None]
 
     a, b = np.nonzero(np.triu(n, 1))
@@ -74,7 +76,7 @@ def correlate_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         .agg(F.sum(n).alias("n"), F.try_divide(products, norm("a") * norm("b")).alias("r"))
     )
     listed = [(a, b, names[a], names[b]) for a, b in combinations(range(len(names)), 2)]
-    pairs = small_table(rows.sparkSession, listed, "a long, b long, column_a string, column_b string")
+    pairs = small_table(rows.sparkSession, listed, _PAIRS_SCHEMA)
     r = F.col("r")
     correlation = F.when(F.abs(r) < NEGLIGIBLE, 0.0).when(F.abs(r) > 1, F.signum(r)).otherwise(r)
     return pairs.join(pooled, ["a", "b"], "left").select(

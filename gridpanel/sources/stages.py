@@ -14,7 +14,7 @@ STAGE_RENAMES = {"type": "node_type", "technology": "unit_type"}
 
 
 def _moment(name: str) -> Column:
-    """A date or time in either spelling. Other text is an error, as its row would silently vanish."""
+    """A date or time in either spelling. Other text is an error, lest its row vanish."""
     text = F.col(name)
     refusal = F.when(text != "", F.raise_error(F.concat(F.lit(f"unreadable {name}: "), text)))
     midnight = parse_us_date(text).cast("timestamp_ntz")

@@ -55,7 +55,8 @@ def superseded_folders(spark: SparkSession, folder: str) -> list[str]:
     if not version:
         return []
     commit = json.loads(files.read_text(spark, _commit_path(folder, version - 1)))
-    writes = [name for name in files.list_names(spark, f"{folder}/data") if name < f"{version:010d}"]
+    next_write = f"{version:010d}"
+    writes = [name for name in files.list_names(spark, f"{folder}/data") if name < next_write]
     found = {path for write in writes for path in _locations(spark, folder, write).values()}
     return [f"{folder}/{path}" for path in sorted(found.difference(commit["partitions"].values()))]
 

@@ -53,9 +53,9 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and return a scan of them.
 
-    The copy lasts until the enclosing `scratch_scope` ends, or else the application. Unlike a cache,
-    it outlives any executor and gives every reader the very same values, down to the last bit of a
-    floating-point sum. Ranking by value relies on that.
+    The copy lasts until the enclosing `scratch_scope` ends, or else the application. Unlike a
+    cache, it outlives any executor and gives every reader the very same values, down to the last
+    bit of a floating-point sum. Ranking by value relies on that.
     """
     spark = rows.sparkSession
     folder = _scope_folder.get() or files.make_temporary_folder(

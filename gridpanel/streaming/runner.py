@@ -30,7 +30,8 @@ def start_stream(
     """
     spark = rows.sparkSession
     checkpoint, record = f"{output}/checkpoints/{name}", f"{output}/streams/{name}.id"
-    if files.exists(spark, record) and files.read_text(spark, record) != _query_id(spark, checkpoint):
+    recorded = files.exists(spark, record) and files.read_text(spark, record)
+    if recorded and recorded != _query_id(spark, checkpoint):
         raise ValueError(
             f"{output} was filled from another checkpoint than {checkpoint}; "
             "restore that one, or choose a new folder"

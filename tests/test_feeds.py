@@ -221,7 +221,8 @@ def test_skipped_offers_prices_quotes_and_archive_rows_are_counted(spark):
     assert skipped("lmp", node_prices, hubs) == [("20160609_rt_lmp_final.csv", "missing_value", 2)]
     quotes = raw(spark, "gas_quotes", {}, {"quote_date": "Date"}, {"quote_date": "6/9/2016"})
     assert skipped("gas", quotes) == [("gas price sheet", "bad_date", 2)]
-    archive = raw(spark, "fuel_archive", {}, {}, {"market_date": "?"}, {"market_date": "2015-06-09"})
+    days = (None, None, "?", "2015-06-09")
+    archive = raw(spark, "fuel_archive", *({"market_date": day} for day in days))
     assert skipped("mix", raw(spark, "report_files"), archive) == [
         ("Historical_Gen_Fuel_Mix_2015.xls", "bad_date", 3),
         ("Historical_Gen_Fuel_Mix_2015.xls", "bad_hour", 1),

@@ -35,7 +35,8 @@ def test_offer_batches_add_up_in_any_order_and_a_replay_changes_nothing(
 
 def test_one_late_offer_leaves_the_files_of_other_markets_alone(spark, tmp_path):
     offer = {"unit_type": 61, "begin_time": "6/9/2016 7:00", "price1": 5, "mw1": 1}
-    offers, late = [{**offer, "iso": f"M{n}"} for n in range(40)], {**offer, "iso": "M7", "price1": 9}
+    offers = [{**offer, "iso": f"M{n}"} for n in range(40)]
+    late = {**offer, "iso": "M7", "price1": 9}
     upsert_offers(str(tmp_path), "all markets", raw(spark, "da_offers", *offers))
     before = set(stored_offers(spark, str(tmp_path)).inputFiles())
 

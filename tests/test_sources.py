@@ -96,7 +96,8 @@ def test_good_offers_load_past_bad_files_and_rows_which_are_reported(spark, land
 
     run_ingest(spark, landed, source, hubs=["H"])
     audit = rows_of(ingest_audit(spark, source).where("feed = 'offers'"), "file_name", "status")
-    assert [status for _, status in audit] == ["ok", "malformed", "ok", "ok", "malformed", "missing"]
+    statuses = [status for _, status in audit]
+    assert statuses == ["ok", "malformed", "ok", "ok", "malformed", "missing"]
 
 
 def test_owners_deliveries_and_arrival_times_are_kept(spark, tmp_path):

@@ -95,7 +95,7 @@ def test_shuffle_split(of_panel):
     order = sorted(range(5), key=lambda hour: draw_of("A", hour))
     splits = ["test", "test", "train", "train", "train"]
     assert of_panel("shuffle_split", [{}] * 5 + [{"timestamp": at(0)}]) == sorted(
-        ("A", at(hour), draw_of("A", hour), place, splits[place]) for place, hour in enumerate(order)
+        ("A", at(hour), draw_of("A", hour), n, splits[n]) for n, hour in enumerate(order)
     )
 
 
