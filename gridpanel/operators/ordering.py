@@ -87,7 +87,9 @@ def number_rows(
         F.count("*").alias("copies"), F.min("position").alias("first")
     )
     shift = copies_before(Window.partitionBy(*keys).orderBy("slice")) - first
-    placed = numbered.join(sizes.select(*keys, "slice", shift.alias("shift")), [*keys, "slice"])
+    shifts = sizes.select(*keys, "slice", shift.alias("shift"))
+    # Stored, the shifts have a known size, so Spark shuffles the rows again only if they are many.
+    placed = numbered.join(materialize(shifts), [*keys, "slice"])
     return placed.select(*rows.columns, (F.col("position") + F.col("shift")).alias("position"))
 
 
