@@ -90,15 +90,32 @@ def line_fault(line: Column, rules: QualityRules) -> Column:
     )
 
 
-def _sorted_windows(words: Column) -> Column:
-    """Every window of words with its place, sorted so that equal windows are neighbours."""
+def _window(words: Column, place: Column) -> Column:
+    return F.concat_ws(" ", words[place], *(words[place + n] for n in range(1, REPEAT_WINDOW)))
 
-    def window(place: Column) -> Column:
-        members = (words[place + step] for step in range(REPEAT_WINDOW))
-        return F.struct(F.concat_ws(" ", *members).alias("words"), place.alias("place"))
+
+def _sorted_marks(words: Column) -> Column:
+    """One number per window, with its hash above its place. Numbers sort far faster than text."""
+
+    def mark(place: Column) -> Column:
+        return F.shiftleft(F.crc32(_window(words, place)), 32) + place
 
     places = F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW)
-    return F.when(F.size(words) >= REPEAT_WINDOW, F.sort_array(F.transform(places, window)))
+    return F.when(F.size(words) >= REPEAT_WINDOW, F.sort_array(F.transform(places, mark)))
+
+
+def _suspect_windows(words: Column, marks: Column) -> Column:
+    """The windows that share their hash, spelled out and sorted so that equal ones are neighbours."""
+
+    def shares_hash(mark: Column, at: Column) -> Column:
+        before, after = (mark.bitwiseXOR(F.get(marks, at + step)) for step in (-1, 1))
+        return (F.shiftright(before, 32) == 0) | (F.shiftright(after, 32) == 0)
+
+    def spell(mark: Column) -> Column:
+        place = mark.bitwiseAND(2**32 - 1).cast("int")
+        return F.struct(_window(words, place).alias("words"), place.alias("place"))
+
+    return F.sort_array(F.transform(F.filter(marks, shares_hash), spell))
 
 
 def _repeated_places(windows: Column) -> Column:
@@ -127,10 +144,11 @@ def _judge(docs: DataFrame, rules: QualityRules) -> DataFrame:
     )
     rows = with_columns_once(
         rows,
-        windows=_sorted_windows(words),
+        marks=_sorted_marks(words),
         worded=F.filter(lines, lambda line: line.rlike(WORD)),
         faults=F.transform(lines, lambda line: line_fault(line, rules)),
     )
+    rows = with_columns_once(rows, windows=_suspect_windows(words, F.col("marks")))
     rows = with_columns_once(rows, repeated=_repeated_places(F.col("windows")))
 
     def lines_with(wanted: str) -> Column:

@@ -32,7 +32,8 @@ def measures_by_hand(text: str) -> tuple:
 
 def test_measures_match_a_count_by_hand(spark):
     texts = ["a a a", "a a a a", "a b c x a b c", "a b\na b\n \n \nA b\na b\r", "<#> 5% " * 40_000]
-    rows = [*ODD_ROWS, *enumerate(texts, 20)]
+    same_crc32 = "a b plumless a b buckeroo"
+    rows = [*ODD_ROWS, *enumerate([*texts, same_crc32], 20)]
     expected = in_order((doc_id, *measures_by_hand(text or "")) for doc_id, text in rows)
     assert rows_of(assess_quality(documents(spark, rows)), "doc_id", *MEASURES) == expected
 
@@ -54,7 +55,8 @@ def test_each_line_gets_its_first_fault(spark):
         "  ": None,
     }
     lines = small_table(spark, [(line,) for line in expected], "line string")
-    assert dict(lines.select("line", line_fault(F.col("line"), QualityRules())).collect()) == expected
+    faults = lines.select("line", line_fault(F.col("line"), QualityRules()))
+    assert dict(faults.collect()) == expected
 
 
 def test_a_document_may_lose_exactly_its_allowance(spark):
@@ -84,6 +86,7 @@ def test_cleaning_needs_no_python_and_no_shuffle(spark, sample_source):
 def test_report_matches_its_sql_and_the_labels(spark, sample_source):
     report = document_quality(spark, sample_source)
     assert_same_rows(report, run_corpus_sql(sample_source, find_definitions()["document_quality"]))
-    judged = report.where("n_words >= 50").join(read_corpus(spark, sample_source, "labels"), "doc_id")
+    labels = read_corpus(spark, sample_source, "labels")
+    judged = report.where("n_words >= 50").join(labels, "doc_id")
     kept = dict(judged.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
     assert kept[1] > 0.98 and kept[0] < 0.05
