@@ -75,7 +75,7 @@ def piece_segmentations(spark: SparkSession, source: str) -> DataFrame:
 
 
 def document_toxicity(spark: SparkSession, source: str) -> DataFrame:
-    """Every document's probability of each kind of toxicity, and whether it is kept."""
+    """Every document's probability of each kind of toxicity, and whether it is flagged."""
     docs = read_corpus(spark, source, "documents")
     return score_toxicity(docs, corpus_toxicity_model(spark, source))
 
