@@ -50,8 +50,8 @@ MAX_FEATURES = 4096
 PREFIX_BYTES = (4, 5, 6, 7, 8)
 _SHINGLE_WORDS = 5
 
-# A feature must be this many times as common within a category as outside, and its likelihood-ratio
-# statistic must reach what one feature in 10,000 would by chance.
+# A feature must be this many times as common in a category as in clean texts, and its
+# likelihood-ratio statistic must reach what one feature in 10,000 would by chance.
 _MIN_LIFT = 4
 _MIN_EVIDENCE = 15.1
 
@@ -127,41 +127,51 @@ def label_categories(
     return sample.select("text", *(label.alias(name) for name, label in labels.items()))
 
 
-def _evidence(both: Column, holders: Column, positives: int, total: int) -> Column:
-    """The G statistic of a feature and a category, or 0 unless the feature points to it."""
+def _evidence(in_category: Column, category_size: int, in_clean: Column, clean_size: int) -> Column:
+    """The G statistic of a feature's holders in a category and among the texts of none.
+
+    It is 0 unless the feature points to the category. Comparing with the other categories instead
+    would pick the everyday words of any language in which this one happens to be common.
+    """
 
     def term(count: Column | int) -> Column:
         return F.coalesce(count * F.log(F.nullif(F.lit(count), F.lit(0))), F.lit(0.0))
 
-    cells = (both, holders - both, positives - both, total - holders - positives + both, total)
-    margins = (holders, total - holders, positives, total - positives)
+    holders, total = in_category + in_clean, category_size + clean_size
+    cells = (in_category, in_clean, category_size - in_category, clean_size - in_clean, total)
+    margins = (holders, total - holders, category_size, clean_size)
     statistic = 2 * (sum(map(term, cells)) - sum(map(term, margins)))
-    points_to_it = both * (total - positives) > _MIN_LIFT * (holders - both) * positives
+    points_to_it = in_category * clean_size > _MIN_LIFT * in_clean * category_size
     return F.when(points_to_it, statistic).otherwise(0)
 
 
 def _select_features(examples: DataFrame, n_categories: int, limit: int) -> np.ndarray:
-    names = [f"positive{number}" for number in range(n_categories)]
+    """The sorted hashes of the features with the most evidence for any category."""
+    members = {f"category{n}": F.col("labels")[n] == 1 for n in range(n_categories)}
+    members["clean"] = ~F.array_contains("labels", 1.0)
 
     def count(batch: pa.RecordBatch) -> pa.RecordBatch:
         rows, hashes = map(np.concatenate, zip(*_occurrences(split_terms(batch["text"]))))
         offsets = offsets_of(np.bincount(rows, minlength=len(batch)))
         rows, hashes, _ = count_in_rows(hashes[np.argsort(rows, kind="stable")], offsets)
-        features, feature, holders = np.unique(hashes, return_inverse=True, return_counts=True)
-        labels = from_lists(batch["labels"])[0].reshape(len(batch), -1) == 1
-        positives = [np.bincount(feature[has[rows]], minlength=len(features)) for has in labels.T]
-        return pa.record_batch([features, holders, *positives], ["feature", "holders", *names])
-
-    schema = ", ".join(f"{name} bigint" for name in ("feature", "holders", *names))
-    counts = map_slices(examples, count, schema, max_bytes=SLICE_BYTES // 2).groupBy("feature")
-    total, *positives = examples.agg(
-        F.count("*"), *(F.count_if(F.col("labels")[n] == 1) for n in range(n_categories))
-    ).first()
+        features, feature = np.unique(hashes, return_inverse=True)
+        holders = {
+            name: np.bincount(feature[batch[name].to_numpy(False)[rows]], minlength=len(features))
+            for name in batch.column_names[1:]
+        }
+        return pa.record_batch({"feature": features, **holders})
+
+    grouped = examples.select("text", *(member.alias(name) for name, member in members.items()))
+    *sizes, clean_size = grouped.agg(*map(F.count_if, members)).first()
     evidence = [
-        _evidence(F.sum(name), F.sum("holders"), n, total) for name, n in zip(names, positives)
+        _evidence(F.sum(name), size, F.sum("clean"), clean_size)
+        for name, size in zip(members, sizes)
     ]
+    schema = ", ".join(f"{name} bigint" for name in ("feature", *members))
     chosen = (
-        counts.agg(F.greatest(*evidence, F.lit(0)).alias("evidence"))
+        map_slices(grouped, count, schema, max_bytes=SLICE_BYTES // 2)
+        .groupBy("feature")
+        .agg(F.greatest(*evidence, F.lit(0)).alias("evidence"))
         .where(F.col("evidence") >= _MIN_EVIDENCE)
         .orderBy(F.desc("evidence"), "feature")
         .limit(limit)
