@@ -146,7 +146,7 @@ def pack_pieces(
 
     # Sorting by a hash gives every pool the same mix of lengths, and the same rows on a retry.
     identity = ("doc_id", "piece", "length")
-    mixed = pieces.hint("rebalance", *identity).sortWithinPartitions(F.xxhash64(*identity))
+    mixed = pieces.repartition(*identity).sortWithinPartitions(F.xxhash64(*identity))
     return map_batches(mixed, place, placed.schema)
 
 
