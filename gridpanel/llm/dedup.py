@@ -20,7 +20,13 @@ from pyspark.sql import functions as F
 from gridpanel.llm.arrays import as_lists, from_lists, offsets_of, pack
 from gridpanel.llm.bag_minhash import Bags, band_keys, signatures, similarities
 from gridpanel.llm.corpus import texts_of, whole_text
-from gridpanel.llm.groups import broadcast_if_few, connected_components, look_up, with_group_totals
+from gridpanel.llm.groups import (
+    broadcast_if_few,
+    connected_components,
+    group_totals,
+    look_up,
+    salted_join,
+)
 from gridpanel.llm.tasks import map_slices
 from gridpanel.storage.workspace import materialize
 
@@ -65,17 +71,17 @@ def _sign(texts: DataFrame, likeness: Likeness) -> DataFrame:
 
     schema = "doc_id bigint, key binary, digest binary, buckets array<bigint>"
     signed = map_slices(texts, sign, schema).withColumn("row", F.monotonically_increasing_id())
-    folded = with_group_totals(materialize(signed), "digest", "row", bag=(F.min, "row"))
-    return materialize(folded.drop("digest"))
+    signed = materialize(signed)
+    repeated = group_totals(signed, "digest", "copies > 1", bag=F.min("row"), copies=F.count("*"))
+    folded = look_up(signed, repeated, "digest", "row", "left")
+    return materialize(folded.selectExpr("doc_id", "key", "buckets", "row", "nvl(bag, row) AS bag"))
 
 
 def _candidates(distinct: DataFrame) -> DataFrame:
     """Every bag with the ``pivot`` of each bucket that it shares."""
     members = distinct.select("bag", F.explode("buckets").alias("bucket"))
-    shared = F.col("pivot") < F.col("last")
-    led = with_group_totals(
-        members, "bucket", "bag", shared, pivot=(F.min, "bag"), last=(F.max, "bag")
-    )
+    shared = group_totals(members, "bucket", "bags > 1", pivot=F.min("bag"), bags=F.count("*"))
+    led = look_up(members, shared.drop("bags"), "bucket", "bag")
     return materialize(led.where("bag != pivot").select("pivot", "bag").distinct())
 
 
@@ -94,7 +100,7 @@ def _spell_out(texts: DataFrame, wanted: DataFrame, likeness: Likeness) -> DataF
 def _compare_with_pivots(candidates: DataFrame, bags: DataFrame, likeness: Likeness) -> DataFrame:
     """Each candidate with its ``size``, and whether it is ``alike`` its pivot."""
     pivots = bags.toDF("pivot", "theirs")
-    pairs = look_up(candidates, pivots, "pivot", "bag").join(bags, "bag")
+    pairs = salted_join(bags.join(broadcast_if_few(candidates), "bag"), pivots, "pivot", "bag")
     size, overlap = F.size("elements"), F.size(F.array_intersect("elements", "theirs"))
     alike = overlap / (size + F.size("theirs") - overlap) >= likeness.threshold
     return materialize(pairs.select("pivot", "bag", size.alias("size"), alike.alias("alike")))
@@ -103,20 +109,20 @@ def _compare_with_pivots(candidates: DataFrame, bags: DataFrame, likeness: Liken
 def _unsettled(members: DataFrame, likeness: Likeness) -> DataFrame:
     """The members of the pivots that have strays, with how many blocks strays and others fill."""
     load = F.greatest("size", F.lit(likeness.block_shingles // likeness.block_bags)).cast("long")
-    groups = with_group_totals(
-        members.select("pivot", "bag", "size", "alike"),
+
+    def blocks(wanted: Column) -> Column:
+        return F.greatest(F.ceil(F.sum(F.when(wanted, load)) / likeness.block_shingles), F.lit(1))
+
+    pivots = group_totals(
+        members,
         "pivot",
-        "bag",
-        having=(F.col("stray_load") > 0) & (F.col("population") > 1),
-        stray_load=(F.sum, F.when(F.col("alike"), 0).otherwise(load)),
-        alike_load=(F.sum, F.when(F.col("alike"), load).otherwise(0)),
-        population=(F.sum, F.lit(1)),
+        "has_strays",
+        has_strays=~F.every("alike") & (F.count("*") > 1),
+        stray_blocks=blocks(~F.col("alike")),
+        alike_blocks=blocks(F.col("alike")),
     )
-    blocks = {
-        f"{kind}_blocks": F.greatest(F.ceil(groups[f"{kind}_load"] / likeness.block_shingles), F.lit(1))
-        for kind in ("stray", "alike")
-    }
-    return materialize(groups.withColumns(blocks))
+    members = members.select("pivot", "bag", "size", "alike")
+    return materialize(look_up(members, pivots, "pivot", "bag"))
 
 
 def _without_loners(members: DataFrame, bags: DataFrame, likeness: Likeness) -> DataFrame:
@@ -129,7 +135,7 @@ def _without_loners(members: DataFrame, bags: DataFrame, likeness: Likeness) ->
     if crowd.isEmpty():
         return members
     unshared = (
-        bags.join(crowd, "bag", "semi")
+        bags.join(broadcast_if_few(crowd), "bag", "semi")
         .select("bag", F.explode("elements").alias("element"))
         .groupBy("element")
         .agg(F.min("bag").alias("bag"), F.count("*").alias("holders"))
@@ -166,7 +172,7 @@ def _link_strays(members: DataFrame, bags: DataFrame, likeness: Likeness) -> Dat
     block = F.when(alike, strays + F.pmod(draw, others)).otherwise(F.pmod(draw, strays))
     partners = F.sequence(F.lit(0), F.when(alike, strays).otherwise(strays + others) - 1)
     return (
-        members.join(bags, "bag")
+        bags.join(broadcast_if_few(members), "bag")
         .select("*", block.alias("block"), F.explode(F.array_remove(partners, block)).alias("other"))
         .selectExpr("pivot", "least(block, other) i", "greatest(block, other) j", "bag", "elements")
         .groupBy("pivot", "i", "j")
@@ -187,19 +193,18 @@ def _classify(docs: DataFrame, likeness: Likeness) -> DataFrame:
     links = _link_strays(unsettled, bags, likeness).union(
         members.where("alike").select("pivot", "bag")
     )
-    components = materialize(connected_components(links).toDF("bag", "component"))
-
-    placed = look_up(rows.drop("buckets"), components, "bag", "row")
-    precedence = F.struct(F.isnull("doc_id"), "doc_id", "key", "row")
-    classes = with_group_totals(
-        materialize(placed.withColumn("component", F.coalesce("component", "bag"))),
-        "component",
-        "row",
-        first=(F.min, precedence),
-        class_size=(F.sum, F.lit(1)),
-    )
-    return classes.selectExpr(
-        "doc_id", "first.doc_id AS class_id", "class_size", "row = first.row AS kept", "key"
+    components = connected_components(links).toDF("bag", "component")
+
+    placed = look_up(rows.drop("buckets"), components, "bag", "row", "left")
+    placed = materialize(placed.withColumn("component", F.coalesce("component", "bag")))
+    first = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "key", "row"))
+    classes = group_totals(placed, "component", "size > 1", first=first, size=F.count("*"))
+    return look_up(placed, classes, "component", "row", "left").selectExpr(
+        "doc_id",
+        "nvl(first.doc_id, doc_id) AS class_id",
+        "nvl(size, 1) AS class_size",
+        "nvl(first.row, row) = row AS kept",
+        "key",
     )
 
 

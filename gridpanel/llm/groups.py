@@ -1,9 +1,9 @@
 """Grouping and joining that stay parallel when one group holds much of the data."""
 
-from collections.abc import Callable
 from itertools import count
+from math import ceil
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridpanel.session import shuffle_width
@@ -12,7 +12,7 @@ from gridpanel.storage.workspace import materialize
 # Some tens of megabytes, for rows of a few numbers or digests.
 BROADCAST_ROWS = 1_000_000
 
-Total = tuple[Callable[[Column | str], Column], Column | str]
+_LINKS_PER_TASK = 2_000_000
 
 
 def broadcast_if_few(keys: DataFrame) -> DataFrame:
@@ -20,63 +20,63 @@ def broadcast_if_few(keys: DataFrame) -> DataFrame:
     return F.broadcast(keys) if keys.count() <= BROADCAST_ROWS else keys
 
 
-def _salted(rows: DataFrame, spread: str) -> DataFrame:
-    return rows.withColumn("salt", F.pmod(F.xxhash64(spread), shuffle_width(rows.sparkSession)))
-
-
-def look_up(rows: DataFrame, table: DataFrame, key: str, spread: str) -> DataFrame:
-    """Left-join a table with one row per key, salting each key by the rows' column ``spread``.
+def salted_join(
+    rows: DataFrame, table: DataFrame, key: str, spread: str, how: str = "inner"
+) -> DataFrame:
+    """Join a table with one row per key, salting each key by the rows' column ``spread``.
 
     A row of the table is copied only for the salts that its key really has.
     """
-    salted = _salted(rows, spread)
+    salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread), shuffle_width(rows.sparkSession)))
     copies = salted.select(key, "salt").distinct().join(table, key)
-    return salted.join(copies, [key, "salt"], "left").drop("salt")
+    return salted.join(copies, [key, "salt"], how).drop("salt")
 
 
-def with_group_totals(
-    rows: DataFrame, key: str, spread: str, having: Column | None = None, **totals: Total
+def look_up(
+    rows: DataFrame, table: DataFrame, key: str, spread: str, how: str = "inner"
 ) -> DataFrame:
-    """Give every row totals of its group, each as ``(F.min | F.max | F.sum, value)``.
+    """Join a stored table of fixed-width rows: broadcast if it has few, else by `salted_join`."""
+    if table.count() <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(table), key, how)
+    return salted_join(rows, table, key, spread, how)
 
-    A group is salted by the column ``spread``, so only one row for each salt meets in one task.
-    Groups whose totals fail ``having`` are left out. Keys must not be null.
-    """
-    salted = _salted(rows, spread)
-    parts = salted.groupBy(key, "salt").agg(
-        *(total(value).alias(name) for name, (total, value) in totals.items())
-    )
-    group = Window.partitionBy(key)
-    whole = parts.withColumns({name: total(name).over(group) for name, (total, _) in totals.items()})
-    wanted = whole if having is None else whole.where(having)
-    return salted.join(wanted, [key, "salt"]).drop("salt")
+
+def group_totals(rows: DataFrame, key: str, having: str = "true", **totals: Column) -> DataFrame:
+    """A stored table of the groups' totals. Tasks sum their own rows first, so no key is hot."""
+    groups = rows.groupBy(key).agg(*(total.alias(name) for name, total in totals.items()))
+    return materialize(groups.where(having))
+
+
+def _lowest_end(step: int) -> Column:
+    if step % 2 == 0:
+        return F.min(F.least("a", "b"))
+    ranked = (F.struct(F.xxhash64(end, F.lit(step)), F.col(end).alias("id")) for end in "ab")
+    return F.min(F.least(*ranked))["id"]
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """The ``component`` of every ``node`` that the links (``a``, ``b``) join to another.
+    """A stored table of the ``component`` of every ``node`` that links (``a``, ``b``) join to another.
 
     Each step merges every node into its lowest neighbour, until no link is left. Steps by id fold
     a star at once, and the steps by hash between them shorten any chain by a constant share
-    (randomised contraction: Bögeholz, Brand and Todor, 2020).
+    (randomised contraction: Bögeholz, Brand and Todor, 2020). As the links shrink, so do the jobs.
     """
-    merges = []
-    links = materialize(links.select("a", "b").where("a != b").distinct())
+    cores, merges = links.sparkSession.sparkContext.defaultParallelism, []
+    links = materialize(links.select("a", "b").where("a != b"))
+    remaining = links.count()
     for step in count():
-        ends = links.union(links.select("b", "a"))
-        if step % 2:
-            ranked = [F.struct(F.xxhash64(end, F.lit(step)), F.col(end).alias("id")) for end in "ab"]
-            lowest = F.min(F.least(*ranked))["id"]
-        else:
-            lowest = F.min(F.least("a", "b"))
-        merge = materialize(ends.groupBy(F.col("a").alias("node")).agg(lowest.alias("component")))
-        merges.append(merge)
-        moved = links.join(merge.toDF("a", "x"), "a").join(merge.toDF("b", "y"), "b").where("x != y")
-        links = materialize(moved.selectExpr("least(x, y) a", "greatest(x, y) b").distinct())
-        if links.isEmpty():
+        tasks = max(cores, ceil(remaining / _LINKS_PER_TASK))
+        nodes = links.union(links.select("b", "a")).groupBy(F.col("a").alias("node"))
+        merges.append(materialize(nodes.agg(_lowest_end(step).alias("component")).coalesce(tasks)))
+        moved = look_up(links, merges[-1].toDF("a", "x"), "a", spread="b")
+        moved = look_up(moved, merges[-1].toDF("b", "y"), "b", spread="a").where("x != y")
+        moved = moved.selectExpr("least(x, y) AS a", "greatest(x, y) AS b")
+        links = materialize(moved.distinct().coalesce(tasks))
+        if not (remaining := links.count()):
             break
 
     components = merges.pop()
     for merge in reversed(merges):
-        followed = merge.join(components.toDF("component", "later"), "component", "left")
-        components = followed.select("node", F.coalesce("later", "component").alias("component"))
+        followed = look_up(merge, components.toDF("component", "later"), "component", "node", "left")
+        components = materialize(followed.selectExpr("node", "nvl(later, component) AS component"))
     return components

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridpanel.llm.corpus import whole_text
-from gridpanel.llm.groups import broadcast_if_few, look_up, with_group_totals
+from gridpanel.llm.groups import broadcast_if_few, group_totals, look_up, salted_join
 from gridpanel.llm.warc_source import read_warc
 from gridpanel.storage.workspace import materialize
 
@@ -49,7 +49,8 @@ def page_records(
     ).withColumns({"content": F.sha2("payload", 256), "sha1": F.sha1("payload")})
     size = F.length("payload")
     contents = materialize(described.where(size >= min_revisit_bytes).select("page_id", "content"))
-    copies = with_group_totals(contents, "content", "page_id", original=(F.max, "page_id"))
+    shared = group_totals(contents, "content", "n > 1", original=F.max("page_id"), n=F.count("*"))
+    copies = look_up(contents, shared, "content", "page_id")
     revisits = copies.where("NOT page_id <=> original").select(
         _record_id("page_id").alias("record_id"), F.col("original")
     )
@@ -97,7 +98,7 @@ def list_archived_pages(spark: SparkSession, folder: str) -> DataFrame:
         revisits.select(page_id.alias("page_id"), F.col("refers_to").alias("record_id"))
     )
     originals = responses.withColumnRenamed("page_id", "refers_to").distinct()
-    resolved = look_up(revisits, originals, "record_id", "page_id")
+    resolved = salted_join(revisits, originals, "record_id", "page_id", "left")
     return (
         responses.withColumn("record_type", F.lit("response"))
         .unionByName(resolved.withColumn("record_type", F.lit("revisit")), allowMissingColumns=True)

@@ -85,7 +85,8 @@ def test_components_of_a_long_chain_and_a_star(spark):
     assert sorted(members.values()) == [list(range(61)), [*range(100, 200), 999]]
 
 
-def test_no_link_is_lost_in_chains_clouds_and_crowds(spark):
+def test_no_link_is_lost_in_chains_clouds_and_crowds_with_nothing_broadcast(spark, monkeypatch):
+    monkeypatch.setattr("gridpanel.llm.groups.BROADCAST_ROWS", 0)
     base, passage, words = prose(1, 150, 10**6), prose(2, 100, 10**6), prose(3, 54, 10**6).split()
     steps = [edited(base, list(range(5, 5 + 12 * step, 6)), "step") for step in range(5)]
     texts = [edited(steps[n % 5], [70 + n], n) for n in range(75)]
