@@ -15,7 +15,7 @@ from gridpanel.functions.clock import ALL_TIME, Period
 from gridpanel.session import side_by_side
 from gridpanel.sources.raw import RawTables, read_raw
 from gridpanel.storage.monthly import MonthlyTable
-from gridpanel.storage.tables import save_table
+from gridpanel.storage.tables import save_csv, save_table
 from gridpanel.storage.workspace import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
@@ -97,7 +97,7 @@ def _feed_table(spark: SparkSession, folder: str, name: str) -> MonthlyTable:
 
 
 def load_feeds(spark: SparkSession, folder: str) -> Feeds:
-    """Scans of the six feeds that `store_feed` stored in a folder."""
+    """Scans of the six feeds stored in a folder."""
     return {name: _feed_table(spark, folder, name).read() for name in FEEDS}
 
 
@@ -109,11 +109,10 @@ def report_skipped(skipped: DataFrame, output: str, name: str) -> None:
     log.log(level, "%s: skipped %d unusable rows or files, see %s/skipped", name, total, output)
 
 
-def store_feed(name: str, raw: RawTables, output: str, period: Period = ALL_TIME) -> DataFrame:
-    """Build a period of one feed into the CSV table ``<output>/<name>``, and return that table.
-
-    The raw rows are read and checked once, for the feed and for the report of what it skipped.
-    """
+def _account_and_save(
+    name: str, raw: RawTables, output: str, period: Period, save: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Read and check the raw rows once, for the feed and for the report of what it skipped."""
     feed = FEEDS[name]
     # Daily mix reports share a table with others, so only that feed can tell which are in a period.
     account = partial(feed.account, period=period) if name == "mix" else feed.account
@@ -122,17 +121,27 @@ def store_feed(name: str, raw: RawTables, output: str, period: Period = ALL_TIME
     report = name if period == ALL_TIME else f"{name}_{period.first or ''}_{period.last or ''}"
     with scratch_scope(spark):
         checked = materialize(checked.select(*columns, "reason", "report", copies))
-        usable = checked.where(is_usable()).select(*columns)
         steps = {
-            "stored": partial(_feed_table(spark, output, name).save, usable, period),
+            "stored": partial(save, checked.where(is_usable()).select(*columns)),
             "skipped": partial(report_skipped, count_skipped(checked), output, report),
         }
         return side_by_side(spark, steps)["stored"]
 
 
-def publish_feed(
-    spark: SparkSession, name: str, source: str, output: str, period: Period = ALL_TIME
-) -> DataFrame:
-    """`store_feed` from a folder of raw tables. Only the period's daily reports count."""
-    raw = {table: read_raw(spark, source, table, period) for table in FEEDS[name].sources}
-    return store_feed(name, raw, output, period)
+def read_sources(
+    spark: SparkSession, name: str, source: str, period: Period = ALL_TIME
+) -> RawTables:
+    """The raw tables of one feed, with only a period's daily reports."""
+    return {table: read_raw(spark, source, table, period) for table in FEEDS[name].sources}
+
+
+def store_feed(name: str, raw: RawTables, output: str, period: Period = ALL_TIME) -> DataFrame:
+    """Replace a period of the monthly CSV table ``<output>/<name>``, and return the whole table."""
+    table = _feed_table(next(iter(raw.values())).sparkSession, output, name)
+    return _account_and_save(name, raw, output, period, partial(table.save, period=period))
+
+
+def publish_feed(spark: SparkSession, name: str, source: str, output: str) -> DataFrame:
+    """Store one whole feed as the flat folder of CSV files ``<output>/<name>``, for any tool."""
+    save = partial(save_csv, folder=output, name=name)
+    return _account_and_save(name, read_sources(spark, name, source), output, ALL_TIME, save)

@@ -105,6 +105,14 @@ def test_a_period_is_replaced_and_other_days_and_months_are_not(spark, tmp_path,
     assert rows_of(table.read(Period(last=date(2016, 2, 9)))) == old[1:3]
 
 
+def test_a_flat_table_gets_its_months_when_a_period_is_first_replaced(spark, tmp_path):
+    schema, january, march = "day date, value int", date(2016, 1, 5), date(2016, 3, 1)
+    save_csv(small_table(spark, [(january, 1), (march, 1)], schema), str(tmp_path), "t")
+    table = MonthlyTable(spark, str(tmp_path), "t", schema, "day", as_csv=True)
+    stored = table.save(small_table(spark, [(march, 2)], schema), Period(march))
+    assert rows_of(stored) == [(january, 1), (march, 2)]
+
+
 def test_a_published_file_is_never_replaced(spark, tmp_path):
     files.publish_text(spark, f"{tmp_path}/note", "première")
     with pytest.raises(FileExistsError):
