@@ -22,7 +22,7 @@ from gridpanel.llm.arrays import as_lists, pack, row_sums, unpack
 from gridpanel.llm.attention import Architecture, AttentionModel
 from gridpanel.llm.corpus import texts_of
 from gridpanel.llm.subwords import count_ranks, word_encoder
-from gridpanel.llm.tasks import SLICE_BYTES, map_slices, slices
+from gridpanel.llm.tasks import map_slices, slices
 from gridpanel.llm.words import Lexicon, distinct_strings, split_words
 from gridpanel.storage.workspace import materialize
 
@@ -62,7 +62,7 @@ def count_words(texts: DataFrame) -> WordCounts:
         counts = np.append(np.bincount(uses), len(batch))
         return pa.record_batch({"word": pa.concat_arrays([words, pa.array([_END])]), "n": counts})
 
-    counted = map_slices(texts, count, "word string, n bigint", max_bytes=2 * SLICE_BYTES)
+    counted = map_slices(texts, count, "word string, n bigint")
     table = materialize(counted.groupBy("word").agg(F.sum("n").alias("count")))
     ends = F.when(F.col("word") == _END, F.col("count"))
     totals = table.agg(F.sum("count"), F.count("*"), F.sum(ends)).first()

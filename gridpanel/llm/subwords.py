@@ -152,7 +152,7 @@ class WordEncoder:
         self.end_id = count_ranks(path)
         self._widths = np.zeros(self.end_id, np.int64)
         self._widths[list(ranks.values())] = list(map(len, ranks))
-        self._memo = WordMemo(self._encode)
+        self._memo = WordMemo(self._encode, MEMO_BYTES // 2)
 
     def _encode(self, words: list[str]) -> pa.Array:
         spaced, step = [f" {word}" for word in words], _LONGEST_RANKED_WORD

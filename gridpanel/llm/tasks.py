@@ -41,3 +41,5 @@ def slices(
     for batch in batches:
         for first, end in spans(unpack(batch[column])[1], max_bytes):
             yield batch[first:end]
+            # Arrow would otherwise hold on to the most that any slice ever needed.
+            pa.default_memory_pool().release_unused()
