@@ -18,15 +18,11 @@ def thread_turns(turns: DataFrame) -> DataFrame:
     Every row is a message, also a repeated one. Rows without a turn come last, and ties are ordered
     by role and text. Rows without ``conv_id`` are one conversation.
     """
-    rows = turns.select(F.struct("conv_id").alias("thread"), "turn", "role", "text")
-    order = [F.asc_nulls_last(name) for name in ("turn", "role", "text")]
-    return number_rows(rows, ["thread"], order).selectExpr(
-        "thread.conv_id",
-        "position AS message_id",
-        "nullif(position - 1, -1) AS parent_id",
-        "role",
-        "text",
-        "0D AS score",
+    columns = ("conv_id", "turn", "role", "text")
+    numbered = number_rows(turns.select(*columns), [], list(map(F.asc_nulls_last, columns)))
+    # What precedes a first turn is not in its conversation, which makes that turn a root.
+    return numbered.selectExpr(
+        "conv_id", "position AS message_id", "position - 1 AS parent_id", "role", "text", "0D score"
     )
 
 
@@ -65,14 +61,14 @@ def best_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
     answer each other in a circle, and their replies, have no root and so no path. Of the rows that
     share an id, even a null one, the best-scoring is the message.
     """
-    nodes = messages.select(
+    messages = messages.select(
         _node("message_id").alias("node"),
         F.when(F.col("parent_id").isNotNull(), _node("parent_id")).alias("up"),
         F.nanvl(F.coalesce(F.col("score").cast("double"), F.lit(0.0)), F.lit(0.0)).alias("score"),
         "role",
         "text",
     )
-    nodes = materialize(keep_greatest(nodes, ["node"], ["score", "up", "role", "text"]))
+    nodes = materialize(keep_greatest(messages.drop("role", "text"), ["node"], ["score", "up"]))
     rooted, jumps = _climb(nodes)
 
     leaves = rooted.join(nodes.selectExpr("up AS node").distinct(), "node", "anti").selectExpr(
@@ -87,6 +83,7 @@ def best_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
             "rank", "path_score", F.inline(F.array(here, there))
         )
         steps = both.where("position >= 0")
-    return steps.join(nodes, "node").select(
+    said = keep_greatest(messages, ["node"], ["score", "up", "role", "text"])
+    return steps.join(said, "node").select(
         "node.conv_id", "rank", "path_score", "position", "node.message_id", "role", "text"
     )
