@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridpanel.llm.corpus import whole_text
-from gridpanel.operators.columns import with_columns_once
 
 WORD = r"[^\x20\x09-\x0D]+"
+_WORDED = WORD.removesuffix("+")
 SYMBOL = r"[#*$%&|<>]"
 
 # A mark that ends a sentence, with any closing quotes or brackets after it.
@@ -20,6 +20,8 @@ SENTENCE_END = r"""[.!?…؟।]["'”’»)\]]*(\s|$)|[。！？]"""
 NOISE = r"[#*$%&|<>{}~^]|[!?][!?]"
 # What stands between the entries of a menu or a breadcrumb trail.
 MENU_SEPARATOR = r"\|| [>»›·•/] "
+# A line with a character of any of those three. Most have none, and this is the fastest to tell.
+_MARKED = r"(?s)^(?>[^#*$%&|<>{}~^!?»›·•/]*)."
 # Lines that are a single link or button.
 MENU_LABELS = (
     "home", "menu", "search", "login", "log in", "sign in", "sign up", "next", "previous",
@@ -66,11 +68,12 @@ def _chars(strings: Column) -> Column:
     return F.length(F.array_join(strings, "")).cast("long")
 
 
-def line_fault(line: Column, rules: QualityRules) -> Column:
+def line_fault(line: Column, rules: QualityRules, is_marked: Column | bool = True) -> Column:
     """The first of `LINE_FAULTS` that a line has. It is null for prose and for a blank line.
 
     Navigation is a lone menu label, or short entries between separators. Boilerplate is a short
     line with a stock phrase. Punctuation fails where no sentence ends, or noise marks abound.
+    Marks are not counted in a line that is known to have none.
     """
     length, lowered = F.length(line).cast("long"), F.lower(line)
     separators, noise = _count(line, MENU_SEPARATOR), _count(line, NOISE)
@@ -83,10 +86,10 @@ def line_fault(line: Column, rules: QualityRules) -> Column:
     is_notice = (length <= rules.max_notice_chars) & lowered.rlike("|".join(BOILERPLATE_PHRASES))
     is_noisy = (noise >= rules.min_noise_marks) & (100 * noise > rules.max_noise_percent * length)
     return (
-        F.when(~line.rlike(WORD), None)
-        .when(is_label | is_menu, "navigation")
+        F.when(~line.rlike(_WORDED), None)
+        .when(is_label | (is_marked & is_menu), "navigation")
         .when(is_notice, "boilerplate")
-        .when(~line.rlike(SENTENCE_END) | is_noisy, "punctuation")
+        .when(~line.rlike(SENTENCE_END) | (is_marked & is_noisy), "punctuation")
     )
 
 
@@ -139,17 +142,19 @@ def _judge(docs: DataFrame, rules: QualityRules) -> DataFrame:
     """Each document as the struct ``doc``, followed by its measures and verdicts."""
     text, words, lines, faults = map(F.col, ("text", "words", "lines", "faults"))
     rows = docs.select(F.struct("*").alias("doc"), whole_text().alias("text"))
-    rows = with_columns_once(
-        rows, words=F.regexp_extract_all(text, F.lit(WORD), 0), lines=F.split(text, "\n")
-    )
-    rows = with_columns_once(
-        rows,
-        marks=_sorted_marks(words),
-        worded=F.filter(lines, lambda line: line.rlike(WORD)),
-        faults=F.transform(lines, lambda line: line_fault(line, rules)),
-    )
-    rows = with_columns_once(rows, windows=_suspect_windows(words, F.col("marks")))
-    rows = with_columns_once(rows, repeated=_repeated_places(F.col("windows")))
+    marked = F.col("marked")
+    steps = {
+        "words": F.regexp_extract_all(text, F.lit(WORD), 0),
+        "marks": _sorted_marks(words),
+        "windows": _suspect_windows(words, F.col("marks")),
+        "repeated": _repeated_places(F.col("windows")),
+        "lines": F.split(text, "\n"),
+        "worded": F.filter(lines, lambda line: line.rlike(_WORDED)),
+        "marked": F.transform(lines, lambda line: line.rlike(_MARKED)),
+        "faults": F.transform(lines, lambda line, at: line_fault(line, rules, marked[at])),
+    }
+    for name, step in steps.items():
+        rows = rows.withColumn(name, step)
 
     def lines_with(wanted: str) -> Column:
         return _size(F.filter(faults, lambda fault: fault == wanted)).alias(f"n_{wanted}_lines")
@@ -164,7 +169,7 @@ def _judge(docs: DataFrame, rules: QualityRules) -> DataFrame:
         "doc",
         n_words.alias("n_words"),
         _chars(words).alias("word_chars"),
-        _count(text, SYMBOL).alias("n_symbols"),
+        _count(F.array_join(F.filter(lines, lambda _, at: marked[at]), ""), SYMBOL).alias("n_symbols"),
         (_size(F.col("worded")) - _size(F.array_distinct("worded"))).alias("n_dup_lines"),
         n_repeat_words.alias("n_repeat_words"),
         base_failed.alias("base_failed"),
@@ -175,6 +180,11 @@ def _judge(docs: DataFrame, rules: QualityRules) -> DataFrame:
     )
 
 
+def _settled(judged: DataFrame, *columns: str) -> DataFrame:
+    """Some columns behind a generator. A filter pushed into them would split a text once a word."""
+    return judged.select("doc", F.inline(F.array(F.struct(*columns))))
+
+
 def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """One row for each input row, repeated or without id: its measures, verdict and cleaned text.
 
@@ -184,7 +194,8 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
     Any other is ``kept`` unless its lines with a `line_fault` hold too many of its characters.
     A share exactly at its limit passes.
     """
-    return _judge(docs, rules).select("doc.doc_id", "*").drop("doc")
+    judged = _judge(docs, rules)
+    return _settled(judged, *judged.columns[1:]).select("doc.doc_id", "*").drop("doc")
 
 
 def clean_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -195,4 +206,5 @@ def clean_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> Da
     doc = F.col("doc").withField("text", F.col("clean_text"))
     if "n_chars" in docs.columns:
         doc = doc.withField("n_chars", F.length("clean_text").cast("long"))
-    return _judge(docs, rules).where("kept").select(doc.alias("doc")).select("doc.*")
+    judged = _settled(_judge(docs, rules), "kept", "clean_text")
+    return judged.where("kept").select(doc.alias("doc")).select("doc.*")
