@@ -14,7 +14,7 @@ from math import log10
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridpanel.executors import Batches, map_batches
@@ -69,12 +69,23 @@ def count_words(texts: DataFrame) -> WordCounts:
     return WordCounts(table, *(total or 0 for total in totals))
 
 
+def _most_common(counts: DataFrame, limit: int) -> DataFrame:
+    """The short words down to the lowest count that leaves no more than ``limit`` of them.
+
+    That count comes from a histogram, as a top list would send one task so many from every other.
+    """
+    short = counts.where(F.octet_length("word") <= _COMMON_WORD_BYTES)
+    histogram = short.groupBy("count").agg(F.count("*").alias("words"))
+    fits = F.sum("words").over(Window.orderBy(F.desc("count"))) <= limit
+    (lowest,) = histogram.withColumn("fits", fits).where("fits").agg(F.min("count")).first()
+    return short.where(F.col("count") >= F.lit(lowest))
+
+
 def _encode(
     texts: DataFrame, counts: WordCounts, ranks: str, id_type: np.dtype, common_words: int
 ) -> DataFrame:
     """Each text as subword ids, with what the common words tell of it and its other words."""
-    short = counts.table.where(F.octet_length("word") <= _COMMON_WORD_BYTES)
-    top = short.orderBy(F.desc("count")).limit(common_words).toArrow()
+    top = _most_common(counts.table, common_words).toArrow()
     common = texts.sparkSession.sparkContext.broadcast(
         (Lexicon(top["word"].combine_chunks()), np.append(np.log10(top["count"].to_numpy() + 1), 0))
     )
