@@ -7,6 +7,7 @@ and expands no node in vain (Nagata, 1994).
 """
 
 import heapq
+from collections import deque
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
 from itertools import count
@@ -144,18 +145,30 @@ class Lattice:
 
         self._best = np.zeros(len(self._codes))
         self._step = np.zeros(len(self._codes), np.int16)
+        self.regrets = self._sweep(lengths)[self._ends]
+        self.scores = self._best[self._ends]
+
+    def _sweep(self, lengths: np.ndarray) -> np.ndarray:
+        """Fill in each node's best score and step, and return what its second-best path loses.
+
+        All words advance by one character at a time. With the longest first, those that go on are
+        always the leading ones.
+        """
         regret = np.full(len(self._codes), np.inf)
-        nodes, ends = self._starts, self._ends
-        for depth in range(1, lengths.max(initial=0) + 1):
-            nodes, ends = nodes[nodes < ends] + 1, ends[nodes < ends]
-            steps = np.arange(1, min(depth, model.longest) + 1)[:, None]
-            totals = self._best[nodes - steps] + model.scores[self._ending[: len(steps), nodes]]
-            winner = totals.argmax(axis=0), np.arange(len(nodes))
-            self._best[nodes], self._step[nodes] = totals[winner], winner[0] + 1
-            totals[winner] = -np.inf
-            here = self._best[nodes] - totals.max(axis=0)
-            regret[nodes] = np.minimum(here, regret[nodes - self._step[nodes]])
-        self.scores, self.regrets = self._best[self._ends], regret[self._ends]
+        nodes = self._starts[np.argsort(-lengths, kind="stable")]
+        recent = deque([np.zeros(len(nodes))], self._model.longest)
+        for going in len(lengths) - np.bincount(lengths).cumsum()[:-1]:
+            nodes = nodes[:going] + 1
+            (best, second), steps = np.full((2, going), -np.inf), np.zeros(going, np.int16)
+            for step, (pieces, earlier) in enumerate(zip(self._ending, recent), 1):
+                total = earlier[:going] + self._model.scores.take(pieces.take(nodes))
+                np.maximum(steps, (total > best) * np.int16(step), out=steps)
+                np.maximum(second, np.minimum(total, best), out=second)
+                np.maximum(best, total, out=best)
+            recent.appendleft(best)
+            self._best[nodes], self._step[nodes] = best, steps
+            regret[nodes] = np.minimum(best - second, regret[nodes - steps])
+        return regret
 
     def best_ids(self) -> tuple[np.ndarray, np.ndarray]:
         """The ids of every word's best path, and the offsets of each word's."""
