@@ -144,7 +144,8 @@ def _without_loners(members: DataFrame, bags: DataFrame, likeness: Likeness) ->
         .agg(F.count("*").alias("unshared"))
     )
     reach = (F.col("size") - F.coalesce("unshared", F.lit(0))) / F.col("size")
-    hopeful = members.join(unshared, "bag", "left").where(~is_crowded | (reach >= likeness.threshold))
+    may_link = ~is_crowded | (reach >= likeness.threshold)
+    hopeful = members.join(unshared, "bag", "left").where(may_link)
     return _unsettled(materialize(hopeful), likeness)
 
 
@@ -173,7 +174,8 @@ def _link_strays(members: DataFrame, bags: DataFrame, likeness: Likeness) -> Dat
     partners = F.sequence(F.lit(0), F.when(alike, strays).otherwise(strays + others) - 1)
     return (
         bags.join(broadcast_if_few(members), "bag")
-        .select("*", block.alias("block"), F.explode(F.array_remove(partners, block)).alias("other"))
+        .withColumn("block", block)
+        .withColumn("other", F.explode(F.array_remove(partners, block)))
         .selectExpr("pivot", "least(block, other) i", "greatest(block, other) j", "bag", "elements")
         .groupBy("pivot", "i", "j")
         .applyInArrow(span, "a bigint, b bigint")

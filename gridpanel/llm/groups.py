@@ -55,7 +55,7 @@ def _lowest_end(step: int) -> Column:
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """A stored table of the ``component`` of every ``node`` that links (``a``, ``b``) join to another.
+    """The stored ``component`` of every ``node`` that links (``a``, ``b``) join to another.
 
     Each step merges every node into its lowest neighbour, until no link is left. Steps by id fold
     a star at once, and the steps by hash between them shorten any chain by a constant share
@@ -77,6 +77,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     components = merges.pop()
     for merge in reversed(merges):
-        followed = look_up(merge, components.toDF("component", "later"), "component", "node", "left")
+        later = components.toDF("component", "later")
+        followed = look_up(merge, later, "component", "node", "left")
         components = materialize(followed.selectExpr("node", "nvl(later, component) AS component"))
     return components

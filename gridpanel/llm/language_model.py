@@ -170,10 +170,10 @@ def score_documents(
 ) -> DataFrame:
     """Score every row, after learning from all those for which ``held_out`` is false.
 
-    ``ranks`` is a tiktoken rank file. ``base_score`` sums log10((c + 1) / (N + V + 1)) over a text's
-    ``n_tokens``, where the training texts have N = ``train_tokens`` of V kinds, and c of this one.
-    ``n_known`` counts those with c > 0. ``score`` is the attention model's log10 probability of the
-    text's ``n_subwords``, end included.
+    ``ranks`` is a tiktoken rank file. ``base_score`` sums log10((c + 1) / (N + V + 1)) over a
+    text's ``n_tokens``, where the training texts have N = ``train_tokens`` of V kinds, and c of
+    this one. ``n_known`` counts those with c > 0. ``score`` is the attention model's log10
+    probability of the text's ``n_subwords``, end included.
 
     A null or empty text is just an end, and a null ``held_out`` counts as true. Repeated rows and
     rows without an id are each counted and scored. Without training texts, all ids are about alike.
@@ -205,6 +205,7 @@ def score_documents(
     )
     n_known = F.col("n_common") + F.coalesce("n_rare", F.lit(0)) + int(counts.texts > 0)
     logs = F.col("common_logs") + F.coalesce("rare_logs", F.lit(0)) + log10(counts.texts + 1)
+    base_score = logs - F.col("n_tokens") * log10(counts.tokens + counts.kinds + 1)
     return (
         encoded.join(scores, "row")
         .join(rare, "row", "left")
@@ -214,7 +215,7 @@ def score_documents(
             "n_tokens",
             n_known.alias("n_known"),
             F.lit(counts.tokens).cast("long").alias("train_tokens"),
-            (logs - F.col("n_tokens") * log10(counts.tokens + counts.kinds + 1)).alias("base_score"),
+            base_score.alias("base_score"),
             "score",
             "n_subwords",
         )

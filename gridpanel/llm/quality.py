@@ -108,7 +108,7 @@ def _sorted_marks(words: Column) -> Column:
 
 
 def _suspect_windows(words: Column, marks: Column) -> Column:
-    """The windows that share their hash, spelled out and sorted so that equal ones are neighbours."""
+    """The windows that share their hash, spelled out and sorted so that equal ones adjoin."""
 
     def shares_hash(mark: Column, at: Column) -> Column:
         before, after = (mark.bitwiseXOR(F.get(marks, at + step)) for step in (-1, 1))
@@ -161,6 +161,7 @@ def _judge(docs: DataFrame, rules: QualityRules) -> DataFrame:
 
     n_words, n_repeat_words = _size(words), _covered_words(F.col("repeated"))
     lost_chars = _chars(F.filter(lines, lambda _, at: faults[at].isNotNull()))
+    marked_text = F.array_join(F.filter(lines, lambda _, at: marked[at]), "")
     base_failed = (n_words < rules.min_words) | (
         100 * n_repeat_words > rules.max_repeated_percent * n_words
     )
@@ -169,7 +170,7 @@ def _judge(docs: DataFrame, rules: QualityRules) -> DataFrame:
         "doc",
         n_words.alias("n_words"),
         _chars(words).alias("word_chars"),
-        _count(F.array_join(F.filter(lines, lambda _, at: marked[at]), ""), SYMBOL).alias("n_symbols"),
+        _count(marked_text, SYMBOL).alias("n_symbols"),
         (_size(F.col("worded")) - _size(F.array_distinct("worded"))).alias("n_dup_lines"),
         n_repeat_words.alias("n_repeat_words"),
         base_failed.alias("base_failed"),

@@ -78,7 +78,7 @@ def best_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
     steps = top_k(leaves, ["node.conv_id"], order, 2**31 - 1 if branches is None else branches)
     for level, jump in reversed(list(enumerate(jumps))):
         here = F.struct("node", "position")
-        there = F.struct(F.col("up").alias("node"), (F.col("position") - 2**level).alias("position"))
+        there = F.expr(f"struct(up AS node, position - {2**level} AS position)")
         both = steps.join(jump, "node", "left").select(
             "rank", "path_score", F.inline(F.array(here, there))
         )

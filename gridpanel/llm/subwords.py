@@ -160,7 +160,8 @@ class WordEncoder:
         # White space beyond ASCII at the end of a word would merge with the next word's space.
         if any(len(word) > step or word[-1].isspace() for word in spaced):
             parts = [word[at : at + step] for word in spaced for at in range(0, len(word), step)]
-        ids = np.fromiter(chain.from_iterable(map(self._encoding.encode_ordinary, parts)), np.uint32)
+        encoded = map(self._encoding.encode_ordinary, parts)
+        ids = np.fromiter(chain.from_iterable(encoded), np.uint32)
         word_offsets = unpack(pa.array(spaced))[1]
         return as_lists(ids, np.searchsorted(offsets_of(self._widths[ids]), word_offsets))
 

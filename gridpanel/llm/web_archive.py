@@ -28,8 +28,8 @@ def _base32(sha1: str) -> Column:
 
 def _record_id(page_id: str) -> Column:
     """A name-based UUID of a page and its ``content``, so that a retried task names it alike."""
-    digits = F.md5(F.concat_ws(":", page_id, "content"))
-    return F.regexp_replace(digits, "(.{8})(.{4}).(...).(...)(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
+    md5 = F.md5(F.concat_ws(":", page_id, "content"))
+    return F.regexp_replace(md5, "(.{8})(.{4}).(...).(...)(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
 
 
 def page_records(

@@ -79,8 +79,8 @@ def test_tile_similarities_are_exact():
 
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [*((n, n + 1) for n in range(60)), *((999, n) for n in range(100, 200)), (500, 500)]
-    members = defaultdict(list)
-    for node, component in rows_of(connected_components(small_table(spark, links, "a long, b long"))):
+    members, links = defaultdict(list), small_table(spark, links, "a long, b long")
+    for node, component in rows_of(connected_components(links)):
         members[component].append(node)
     assert sorted(members.values()) == [list(range(61)), [*range(100, 200), 999]]
 
