@@ -19,7 +19,7 @@ from gridpanel.executors import Batches, map_batches
 from gridpanel.llm.arrays import offsets_of, owners_of, pack, ranges
 from gridpanel.llm.corpus import texts_of
 from gridpanel.llm.subwords import text_encoder
-from gridpanel.llm.tasks import map_slices
+from gridpanel.llm.tasks import SLICE_BYTES, map_slices
 
 PIECE_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 FIT_RULES = ("residual_norm", "dot_product")
@@ -83,7 +83,7 @@ def cut_pieces(docs: DataFrame, tokenizer: str, max_length: int, end_id: int) ->
             }
         )
 
-    return map_slices(texts_of(docs), cut, PIECE_SCHEMA)
+    return map_slices(texts_of(docs), cut, PIECE_SCHEMA, max_bytes=SLICE_BYTES // 2)
 
 
 def best_fit(lengths: np.ndarray, packing: Packing) -> tuple[np.ndarray, np.ndarray]:
