@@ -8,8 +8,8 @@ The next id comes from a two-level hierarchical softmax. Frequent ids have a lea
 rarer ones share a leaf in proportion to their corpus counts. So the probabilities of all ids add up
 to one, at the cost of a few dozen logits per token.
 
-Arrays have the windows of a batch on their last axis, so that every operation runs over long rows.
-In index strings, ``d`` is a feature, ``w`` a position, ``s`` a scored position and ``n`` a window.
+Attention is a stack of small matrix products, one for each window of a batch. The softmax over the
+next id has the targets on its last axis instead, so that its sums run over long rows.
 """
 
 from dataclasses import dataclass
@@ -45,19 +45,23 @@ class Architecture:
     def __post_init__(self):
         if not 0 < self.stride <= self.window or not 1 < self.branching < 256:
             raise ValueError("the stride must fit the window, and the branching be 2 to 255")
+        if self.width % 2:
+            raise ValueError("the width must be even")
 
 
 class _Pass(NamedTuple):
     """What a forward pass leaves for the backward one. The last five are sorted by leaf."""
 
+    places: np.ndarray
     inputs: np.ndarray
+    keys: np.ndarray
     own: np.ndarray
     queries: np.ndarray
     attention: np.ndarray
     gathered: np.ndarray
     order: np.ndarray
     states: np.ndarray
-    branches: list[tuple[int, int, slice]]
+    branches: list[slice]
     taken: np.ndarray
     odds: np.ndarray
 
@@ -66,6 +70,29 @@ def _exp(logits: np.ndarray) -> np.ndarray:
     return np.exp(logits.clip(-_LOGIT_LIMIT, _LOGIT_LIMIT, out=logits), out=logits)
 
 
+def _project(vectors: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+    """``vectors @ matrix`` as a few long products, and not as a short one for each window."""
+    windows, positions, width = vectors.shape
+    runs = vectors.reshape(positions, windows, width) @ np.ascontiguousarray(matrix)
+    return runs.reshape(windows, positions, -1)
+
+
+def _flat(vectors: np.ndarray) -> np.ndarray:
+    return vectors.reshape(-1, vectors.shape[-1])
+
+
+def _spread_sums(values: np.ndarray) -> np.ndarray:
+    """The sum over the last axis, in every place along it. ``sum`` is slow on such short rows."""
+    return _project(values, np.ones((values.shape[-1],) * 2, values.dtype))
+
+
+def _add_rows(sums: np.ndarray, places: np.ndarray, rows: np.ndarray) -> None:
+    """Add each row to its place. Taken as complex numbers, two columns go at once."""
+    pair = np.result_type(rows, np.complex64)
+    for total, column in zip(sums.view(pair).T, rows.view(pair).T):
+        np.add.at(total, places, column)
+
+
 def _assign_leaves(mass: np.ndarray, count: int) -> np.ndarray:
     """Deal descending masses to leaves, each leaf taking an equal share of what is left."""
     before = np.concatenate([[0], mass.cumsum()])
@@ -94,6 +121,7 @@ class AttentionModel:
         leaves = _assign_leaves(mass[by_frequency], ways * ways)[ranks]
         leaf_mass = np.bincount(leaves, mass, ways * ways)
         self._leaves = np.append(leaves, ways * ways).astype(np.min_scalar_type(ways * ways))
+        self._turns = np.stack(np.divmod(np.arange(ways * ways), ways)) + [[0], [ways]]
         self._log_shares = np.append(np.log(mass / leaf_mass[leaves]), 0)
         self._embedding_of = np.append(np.minimum(ranks, half + ranks % half), 0)
         distances = np.arange(shape.window)[-shape.stride :, None] - np.arange(shape.window)
@@ -101,7 +129,7 @@ class AttentionModel:
 
         # A node's last column is its bias.
         sizes = {
-            "embedding": (width, shape.embeddings),
+            "embedding": (shape.embeddings, width),
             "query": (width, width),
             "value": (width, width),
             "distance": (shape.window,),
@@ -138,44 +166,49 @@ class AttentionModel:
         starts = np.repeat(bounds[:-1], counts) + ranges(0, counts) * stride
         return sliding_window_view(stream, window + 1)[starts], offsets_of(counts)
 
+    def _paths(self) -> np.ndarray:
+        """For each branch of the softmax, the weights of the root above those of its own node."""
+        root, below = self.weights["node"][0], self.weights["node"][1:]
+        return np.concatenate([np.broadcast_to(root, below.shape), below], axis=1)
+
     def _forward(self, windows: np.ndarray) -> _Pass:
         weights, shape, ways = self.weights, self.shape, self.shape.branching
-        inputs = weights["embedding"].take(self._embedding_of.take(windows.T[:-1]), 1, mode="clip")
-        own = inputs[:, -shape.stride :].reshape(shape.width, -1)
-        queries = (weights["query"] @ own).reshape(shape.width, shape.stride, -1)
-        attention = _exp(np.einsum("dsn,dwn->swn", queries, inputs))
-        attention *= (np.exp(weights["distance"])[self._distances] * self._visible)[..., None]
-        attention *= 1 / attention.sum(axis=1, keepdims=True)
-        gathered = np.einsum("swn,dwn->dsn", attention, inputs).reshape(own.shape)
+        places = self._embedding_of.take(windows[:, :-1])
+        inputs = weights["embedding"].take(places, 0, mode="clip")
+        keys, own = inputs.mT.copy(), inputs[:, -shape.stride :].copy()
+        queries = _project(own, weights["query"])
+        attention = _exp(queries @ keys)
+        attention *= np.exp(weights["distance"])[self._distances] * self._visible
+        attention /= _spread_sums(attention)
+        gathered = attention @ inputs
+        mixed = _project(gathered, weights["value"])
+        mixed += own
 
         # Sorted by leaf, the targets below each node are one slice, and the padding comes last.
-        leaves = self._leaves.take(windows.T[-shape.stride :]).ravel()
+        leaves = self._leaves.take(windows[:, -shape.stride :]).ravel()
         order = np.argsort(leaves, kind="stable")
         leaves = leaves.take(order)
         bounds = np.searchsorted(leaves, np.arange(ways + 1, dtype=leaves.dtype) * ways).tolist()
         count = bounds[-1]
         order, leaves = order[:count], leaves[:count]
-        states = np.ones((shape.width + 1, count), own.dtype)
-        (weights["value"] @ gathered + own).take(order, 1, out=states[:-1], mode="clip")
-        below = enumerate(pairwise(bounds), 1)
-        branches = [(0, 0, slice(count)), *((1, node, slice(*span)) for node, span in below)]
-
-        logits = np.empty((2, ways, count), own.dtype)
-        for level, node, span in branches:
-            np.matmul(weights["node"][node], states[:, span], out=logits[level, :, span])
-        first_turn, second_turn = np.divmod(np.arange(ways * ways), ways)
-        taken = (np.stack([first_turn, ways + second_turn]) * count).take(leaves, 1, mode="clip")
+        states = np.empty((shape.width + 1, count), own.dtype)
+        states[:-1], states[-1] = _flat(mixed).take(order, 0, mode="clip").T, 1
+        branches = [slice(*span) for span in pairwise(bounds)]
+
+        logits = np.empty((2 * ways, count), own.dtype)
+        for nodes, span in zip(self._paths(), branches):
+            np.matmul(nodes, states[:, span], out=logits[:, span])
+        taken = (self._turns * count).take(leaves, 1, mode="clip")
         taken += np.arange(count)
-        return _Pass(
-            inputs, own, queries, attention, gathered, order, states, branches, taken, _exp(logits)
-        )
+        attended = (places, inputs, keys, own, queries, attention, gathered)
+        return _Pass(*attended, order, states, branches, taken, _exp(logits).reshape(2, ways, -1))
 
     def log_probabilities(self, windows: np.ndarray) -> np.ndarray:
         """The natural logarithm of each target's probability, by window. Padding gets 0."""
         done = self._forward(windows)
-        logs = self._log_shares.take(windows.T[-self.shape.stride :])
+        logs = self._log_shares.take(windows[:, -self.shape.stride :])
         logs.ravel()[done.order] += np.log(done.odds.take(done.taken) / done.odds.sum(1)).sum(0)
-        return logs.T
+        return logs
 
     def score(self, ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The log10 probability of each text."""
@@ -189,33 +222,34 @@ class AttentionModel:
         errors = done.odds
         errors *= 1 / errors.sum(axis=1, keepdims=True)
         errors.ravel()[done.taken] -= 1
-        by_node = np.empty_like(weights["node"])
-        by_level = np.zeros((2, *done.own.shape), errors.dtype)
-        for level, node, span in done.branches:
-            error = errors[level, :, span]
-            by_node[node] = error @ done.states[:, span].T
-            np.matmul(weights["node"][node, :, :-1].T, error, out=by_level[level, :, span])
-        places = np.full(done.own.shape[1], done.own.shape[1] - 1)
-        places[done.order] = np.arange(len(done.order))
-        by_state = np.add(*by_level).take(places, 1, mode="clip")
-
-        by_gathered = (weights["value"].T @ by_state).reshape(done.queries.shape)
-        by_score = np.einsum("dsn,dwn->swn", by_gathered, done.inputs)
-        by_score -= np.einsum("swn,swn->sn", by_score, done.attention)[:, None]
+        errors, paths = _flat(errors), self._paths()
+        by_path, by_sorted = np.empty_like(paths), np.zeros_like(_flat(done.own))
+        for branch, span in enumerate(done.branches):
+            np.matmul(errors[:, span], done.states[:, span].T, out=by_path[branch])
+            np.matmul(errors[:, span].T, paths[branch, :, :-1], out=by_sorted[span])
+        by_root, by_branch = np.split(by_path, 2, axis=1)
+        # If there is padding, no target is sorted last, and the padding takes that row's zeros.
+        sorted_at = np.full(done.own.shape[:2], len(by_sorted) - 1)
+        sorted_at.ravel()[done.order] = np.arange(len(done.order))
+        by_state = by_sorted.take(sorted_at, 0, mode="clip")
+
+        by_gathered = _project(by_state, weights["value"].T)
+        by_score = by_gathered @ done.keys
+        by_score -= _spread_sums(by_score * done.attention)
         by_score *= done.attention
-        by_query = np.einsum("swn,dwn->dsn", by_score, done.inputs).reshape(done.own.shape)
-        by_input = np.einsum("swn,dsn->dwn", done.attention, by_gathered)
-        by_input += np.einsum("swn,dsn->dwn", by_score, done.queries)
-        by_own = weights["query"].T @ by_query + by_state
-        by_input[:, -self.shape.stride :] += by_own.reshape(done.queries.shape)
+        by_query = by_score @ done.inputs
+        by_input = done.attention.mT @ by_gathered
+        by_input += by_score.mT @ done.queries
+        by_input[:, -self.shape.stride :] += _project(by_query, weights["query"].T) + by_state
 
-        columns = self._embedding_of.take(windows.T[:-1]).ravel()
         by_embedding = np.zeros_like(weights["embedding"])
-        for sums, feature in zip(by_embedding, by_input):
-            np.add.at(sums, columns, feature.ravel())
-        by_distance = np.bincount(self._distances.ravel(), by_score.sum(axis=2).ravel())
-        by_projection = (by_query @ done.own.T, by_state @ done.gathered.T)
-        parts = [by_embedding, *by_projection, by_distance, by_node]
+        _add_rows(by_embedding, done.places.ravel(), _flat(by_input))
+        by_distance = np.bincount(self._distances.ravel(), by_score.sum(axis=0).ravel())
+        by_projection = (
+            _flat(done.own).T @ _flat(by_query),
+            _flat(done.gathered).T @ _flat(by_state),
+        )
+        parts = [by_embedding, *by_projection, by_distance, by_root.sum(axis=0), by_branch]
         return np.concatenate(parts, axis=None, dtype=errors.dtype)
 
     def learn(self, ids: np.ndarray, offsets: np.ndarray, rate: float) -> None:
