@@ -1,6 +1,7 @@
 import re
 import zlib
 from collections import Counter
+from itertools import product
 from math import log10
 
 import numpy as np
@@ -61,6 +62,31 @@ def test_next_id_probabilities_add_up_to_one(model, context):
     assert np.exp(logs).sum() == pytest.approx(1)
 
 
+def test_batched_attention_matches_one_position_at_a_time(model):
+    ids = np.random.default_rng(4).integers(0, 20, 17)
+    windows, _ = model.windows(ids, np.array([0, len(ids)]))
+    weights, expected = model.weights, []
+
+    def softmax(logits):
+        return np.exp(logits) / np.exp(logits).sum()
+
+    for window, end in product(windows, range(SMALL.window - SMALL.stride + 1, SMALL.window + 1)):
+        if (target := window[end]) != model.pad_id:
+            seen = weights["embedding"][model._embedding_of[window[:end]]]
+            shares = softmax(seen @ (seen[-1] @ weights["query"]) + weights["distance"][:end][::-1])
+            state = np.append(shares @ seen @ weights["value"] + seen[-1], 1)
+            branch, leaf = divmod(int(model._leaves[target]), SMALL.branching)
+            root, below = (softmax(weights["node"][node] @ state) for node in (0, 1 + branch))
+            expected.append(np.log(root[branch] * below[leaf]) + model._log_shares[target])
+    assert token_logs(model, ids)[: len(ids)] == pytest.approx(expected)
+
+
+@pytest.mark.parametrize("size", [{"width": 7}, {"stride": 13}, {"branching": 1}])
+def test_unusable_sizes_are_refused(size):
+    with pytest.raises(ValueError):
+        Architecture(**size)
+
+
 def test_a_token_depends_on_earlier_windows_but_never_on_later_tokens(model):
     before, after = token_logs(model, [1, 2, 3, 4, 5, 6]), token_logs(model, [1, 18, 3, 4, 5, 6])
     assert before[0] == after[0]

@@ -1,4 +1,7 @@
+import random
+import struct
 from functools import cache
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -59,6 +62,37 @@ def test_the_n_best_are_distinct_the_best_and_decode_to_the_text(texts, n_best):
         assert all(row["score"] == model().scores[row["ids"]].sum() for row in spelled)
 
 
+def unigram_model_file(scores: dict[str, float]) -> bytes:
+    """The protocol buffer of a unigram model: the unknown piece, and then the given ones."""
+
+    def field(number: int, content: bytes) -> bytes:
+        return bytes([number << 3 | 2, len(content)]) + content
+
+    def entry(piece: str, score: float, kind: int) -> bytes:
+        return field(1, field(1, piece.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, kind))
+
+    return entry("<unk>", 0, kind=2) + b"".join(entry(*item, kind=1) for item in scores.items())
+
+
+def test_a_unigram_model_gives_the_n_best_that_the_library_gives(tmp_path):
+    # The pieces and their scores are made up for the test.
+    draw, path = random.Random(0), tmp_path / "unigram.model"
+    pieces = ["".join(letters) for n in range(3) for letters in product("▁abé", *["abé"] * n)]
+    path.write_bytes(unigram_model_file({piece: -draw.uniform(2, 9) for piece in pieces}))
+    theirs, ours = SentencePieceProcessor(model_file=str(path)), PieceModel(str(path))
+    words = ["".join(draw.choices("abé", k=draw.randint(1, 7))) for _ in range(200)]
+    texts = [" ".join(draw.sample(words, draw.randint(1, 6))) for _ in range(100)]
+
+    docs = pa.record_batch({"doc_id": list(range(len(texts))), "text": texts})
+    rows = pa.Table.from_batches(segment_batch(docs, ours, 5)).to_pylist()
+    for doc_id, text in enumerate(texts):
+        found = [row for row in rows if row["doc_id"] == doc_id]
+        best = [sum(map(theirs.get_score, ids)) for ids in theirs.nbest_encode_as_ids(text, 5)]
+        assert [row["score"] for row in found] == pytest.approx(best)
+        assert [sum(map(theirs.get_score, row["ids"])) for row in found] == pytest.approx(best)
+        assert all(row["round_trip"] and theirs.decode(row["ids"]) == text for row in found)
+
+
 @given(st.text())
 @settings(deadline=None)
 def test_decoding_agrees_with_the_library(text):
