@@ -2,15 +2,20 @@
 
 A tree of depth d takes log2(d) joins to give every message its depth and the score of the path down
 to it. The same jumps then lead back from the chosen leaves to all messages on their paths. No row
-ever holds a path or a tree, and texts join only at the end.
+ever holds a path or a tree, and texts join only at the end. A join in which many replies or paths
+can meet at one message is salted.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridpanel.llm.groups import salted_join
 from gridpanel.operators.ordering import keep_greatest, number_rows, top_k
 from gridpanel.storage.workspace import materialize
 
+# The most rows that may meet at one message in a plain join, where they share a task.
+CROWD_ROWS = 10_000
+
 
 def thread_turns(turns: DataFrame) -> DataFrame:
     """Rows (``conv_id``, ``turn``, ``role``, ``text``) as messages that each answer the one before.
@@ -30,7 +35,22 @@ def _node(message_id: str) -> Column:
     return F.struct("conv_id", F.col(message_id).alias("message_id"))
 
 
-def _climb(nodes: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
+def _join(rows: DataFrame, table: DataFrame, key: str, spread: str | None) -> DataFrame:
+    """A left join, salted by the rows' column ``spread`` if one is named."""
+    if spread:
+        return salted_join(rows, table, key, spread, "left")
+    return rows.join(table, key, "left")
+
+
+def _has_many_leaves(leaves: DataFrame, crowd: int) -> bool:
+    """Whether some conversation has more than ``crowd`` leaves.
+
+    If none has, no message lies on more paths than that, or has more descendants at one distance.
+    """
+    return not leaves.groupBy("node.conv_id").count().where(F.col("count") > crowd).isEmpty()
+
+
+def _climb(nodes: DataFrame, spread: str | None) -> tuple[DataFrame, list[DataFrame]]:
     """The ``depth`` and ``total`` of all nodes below a root, and the jumps by 1, 2, 4, ... steps.
 
     In between, those two cover the stretch from a node up to, but without, its ancestor ``up``.
@@ -44,13 +64,13 @@ def _climb(nodes: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
             return arrived, jumps
         jumps.append(climbing.select("node", "up"))
         above = stretches.toDF("up", "next_up", "more_depth", "more_total")
-        doubled = climbing.join(above, "up", "left").selectExpr(
+        doubled = _join(climbing, above, "up", spread).selectExpr(
             "node", "next_up", "depth + coalesce(more_depth, 0)", "total + coalesce(more_total, 0)"
         )
         stretches, climbing_before = materialize(arrived.union(doubled)), count
 
 
-def best_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
+def best_paths(messages: DataFrame, branches: int | None = 1, crowd: int = CROWD_ROWS) -> DataFrame:
     """The messages on each conversation's ``branches`` best root-to-leaf paths, or on all of them.
 
     A message is (``conv_id``, ``message_id``, ``parent_id``, ``role``, ``text``, ``score``). A row
@@ -59,7 +79,8 @@ def best_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
 
     A null score counts as 0. A message whose parent is null or absent is a root. Messages that
     answer each other in a circle, and their replies, have no root and so no path. Of the rows that
-    share an id, even a null one, the best-scoring is the message.
+    share an id, even a null one, the best-scoring is the message. ``crowd`` is the number of leaves
+    in one conversation beyond which joins are salted, and has no effect on the result.
     """
     messages = messages.select(
         _node("message_id").alias("node"),
@@ -69,21 +90,26 @@ def best_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
         "text",
     )
     nodes = materialize(keep_greatest(messages.drop("role", "text"), ["node"], ["score", "up"]))
-    rooted, jumps = _climb(nodes)
+    parents = nodes.selectExpr("up AS node").distinct()
+    is_crowded = _has_many_leaves(nodes.join(parents, "node", "anti"), crowd)
+    rooted, jumps = _climb(nodes, "node" if is_crowded else None)
 
-    leaves = rooted.join(nodes.selectExpr("up AS node").distinct(), "node", "anti").selectExpr(
+    leaves = rooted.join(parents, "node", "anti").selectExpr(
         "total / depth AS path_score", "node", "depth - 1 AS position"
     )
     order = [F.desc("path_score"), F.desc("position"), "node"]
     steps = top_k(leaves, ["node.conv_id"], order, 2**31 - 1 if branches is None else branches)
+    spread = "rank" if is_crowded else None
     for level, jump in reversed(list(enumerate(jumps))):
         here = F.struct("node", "position")
         there = F.expr(f"struct(up AS node, position - {2**level} AS position)")
-        both = steps.join(jump, "node", "left").select(
+        both = _join(steps, jump, "node", spread).select(
             "rank", "path_score", F.inline(F.array(here, there))
         )
         steps = both.where("position >= 0")
+        # A salted join reads its rows twice, so an unstored plan would double with every level.
+        steps = materialize(steps) if is_crowded else steps
     said = keep_greatest(messages, ["node"], ["score", "up", "role", "text"])
-    return steps.join(said, "node").select(
+    return _join(steps, said, "node", spread).select(
         "node.conv_id", "rank", "path_score", "position", "node.message_id", "role", "text"
     )

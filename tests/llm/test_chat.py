@@ -4,11 +4,12 @@ import hashlib
 import random
 from itertools import product
 
+import pytest
 from pyspark.sql import functions as F
 
 from gridpanel.llm.chat import digest_conversations, format_paths, parse_turns
 from gridpanel.llm.corpus import CORPUS_SCHEMAS
-from gridpanel.llm.reply_trees import best_paths, thread_turns
+from gridpanel.llm.reply_trees import CROWD_ROWS, best_paths, thread_turns
 from gridpanel.session import small_table
 from tests.llm.support import CLASHING_NAMES, in_order, prose
 from tests.support import rows_of
@@ -21,7 +22,8 @@ def sha256(text: str) -> str:
     return hashlib.sha256(text.encode()).hexdigest()
 
 
-def test_all_paths_of_random_trees_are_found_and_ranked(spark):
+@pytest.mark.parametrize("crowd", [CROWD_ROWS, 2])
+def test_all_paths_of_random_trees_are_found_and_ranked(spark, crowd):
     draw, rows, expected = random.Random(0), [], []
     for conv_id in range(6):
         parents = {0: None} | {n: draw.randrange(max(n - 3, 0), n) for n in range(1, 6 * conv_id)}
@@ -34,10 +36,24 @@ def test_all_paths_of_random_trees_are_found_and_ranked(spark):
         ranked = sorted((-sum(map(scores.get, p)) / len(p), -len(p), p[-1], p) for p in paths)
         for rank, (cost, _, _, path) in enumerate(ranked, 1):
             expected += [(conv_id, rank, -cost, at, f"m{n}") for at, n in enumerate(path)]
-    paths = best_paths(small_table(spark, rows, MESSAGES), branches=None)
+    paths = best_paths(small_table(spark, rows, MESSAGES), branches=None, crowd=crowd)
     assert rows_of(paths, "conv_id", "rank", "path_score", "position", "text") == expected
 
 
+def test_the_paths_through_a_much_answered_message_are_spread_over_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    replies = [(None, n, 0, "assistant", f"reply {n}", n) for n in range(1, 2001)]
+    messages = small_table(session, [(None, 0, None, "user", "question", 0), *replies], MESSAGES)
+    paths = best_paths(messages, branches=None, crowd=100)
+    rows = paths.withColumn("task", F.spark_partition_id()).toPandas().sort_values("rank")
+    questions, answers = (rows[rows["position"] == position] for position in (0, 1))
+    assert questions["text"].tolist() == ["question"] * 2000
+    assert answers["text"].tolist() == [reply[4] for reply in reversed(replies)]
+    assert questions["task"].nunique() >= 4
+
+
 def test_the_best_branch_is_formatted_and_broken_trees_do_no_harm(spark):
     rows = [
         (1, 1, None, "user", "Hi", None),
