@@ -123,6 +123,26 @@ def test_owners_deliveries_and_arrival_times_are_kept(spark, tmp_path):
     assert rows_of(hourly_wind(reports), "wind_gen") == [(10,)]
 
 
+def test_many_delivery_folders_are_listed_and_read_by_few_tasks(spark, tmp_path):
+    context, name = spark.sparkContext, "20160101_sr_gfm.csv"
+    deliveries = range(40 * context.defaultParallelism)
+    for delivery in deliveries:
+        land(tmp_path / "iso=A" / f"delivery={delivery}", {name: f"issue {delivery}"})
+    for folder, text in (("_temporary", "draft"), (".old", "draft"), ("delivery=-1", "")):
+        land(tmp_path / "iso=A" / folder, {name: text})
+
+    context.setLocalProperty("spark.jobGroup.id", "deliveries")
+    try:
+        reports = rows_of(landing.read_text_reports(spark, str(tmp_path)), "file_id", "body")
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert reports == [(delivery, f"issue {delivery}") for delivery in deliveries]
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup("deliveries"))
+    stages = [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds]
+    assert 0 < sum(stage.numCompletedTasks for stage in stages if stage) < len(deliveries) / 2
+
+
 def test_a_period_is_ingested_and_collected_without_touching_other_days(spark, landed, tmp_path):
     source, feeds, day = str(tmp_path / "raw"), str(tmp_path / "feeds"), date(2015, 6, 10)
     run_ingest(spark, landed, source, hubs=["H"])
