@@ -3,12 +3,15 @@
 from datetime import date, datetime
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from gridpanel.cli import main
 from gridpanel.feeds.catalog import FEEDS, load_feeds
 from gridpanel.feeds.gas import daily_gas
 from gridpanel.feeds.wind import hourly_wind
+from gridpanel.functions.parsing import parse_decimal, parse_whole_number
 from gridpanel.panel.queries import hourly_panel
 from gridpanel.plans import migration
 from gridpanel.plans.collection import run_collection, summarize_days
@@ -19,7 +22,9 @@ from gridpanel.plans.ingest import (
     triage_offer_files,
 )
 from gridpanel.quality.queries import ingest_audit
-from gridpanel.sources import landing, stages
+from gridpanel.session import small_table
+from gridpanel.sources import landing, sheets, stages
+from gridpanel.sources.cells import NUMBER_TYPES, read_numbers
 from gridpanel.sources.raw import GARBLED_ROWS, read_raw, rejected_table
 from tests.odd_markets import wind_report
 from tests.support import rows_of
@@ -100,6 +105,27 @@ def test_good_offers_load_past_bad_files_and_rows_which_are_reported(spark, land
     assert statuses == ["ok", "malformed", "ok", "ok", "malformed", "missing"]
 
 
+@pytest.mark.parametrize("kind", NUMBER_TYPES)
+def test_sheets_read_the_same_numbers_as_the_column_parsers(spark, kind):
+    texts = "7|007|-7|+7| 7\t|\x017|7.|7.00|7.5|.5|.|1e3|1E-3|1e|1e999|1e-999|0x1F|1_0".split("|")
+    texts += "1.5d|NaN|inf|-Infinity|٧|\xa07| |-|#VALUE!|1,000|0.1234567890123456789".split("|")
+    texts += [str(n) for bits in (31, 63) for n in (2**bits - 1, 2**bits, -(2**bits), ~(2**bits))]
+    text = F.col("text")
+    number = parse_decimal(text) if kind == "double" else parse_whole_number(text, kind)
+    expected = dict(small_table(spark, zip(texts), "text string").select(text, number).collect())
+    for column in (texts, *([text] for text in texts)):
+        numbers = read_numbers(pa.array([*column, None]), NUMBER_TYPES[kind])
+        assert numbers.to_pylist() == [*map(expected.get, column), None]
+
+
+def test_small_sheets_share_a_batch_and_keep_their_own_records(tmp_path):
+    land(tmp_path, {"a.csv": 'top\n1,2\r\n \n"3\n,",4\r5', "b.csv": 'top\n""\n,\n6"7,8'})
+    files = {"path": [str(tmp_path / name) for name in ("a.csv", "b.csv")], "leading_lines": [1, 1]}
+    [(rows, cells)] = sheets._record_batches(pa.record_batch(files), footer_lines=0)
+    assert rows.tolist() == [0, 0, 0, 1, 1]
+    assert cells.to_pylist() == [["1", "2"], ["3\n,", "4"], ["5"], ["", ""], ['6"7', "8"]]
+
+
 def test_owners_deliveries_and_arrival_times_are_kept(spark, tmp_path):
     market, wind = tmp_path / "iso=A%2FB+C", "20151231_hwd_hist.csv"
     offer = "7,North,2015-06-08 11:00:00.5,61,late,6/9/2015 0:00,1" + "," * 24
