@@ -4,17 +4,15 @@ A position attends to the embeddings at and before it, with a learnt bias for ev
 adds what it gathers to its own embedding. With one head, the key projection folds into the query
 projection and the output projection into that of the values.
 
-The next id comes from a two-level hierarchical softmax. Frequent ids have a leaf to themselves, and
-rarer ones share a leaf in proportion to their corpus counts. So the probabilities of all ids add up
-to one, at the cost of a few dozen logits per token.
+The next id comes from a two-level hierarchical softmax with a leaf for every id. So the
+probabilities of all ids add up to one, at the cost of twice the root of their number in logits.
 
-Attention is a stack of small matrix products, one for each window of a batch. The softmax over the
-next id has the targets on its last axis instead, so that its sums run over long rows.
+Attention is a stack of matrix products, one for each window of a batch.
 """
 
 from dataclasses import dataclass
 from itertools import pairwise
-from math import prod
+from math import isqrt, prod
 from typing import NamedTuple
 
 import numpy as np
@@ -31,20 +29,25 @@ class Architecture:
     """The size of the model.
 
     A window holds ``window`` ids and scores what follows the last ``stride`` of them. The others
-    overlap with the window before, and serve only as context. The ``embeddings`` most frequent ids
-    have an embedding each, and the others share those of the rarer half.
+    overlap with the window before, and serve only as context.
+
+    By default every id has an embedding and a leaf of the softmax to itself. If ``embeddings`` is
+    given, the ids beyond that many share those of the rarer half. If a ``branching`` is given whose
+    square is below the number of ids, the rare ones share leaves in proportion to their counts.
     """
 
-    window: int = 12
-    stride: int = 8
-    width: int = 8
-    embeddings: int = 4096
-    branching: int = 15
-    batch_windows: int = 1024
+    window: int = 128
+    stride: int = 96
+    width: int = 32
+    embeddings: int | None = None
+    branching: int | None = None
+    batch_windows: int = 128
 
     def __post_init__(self):
-        if not 0 < self.stride <= self.window or not 1 < self.branching < 256:
-            raise ValueError("the stride must fit the window, and the branching be 2 to 255")
+        if not 0 < self.stride <= self.window:
+            raise ValueError("the stride must fit the window")
+        if self.branching is not None and self.branching < 2:
+            raise ValueError("the branching must be at least 2")
         if self.width % 2:
             raise ValueError("the width must be even")
 
@@ -82,19 +85,20 @@ def _flat(vectors: np.ndarray) -> np.ndarray:
 
 
 def _spread_sums(values: np.ndarray) -> np.ndarray:
-    """The sum over the last axis, in every place along it. ``sum`` is slow on such short rows."""
-    return _project(values, np.ones((values.shape[-1],) * 2, values.dtype))
+    """The sum over the last axis, which stays for broadcasting. A product beats ``sum`` at this."""
+    return (_flat(values) @ np.ones(values.shape[-1], values.dtype)).reshape(*values.shape[:-1], 1)
 
 
 def _add_rows(sums: np.ndarray, places: np.ndarray, rows: np.ndarray) -> None:
-    """Add each row to its place. Taken as complex numbers, two columns go at once."""
-    pair = np.result_type(rows, np.complex64)
-    for total, column in zip(sums.view(pair).T, rows.view(pair).T):
-        np.add.at(total, places, column)
+    """Add each row to its place."""
+    cells = places[:, None] * sums.shape[1] + np.arange(sums.shape[1])
+    np.add.at(sums.ravel(), cells.ravel(), rows.ravel())
 
 
 def _assign_leaves(mass: np.ndarray, count: int) -> np.ndarray:
     """Deal descending masses to leaves, each leaf taking an equal share of what is left."""
+    if len(mass) <= count:
+        return np.arange(len(mass))
     before = np.concatenate([[0], mass.cumsum()])
     leaves, first = np.full(len(mass), count - 1), 0
     for leaf in range(count - 1):
@@ -114,14 +118,15 @@ class AttentionModel:
         self, id_counts: np.ndarray, shape: Architecture, parameters: np.ndarray | None = None
     ):
         self.shape, self.end_id, self.pad_id = shape, len(id_counts) - 1, len(id_counts)
-        ways, width, half = shape.branching, shape.width, shape.embeddings // 2
+        ways = shape.branching or isqrt(len(id_counts) - 1) + 1
+        width, embeddings = shape.width, shape.embeddings or len(id_counts)
+        half = embeddings // 2 if shape.embeddings else embeddings
         mass = id_counts + 0.01
         by_frequency = np.argsort(-mass, kind="stable")
         ranks = np.argsort(by_frequency)
         leaves = _assign_leaves(mass[by_frequency], ways * ways)[ranks]
         leaf_mass = np.bincount(leaves, mass, ways * ways)
         self._leaves = np.append(leaves, ways * ways).astype(np.min_scalar_type(ways * ways))
-        self._turns = np.stack(np.divmod(np.arange(ways * ways), ways)) + [[0], [ways]]
         self._log_shares = np.append(np.log(mass / leaf_mass[leaves]), 0)
         self._embedding_of = np.append(np.minimum(ranks, half + ranks % half), 0)
         distances = np.arange(shape.window)[-shape.stride :, None] - np.arange(shape.window)
@@ -129,7 +134,7 @@ class AttentionModel:
 
         # A node's last column is its bias.
         sizes = {
-            "embedding": (shape.embeddings, width),
+            "embedding": (embeddings, width),
             "query": (width, width),
             "value": (width, width),
             "distance": (shape.window,),
@@ -144,6 +149,7 @@ class AttentionModel:
             name: self.parameters[start:end].reshape(size)
             for (name, size), (start, end) in zip(sizes.items(), pairwise(bounds))
         }
+        self._projections = slice(bounds[1], bounds[3])
         if is_new:
             below = np.maximum(leaf_mass, 1e-30).reshape(ways, ways)
             prior = np.vstack([below.sum(axis=1), below])
@@ -166,13 +172,8 @@ class AttentionModel:
         starts = np.repeat(bounds[:-1], counts) + ranges(0, counts) * stride
         return sliding_window_view(stream, window + 1)[starts], offsets_of(counts)
 
-    def _paths(self) -> np.ndarray:
-        """For each branch of the softmax, the weights of the root above those of its own node."""
-        root, below = self.weights["node"][0], self.weights["node"][1:]
-        return np.concatenate([np.broadcast_to(root, below.shape), below], axis=1)
-
     def _forward(self, windows: np.ndarray) -> _Pass:
-        weights, shape, ways = self.weights, self.shape, self.shape.branching
+        weights, shape, ways = self.weights, self.shape, len(self.weights["node"]) - 1
         places = self._embedding_of.take(windows[:, :-1])
         inputs = weights["embedding"].take(places, 0, mode="clip")
         keys, own = inputs.mT.copy(), inputs[:, -shape.stride :].copy()
@@ -191,23 +192,24 @@ class AttentionModel:
         bounds = np.searchsorted(leaves, np.arange(ways + 1, dtype=leaves.dtype) * ways).tolist()
         count = bounds[-1]
         order, leaves = order[:count], leaves[:count]
-        states = np.empty((shape.width + 1, count), own.dtype)
-        states[:-1], states[-1] = _flat(mixed).take(order, 0, mode="clip").T, 1
+        states = np.empty((count, shape.width + 1), own.dtype)
+        states[:, :-1], states[:, -1] = _flat(mixed).take(order, 0, mode="clip"), 1
         branches = [slice(*span) for span in pairwise(bounds)]
 
-        logits = np.empty((2 * ways, count), own.dtype)
-        for nodes, span in zip(self._paths(), branches):
-            np.matmul(nodes, states[:, span], out=logits[:, span])
-        taken = (self._turns * count).take(leaves, 1, mode="clip")
-        taken += np.arange(count)
+        logits = np.empty((2, count, ways), own.dtype)
+        np.matmul(states, weights["node"][0].T, out=logits[0])
+        for node, span in zip(weights["node"][1:], branches):
+            np.matmul(states[span], node.T, out=logits[1, span])
+        taken = np.arange(2 * count).reshape(2, -1) * ways + np.divmod(leaves, ways)
         attended = (places, inputs, keys, own, queries, attention, gathered)
-        return _Pass(*attended, order, states, branches, taken, _exp(logits).reshape(2, ways, -1))
+        return _Pass(*attended, order, states, branches, taken, _exp(logits))
 
     def log_probabilities(self, windows: np.ndarray) -> np.ndarray:
         """The natural logarithm of each target's probability, by window. Padding gets 0."""
         done = self._forward(windows)
         logs = self._log_shares.take(windows[:, -self.shape.stride :])
-        logs.ravel()[done.order] += np.log(done.odds.take(done.taken) / done.odds.sum(1)).sum(0)
+        turns = done.odds.take(done.taken) / _spread_sums(done.odds)[..., 0]
+        logs.ravel()[done.order] += np.log(turns).sum(0)
         return logs
 
     def score(self, ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -220,14 +222,14 @@ class AttentionModel:
         """The gradient of the targets' negative log-likelihood, laid out like ``parameters``."""
         weights, done = self.weights, self._forward(windows)
         errors = done.odds
-        errors *= 1 / errors.sum(axis=1, keepdims=True)
+        errors *= 1 / _spread_sums(errors)
         errors.ravel()[done.taken] -= 1
-        errors, paths = _flat(errors), self._paths()
-        by_path, by_sorted = np.empty_like(paths), np.zeros_like(_flat(done.own))
-        for branch, span in enumerate(done.branches):
-            np.matmul(errors[:, span], done.states[:, span].T, out=by_path[branch])
-            np.matmul(errors[:, span].T, paths[branch, :, :-1], out=by_sorted[span])
-        by_root, by_branch = np.split(by_path, 2, axis=1)
+        by_node, by_sorted = np.empty_like(weights["node"]), np.zeros_like(_flat(done.own))
+        for node, span in enumerate(done.branches, start=1):
+            np.matmul(errors[1, span].T, done.states[span], out=by_node[node])
+            np.matmul(errors[1, span], weights["node"][node, :, :-1], out=by_sorted[span])
+        by_node[0] = errors[0].T @ done.states
+        by_sorted[: len(done.order)] += errors[0] @ weights["node"][0, :, :-1]
         # If there is padding, no target is sorted last, and the padding takes that row's zeros.
         sorted_at = np.full(done.own.shape[:2], len(by_sorted) - 1)
         sorted_at.ravel()[done.order] = np.arange(len(done.order))
@@ -235,7 +237,7 @@ class AttentionModel:
 
         by_gathered = _project(by_state, weights["value"].T)
         by_score = by_gathered @ done.keys
-        by_score -= _spread_sums(by_score * done.attention)
+        by_score -= np.vecdot(by_score, done.attention)[..., None]
         by_score *= done.attention
         by_query = by_score @ done.inputs
         by_input = done.attention.mT @ by_gathered
@@ -249,7 +251,7 @@ class AttentionModel:
             _flat(done.own).T @ _flat(by_query),
             _flat(done.gathered).T @ _flat(by_state),
         )
-        parts = [by_embedding, *by_projection, by_distance, by_root.sum(axis=0), by_branch]
+        parts = [by_embedding, *by_projection, by_distance, by_node]
         return np.concatenate(parts, axis=None, dtype=errors.dtype)
 
     def learn(self, ids: np.ndarray, offsets: np.ndarray, rate: float) -> None:
@@ -259,7 +261,11 @@ class AttentionModel:
         for batch in self._batches(shuffled):
             gradient = self.gradient(batch)
             self._squares += gradient**2
-            self.parameters -= rate * gradient / np.sqrt(self._squares)
+            gradient /= np.sqrt(self._squares)
+            gradient *= rate
+            # A step on a projection adds up over a whole vector, so wider ones take smaller steps.
+            gradient[self._projections] /= self.shape.width**0.5
+            self.parameters -= gradient
 
     def _batches(self, windows: np.ndarray) -> list[np.ndarray]:
         size = self.shape.batch_windows

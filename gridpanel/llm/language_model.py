@@ -33,6 +33,9 @@ _COMMON_WORD_BYTES = 32
 # The end of a text is counted as this word, which no text can hold.
 _END = ""
 
+# Long vectors are added up in blocks of this many numbers.
+_BLOCK = 1 << 15
+
 _ENCODED_SCHEMA = (
     "doc_id bigint, held_out boolean, n_tokens bigint, n_common bigint, common_logs double, "
     "rare_words array<string>, ids binary"
@@ -112,17 +115,26 @@ def _encode(
     return map_slices(texts, encode, _ENCODED_SCHEMA)
 
 
-def _sum_vectors(ids: DataFrame, work: Callable[[Batches], np.ndarray], length: int) -> np.ndarray:
+def _sum_vectors(
+    ids: DataFrame, work: Callable[[Batches], np.ndarray], length: int, kind: np.dtype
+) -> np.ndarray:
     """The sum of the vectors that ``work`` makes of each partition, added up by the executors."""
 
-    def spell_out(batches: Batches) -> Batches:
-        vector = work(slices(batches, "ids")).astype(np.float64)
-        places = np.flatnonzero(vector)
-        yield pa.record_batch({"place": places, "value": vector[places]})
+    def cut(batches: Batches) -> Batches:
+        vector = work(slices(batches, "ids"))
+        for first in range(0, length, _BLOCK):
+            block = vector[first : first + _BLOCK].astype(kind)
+            yield pa.record_batch({"first": [first], "block": [block.tobytes()]})
+
+    def add(copies: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(block.as_buffer(), kind) for block in copies["block"])
+        return pa.table({"first": copies["first"][:1], "block": [total.tobytes()]})
 
-    entries = map_batches(ids, spell_out, "place bigint, value double")
-    places, values = entries.groupBy("place").sum("value").toArrow().columns
-    return np.bincount(places.to_numpy(), values.to_numpy(), length).astype(np.float64)
+    schema, vector = "first bigint, block binary", np.zeros(length)
+    sums = map_batches(ids, cut, schema).groupBy("first").applyInArrow(add, schema)
+    for first, block in sums.collect():
+        vector[first : first + _BLOCK] = np.frombuffer(block, kind)
+    return vector
 
 
 def train_attention(
@@ -138,7 +150,7 @@ def train_attention(
         ids = (unpack(batch["ids"], id_type)[0] for batch in batches)
         return sum((np.bincount(part, minlength=vocabulary) for part in ids), np.zeros(vocabulary))
 
-    id_counts = _sum_vectors(encoded.select("ids"), count_ids, vocabulary)
+    id_counts = _sum_vectors(encoded.select("ids"), count_ids, vocabulary, np.dtype(float))
 
     def train_pass(start: np.ndarray, number: int) -> np.ndarray:
         def weighted_change(batches: Batches) -> np.ndarray:
@@ -150,7 +162,9 @@ def train_attention(
             return np.append(model.parameters - start, 1) * float(tokens)
 
         share = encoded.where(F.pmod("row", passes) == number).select("ids")
-        sums = _sum_vectors(share, weighted_change, len(start) + 1)
+        # One copy for each core, so that the copies to be shuffled do not grow with the corpus.
+        share = share.coalesce(share.sparkSession.sparkContext.defaultParallelism)
+        sums = _sum_vectors(share, weighted_change, len(start) + 1, start.dtype)
         return (start + sums[:-1] / max(sums[-1], 1)).astype(start.dtype)
 
     parameters = AttentionModel(id_counts, shape).parameters

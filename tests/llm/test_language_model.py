@@ -81,12 +81,19 @@ def test_batched_attention_matches_one_position_at_a_time(model):
     assert token_logs(model, ids)[: len(ids)] == pytest.approx(expected)
 
 
-@pytest.mark.parametrize("size", [{"width": 7}, {"stride": 13}, {"branching": 1}])
+@pytest.mark.parametrize("size", [{"width": 7}, {"stride": 129}, {"branching": 1}])
 def test_unusable_sizes_are_refused(size):
     with pytest.raises(ValueError):
         Architecture(**size)
 
 
+def test_the_default_model_tells_rare_ids_apart_ninety_tokens_later():
+    model = AttentionModel(1e6 / np.arange(1, 50_001), Architecture())
+    assert len(set(model._embedding_of[:-1])) == len(set(model._leaves[:-1])) == 50_000
+    one, other = (token_logs(model, [rare, *range(90)])[90] for rare in (40_000, 42_048))
+    assert one != other
+
+
 def test_a_token_depends_on_earlier_windows_but_never_on_later_tokens(model):
     before, after = token_logs(model, [1, 2, 3, 4, 5, 6]), token_logs(model, [1, 18, 3, 4, 5, 6])
     assert before[0] == after[0]
