@@ -38,23 +38,47 @@ def _best_cuts(
     random: np.random.Generator,
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each node: the best feature, the place in its order after which to cut, and the gain."""
-    starts = sizes.cumsum() - sizes
+    starts, ends = sizes.cumsum() - sizes, sizes.cumsum() - 1
     totals = [np.add.reduceat(terms[orders[0]], starts) for terms in (weights, masses)]
     weight, mass = (np.repeat(total, sizes).astype(float) for total in totals)
-    weight_before, mass_before = (np.repeat(total.cumsum() - total, sizes) for total in totals)
 
-    gains, features = np.zeros(len(weight)), np.zeros(len(weight), np.int64)
-    for feature in random.permutation(len(columns)):
+    # Where both sums fit one number, the weight in its low bits, one running sum gives the two.
+    bits = int(totals[0].sum()).bit_length()
+    is_packed = bits + int(totals[1].sum()).bit_length() < 63
+    packed, packed_totals = (masses << bits) + weights, (totals[1] << bits) + totals[0]
+
+    def running_sums(terms: np.ndarray, order: np.ndarray, total: np.ndarray) -> np.ndarray:
+        terms.take(order, out=exact, mode="clip")
+        exact[starts[1:]] -= total[:-1]
+        return exact.cumsum(out=exact)
+
+    # These buffers serve all features, since allocating them costs more than filling them.
+    gains, gain, low_weight, spare = np.zeros((4, len(weight)))
+    exact, tried = np.empty(len(weight), np.int64), random.permutation(len(columns))
+    turns = np.zeros(len(weight), np.min_scalar_type(len(tried)))
+    for turn, feature in zip(np.arange(len(tried), dtype=turns.dtype), tried):
         order = orders[feature]
-        low_weight, ascending = weights[order].cumsum() - weight_before, columns[feature][order]
-        excess = (masses[order].cumsum() - mass_before) * weight - mass * low_weight
-        gain = excess**2 / np.maximum(low_weight * (weight - low_weight), 1)
-        is_better = np.flatnonzero((gain[:-1] > gains[:-1]) & (ascending[:-1] < ascending[1:]))
-        gains[is_better], features[is_better] = gain[is_better], feature
+        if is_packed:
+            sums = running_sums(packed, order, packed_totals)
+            np.bitwise_and(sums, (1 << bits) - 1, out=low_weight)
+            np.right_shift(sums, bits, out=gain)
+        else:
+            low_weight[:] = running_sums(weights, order, totals[0])
+            gain[:] = running_sums(masses, order, totals[1])
+        gain *= weight
+        gain -= np.multiply(mass, low_weight, out=spare)
+        gain *= gain
+        low_weight *= np.subtract(weight, low_weight, out=spare)
+        low_weight[ends] = 1
+        gain /= low_weight
+        ascending = columns[feature].take(order, mode="clip")
+        gain[:-1] *= ascending[:-1] < ascending[1:]
+        np.maximum(turns, (gain > gains) * turn, out=turns)
+        np.maximum(gains, gain, out=gains)
 
     best = np.flatnonzero(gains == np.repeat(np.maximum.reduceat(gains, starts), sizes))
     places = best[np.searchsorted(best, starts)]
-    return features[places], places, gains[places] / totals[0]
+    return tried[turns[places]], places, gains[places] / totals[0]
 
 
 def grow_branch(
@@ -72,7 +96,7 @@ def grow_branch(
     masses = weights * np.round((labels - labels.min()) / step).astype(np.int64)
     columns = np.ascontiguousarray(values.T)
     orders, sizes = np.argsort(columns, axis=1, kind="stable"), np.array([len(labels)])
-    is_high, levels, n_nodes = np.zeros(len(labels), bool), [], 0
+    sides, levels, n_nodes = np.zeros(len(labels), np.int8), [], 0
     while len(sizes):
         starts, n_nodes = sizes.cumsum() - sizes, n_nodes + len(sizes)
         feature, place, gain = _best_cuts(columns, orders, sizes, weights, masses, random)
@@ -92,10 +116,14 @@ def grow_branch(
         )
 
         places = np.arange(orders.shape[1])
-        is_high[orders[np.repeat(feature, sizes), places]] = places > np.repeat(place, sizes)
-        orders = orders.compress(np.repeat(splits, sizes), axis=1)
-        high = is_high[orders]
-        orders = np.hstack([orders[side].reshape(len(columns), -1) for side in (~high, high)])
+        side = np.where(np.repeat(splits, sizes), places > np.repeat(place, sizes), -1)
+        sides[orders[np.repeat(feature, sizes), places]] = side
+        remaining = sizes[splits].sum()
+        for order in orders:
+            side = sides.take(order, mode="clip")
+            parts = order.compress(side == 0), order.compress(side == 1)
+            np.concatenate(parts, out=order[:remaining])
+        orders = orders[:, :remaining]
         low_sizes = (place + 1 - starts)[splits]
         sizes = np.concatenate([low_sizes, sizes[splits] - low_sizes])
     return Branch(*map(np.concatenate, zip(*levels)))

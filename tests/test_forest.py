@@ -1,5 +1,7 @@
 """The random forest, by its accuracy on held-out rows and its repeatability."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -67,6 +69,15 @@ def test_without_train_observations_there_is_no_forest(spark, observations):
     assert top_features(spark, None).isEmpty()
 
 
+def test_very_heavy_rows_are_split_like_light_ones():
+    values, labels = np.split(np.random.default_rng(0).random((200, 5)), [4], axis=1)
+    light, heavy = (
+        grow_branch(values, labels[:, 0], np.full(200, weight), np.inf, np.random.default_rng(1))
+        for weight in (1, 2**20)
+    )
+    assert light.feature.tolist() == heavy.feature.tolist()
+
+
 def test_a_branch_takes_the_best_splits_and_grows_until_it_fits():
     random = np.random.default_rng(0)
     values, weights = random.normal(size=(200, 4)).round(1), random.integers(1, 4, 200)
@@ -86,6 +97,18 @@ def test_a_branch_takes_the_best_splits_and_grows_until_it_fits():
     assert whole.gain.sum() == pytest.approx(error(weights > 0, 0))
 
 
+def test_growing_a_branch_makes_no_copies_of_its_sorted_rows():
+    random = np.random.default_rng(0)
+    values, labels = random.random((5000, 100), np.float32), random.random(5000)
+    tracemalloc.start()
+    try:
+        grow_branch(values, labels, np.ones(5000, np.int64), 5, random)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 4 * values.nbytes
+
+
 def test_trees_follow_detail_that_ten_levels_cannot(spark):
     hours = planted_hours({"A": 6000})
     hours["label"] = np.sin(400 * hours["price"])
