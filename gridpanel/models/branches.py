@@ -1,5 +1,6 @@
 """The lower part of a regression tree, grown within one task by exact squared-error splits."""
 
+import zlib
 from typing import NamedTuple
 
 import numpy as np
@@ -28,6 +29,26 @@ class Branch(NamedTuple):
             nodes[moving] = np.where(is_low, self.left[at], self.right[at])
         return self.mean[nodes]
 
+    def pack(self) -> bytes:
+        """What `predict` needs: each split's threshold or leaf's mean, and then the features."""
+        numbers = np.where(self.feature >= 0, self.threshold, self.mean)
+        return zlib.compress(numbers.tobytes() + self.feature.astype(np.int32).tobytes(), 1)
+
+    @classmethod
+    def unpack(cls, packed: bytes) -> "Branch":
+        """A branch that predicts as the packed one did. It has no gains and no means of splits."""
+        content = zlib.decompress(packed)
+        numbers = np.frombuffer(content, np.float64, count=len(content) // 12)
+        feature = np.frombuffer(content, np.int32, offset=numbers.nbytes)
+        # A level holds the left children of the splits above it, and then their right children.
+        (left, right), first, end = np.empty((2, len(feature)), np.int64), 0, 1
+        while first < end:
+            splits = (feature[first:end] >= 0).cumsum()
+            left[first:end] = end + splits - 1
+            right[first:end] = left[first:end] + splits[-1]
+            first, end = end, end + 2 * splits[-1]
+        return cls(feature, numbers, left, right, numbers, np.zeros(len(feature)))
+
 
 def _best_cuts(
     columns: np.ndarray,

@@ -45,9 +45,7 @@ _MIN_PARTITIONS = 4
 
 _BRANCH_KEY = ("tree", "leaf")
 _BRANCH_SCHEMA = (
-    "tree int, leaf int, weight bigint, feature_gains array<double>, feature array<bigint>, "
-    "threshold array<double>, left array<bigint>, right array<bigint>, mean array<double>, "
-    "gain array<double>"
+    "tree int, leaf int, weight bigint, mean double, feature_gains array<double>, nodes binary"
 )
 
 
@@ -80,7 +78,7 @@ class Forest:
         """Add the mean prediction of the trees. Input that lacks a feature is refused."""
 
         def descend(points: pa.Table, stored: pa.Table) -> pa.Table:
-            branch = Branch(*(stored[field][0].values.to_numpy() for field in Branch._fields))
+            branch = Branch.unpack(stored["nodes"][0].as_py())
             votes = branch.predict(_matrix(points)) if len(points) else np.empty(0)
             return pa.table({"point": points["point"], "vote": votes})
 
@@ -102,7 +100,7 @@ class Forest:
 
     def importances(self) -> dict[str, float]:
         """Each feature's mean share of a tree's error reduction, equal if no tree has a split."""
-        weight, mean, tree = F.col("weight"), F.col("mean")[0], Window.partitionBy("tree")
+        weight, mean, tree = F.col("weight"), F.col("mean"), Window.partitionBy("tree")
         tree_mean = F.sum(weight * mean).over(tree) / F.sum(weight).over(tree)
         branches = self.branches.select(
             "tree", "feature_gains", (weight * (mean - tree_mean) ** 2).alias("crown_gain")
@@ -144,8 +142,9 @@ def _grow_branches(
             "tree": np.int32(tree),
             "leaf": np.int32(leaf),
             "weight": weights.sum(),
+            "mean": branch.mean[0],
             "feature_gains": np.bincount(branch.feature.clip(0), branch.gain, values.shape[1]),
-            **branch._asdict(),
+            "nodes": branch.pack(),
         }
         return pa.table({name: [value] for name, value in row.items()})
 

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from gridpanel.models.branches import grow_branch
+from gridpanel.models.branches import Branch, grow_branch
 from gridpanel.models.evaluation import predictions, score_models
 from gridpanel.models.features import Observations
 from gridpanel.models.forest import fit_forest, top_features
@@ -109,6 +109,15 @@ def test_growing_a_branch_makes_no_copies_of_its_sorted_rows():
     assert peak < 4 * values.nbytes
 
 
+@pytest.mark.parametrize("depth", [0, 3, np.inf])
+def test_a_packed_branch_is_small_and_predicts_exactly_alike(depth):
+    random = np.random.default_rng(0)
+    (values, unseen), labels = random.normal(size=(2, 500, 4)), random.normal(size=500)
+    branch = grow_branch(values, labels, random.integers(1, 4, 500), depth, random)
+    assert Branch.unpack(branch.pack()).predict(unseen).tolist() == branch.predict(unseen).tolist()
+    assert len(branch.pack()) < 20 + 12 * len(branch.feature)
+
+
 def test_trees_follow_detail_that_ten_levels_cannot(spark):
     hours = planted_hours({"A": 6000})
     hours["label"] = np.sin(400 * hours["price"])
