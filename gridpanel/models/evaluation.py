@@ -39,7 +39,8 @@ def score_models(observations: Observations, models: Mapping[str, Model | None])
     """
     fitted = {name: model for name, model in models.items() if model}
     rows = observations.rows
-    for name, model in fitted.items():
+    # A forest joins its predictions on. Coming last, it has no features to carry through that join.
+    for name, model in sorted(fitted.items(), key=lambda entry: isinstance(entry[1], Forest)):
         rows = model.predict(rows, f"{name}_prediction")
     errors = [
         F.avg((F.col("label") - F.col(f"{name}_prediction")) ** 2).alias(name) for name in fitted

@@ -3,7 +3,8 @@
 Spark ML grows the *crown* of every tree, in a pass over all rows for each level, while its nodes
 are too large for one task. The rows of each of its leaves then meet in a task, which grows that
 *branch* to the end (as in PLANET: Panda et al., 2009). A full tree has more nodes than the data has
-rows, so the branches stay a stored table, and rows go to them to be predicted.
+rows, so the branches stay a stored table, and rows go to them to be predicted. Branches of
+different trees that hold mostly the same rows share a task, as one *bundle*.
 """
 
 import math
@@ -20,12 +21,16 @@ from pyspark.sql import functions as F
 from gridpanel.executors import supply_executors
 from gridpanel.market import HOUR_KEY
 from gridpanel.models.branches import Branch, grow_branch
+from gridpanel.models.bundles import bundle_branches
 from gridpanel.models.features import Observations
 from gridpanel.operators.columns import require_columns
 from gridpanel.operators.ordering import repeatable_layout
-from gridpanel.session import shuffle_width, small_table
+from gridpanel.session import small_table
 from gridpanel.storage.workspace import materialize
 
+# For every tree, the bundle of each leaf of its crown.
+Bundles = list[list[int]]
+
 TREES = 20
 FOREST_SEED = 1
 
@@ -43,10 +48,18 @@ _STATISTICS_MB = 48
 _ROWS_PER_PARTITION = 250_000
 _MIN_PARTITIONS = 4
 
-_BRANCH_KEY = ("tree", "leaf")
+# A bundle of several branches holds about this many distinct rows at most.
+_BUNDLE_ROWS = 400_000
+
+# About this many rows at most are sampled to see which branches overlap.
+_OVERLAP_SAMPLE = 100_000
+
 _BRANCH_SCHEMA = (
-    "tree int, leaf int, weight bigint, mean double, feature_gains array<double>, nodes binary"
+    "bundle int, tree int, leaf int, weight bigint, mean double, feature_gains array<double>, "
+    "nodes binary"
 )
+_FINGERPRINT = ["_high", "_low"]
+_VOTES_SCHEMA = "_high bigint, _low bigint, total double, least double, most double"
 
 
 def _single_precision(features: tuple[str, ...]) -> Column:
@@ -54,23 +67,55 @@ def _single_precision(features: tuple[str, ...]) -> Column:
     return F.expr(f"array({', '.join(f'float({name})' for name in features)})")
 
 
-def _matrix(rows: pa.Table) -> np.ndarray:
-    return rows["values"].combine_chunks().flatten().to_numpy(False).reshape(len(rows), -1)
+def _matrix(rows: pa.Table, name: str) -> np.ndarray:
+    return rows[name].combine_chunks().flatten().to_numpy(False).reshape(len(rows), -1)
+
 
+def _fingerprint(values: Column | str) -> dict[str, Column]:
+    """128 bits that stand for some features, so that votes need not carry those back."""
+    return dict(zip(_FINGERPRINT, [F.xxhash64(values), F.xxhash64(F.lit(1), values)]))
 
-def _by_branch(crowns: RandomForestRegressionModel, points: DataFrame) -> DataFrame:
-    """Rows with ``values``, once for every ``tree`` and with the ``leaf`` of its crown."""
-    spread = points.repartition(shuffle_width(points.sparkSession), "values")
-    routed = crowns.transform(spread.withColumn("vector", array_to_vector("values")))
-    leaves = F.posexplode(vector_to_array("leaves").cast("array<int>")).alias(*_BRANCH_KEY)
+
+def _with_leaves(crowns: RandomForestRegressionModel, points: DataFrame) -> DataFrame:
+    """Rows with ``values``, and the ``leaves`` that they reach in the crowns."""
+    routed = crowns.transform(points.withColumn("vector", array_to_vector("values")))
+    leaves = vector_to_array("leaves").cast("array<int>").alias("leaves")
     return routed.select(*points.columns, leaves)
 
 
+def _choose_bundles(crowns: RandomForestRegressionModel, rows: DataFrame, count: int) -> Bundles:
+    """Bundles that fit a task, and enough of them to keep every core busy."""
+    step = math.ceil(count / _OVERLAP_SAMPLE)
+    sample = rows.where(F.pmod(F.xxhash64("values"), step) == 0).select("values").distinct()
+    leaves = _with_leaves(crowns, sample).select("leaves").toArrow()["leaves"]
+    leaf_counts = [(crown.numNodes + 1) // 2 for crown in crowns.trees]
+    leaves = leaves.combine_chunks().flatten().to_numpy().reshape(-1, len(leaf_counts))
+    tasks = 2 * rows.sparkSession.sparkContext.defaultParallelism
+    most_branches = math.ceil(sum(leaf_counts) / tasks)
+    return bundle_branches(leaves, leaf_counts, _BUNDLE_ROWS / step, most_branches)
+
+
+def _gather(rows: DataFrame, bundles: Bundles) -> DataFrame:
+    """A task for each ``bundle``, which then need not sort more than one on disk."""
+    return rows.repartitionById(max(map(max, bundles)) + 1, "bundle")
+
+
+def _by_bundle(
+    crowns: RandomForestRegressionModel, bundles: Bundles, points: DataFrame
+) -> DataFrame:
+    """Rows with ``values`` and ``leaves``, once for each ``bundle`` that has a branch of theirs."""
+    tables = ", ".join(f"array({', '.join(map(str, of_tree))})" for of_tree in bundles)
+    reached = F.expr(f"transform(leaves, (leaf, tree) -> array({tables})[tree][leaf])")
+    routed = _with_leaves(crowns, points)
+    return _gather(routed.withColumn("bundle", F.explode(F.array_distinct(reached))), bundles)
+
+
 @dataclass(frozen=True)
 class Forest:
-    """The crowns of a trained forest, the table of their branches, and its features' names."""
+    """A trained forest's crowns, their leaves' bundles and branches, and its features' names."""
 
     crowns: RandomForestRegressionModel
+    bundles: Bundles
     branches: DataFrame
     features: tuple[str, ...]
 
@@ -78,25 +123,33 @@ class Forest:
         """Add the mean prediction of the trees. Input that lacks a feature is refused."""
 
         def descend(points: pa.Table, stored: pa.Table) -> pa.Table:
-            branch = Branch.unpack(stored["nodes"][0].as_py())
-            votes = branch.predict(_matrix(points)) if len(points) else np.empty(0)
-            return pa.table({"point": points["point"], "vote": votes})
+            total, least, most = np.full((3, len(points)), [[0], [np.inf], [-np.inf]])
+            if len(points):
+                values, leaves = _matrix(points, "values"), _matrix(points, "leaves")
+                places = zip(stored["tree"].to_pylist(), stored["leaf"].to_pylist())
+                for (tree, leaf), nodes in sorted(zip(places, stored["nodes"])):
+                    own = np.flatnonzero(leaves[:, tree] == leaf)
+                    votes = Branch.unpack(nodes.as_py()).predict(values[own])
+                    total[own] += votes
+                    least[own], most[own] = np.fmin(least[own], votes), np.fmax(most[own], votes)
+            tallies = {"total": total, "least": least, "most": most}
+            return pa.table({part: points[part] for part in _FINGERPRINT} | tallies)
 
         require_columns(rows.columns, self.features)
-        keyed = rows.withColumn("_values", _single_precision(self.features))
-        points = keyed.select(F.col("_values").alias("values")).distinct()
-        points = materialize(points.withColumn("point", F.monotonically_increasing_id()))
+        values = _single_precision(self.features)
+        points = rows.select(values.alias("values")).distinct()
         votes = (
-            _by_branch(self.crowns, points)
-            .groupBy(*_BRANCH_KEY)
-            .cogroup(self.branches.groupBy(*_BRANCH_KEY))
-            .applyInArrow(descend, "point bigint, vote double")
+            _by_bundle(self.crowns, self.bundles, points)
+            .withColumns(_fingerprint("values"))
+            .groupBy("bundle")
+            .cogroup(_gather(self.branches, self.bundles).groupBy("bundle"))
+            .applyInArrow(descend, _VOTES_SCHEMA)
         )
+        mean = F.sum("total") / len(self.bundles)
         # Rounding must not carry the mean of equal votes beyond them.
-        mean = F.least(F.greatest(F.avg("vote"), F.min("vote")), F.max("vote"))
-        means = votes.groupBy("point").agg(mean.alias(name)).join(points, "point")
-        predicted = keyed.join(means.select(F.col("values").alias("_values"), name), "_values")
-        return predicted.drop("_values")
+        mean = F.least(F.greatest(mean, F.min("least")), F.max("most"))
+        means = votes.groupBy(*_FINGERPRINT).agg(mean.alias(name))
+        return rows.withColumns(_fingerprint(values)).join(means, _FINGERPRINT).drop(*_FINGERPRINT)
 
     def importances(self) -> dict[str, float]:
         """Each feature's mean share of a tree's error reduction, equal if no tree has a split."""
@@ -123,35 +176,50 @@ def _leaf_depths(crowns: RandomForestRegressionModel) -> list[list[int]]:
 
 
 def _grow_branches(
-    crowns: RandomForestRegressionModel, rows: DataFrame, max_depth: int | None, seed: int
+    crowns: RandomForestRegressionModel,
+    bundles: Bundles,
+    rows: DataFrame,
+    max_depth: int | None,
+    seed: int,
 ) -> DataFrame:
     """Grow each branch on a bootstrap sample of its rows. Equal features travel as one row."""
     depths = None if max_depth is None else _leaf_depths(crowns)
 
-    def grow(key: tuple, points: pa.Table) -> pa.Table:
-        tree, leaf = (part.as_py() for part in key)
-        points, random = points.sort_by("draw"), np.random.default_rng([seed, tree, leaf])
-        weights = np.zeros(len(points), np.int64)
-        while not weights.any():
-            weights = random.poisson(points["copies"].to_numpy())
-        values, drawn = _matrix(points), weights > 0
-        depth = math.inf if depths is None else max_depth - depths[tree][leaf]
-        labels = points["label"].to_numpy()
-        branch = grow_branch(values[drawn], labels[drawn], weights[drawn], depth, random)
-        row = {
-            "tree": np.int32(tree),
-            "leaf": np.int32(leaf),
-            "weight": weights.sum(),
-            "mean": branch.mean[0],
-            "feature_gains": np.bincount(branch.feature.clip(0), branch.gain, values.shape[1]),
-            "nodes": branch.pack(),
-        }
-        return pa.table({name: [value] for name, value in row.items()})
+    def grow_bundle(key: tuple, points: pa.Table) -> pa.Table:
+        bundle, by_draw = key[0].as_py(), np.argsort(points["draw"].to_numpy(), kind="stable")
+        values, leaves = _matrix(points, "values"), _matrix(points, "leaves")
+        labels, copies = points["label"].to_numpy(), points["copies"].to_numpy()
+
+        def grow(tree: int, leaf: int) -> pa.Table:
+            own = by_draw[(leaves[:, tree] == leaf)[by_draw]]
+            weights, random = np.zeros(len(own)), np.random.default_rng([seed, tree, leaf])
+            while not weights.any():
+                weights = random.poisson(copies[own])
+            drawn, weights = own[weights > 0], weights[weights > 0]
+            depth = math.inf if depths is None else max_depth - depths[tree][leaf]
+            branch = grow_branch(values[drawn], labels[drawn], weights, depth, random)
+            row = {
+                "bundle": np.int32(bundle),
+                "tree": np.int32(tree),
+                "leaf": np.int32(leaf),
+                "weight": weights.sum(),
+                "mean": branch.mean[0],
+                "feature_gains": np.bincount(branch.feature.clip(0), branch.gain, values.shape[1]),
+                "nodes": branch.pack(),
+            }
+            return pa.table({name: [value] for name, value in row.items()})
+
+        return pa.concat_tables(
+            grow(tree, leaf)
+            for tree, of_tree in enumerate(bundles)
+            for leaf in np.unique(leaves[:, tree]).tolist()
+            if of_tree[leaf] == bundle
+        )
 
     supply_executors(rows.sparkSession)
     points = rows.groupBy("values").agg(F.avg("label").alias("label"), F.count("*").alias("copies"))
-    routed = _by_branch(crowns, points.withColumn("draw", F.xxhash64("values")))
-    return materialize(routed.groupBy(*_BRANCH_KEY).applyInArrow(grow, _BRANCH_SCHEMA))
+    routed = _by_bundle(crowns, bundles, points).withColumn("draw", F.xxhash64("values"))
+    return materialize(routed.groupBy("bundle").applyInArrow(grow_bundle, _BRANCH_SCHEMA))
 
 
 def fit_forest(
@@ -187,7 +255,9 @@ def fit_forest(
         seed=seed,
     )
     crowns = learner.fit(train.withColumn("vector", array_to_vector("values")))
-    return Forest(crowns, _grow_branches(crowns, rows, max_depth, seed), observations.features)
+    bundles = _choose_bundles(crowns, rows, count)
+    branches = _grow_branches(crowns, bundles, rows, max_depth, seed)
+    return Forest(crowns, bundles, branches, observations.features)
 
 
 def top_features(spark: SparkSession, forest: Forest | None, count: int = 15) -> DataFrame:

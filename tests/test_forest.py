@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridpanel.models.branches import Branch, grow_branch
+from gridpanel.models.bundles import bundle_branches
 from gridpanel.models.evaluation import predictions, score_models
 from gridpanel.models.features import Observations
 from gridpanel.models.forest import fit_forest, top_features
@@ -64,6 +65,25 @@ def test_neither_the_layout_nor_the_test_labels_change_the_forest(observations,
     )
 
 
+def test_branches_with_the_same_rows_share_a_bundle_as_far_as_it_has_room():
+    rows = np.arange(100)
+    leaves = np.stack([rows >= 50, rows < 50, rows >= 60], axis=1).astype(int)
+    assert bundle_branches(leaves, [2, 2, 3], 60, 3) == [[0, 1], [1, 0], [0, 1, 2]]
+    assert bundle_branches(leaves, [2, 2, 2], 59, 3) == [[0, 1], [1, 0], [2, 1]]
+    assert bundle_branches(leaves, [2, 2, 2], 60, 2) == [[0, 1], [1, 0], [2, 3]]
+
+
+def test_bundling_changes_no_prediction(observations, monkeypatch):
+    monkeypatch.setattr("gridpanel.models.forest._BUNDLE_ROWS", 0)
+    apart = fit_forest(observations, trees=3)
+    monkeypatch.setattr(
+        "gridpanel.models.forest.bundle_branches", lambda _, counts, *__: [[0] * n for n in counts]
+    )
+    together = fit_forest(observations, trees=3)
+    assert apart.branches.select("bundle").distinct().count() == apart.branches.count()
+    assert_same_rows(*(predictions(observations.test, model) for model in (apart, together)))
+
+
 def test_without_train_observations_there_is_no_forest(spark, observations):
     assert fit_forest(Observations(observations.test, observations.features)) is None
     assert top_features(spark, None).isEmpty()
