@@ -102,7 +102,9 @@ def best_fit(lengths: np.ndarray, packing: Packing) -> tuple[np.ndarray, np.ndar
         left = room.take(roomy, axis=1) - demand[:, None]
         fits = (left >= 0).all(axis=0)
         if fits.any():
-            misfit = scale @ left**2 if packing.rule == "residual_norm" else (scale * demand) @ left
+            # A matrix product may round equal columns differently, and so break a tie.
+            terms = left**2 if packing.rule == "residual_norm" else demand[:, None] * left
+            misfit = (scale[:, None] * terms).sum(axis=0)
             chosen = roomy[np.where(fits, misfit, np.inf).argmin()]
         else:
             chosen, opened = opened, opened + 1
