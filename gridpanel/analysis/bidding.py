@@ -9,12 +9,16 @@ from gridpanel.functions.clock import is_whole_hour, month_start
 from gridpanel.functions.measures import offer_price
 from gridpanel.market import HOUR_KEY, OFFER_SEGMENTS, WIND_UNIT_TYPE
 from gridpanel.operators.ordering import duration_curve, top_k
+from gridpanel.session import task_count
 
 UNIT_KEY = ("iso", "unit_id")
 
 # Means that agree to this many decimals are tied. Beyond that they depend on the order of addition.
 _RANKED_DECIMALS = 10
 
+# A task can sort the segments of this many offers in memory.
+_OFFERS_PER_TASK = 200_000
+
 
 def gas_sensitivity(da_offers: DataFrame, gas: DataFrame) -> DataFrame:
     """Each unit's least-squares line of its offer prices on the gas price in force.
@@ -96,8 +100,8 @@ def supply_curves(da_offers: DataFrame) -> DataFrame:
     """The MW on offer, in all and from wind, at every distinct price of each market's hours.
 
     Only a unit's latest offers for an hour count. At a price it supplies the largest MW among its
-    segments up to that price, so each segment adds what it exceeds the cheaper ones by. Repeated
-    offers are folded before an hour's units meet in one task.
+    segments up to that price, so each segment adds what it exceeds the cheaper ones by. Offers are
+    shuffled once, by their hour, and repeated ones are folded before they are cut into segments.
     """
     curve = [f"{part}{n}" for n in OFFER_SEGMENTS for part in ("price", "mw")]
     segments = ", ".join(f"struct(price{n} AS price, mw{n} AS supply_mw)" for n in OFFER_SEGMENTS)
@@ -111,8 +115,8 @@ def supply_curves(da_offers: DataFrame) -> DataFrame:
     steps = (
         usable_offers(da_offers)
         .select(*HOUR_KEY, "unit_id", "unit_type", "received_at", *curve)
+        .repartition(task_count(da_offers, _OFFERS_PER_TASK), *HOUR_KEY)
         .distinct()
-        .repartition(*HOUR_KEY)
         .withColumn("latest", F.max("received_at").over(unit))
         .where("received_at = latest")
         .selectExpr(*HOUR_KEY, "unit_id", "unit_type", f"inline(array({segments}))")

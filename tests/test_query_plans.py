@@ -107,3 +107,10 @@ def test_an_hour_that_holds_most_load_rows_is_split_over_tasks(spark, tiny_sourc
     loads = panel.select("forecast_load", "actual_load")
     tasks = loads.selectExpr("*", "spark_partition_id() AS task").toPandas()
     assert tasks[tasks["actual_load"] == -1]["task"].nunique() >= 4
+
+
+def test_supply_curves_take_one_shuffle_that_widens_with_the_offers(large, odd_source, monkeypatch):
+    monkeypatch.setattr("gridpanel.analysis.bidding._OFFERS_PER_TASK", 1)
+    offers = read_raw_tables(large, odd_source)["da_offers"].count()
+    [shuffle] = re.findall("Exchange .*", plan_of(REPORTS["offer_supply_curve"](large, odd_source)))
+    assert f", {max(offers, large.sparkContext.defaultParallelism)})" in shuffle
