@@ -8,6 +8,8 @@ from gridpanel.functions.clock import month_start
 from gridpanel.market import FUELS, HOUR_KEY
 from gridpanel.operators.columns import stack_labelled
 from gridpanel.operators.ordering import count_runs
+from gridpanel.session import task_count
+from gridpanel.storage.workspace import materialize
 
 # For each feed that can repeat an hour: what tells a market's series apart, and their values.
 GRAINS = {
@@ -17,11 +19,14 @@ GRAINS = {
     "mix": (None, FUELS),
 }
 
+_ROWS_PER_TASK = 500_000
+
 
 def repeated_hours(feeds: Feeds) -> DataFrame:
     """The hours that a feed holds more than once for one region or node.
 
-    ``variants`` is 1 for plain repeats, and more where the values conflict.
+    ``variants`` is 1 for plain repeats, and more where the values conflict. Nearly all rows are
+    distinct, so they are counted only after a shuffle whose width grows with their number.
     """
     rows = {
         name: feeds[name].select(
@@ -31,9 +36,10 @@ def repeated_hours(feeds: Feeds) -> DataFrame:
         )
         for name, (member, values) in GRAINS.items()
     }
+    stored, key = materialize(stack_labelled(rows, "feed")), ("feed", "iso", "member", "timestamp")
     return (
-        count_runs(stack_labelled(rows, "feed"))
-        .groupBy("feed", "iso", "member", "timestamp")
+        count_runs(stored.repartition(task_count(stored, _ROWS_PER_TASK), *key))
+        .groupBy(*key)
         .agg(F.sum("copies").alias("row_count"), F.count("*").alias("variants"))
         .where(F.col("row_count") > 1)
     )

@@ -114,3 +114,11 @@ def test_supply_curves_take_one_shuffle_that_widens_with_the_offers(large, odd_s
     offers = read_raw_tables(large, odd_source)["da_offers"].count()
     [shuffle] = re.findall("Exchange .*", plan_of(REPORTS["offer_supply_curve"](large, odd_source)))
     assert f", {max(offers, large.sparkContext.defaultParallelism)})" in shuffle
+
+
+def test_repeated_hours_take_one_shuffle_that_widens_with_the_rows(large, tiny_source, monkeypatch):
+    monkeypatch.setattr("gridpanel.quality.consistency._ROWS_PER_TASK", 1)
+    plan = plan_of(REPORTS["feed_grain_check"](large, tiny_source))
+    [width] = re.findall(r"Exchange .*, (\d+)\)", plan)
+    assert int(width) > build_feeds(read_raw_tables(large, tiny_source), ["load"])["load"].count()
+    assert "Aggregate" not in plan.partition("Exchange")[2]
