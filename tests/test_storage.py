@@ -180,3 +180,14 @@ def test_a_partition_can_be_emptied_but_its_rows_cannot_move(spark, table):
         table.merge("stray", changes, lambda stored, _: stored.withColumn("key", F.lit(11)))
     table.merge("clear", changes.limit(0), lambda _, changes: changes, also=["0"])
     assert rows_of(table.read()) == [(11, 7)]
+
+
+def test_a_large_month_is_written_in_parts_of_a_bounded_size(spark, tmp_path):
+    count = 200 * spark.sparkContext.defaultParallelism
+    rows = spark.range(count).selectExpr("string(id) AS iso", "DATE '2016-06-09' AS day")
+    layout = {"order": ["day"], "as_csv": True, "rows_per_task": 100}
+    table = MonthlyTable(spark, str(tmp_path), "days", "iso string, day date", "day", **layout)
+    stored = table.save(rows)
+    assert rows_of(stored) == rows_of(rows)
+    sizes = stored.selectExpr("input_file_name() AS file").groupBy("file").count()
+    assert max(rows_of(sizes, "count")) < (150,)
