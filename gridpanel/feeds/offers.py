@@ -55,7 +55,9 @@ def hourly_offers(da_offers: DataFrame) -> DataFrame:
 def average_repeats(offers: DataFrame) -> DataFrame:
     """An offer feed from elsewhere, with rows that share a unit type and hour averaged into one."""
     means = [F.avg(measure).alias(measure) for measure in OFFER_MEASURES]
-    return offers.dropna(subset=OFFER_KEY).groupBy(*OFFER_KEY).agg(*means)
+    # Nearly all rows are distinct, and a shuffle by the hour also serves `pack_offers`.
+    hours = offers.dropna(subset=OFFER_KEY).repartition(*MATCH_KEY)
+    return hours.groupBy(*OFFER_KEY).agg(*means)
 
 
 def tally_offers(da_offers: DataFrame, *sums: Column) -> DataFrame:

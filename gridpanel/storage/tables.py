@@ -16,6 +16,9 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# Writer options for CSV that any tool can read, at the fastest level of compression.
+FAST_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
+
 # Cells may hold line breaks, so a file is read by one task. This keeps each file task-sized.
 _CSV_ROWS_PER_FILE = 2_000_000
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from gridpanel.cli import REPORTS
 from gridpanel.feeds.catalog import FEEDS, build_feeds
+from gridpanel.feeds.offers import OFFERS_SCHEMA, average_repeats, pack_offers
 from gridpanel.panel.build import build_panel
 from gridpanel.sources.raw import read_raw_tables
 
@@ -122,3 +123,8 @@ def test_repeated_hours_take_one_shuffle_that_widens_with_the_rows(large, tiny_s
     [width] = re.findall(r"Exchange .*, (\d+)\)", plan)
     assert int(width) > build_feeds(read_raw_tables(large, tiny_source), ["load"])["load"].count()
     assert "Aggregate" not in plan.partition("Exchange")[2]
+
+
+def test_staged_offers_are_averaged_and_packed_in_one_shuffle(large):
+    offers = large.createDataFrame([], OFFERS_SCHEMA)
+    assert plan_of(pack_offers(average_repeats(offers))).count("Exchange ") == 1
