@@ -3,6 +3,7 @@
 import json
 import logging
 from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -26,7 +27,7 @@ class Stage(NamedTuple):
 
 
 STAGES = {
-    "collect_feeds": Stage(run_collection, reads=None),
+    "collect_feeds": Stage(partial(run_collection, compress=True), reads=None),
     "hourly_panel": Stage(run_cleansing, reads="collect_feeds"),
     "exploration_report": Stage(run_exploration, reads="hourly_panel"),
     "model_comparison": Stage(run_model_comparison, reads="hourly_panel"),

@@ -1,5 +1,6 @@
 """Stored tables: exact CSV, the shared workspace, and batches that apply exactly once."""
 
+import gzip
 from datetime import date, datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -8,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridpanel.functions.clock import Period
+from gridpanel.plans.study import run_study
 from gridpanel.session import side_by_side, small_table
 from gridpanel.storage import files, workspace
 from gridpanel.storage.monthly import MonthlyTable
@@ -191,3 +193,10 @@ def test_a_large_month_is_written_in_parts_of_a_bounded_size(spark, tmp_path):
     assert rows_of(stored) == rows_of(rows)
     sizes = stored.selectExpr("input_file_name() AS file").groupBy("file").count()
     assert max(rows_of(sizes, "count")) < (150,)
+
+
+def test_a_study_stores_its_feeds_as_compressed_csv_with_headers(spark, odd_source, tmp_path):
+    run_study(spark, odd_source, str(tmp_path), until="collect_feeds")
+    parts = (tmp_path / "collect_feeds" / "wind").rglob("part-*")
+    headers = {gzip.decompress(part.read_bytes()).splitlines()[0] for part in parts}
+    assert headers == {b"iso,timestamp,wind_gen"}
