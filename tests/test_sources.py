@@ -3,6 +3,7 @@
 from datetime import date, datetime
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -24,8 +25,9 @@ from gridpanel.plans.ingest import (
 from gridpanel.quality.queries import ingest_audit
 from gridpanel.session import small_table
 from gridpanel.sources import landing, sheets, stages
-from gridpanel.sources.cells import NUMBER_TYPES, read_numbers
+from gridpanel.sources.cells import NUMBER_TYPES, placed_cells, read_numbers, split_records
 from gridpanel.sources.raw import GARBLED_ROWS, read_raw, rejected_table
+from gridpanel.storage.workspace import materialize
 from tests.odd_markets import wind_report
 from tests.support import rows_of
 
@@ -105,6 +107,40 @@ def test_good_offers_load_past_bad_files_and_rows_which_are_reported(spark, land
     assert statuses == ["ok", "malformed", "ok", "ok", "malformed", "missing"]
 
 
+def test_offers_are_stored_without_a_scratch_copy_of_their_rows(spark, tmp_path, monkeypatch):
+    def counted(rows):
+        stored = materialize(rows)
+        copied.append(stored.count())
+        return stored
+
+    copied, row = [], "61,,6/9/2015 1:00,3,X,0,50,60,100,20" + "," * 18 + "\n"
+    monkeypatch.setattr("gridpanel.plans.ingest.materialize", counted)
+    files = {"20150609_da_co.csv": row * 30, "20150610_da_co.csv": row * 20 + "cut,off"}
+    land(tmp_path / "iso=A", {name: OFFER_HEADER + text for name, text in files.items()})
+    report = triage_offer_files(spark, str(tmp_path), str(tmp_path / "raw"))
+    assert rows_of(report, "quarantined_rows", "loaded_rows") == [(0, 30), (1, 20)]
+    assert sum(copied) <= len(files)
+
+
+@pytest.mark.parametrize("characters", range(1, 8))
+def test_records_stay_whole_wherever_a_read_ends(tmp_path, monkeypatch, characters):
+    monkeypatch.setattr(sheets, "_READ_CHARACTERS", characters)
+    land(tmp_path, {"a.csv": 'top\r\né,þ\r\n"ÿ\r\n\n,",""""\r\r\n,\u2028\r5'})
+    files = {"path": [str(tmp_path / "a.csv")], "leading_lines": [1]}
+    [(_, cells)] = sheets._record_batches(pa.record_batch(files), footer_lines=0)
+    assert cells.to_pylist() == [["é", "þ"], ["ÿ\r\n\n,", '"'], ["", "\u2028"], ["5"]]
+
+
+def test_a_record_beyond_reading_has_no_cells_and_shifts_no_others():
+    cells = split_records([[], "a,,b", [], [], ["c,", ""], []])
+    assert cells.to_pylist() == [[], ["a", "", "b"], [], [], ["c,", ""], []]
+    first, second = placed_cells(cells, np.array([[0] * 6, [1] * 6]))
+    assert first.to_pylist() == [None, "a", None, None, "c,", None]
+    assert second.null_count == 6
+    assert placed_cells(split_records([[]]), np.array([[0]]))[0].to_pylist() == [None]
+    assert split_records([]).to_pylist() == []
+
+
 @pytest.mark.parametrize("kind", NUMBER_TYPES)
 def test_sheets_read_the_same_numbers_as_the_column_parsers(spark, kind):
     texts = "7|007|-7|+7| 7\t|\x017|7.|7.00|7.5|.5|.|1e3|1E-3|1e|1e999|1e-999|0x1F|1_0".split("|")
