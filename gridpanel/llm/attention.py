@@ -7,10 +7,14 @@ projection and the output projection into that of the values.
 The next id comes from a two-level hierarchical softmax with a leaf for every id. So the
 probabilities of all ids add up to one, at the cost of twice the root of their number in logits.
 
-Attention is a stack of matrix products, one for each window of a batch.
+Attention is a stack of matrix products, one for each window. A batch is worked through in blocks
+that fit a core's cache, and a step touches only the embeddings and nodes that its batch has used.
 """
 
+from collections import deque
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 from itertools import pairwise
 from math import isqrt, prod
 from typing import NamedTuple
@@ -23,6 +27,15 @@ from gridpanel.llm.arrays import offsets_of, ranges, row_sums
 # Logits are held within this distance of 0, which keeps their exponentials finite.
 _LOGIT_LIMIT = 30.0
 
+# The sizes of a block of attention, of the softmax and of a step. Only speed and rounding depend on
+# them.
+_BLOCK_WINDOWS = 8
+_BLOCK_TARGETS = 128
+_BLOCK_WEIGHTS = 1 << 15
+
+# Some rows of a weight array, in ascending order, and the gradient by those rows.
+_Slope = tuple[np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class Architecture:
@@ -52,47 +65,63 @@ class Architecture:
             raise ValueError("the width must be even")
 
 
-class _Pass(NamedTuple):
-    """What a forward pass leaves for the backward one. The last five are sorted by leaf."""
+class _Attended(NamedTuple):
+    """What attention leaves for the backward pass. Its shares are ``odds * scales``."""
 
-    places: np.ndarray
     inputs: np.ndarray
     keys: np.ndarray
-    own: np.ndarray
     queries: np.ndarray
-    attention: np.ndarray
+    odds: np.ndarray
+    scales: np.ndarray
     gathered: np.ndarray
-    order: np.ndarray
-    states: np.ndarray
-    branches: list[slice]
-    taken: np.ndarray
+
+
+class _Turns(NamedTuple):
+    """The ``odds`` of a span of sorted targets, at the root and then at each one's own node."""
+
+    span: slice
+    nodes: list[tuple[int, slice]]
     odds: np.ndarray
+    sums: np.ndarray
+    taken: np.ndarray
+
+
+@cache
+def _filled(value: float, shape: tuple[int, ...], kind: np.dtype) -> np.ndarray:
+    """A constant array. Those of similar sizes share their memory."""
+    room = (1 << (prod(shape) - 1).bit_length(),)
+    if shape == room:
+        return np.full(shape, value, kind)
+    return _filled(value, room, kind)[: prod(shape)].reshape(shape)
 
 
 def _exp(logits: np.ndarray) -> np.ndarray:
-    return np.exp(logits.clip(-_LOGIT_LIMIT, _LOGIT_LIMIT, out=logits), out=logits)
+    # This takes half the time of ``clip``.
+    np.maximum(logits, _filled(-_LOGIT_LIMIT, logits.shape, logits.dtype), out=logits)
+    if logits.max() > _LOGIT_LIMIT:
+        np.minimum(logits, _LOGIT_LIMIT, out=logits)
+    return np.exp(logits, out=logits)
 
 
-def _project(vectors: np.ndarray, matrix: np.ndarray) -> np.ndarray:
-    """``vectors @ matrix`` as a few long products, and not as a short one for each window."""
-    windows, positions, width = vectors.shape
-    runs = vectors.reshape(positions, windows, width) @ np.ascontiguousarray(matrix)
-    return runs.reshape(windows, positions, -1)
+def _blocks(count: int, size: int) -> list[slice]:
+    return [slice(at, min(at + size, count)) for at in range(0, count, size)]
 
 
 def _flat(vectors: np.ndarray) -> np.ndarray:
     return vectors.reshape(-1, vectors.shape[-1])
 
 
-def _spread_sums(values: np.ndarray) -> np.ndarray:
-    """The sum over the last axis, which stays for broadcasting. A product beats ``sum`` at this."""
-    return (_flat(values) @ np.ones(values.shape[-1], values.dtype)).reshape(*values.shape[:-1], 1)
-
-
-def _add_rows(sums: np.ndarray, places: np.ndarray, rows: np.ndarray) -> None:
-    """Add each row to its place."""
-    cells = places[:, None] * sums.shape[1] + np.arange(sums.shape[1])
-    np.add.at(sums.ravel(), cells.ravel(), rows.ravel())
+def _sum_rows(places: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct places, and the sum of the rows of each."""
+    used = np.flatnonzero(np.bincount(places))
+    slots = np.empty(used[-1] + 1, np.intp)
+    slots[used] = np.arange(len(used))
+    # As complex numbers, two cells are added at a time.
+    pairs = rows.view(np.result_type(rows, np.complex64))
+    sums = np.zeros((len(used), pairs.shape[1]), pairs.dtype)
+    cells = np.arange(sums.size).reshape(sums.shape).take(slots.take(places), 0)
+    np.add.at(sums.ravel(), cells.ravel(), pairs.ravel())
+    return used, sums.view(rows.dtype)
 
 
 def _assign_leaves(mass: np.ndarray, count: int) -> np.ndarray:
@@ -144,18 +173,19 @@ class AttentionModel:
         is_new = parameters is None
         if is_new:
             parameters = np.random.default_rng(0).normal(0, 0.1, bounds[-1]).astype(np.float32)
-        self.parameters, self._squares = parameters.copy(), np.ones_like(parameters)
-        self.weights = {
-            name: self.parameters[start:end].reshape(size)
-            for (name, size), (start, end) in zip(sizes.items(), pairwise(bounds))
-        }
-        self._projections = slice(bounds[1], bounds[3])
+        self._layout = list(zip(sizes.items(), pairwise(bounds)))
+        self.parameters = parameters.copy()
+        self.weights = self._named(self.parameters)
+        self._squares = self._named(np.ones_like(parameters))
         if is_new:
             below = np.maximum(leaf_mass, 1e-30).reshape(ways, ways)
             prior = np.vstack([below.sum(axis=1), below])
             self.weights["node"][..., -1] = np.log(prior / prior.sum(axis=1, keepdims=True))
             self.weights["distance"][:] = -np.log1p(np.arange(shape.window))
 
+    def _named(self, vector: np.ndarray) -> dict[str, np.ndarray]:
+        return {name: vector[slice(*span)].reshape(size) for (name, size), span in self._layout}
+
     def windows(self, ids: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The overlapping windows of some texts, each with the id after it, and their offsets.
 
@@ -172,44 +202,71 @@ class AttentionModel:
         starts = np.repeat(bounds[:-1], counts) + ranges(0, counts) * stride
         return sliding_window_view(stream, window + 1)[starts], offsets_of(counts)
 
-    def _forward(self, windows: np.ndarray) -> _Pass:
-        weights, shape, ways = self.weights, self.shape, len(self.weights["node"]) - 1
+    def _attend(self, windows: np.ndarray, states: np.ndarray) -> Iterator[tuple[slice, _Attended]]:
+        """Fill in the targets' ``states``, a block of windows at a time.
+
+        A state ends in a 1 for the bias, and so does a key.
+        """
+        weights, shape = self.weights, self.shape
         places = self._embedding_of.take(windows[:, :-1])
-        inputs = weights["embedding"].take(places, 0, mode="clip")
-        keys, own = inputs.mT.copy(), inputs[:, -shape.stride :].copy()
-        queries = _project(own, weights["query"])
-        attention = _exp(queries @ keys)
-        attention *= np.exp(weights["distance"])[self._distances] * self._visible
-        attention /= _spread_sums(attention)
-        gathered = attention @ inputs
-        mixed = _project(gathered, weights["value"])
-        mixed += own
-
-        # Sorted by leaf, the targets below each node are one slice, and the padding comes last.
-        leaves = self._leaves.take(windows[:, -shape.stride :]).ravel()
-        order = np.argsort(leaves, kind="stable")
-        leaves = leaves.take(order)
-        bounds = np.searchsorted(leaves, np.arange(ways + 1, dtype=leaves.dtype) * ways).tolist()
-        count = bounds[-1]
-        order, leaves = order[:count], leaves[:count]
-        states = np.empty((count, shape.width + 1), own.dtype)
-        states[:, :-1], states[:, -1] = _flat(mixed).take(order, 0, mode="clip"), 1
-        branches = [slice(*span) for span in pairwise(bounds)]
-
-        logits = np.empty((2, count, ways), own.dtype)
-        np.matmul(states, weights["node"][0].T, out=logits[0])
-        for node, span in zip(weights["node"][1:], branches):
-            np.matmul(states[span], node.T, out=logits[1, span])
-        taken = np.arange(2 * count).reshape(2, -1) * ways + np.divmod(leaves, ways)
-        attended = (places, inputs, keys, own, queries, attention, gathered)
-        return _Pass(*attended, order, states, branches, taken, _exp(logits))
+        nearness = np.exp(weights["distance"])[self._distances] * self._visible
+        for block in _blocks(len(windows), _BLOCK_WINDOWS):
+            inputs = weights["embedding"].take(places[block], 0, mode="clip")
+            keys = np.empty((len(inputs), shape.width + 1, shape.window), inputs.dtype)
+            keys[:, :-1], keys[:, -1] = inputs.mT, 1
+            own = inputs[:, -shape.stride :]
+            queries = own @ weights["query"]
+            odds = _exp(queries @ keys[:, :-1])
+            odds *= nearness
+            scales = 1 / (odds @ _filled(1, (shape.window, 1), odds.dtype))
+            gathered = odds @ inputs
+            gathered *= scales
+            mixed = gathered @ weights["value"]
+            mixed += own
+            states[block, :, :-1], states[block, :, -1] = mixed, 1
+            yield block, _Attended(inputs, keys, queries, odds, scales, gathered)
+
+    def _blank_states(self, windows: np.ndarray) -> np.ndarray:
+        size = (len(windows), self.shape.stride, self.shape.width + 1)
+        return np.empty(size, self.parameters.dtype)
+
+    def _sorted_targets(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The targets' positions and leaves, sorted so that those below a node are one slice."""
+        leaves = self._leaves.take(windows[:, -self.shape.stride :]).ravel()
+        count = np.count_nonzero(leaves != self._leaves[self.pad_id])
+        order = np.argsort(leaves, kind="stable")[:count]
+        return order, leaves.take(order)
+
+    def _turns(self, states: np.ndarray, leaves: np.ndarray) -> Iterator[_Turns]:
+        """Both levels of the softmax, a block of sorted targets at a time. A target is a column."""
+        weights, ways = self.weights["node"], len(self.weights["node"]) - 1
+        chosen = np.array(np.divmod(leaves, ways), np.intp)
+        bounds = offsets_of(np.bincount(chosen[0])).tolist()
+        rows = chosen + [[0], [ways]]
+        for span in _blocks(len(leaves), _BLOCK_TARGETS):
+            first, count = span.start, span.stop - span.start
+            nodes = [
+                (branch + 1, slice(max(bounds[branch] - first, 0), bounds[branch + 1] - first))
+                for branch in range(chosen[0, first], chosen[0, span.stop - 1] + 1)
+                if bounds[branch] < bounds[branch + 1]
+            ]
+            columns, logits = states[span].T.copy(), np.empty((2, ways, count), states.dtype)
+            np.matmul(weights[0], columns, out=logits[0])
+            for node, part in nodes:
+                np.matmul(weights[node], columns[:, part], out=logits[1, :, part])
+            odds, taken = _exp(logits), rows[:, span] * count + np.arange(count)
+            yield _Turns(span, nodes, odds, _filled(1, (ways,), odds.dtype) @ odds, taken)
 
     def log_probabilities(self, windows: np.ndarray) -> np.ndarray:
         """The natural logarithm of each target's probability, by window. Padding gets 0."""
-        done = self._forward(windows)
+        states = self._blank_states(windows)
+        deque(self._attend(windows, states), maxlen=0)
+        order, leaves = self._sorted_targets(windows)
+        shares = np.empty((2, len(order)), states.dtype)
+        for turns in self._turns(_flat(states).take(order, 0), leaves):
+            np.divide(turns.odds.take(turns.taken), turns.sums, out=shares[:, turns.span])
         logs = self._log_shares.take(windows[:, -self.shape.stride :])
-        turns = done.odds.take(done.taken) / _spread_sums(done.odds)[..., 0]
-        logs.ravel()[done.order] += np.log(turns).sum(0)
+        logs.ravel()[order] += np.log(shares).sum(0)
         return logs
 
     def score(self, ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -218,55 +275,93 @@ class AttentionModel:
         sums = [self.log_probabilities(batch).sum(axis=1) for batch in self._batches(windows)]
         return row_sums(np.concatenate(sums), bounds) / np.log(10)
 
+    def _softmax_slopes(self, windows: np.ndarray, states: np.ndarray) -> tuple[_Slope, np.ndarray]:
+        """The gradient by the nodes, and by every target's state."""
+        order, leaves = self._sorted_targets(windows)
+        weights, ordered = self.weights["node"], _flat(states).take(order, 0)
+        used = np.append(0, np.flatnonzero(np.bincount(leaves // (len(weights) - 1))) + 1)
+        by_used = np.zeros((len(used), *weights.shape[1:]), states.dtype)
+        by_node = dict(zip(used.tolist(), by_used))
+        # The padding takes the zeros of the last row.
+        by_sorted = np.zeros((len(order) + 1, self.shape.width), states.dtype)
+        for span, nodes, errors, sums, taken in self._turns(ordered, leaves):
+            # Dividing the narrow factors by the sums spares dividing the wide errors.
+            errors.ravel()[taken] -= sums
+            scales = 1 / sums[..., None]
+            scaled = ordered[span] * scales
+            by_level = np.empty((*sums.shape, self.shape.width), states.dtype)
+            for node, part in [(0, slice(None)), *nodes]:
+                level = min(node, 1)
+                missed = errors[level, :, part]
+                by_node[node] += missed @ scaled[level, part]
+                np.matmul(missed.T, weights[node, :, :-1], out=by_level[level, part])
+            by_level *= scales
+            np.add(*by_level, out=by_sorted[span])
+        sorted_at = np.full(states.shape[:2], len(order))
+        sorted_at.ravel()[order] = np.arange(len(order))
+        return (used, by_used), by_sorted.take(sorted_at, 0)
+
+    def _slopes(self, windows: np.ndarray) -> dict[str, _Slope]:
+        """The gradient by each kind of weight, for the rows that the windows use."""
+        weights, shape, states = self.weights, self.shape, self._blank_states(windows)
+        attended = list(self._attend(windows, states))
+        by_node, by_states = self._softmax_slopes(windows, states)
+        to_own, to_gathered = weights["query"].T.copy(), weights["value"].T.copy()
+        by_inputs = np.empty((len(windows), shape.window, shape.width), states.dtype)
+        by_projections = np.empty((2, len(windows), shape.width, shape.width), states.dtype)
+        by_nearness = np.zeros(self._distances.shape, states.dtype)
+        for block, done in reversed(attended):
+            by_state = by_states[block]
+            by_gathered = by_state @ to_gathered
+            by_gathered *= done.scales
+            # With the keys' last row of ones, one product also subtracts each target's mean.
+            means = np.vecdot(by_gathered, done.gathered)[..., None]
+            by_score = np.concatenate([by_gathered, -means], axis=-1) @ done.keys
+            by_score *= done.odds
+            by_query = by_score @ done.inputs
+            by_input = np.matmul(done.odds.mT, by_gathered, out=by_inputs[block])
+            by_input += by_score.mT @ done.queries
+            by_input[:, -shape.stride :] += by_query @ to_own + by_state
+            np.matmul(done.inputs[:, -shape.stride :].mT, by_query, out=by_projections[0, block])
+            np.matmul(done.gathered.mT, by_state, out=by_projections[1, block])
+            for by_window in by_score:
+                by_nearness += by_window
+
+        places = self._embedding_of.take(windows[:, :-1]).ravel()
+        by_distance = np.bincount(self._distances.ravel(), by_nearness.ravel())
+        return {
+            "embedding": _sum_rows(places, _flat(by_inputs)),
+            "query": (np.arange(shape.width), by_projections[0].sum(axis=0)),
+            "value": (np.arange(shape.width), by_projections[1].sum(axis=0)),
+            "distance": (np.arange(shape.window), by_distance.astype(states.dtype)),
+            "node": by_node,
+        }
+
     def gradient(self, windows: np.ndarray) -> np.ndarray:
         """The gradient of the targets' negative log-likelihood, laid out like ``parameters``."""
-        weights, done = self.weights, self._forward(windows)
-        errors = done.odds
-        errors *= 1 / _spread_sums(errors)
-        errors.ravel()[done.taken] -= 1
-        by_node, by_sorted = np.empty_like(weights["node"]), np.zeros_like(_flat(done.own))
-        for node, span in enumerate(done.branches, start=1):
-            np.matmul(errors[1, span].T, done.states[span], out=by_node[node])
-            np.matmul(errors[1, span], weights["node"][node, :, :-1], out=by_sorted[span])
-        by_node[0] = errors[0].T @ done.states
-        by_sorted[: len(done.order)] += errors[0] @ weights["node"][0, :, :-1]
-        # If there is padding, no target is sorted last, and the padding takes that row's zeros.
-        sorted_at = np.full(done.own.shape[:2], len(by_sorted) - 1)
-        sorted_at.ravel()[done.order] = np.arange(len(done.order))
-        by_state = by_sorted.take(sorted_at, 0, mode="clip")
-
-        by_gathered = _project(by_state, weights["value"].T)
-        by_score = by_gathered @ done.keys
-        by_score -= np.vecdot(by_score, done.attention)[..., None]
-        by_score *= done.attention
-        by_query = by_score @ done.inputs
-        by_input = done.attention.mT @ by_gathered
-        by_input += by_score.mT @ done.queries
-        by_input[:, -self.shape.stride :] += _project(by_query, weights["query"].T) + by_state
-
-        by_embedding = np.zeros_like(weights["embedding"])
-        _add_rows(by_embedding, done.places.ravel(), _flat(by_input))
-        by_distance = np.bincount(self._distances.ravel(), by_score.sum(axis=0).ravel())
-        by_projection = (
-            _flat(done.own).T @ _flat(by_query),
-            _flat(done.gathered).T @ _flat(by_state),
-        )
-        parts = [by_embedding, *by_projection, by_distance, by_node]
-        return np.concatenate(parts, axis=None, dtype=errors.dtype)
+        gradient = np.zeros_like(self.parameters)
+        for name, (rows, slopes) in self._slopes(windows).items():
+            self._named(gradient)[name][rows] = slopes
+        return gradient
 
     def learn(self, ids: np.ndarray, offsets: np.ndarray, rate: float) -> None:
         """Take Adagrad steps over all windows of some texts, in a shuffled but repeatable order."""
         windows, _ = self.windows(ids, offsets)
         shuffled = windows.take(np.random.default_rng(0).permutation(len(windows)), axis=0)
         for batch in self._batches(shuffled):
-            gradient = self.gradient(batch)
-            self._squares += gradient**2
-            gradient /= np.sqrt(self._squares)
-            gradient *= rate
-            # A step on a projection adds up over a whole vector, so wider ones take smaller steps.
-            gradient[self._projections] /= self.shape.width**0.5
-            self.parameters -= gradient
+            for name, (rows, slopes) in self._slopes(batch).items():
+                # A step on a projection adds up over a whole vector, so wider ones take less.
+                pace = rate / self.shape.width**0.5 if name in ("query", "value") else rate
+                for block in _blocks(len(rows), -(-_BLOCK_WEIGHTS // slopes[0].size)):
+                    self._step(name, rows[block], slopes[block], pace)
+
+    def _step(self, name: str, rows: np.ndarray, slopes: np.ndarray, rate: float) -> None:
+        is_gapless = rows[-1] - rows[0] < len(rows)
+        at = slice(rows[0], rows[-1] + 1) if is_gapless else rows
+        self._squares[name][at] += slopes**2
+        slopes /= np.sqrt(self._squares[name][at])
+        slopes *= rate
+        self.weights[name][at] -= slopes
 
     def _batches(self, windows: np.ndarray) -> list[np.ndarray]:
-        size = self.shape.batch_windows
-        return [windows[at : at + size] for at in range(0, len(windows), size)]
+        return [windows[block] for block in _blocks(len(windows), self.shape.batch_windows)]

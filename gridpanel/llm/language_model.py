@@ -137,6 +137,17 @@ def _sum_vectors(
     return vector
 
 
+def _dealt_to_cores(rows: DataFrame) -> DataFrame:
+    """At most a partition for each core, so that a model's copies do not grow with the corpus.
+
+    Rows are dealt by their number. Merging whole splits would leave cores idle, as some are empty.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.rdd.getNumPartitions() <= cores:
+        return rows
+    return rows.repartition(cores, "row").sortWithinPartitions("row")
+
+
 def train_attention(
     encoded: DataFrame, vocabulary: int, shape: Architecture, passes: int, rate: float
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -161,9 +172,7 @@ def train_attention(
                 tokens += len(ids)
             return np.append(model.parameters - start, 1) * float(tokens)
 
-        share = encoded.where(F.pmod("row", passes) == number).select("ids")
-        # One copy for each core, so that the copies to be shuffled do not grow with the corpus.
-        share = share.coalesce(share.sparkSession.sparkContext.defaultParallelism)
+        share = _dealt_to_cores(encoded.where(F.pmod("row", passes) == number)).select("ids")
         sums = _sum_vectors(share, weighted_change, len(start) + 1, start.dtype)
         return (start + sums[:-1] / max(sums[-1], 1)).astype(start.dtype)
 

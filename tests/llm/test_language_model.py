@@ -1,4 +1,5 @@
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 from itertools import product
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from gridpanel.llm.attention import Architecture, AttentionModel
 from gridpanel.llm.corpus import read_corpus
-from gridpanel.llm.language_model import score_documents
+from gridpanel.llm.language_model import _dealt_to_cores, score_documents
 from gridpanel.llm.queries import SCORING_RANKS, language_model_scores
 from gridpanel.llm.subwords import tokenizer_file
 from tests.llm.support import ODD_ROWS, documents, in_order, prose
@@ -120,6 +121,46 @@ def test_gradient_matches_finite_differences(model):
     np.testing.assert_allclose(model.gradient(windows), slopes, atol=1e-5)
 
 
+def test_blocks_change_neither_probabilities_nor_gradient(model, monkeypatch):
+    windows, _ = model.windows(np.random.default_rng(5).integers(0, 20, 20), np.array([0, 7, 20]))
+    logs, gradient = model.log_probabilities(windows), model.gradient(windows)
+    monkeypatch.setattr("gridpanel.llm.attention._BLOCK_WINDOWS", 3)
+    monkeypatch.setattr("gridpanel.llm.attention._BLOCK_TARGETS", 3)
+    np.testing.assert_allclose(model.log_probabilities(windows), logs, atol=1e-12)
+    np.testing.assert_allclose(model.gradient(windows), gradient, atol=1e-12)
+
+
+def test_a_step_on_the_used_rows_is_that_of_adagrad_on_all(model):
+    ids, offsets = np.array([19, 17, 3, 17, 3, 19]), np.array([0, 6])
+    gradient = model.gradient(model.windows(ids, offsets)[0])
+    step = 0.3 * gradient / np.sqrt(1 + gradient**2)
+    step[SMALL.embeddings * SMALL.width :][: 2 * SMALL.width**2] /= SMALL.width**0.5
+    expected = model.parameters - step
+    model.learn(ids, offsets, rate=0.3)
+    np.testing.assert_allclose(model.parameters, expected, atol=1e-12)
+
+
+def test_scoring_never_holds_the_logits_of_a_whole_batch():
+    model = AttentionModel(1e6 / np.arange(1, 50_001), Architecture())
+    ids = np.random.default_rng(6).integers(0, 50_000, 128 * 96)
+    tracemalloc.start()
+    try:
+        model.score(ids, np.array([0, len(ids)]))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 10 << 20
+
+
+def test_training_rows_reach_every_core_although_half_the_splits_are_empty(spark):
+    cores = spark.sparkContext.defaultParallelism
+    rows = spark.range(2000 * cores, numPartitions=4 * cores).toDF("row")
+    dealt = _dealt_to_cores(rows.where(F.col("row") < 1000 * cores))
+    shares = [count for _, count in dealt.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(shares) == 1000 * cores
+    assert len(shares) == cores and max(shares) < 1200
+
+
 def test_attention_learns_a_rule_that_the_last_token_does_not_show():
     def texts(seed):
         # Four random ids, and then each id repeats the one four places back.
