@@ -14,12 +14,13 @@ that fit a core's cache, and a step touches only the embeddings and nodes that i
 from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, cached_property
 from itertools import pairwise
-from math import isqrt, prod
+from math import e, isqrt, log2, prod
 from typing import NamedTuple
 
 import numpy as np
+from numpy.lib.introspect import opt_func_info
 from numpy.lib.stride_tricks import sliding_window_view
 
 from gridpanel.llm.arrays import offsets_of, ranges, row_sums
@@ -33,6 +34,8 @@ _BLOCK_WINDOWS = 8
 _BLOCK_TARGETS = 128
 _BLOCK_WEIGHTS = 1 << 15
 
+_CACHE_LINE_BYTES = 64
+
 # Some rows of a weight array, in ascending order, and the gradient by those rows.
 _Slope = tuple[np.ndarray, np.ndarray]
 
@@ -81,26 +84,64 @@ class _Turns(NamedTuple):
 
     span: slice
     nodes: list[tuple[int, slice]]
+    states: np.ndarray
     odds: np.ndarray
     sums: np.ndarray
     taken: np.ndarray
 
 
+def _aligned(size: int, kind: np.dtype) -> np.ndarray:
+    """A blank vector that starts on a cache line, so that no wide load or store straddles two."""
+    room = np.empty(size * kind.itemsize + _CACHE_LINE_BYTES, np.uint8)
+    return room[-room.ctypes.data % _CACHE_LINE_BYTES :][: size * kind.itemsize].view(kind)
+
+
+class _Buffers:
+    """Working arrays by name. Each is overwritten by its next use, and not allocated again."""
+
+    def __init__(self, kind: np.dtype):
+        self._kind, self._arrays = kind, {}
+
+    def __call__(self, name: str, *shape: int) -> np.ndarray:
+        room, array = self._arrays.get(name, (None, None))
+        if array is None or array.shape != shape:
+            if room is None or len(room) < prod(shape):
+                room = _aligned(prod(shape), self._kind)
+            array = room[: prod(shape)].reshape(shape)
+            self._arrays[name] = room, array
+        return array
+
+
 @cache
 def _filled(value: float, shape: tuple[int, ...], kind: np.dtype) -> np.ndarray:
     """A constant array. Those of similar sizes share their memory."""
     room = (1 << (prod(shape) - 1).bit_length(),)
-    if shape == room:
-        return np.full(shape, value, kind)
-    return _filled(value, room, kind)[: prod(shape)].reshape(shape)
+    if shape != room:
+        return _filled(value, room, kind)[: prod(shape)].reshape(shape)
+    filled = _aligned(prod(shape), kind)
+    filled[:] = value
+    return filled
 
 
-def _exp(logits: np.ndarray) -> np.ndarray:
+@cache
+def _logit_scale() -> float:
+    """The factor that turns logits into the exponents that `_exp` takes.
+
+    Powers of 2 are faster than those of e, but only where NumPy has vector code for them.
+    """
+    loops = opt_func_info("^exp2$", "float32").get("exp2", {}).values()
+    return 1.0 if all(loop["current"].startswith("baseline") for loop in loops) else log2(e)
+
+
+def _exp(exponents: np.ndarray) -> np.ndarray:
+    """The exponentials of logits that were multiplied by `_logit_scale`, in place."""
+    scale = _logit_scale()
+    limit = _LOGIT_LIMIT * scale
     # This takes half the time of ``clip``.
-    np.maximum(logits, _filled(-_LOGIT_LIMIT, logits.shape, logits.dtype), out=logits)
-    if logits.max() > _LOGIT_LIMIT:
-        np.minimum(logits, _LOGIT_LIMIT, out=logits)
-    return np.exp(logits, out=logits)
+    np.maximum(exponents, _filled(-limit, exponents.shape, exponents.dtype), out=exponents)
+    if exponents.max() > limit:
+        np.minimum(exponents, limit, out=exponents)
+    return (np.exp if scale == 1 else np.exp2)(exponents, out=exponents)
 
 
 def _blocks(count: int, size: int) -> list[slice]:
@@ -176,13 +217,18 @@ class AttentionModel:
         self._layout = list(zip(sizes.items(), pairwise(bounds)))
         self.parameters = parameters.copy()
         self.weights = self._named(self.parameters)
-        self._squares = self._named(np.ones_like(parameters))
+        self._buffer = _Buffers(parameters.dtype)
         if is_new:
             below = np.maximum(leaf_mass, 1e-30).reshape(ways, ways)
             prior = np.vstack([below.sum(axis=1), below])
             self.weights["node"][..., -1] = np.log(prior / prior.sum(axis=1, keepdims=True))
             self.weights["distance"][:] = -np.log1p(np.arange(shape.window))
 
+    @cached_property
+    def _squares(self) -> dict[str, np.ndarray]:
+        """Adagrad's sums of squared slopes, which scoring does without."""
+        return self._named(np.ones_like(self.parameters))
+
     def _named(self, vector: np.ndarray) -> dict[str, np.ndarray]:
         return {name: vector[slice(*span)].reshape(size) for (name, size), span in self._layout}
 
@@ -202,33 +248,49 @@ class AttentionModel:
         starts = np.repeat(bounds[:-1], counts) + ranges(0, counts) * stride
         return sliding_window_view(stream, window + 1)[starts], offsets_of(counts)
 
-    def _attend(self, windows: np.ndarray, states: np.ndarray) -> Iterator[tuple[slice, _Attended]]:
+    def _attend(
+        self, windows: np.ndarray, states: np.ndarray, keep: bool = False
+    ) -> Iterator[tuple[slice, _Attended]]:
         """Fill in the targets' ``states``, a block of windows at a time.
 
-        A state ends in a 1 for the bias, and so does a key.
+        A state ends in a 1 for the bias, and so does a key. Without ``keep``, a block's arrays are
+        overwritten by the next block's.
         """
-        weights, shape = self.weights, self.shape
+        weights, buffer = self.weights, self._buffer
+        window, stride, width = self.shape.window, self.shape.stride, self.shape.width
         places = self._embedding_of.take(windows[:, :-1])
-        nearness = np.exp(weights["distance"])[self._distances] * self._visible
+        nearness = buffer("nearness", stride, window)
+        np.multiply(np.exp(weights["distance"])[self._distances], self._visible, out=nearness)
+        to_queries = weights["query"] * _logit_scale()
+        held = len(windows) if keep else _BLOCK_WINDOWS
+        arrays = _Attended(
+            buffer("inputs", held, window, width),
+            buffer("keys", held, width + 1, window),
+            buffer("queries", held, stride, width),
+            buffer("odds", held, stride, window),
+            buffer("scales", held, stride, 1),
+            buffer("gathered", held, stride, width),
+        )
         for block in _blocks(len(windows), _BLOCK_WINDOWS):
-            inputs = weights["embedding"].take(places[block], 0, mode="clip")
-            keys = np.empty((len(inputs), shape.width + 1, shape.window), inputs.dtype)
+            at = block if keep else slice(block.stop - block.start)
+            done = _Attended(*(array[at] for array in arrays))
+            inputs, keys, queries, odds, scales, gathered = done
+            weights["embedding"].take(places[block], 0, out=inputs, mode="clip")
             keys[:, :-1], keys[:, -1] = inputs.mT, 1
-            own = inputs[:, -shape.stride :]
-            queries = own @ weights["query"]
-            odds = _exp(queries @ keys[:, :-1])
+            own = inputs[:, -stride:]
+            np.matmul(own, to_queries, out=queries)
+            _exp(np.matmul(queries, keys[:, :-1], out=odds))
             odds *= nearness
-            scales = 1 / (odds @ _filled(1, (shape.window, 1), odds.dtype))
-            gathered = odds @ inputs
+            np.reciprocal(odds @ _filled(1, (window, 1), odds.dtype), out=scales)
+            np.matmul(odds, inputs, out=gathered)
             gathered *= scales
-            mixed = gathered @ weights["value"]
+            mixed = np.matmul(gathered, weights["value"], out=buffer("mixed", *own.shape))
             mixed += own
             states[block, :, :-1], states[block, :, -1] = mixed, 1
-            yield block, _Attended(inputs, keys, queries, odds, scales, gathered)
+            yield block, done
 
     def _blank_states(self, windows: np.ndarray) -> np.ndarray:
-        size = (len(windows), self.shape.stride, self.shape.width + 1)
-        return np.empty(size, self.parameters.dtype)
+        return self._buffer("states", len(windows), self.shape.stride, self.shape.width + 1)
 
     def _sorted_targets(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The targets' positions and leaves, sorted so that those below a node are one slice."""
@@ -237,25 +299,30 @@ class AttentionModel:
         order = np.argsort(leaves, kind="stable")[:count]
         return order, leaves.take(order)
 
-    def _turns(self, states: np.ndarray, leaves: np.ndarray) -> Iterator[_Turns]:
+    def _turns(self, states: np.ndarray, order: np.ndarray, leaves: np.ndarray) -> Iterator[_Turns]:
         """Both levels of the softmax, a block of sorted targets at a time. A target is a column."""
-        weights, ways = self.weights["node"], len(self.weights["node"]) - 1
+        weights, ways, buffer = self.weights["node"], len(self.weights["node"]) - 1, self._buffer
+        states, ones = _flat(states), _filled(1, (ways,), states.dtype)
         chosen = np.array(np.divmod(leaves, ways), np.intp)
-        bounds = offsets_of(np.bincount(chosen[0])).tolist()
-        rows = chosen + [[0], [ways]]
-        for span in _blocks(len(leaves), _BLOCK_TARGETS):
-            first, count = span.start, span.stop - span.start
-            nodes = [
-                (branch + 1, slice(max(bounds[branch] - first, 0), bounds[branch + 1] - first))
-                for branch in range(chosen[0, first], chosen[0, span.stop - 1] + 1)
-                if bounds[branch] < bounds[branch + 1]
-            ]
-            columns, logits = states[span].T.copy(), np.empty((2, ways, count), states.dtype)
+        spans = _blocks(len(leaves), _BLOCK_TARGETS)
+        parts = [[] for _ in spans]
+        for node, (start, end) in enumerate(pairwise(offsets_of(np.bincount(chosen[0])).tolist())):
+            while start < end:
+                number, first = divmod(start, _BLOCK_TARGETS)
+                parts[number].append((node + 1, slice(first, first + end - start)))
+                start = spans[number].stop
+        counts = np.array([span.stop - span.start for span in spans], np.intp)
+        taken = (chosen + [[0], [ways]]) * counts.repeat(counts) + ranges(0, counts)
+        for span, nodes in zip(spans, parts):
+            rows = states.take(order[span], 0)
+            columns, logits = buffer("columns", *rows.T.shape), buffer("logits", 2, ways, len(rows))
+            columns[:] = rows.T
+            columns *= _logit_scale()
             np.matmul(weights[0], columns, out=logits[0])
             for node, part in nodes:
                 np.matmul(weights[node], columns[:, part], out=logits[1, :, part])
-            odds, taken = _exp(logits), rows[:, span] * count + np.arange(count)
-            yield _Turns(span, nodes, odds, _filled(1, (ways,), odds.dtype) @ odds, taken)
+            odds = _exp(logits)
+            yield _Turns(span, nodes, rows, odds, ones @ odds, taken[:, span])
 
     def log_probabilities(self, windows: np.ndarray) -> np.ndarray:
         """The natural logarithm of each target's probability, by window. Padding gets 0."""
@@ -263,7 +330,7 @@ class AttentionModel:
         deque(self._attend(windows, states), maxlen=0)
         order, leaves = self._sorted_targets(windows)
         shares = np.empty((2, len(order)), states.dtype)
-        for turns in self._turns(_flat(states).take(order, 0), leaves):
+        for turns in self._turns(states, order, leaves):
             np.divide(turns.odds.take(turns.taken), turns.sums, out=shares[:, turns.span])
         logs = self._log_shares.take(windows[:, -self.shape.stride :])
         logs.ravel()[order] += np.log(shares).sum(0)
@@ -278,57 +345,65 @@ class AttentionModel:
     def _softmax_slopes(self, windows: np.ndarray, states: np.ndarray) -> tuple[_Slope, np.ndarray]:
         """The gradient by the nodes, and by every target's state."""
         order, leaves = self._sorted_targets(windows)
-        weights, ordered = self.weights["node"], _flat(states).take(order, 0)
+        weights, width, buffer = self.weights["node"], self.shape.width, self._buffer
         used = np.append(0, np.flatnonzero(np.bincount(leaves // (len(weights) - 1))) + 1)
-        by_used = np.zeros((len(used), *weights.shape[1:]), states.dtype)
-        by_node = dict(zip(used.tolist(), by_used))
+        by_used = buffer("by_used", *weights.shape)[: len(used)]
+        by_node, by_part = dict(zip(used.tolist(), by_used)), buffer("by_part", *weights[0].shape)
         # The padding takes the zeros of the last row.
-        by_sorted = np.zeros((len(order) + 1, self.shape.width), states.dtype)
-        for span, nodes, errors, sums, taken in self._turns(ordered, leaves):
+        by_sorted = buffer("by_sorted", len(_flat(states)) + 1, width)[: len(order) + 1]
+        by_used[:], by_sorted[-1] = 0, 0
+        for span, nodes, rows, errors, sums, taken in self._turns(states, order, leaves):
             # Dividing the narrow factors by the sums spares dividing the wide errors.
             errors.ravel()[taken] -= sums
             scales = 1 / sums[..., None]
-            scaled = ordered[span] * scales
-            by_level = np.empty((*sums.shape, self.shape.width), states.dtype)
+            scaled = np.multiply(rows, scales, out=buffer("scaled", 2, *rows.shape))
+            by_level = buffer("by_level", *sums.shape, width)
             for node, part in [(0, slice(None)), *nodes]:
                 level = min(node, 1)
                 missed = errors[level, :, part]
-                by_node[node] += missed @ scaled[level, part]
+                by_node[node] += np.matmul(missed, scaled[level, part], out=by_part)
                 np.matmul(missed.T, weights[node, :, :-1], out=by_level[level, part])
             by_level *= scales
-            np.add(*by_level, out=by_sorted[span])
+            np.add(by_level[0], by_level[1], out=by_sorted[span])
         sorted_at = np.full(states.shape[:2], len(order))
         sorted_at.ravel()[order] = np.arange(len(order))
-        return (used, by_used), by_sorted.take(sorted_at, 0)
+        by_states = buffer("by_states", *sorted_at.shape, width)
+        return (used, by_used), by_sorted.take(sorted_at, 0, out=by_states, mode="clip")
 
     def _slopes(self, windows: np.ndarray) -> dict[str, _Slope]:
         """The gradient by each kind of weight, for the rows that the windows use."""
         weights, shape, states = self.weights, self.shape, self._blank_states(windows)
-        attended = list(self._attend(windows, states))
+        attended, buffer = list(self._attend(windows, states, keep=True)), self._buffer
         by_node, by_states = self._softmax_slopes(windows, states)
         to_own, to_gathered = weights["query"].T.copy(), weights["value"].T.copy()
-        by_inputs = np.empty((len(windows), shape.window, shape.width), states.dtype)
-        by_projections = np.empty((2, len(windows), shape.width, shape.width), states.dtype)
-        by_nearness = np.zeros(self._distances.shape, states.dtype)
+        by_inputs = buffer("by_inputs", len(windows), shape.window, shape.width)
+        by_projections = buffer("by_projections", 2, len(windows), shape.width, shape.width)
+        by_nearness = np.zeros(self._distances.size, states.dtype)
+
+        def product(name: str, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+            return np.matmul(left, right, out=buffer(name, *left.shape[:-1], right.shape[-1]))
+
         for block, done in reversed(attended):
-            by_state = by_states[block]
-            by_gathered = by_state @ to_gathered
+            by_state, count = by_states[block], block.stop - block.start
+            by_gathered = product("by_gathered", by_state, to_gathered)
             by_gathered *= done.scales
             # With the keys' last row of ones, one product also subtracts each target's mean.
             means = np.vecdot(by_gathered, done.gathered)[..., None]
-            by_score = np.concatenate([by_gathered, -means], axis=-1) @ done.keys
+            by_score = product("by_score", np.concatenate([by_gathered, -means], -1), done.keys)
             by_score *= done.odds
-            by_query = by_score @ done.inputs
-            by_input = np.matmul(done.odds.mT, by_gathered, out=by_inputs[block])
-            by_input += by_score.mT @ done.queries
-            by_input[:, -shape.stride :] += by_query @ to_own + by_state
+            by_query = product("by_query", by_score, done.inputs)
+            by_input = np.matmul(by_score.mT, done.queries, out=by_inputs[block])
+            by_input *= 1 / _logit_scale()
+            by_input += product("by_values", done.odds.mT, by_gathered)
+            by_own = product("by_own", by_query, to_own)
+            by_own += by_state
+            by_input[:, -shape.stride :] += by_own
             np.matmul(done.inputs[:, -shape.stride :].mT, by_query, out=by_projections[0, block])
             np.matmul(done.gathered.mT, by_state, out=by_projections[1, block])
-            for by_window in by_score:
-                by_nearness += by_window
+            by_nearness += _filled(1, (count,), states.dtype) @ by_score.reshape(count, -1)
 
         places = self._embedding_of.take(windows[:, :-1]).ravel()
-        by_distance = np.bincount(self._distances.ravel(), by_nearness.ravel())
+        by_distance = np.bincount(self._distances.ravel(), by_nearness)
         return {
             "embedding": _sum_rows(places, _flat(by_inputs)),
             "query": (np.arange(shape.width), by_projections[0].sum(axis=0)),

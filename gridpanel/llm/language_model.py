@@ -33,8 +33,9 @@ _COMMON_WORD_BYTES = 32
 # The end of a text is counted as this word, which no text can hold.
 _END = ""
 
-# Long vectors are added up in blocks of this many numbers.
-_BLOCK = 1 << 15
+# Long vectors are added up in blocks of this many numbers. Small blocks spread the weights of the
+# frequent ids, which every copy changes, over many tasks.
+_BLOCK = 1 << 12
 
 _ENCODED_SCHEMA = (
     "doc_id bigint, held_out boolean, n_tokens bigint, n_common bigint, common_logs double, "
@@ -118,22 +119,26 @@ def _encode(
 def _sum_vectors(
     ids: DataFrame, work: Callable[[Batches], np.ndarray], length: int, kind: np.dtype
 ) -> np.ndarray:
-    """The sum of the vectors that ``work`` makes of each partition, added up by the executors."""
+    """The sum of the vectors that ``work`` makes of each partition, added up by the executors.
+
+    Blocks of zeros are not sent, and what was shuffled for the sum is released once it is known.
+    """
 
     def cut(batches: Batches) -> Batches:
-        vector = work(slices(batches, "ids"))
+        vector = work(slices(batches, "ids")).astype(kind, copy=False)
         for first in range(0, length, _BLOCK):
-            block = vector[first : first + _BLOCK].astype(kind)
-            yield pa.record_batch({"first": [first], "block": [block.tobytes()]})
+            if (block := vector[first : first + _BLOCK]).any():
+                yield pa.record_batch({"first": [first], "block": [block.tobytes()]})
 
     def add(copies: pa.Table) -> pa.Table:
         total = sum(np.frombuffer(block.as_buffer(), kind) for block in copies["block"])
         return pa.table({"first": copies["first"][:1], "block": [total.tobytes()]})
 
     schema, vector = "first bigint, block binary", np.zeros(length)
-    sums = map_batches(ids, cut, schema).groupBy("first").applyInArrow(add, schema)
+    sums = map_batches(ids, cut, schema).groupBy("first").applyInArrow(add, schema).rdd
     for first, block in sums.collect():
         vector[first : first + _BLOCK] = np.frombuffer(block, kind)
+    sums.cleanShuffleDependencies(blocking=True)
     return vector
 
 
@@ -154,6 +159,7 @@ def train_attention(
     """The id counts and the parameters of an `AttentionModel` learnt from all rows' ``ids``.
 
     Rows are dealt to the passes by their number ``row``. Copies are weighted by their tokens.
+    A pass leaves neither its shuffles nor its broadcast weights on disk.
     """
     id_type = np.min_scalar_type(vocabulary)
 
@@ -164,16 +170,25 @@ def train_attention(
     id_counts = _sum_vectors(encoded.select("ids"), count_ids, vocabulary, np.dtype(float))
 
     def train_pass(start: np.ndarray, number: int) -> np.ndarray:
+        sent = encoded.sparkSession.sparkContext.broadcast((id_counts, start))
+
         def weighted_change(batches: Batches) -> np.ndarray:
-            model, tokens = AttentionModel(id_counts, shape, start), 0
+            counts, before = sent.value
+            model, tokens = AttentionModel(counts, shape, before), 0
             for batch in batches:
                 ids, offsets = unpack(batch["ids"], id_type)
                 model.learn(ids, offsets, rate / (number + 1))
                 tokens += len(ids)
-            return np.append(model.parameters - start, 1) * float(tokens)
-
-        share = _dealt_to_cores(encoded.where(F.pmod("row", passes) == number)).select("ids")
-        sums = _sum_vectors(share, weighted_change, len(start) + 1, start.dtype)
+            change = np.ones(len(before) + 1, before.dtype)
+            np.subtract(model.parameters, before, out=change[:-1])
+            change *= float(tokens)
+            return change
+
+        try:
+            share = _dealt_to_cores(encoded.where(F.pmod("row", passes) == number)).select("ids")
+            sums = _sum_vectors(share, weighted_change, len(start) + 1, start.dtype)
+        finally:
+            sent.destroy(blocking=True)
         return (start + sums[:-1] / max(sums[-1], 1)).astype(start.dtype)
 
     parameters = AttentionModel(id_counts, shape).parameters

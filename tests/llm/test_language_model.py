@@ -3,7 +3,8 @@ import tracemalloc
 import zlib
 from collections import Counter
 from itertools import product
-from math import log10
+from math import e, log2, log10
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from gridpanel.llm.attention import Architecture, AttentionModel
 from gridpanel.llm.corpus import read_corpus
-from gridpanel.llm.language_model import _dealt_to_cores, score_documents
+from gridpanel.llm.language_model import _dealt_to_cores, score_documents, train_attention
 from gridpanel.llm.queries import SCORING_RANKS, language_model_scores
 from gridpanel.llm.subwords import tokenizer_file
 from tests.llm.support import ODD_ROWS, documents, in_order, prose
@@ -152,6 +153,57 @@ def test_scoring_never_holds_the_logits_of_a_whole_batch():
     assert peak < 10 << 20
 
 
+def test_learning_reuses_its_working_arrays():
+    model = AttentionModel(1e6 / np.arange(1, 50_001), Architecture())
+    ids = np.random.default_rng(7).integers(0, 2000, 128 * 96)
+    model.learn(ids, np.array([0, len(ids)]), rate=0.3)
+    tracemalloc.start()
+    try:
+        model.learn(ids, np.array([0, len(ids)]), rate=0.3)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 6 << 20
+
+
+def test_a_batch_leaves_no_trace_in_the_next(model):
+    ids = np.random.default_rng(8).integers(0, 20, 400)
+    few, many = (model.windows(ids, np.array([0, count]))[0] for count in (10, 400))
+    logs, gradient = model.log_probabilities(few), model.gradient(few)
+    model.gradient(many)
+    np.testing.assert_allclose(model.gradient(few), gradient, atol=1e-12)
+    np.testing.assert_allclose(model.log_probabilities(few), logs, atol=1e-12)
+
+
+@pytest.mark.parametrize("spread", [1, 8])
+def test_powers_of_two_and_of_e_agree_within_and_beyond_the_logit_limit(model, monkeypatch, spread):
+    model.parameters *= spread
+    windows, _ = model.windows(np.random.default_rng(9).integers(0, 20, 40), np.array([0, 40]))
+    results = []
+    for scale in (1.0, log2(e)):
+        monkeypatch.setattr("gridpanel.llm.attention._logit_scale", lambda scale=scale: scale)
+        results.append(np.append(model.log_probabilities(windows), model.gradient(windows)))
+    np.testing.assert_allclose(*results, atol=1e-7)
+
+
+def test_training_leaves_no_shuffled_copies_or_broadcast_weights_on_disk(spark):
+    context = spark.sparkContext
+    blocks = context._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+
+    def spark_files() -> set[Path]:
+        shuffled = (path for folder in blocks for path in Path(folder).rglob("shuffle_*"))
+        return {*shuffled, *Path(context._temp_dir).iterdir()}
+
+    # Each row's 32 made-up ids are the bytes of a digest.
+    rows = spark.range(200, numPartitions=context.defaultParallelism + 1).selectExpr(
+        "id AS row", "unhex(sha2(string(id), 512)) AS ids"
+    )
+    before = spark_files()
+    id_counts, _ = train_attention(rows, 65_535, Architecture(), passes=2, rate=0.3)
+    assert id_counts.sum() == 200 * 32
+    assert spark_files() - before == set()
+
+
 def test_training_rows_reach_every_core_although_half_the_splits_are_empty(spark):
     cores = spark.sparkContext.defaultParallelism
     rows = spark.range(2000 * cores, numPartitions=4 * cores).toDF("row")
