@@ -7,8 +7,9 @@ projection and the output projection into that of the values.
 The next id comes from a two-level hierarchical softmax with a leaf for every id. So the
 probabilities of all ids add up to one, at the cost of twice the root of their number in logits.
 
-Attention is a stack of matrix products, one for each window. A batch is worked through in blocks
-that fit a core's cache, and a step touches only the embeddings and nodes that its batch has used.
+Attention is a stack of matrix products, one for each band of a window's targets, which leaves out
+the ids after that band. A batch is worked through in blocks that fit a core's cache, and a step
+touches only the embeddings and nodes that its batch has used.
 """
 
 from collections import deque
@@ -28,14 +29,25 @@ from gridpanel.llm.arrays import offsets_of, ranges, row_sums
 # Logits are held within this distance of 0, which keeps their exponentials finite.
 _LOGIT_LIMIT = 30.0
 
-# The sizes of a block of attention, of the softmax and of a step. Only speed and rounding depend on
-# them.
+# The sizes of a band and a block of attention, of a block of the softmax and of a step. Only speed
+# and rounding depend on them.
+_BAND_TARGETS = 48
 _BLOCK_WINDOWS = 8
 _BLOCK_TARGETS = 128
 _BLOCK_WEIGHTS = 1 << 15
 
 _CACHE_LINE_BYTES = 64
 
+# Adding the rounder makes a single-precision number whole, and leaves it in the lowest bits. These
+# constants are arrays because NumPy would convert plain numbers at every call.
+_FRACTION_BITS = np.array(23, np.uint32)
+_ROUNDER = np.array(1.5 * 2**23, np.float32)
+
+# Up to 1/2 either side of 0, 2^x is ((x + shift)^2 + lift) / ((x - shift)^2 + lift) within 5e-7.
+_POWER_SHIFT = np.array(4.33892057, np.float32)
+_POWER_LIFT = np.array(6.21288164, np.float32)
+_POWER_FACTOR = np.array(1 / (4 * _POWER_SHIFT))
+
 # Some rows of a weight array, in ascending order, and the gradient by those rows.
 _Slope = tuple[np.ndarray, np.ndarray]
 
@@ -68,8 +80,20 @@ class Architecture:
             raise ValueError("the width must be even")
 
 
+class _Band(NamedTuple):
+    """Some ``targets`` of a window, how many ids the last has ``seen``, and those pairs' cells."""
+
+    targets: slice
+    seen: int
+    cells: slice
+
+    def of(self, pairs: np.ndarray) -> np.ndarray:
+        """The band's part of every window's pairs, as a matrix of targets by ids."""
+        return pairs[:, self.cells].reshape(len(pairs), -1, self.seen)
+
+
 class _Attended(NamedTuple):
-    """What attention leaves for the backward pass. Its shares are ``odds * scales``."""
+    """What attention leaves for the backward pass. A band's shares are ``odds * scales``."""
 
     inputs: np.ndarray
     keys: np.ndarray
@@ -123,31 +147,71 @@ def _filled(value: float, shape: tuple[int, ...], kind: np.dtype) -> np.ndarray:
     return filled
 
 
+@cache
+def _has_vector_code(function: str) -> bool:
+    """Whether NumPy works out an exponential function for several numbers at once on this CPU."""
+    loops = opt_func_info(f"^{function}$", "float32").get(function, {}).values()
+    return not all(loop["current"].startswith("baseline") for loop in loops)
+
+
 @cache
 def _logit_scale() -> float:
-    """The factor that turns logits into the exponents that `_exp` takes.
+    """The factor that turns logits into the exponents that `_odds` takes.
 
-    Powers of 2 are faster than those of e, but only where NumPy has vector code for them.
+    Powers of 2 are faster than those of e, unless NumPy has vector code for the latter alone.
     """
-    loops = opt_func_info("^exp2$", "float32").get("exp2", {}).values()
-    return 1.0 if all(loop["current"].startswith("baseline") for loop in loops) else log2(e)
+    return 1.0 if _has_vector_code("exp") and not _has_vector_code("exp2") else log2(e)
+
 
+def _scaled_powers_of_two(exponents: np.ndarray, buffer: _Buffers) -> None:
+    """Turn single-precision exponents within 100 of 0 into 2^x times `_POWER_FACTOR`.
 
-def _exp(exponents: np.ndarray) -> np.ndarray:
-    """The exponentials of logits that were multiplied by `_logit_scale`, in place."""
+    Plain arithmetic has vector code, so all these steps take half the time of a scalar ``exp2``.
+    """
+    rounded, spare = buffer("rounded", *exponents.shape), buffer("spare", *exponents.shape)
+    np.add(exponents, _ROUNDER, out=rounded)
+    exponents -= np.subtract(rounded, _ROUNDER, out=spare)
+    np.square(np.subtract(exponents, _POWER_SHIFT, out=spare), out=spare)
+    spare += _POWER_LIFT
+    exponents /= spare
+    exponents += _POWER_FACTOR
+    bits, doublings = exponents.view(np.uint32), rounded.view(np.uint32)
+    doublings <<= _FRACTION_BITS
+    bits += doublings
+
+
+def _odds(exponents: np.ndarray, buffer: _Buffers) -> np.ndarray:
+    """A fixed multiple of the exponentials of logits times `_logit_scale`, in place."""
     scale = _logit_scale()
     limit = _LOGIT_LIMIT * scale
     # This takes half the time of ``clip``.
     np.maximum(exponents, _filled(-limit, exponents.shape, exponents.dtype), out=exponents)
     if exponents.max() > limit:
         np.minimum(exponents, limit, out=exponents)
-    return (np.exp if scale == 1 else np.exp2)(exponents, out=exponents)
+    if scale == 1:
+        np.exp(exponents, out=exponents)
+    elif exponents.dtype != np.float32 or _has_vector_code("exp2"):
+        np.exp2(exponents, out=exponents)
+    else:
+        _scaled_powers_of_two(exponents, buffer)
+    return exponents
 
 
 def _blocks(count: int, size: int) -> list[slice]:
     return [slice(at, min(at + size, count)) for at in range(0, count, size)]
 
 
+def _bands(shape: Architecture) -> list[_Band]:
+    """A window's targets in bands, whose pairs with the ids that they see follow one another."""
+    bands, first = [], 0
+    for targets in _blocks(shape.stride, _BAND_TARGETS):
+        seen = shape.window - shape.stride + targets.stop
+        end = first + (targets.stop - targets.start) * seen
+        bands.append(_Band(targets, seen, slice(first, end)))
+        first = end
+    return bands
+
+
 def _flat(vectors: np.ndarray) -> np.ndarray:
     return vectors.reshape(-1, vectors.shape[-1])
 
@@ -199,7 +263,9 @@ class AttentionModel:
         self._leaves = np.append(leaves, ways * ways).astype(np.min_scalar_type(ways * ways))
         self._log_shares = np.append(np.log(mass / leaf_mass[leaves]), 0)
         self._embedding_of = np.append(np.minimum(ranks, half + ranks % half), 0)
-        distances = np.arange(shape.window)[-shape.stride :, None] - np.arange(shape.window)
+        self._bands = _bands(shape)
+        gaps = np.arange(shape.window)[-shape.stride :, None] - np.arange(shape.window)
+        distances = np.concatenate([gaps[band.targets, : band.seen] for band in self._bands], None)
         self._visible, self._distances = distances >= 0, distances.clip(0)
 
         # A node's last column is its bias.
@@ -259,7 +325,7 @@ class AttentionModel:
         weights, buffer = self.weights, self._buffer
         window, stride, width = self.shape.window, self.shape.stride, self.shape.width
         places = self._embedding_of.take(windows[:, :-1])
-        nearness = buffer("nearness", stride, window)
+        nearness = buffer("nearness", len(self._distances))
         np.multiply(np.exp(weights["distance"])[self._distances], self._visible, out=nearness)
         to_queries = weights["query"] * _logit_scale()
         held = len(windows) if keep else _BLOCK_WINDOWS
@@ -267,7 +333,7 @@ class AttentionModel:
             buffer("inputs", held, window, width),
             buffer("keys", held, width + 1, window),
             buffer("queries", held, stride, width),
-            buffer("odds", held, stride, window),
+            buffer("odds", held, len(nearness)),
             buffer("scales", held, stride, 1),
             buffer("gathered", held, stride, width),
         )
@@ -279,10 +345,15 @@ class AttentionModel:
             keys[:, :-1], keys[:, -1] = inputs.mT, 1
             own = inputs[:, -stride:]
             np.matmul(own, to_queries, out=queries)
-            _exp(np.matmul(queries, keys[:, :-1], out=odds))
+            banded = [(band.targets, band.seen, band.of(odds)) for band in self._bands]
+            for targets, seen, pairs in banded:
+                np.matmul(queries[:, targets], keys[:, :-1, :seen], out=pairs)
+            _odds(odds, buffer)
             odds *= nearness
-            np.reciprocal(odds @ _filled(1, (window, 1), odds.dtype), out=scales)
-            np.matmul(odds, inputs, out=gathered)
+            for targets, seen, pairs in banded:
+                np.matmul(pairs, _filled(1, (seen, 1), odds.dtype), out=scales[:, targets])
+                np.matmul(pairs, inputs[:, :seen], out=gathered[:, targets])
+            np.reciprocal(scales, out=scales)
             gathered *= scales
             mixed = np.matmul(gathered, weights["value"], out=buffer("mixed", *own.shape))
             mixed += own
@@ -321,7 +392,7 @@ class AttentionModel:
             np.matmul(weights[0], columns, out=logits[0])
             for node, part in nodes:
                 np.matmul(weights[node], columns[:, part], out=logits[1, :, part])
-            odds = _exp(logits)
+            odds = _odds(logits, buffer)
             yield _Turns(span, nodes, rows, odds, ones @ odds, taken[:, span])
 
     def log_probabilities(self, windows: np.ndarray) -> np.ndarray:
@@ -354,7 +425,7 @@ class AttentionModel:
         by_used[:], by_sorted[-1] = 0, 0
         for span, nodes, rows, errors, sums, taken in self._turns(states, order, leaves):
             # Dividing the narrow factors by the sums spares dividing the wide errors.
-            errors.ravel()[taken] -= sums
+            errors.ravel()[taken.ravel()] -= sums.ravel()
             scales = 1 / sums[..., None]
             scaled = np.multiply(rows, scales, out=buffer("scaled", 2, *rows.shape))
             by_level = buffer("by_level", *sums.shape, width)
@@ -389,12 +460,23 @@ class AttentionModel:
             by_gathered *= done.scales
             # With the keys' last row of ones, one product also subtracts each target's mean.
             means = np.vecdot(by_gathered, done.gathered)[..., None]
-            by_score = product("by_score", np.concatenate([by_gathered, -means], -1), done.keys)
+            centred = np.concatenate([by_gathered, -means], -1)
+            by_score = buffer("by_score", *done.odds.shape)
+            banded = [(b.targets, b.seen, b.of(done.odds), b.of(by_score)) for b in self._bands]
+            for targets, seen, _, by_pair in banded:
+                np.matmul(centred[:, targets], done.keys[..., :seen], out=by_pair)
             by_score *= done.odds
-            by_query = product("by_query", by_score, done.inputs)
-            by_input = np.matmul(by_score.mT, done.queries, out=by_inputs[block])
-            by_input *= 1 / _logit_scale()
-            by_input += product("by_values", done.odds.mT, by_gathered)
+            by_query, by_input = buffer("by_query", *by_state.shape), by_inputs[block]
+            queries = np.multiply(done.queries, 1 / _logit_scale(), out=done.queries)
+            # The last band sees the whole window, so it starts the sums.
+            for targets, seen, odds, by_pair in reversed(banded):
+                np.matmul(by_pair, done.inputs[:, :seen], out=by_query[:, targets])
+                is_last = seen == shape.window
+                by_seen = by_input if is_last else buffer("by_seen", count, seen, shape.width)
+                np.matmul(by_pair.mT, queries[:, targets], out=by_seen)
+                by_seen += product("by_values", odds.mT, by_gathered[:, targets])
+                if not is_last:
+                    by_input[:, :seen] += by_seen
             by_own = product("by_own", by_query, to_own)
             by_own += by_state
             by_input[:, -shape.stride :] += by_own

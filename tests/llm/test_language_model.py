@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from gridpanel.llm.attention import Architecture, AttentionModel
+from gridpanel.llm.attention import Architecture, AttentionModel, _Buffers, _odds
 from gridpanel.llm.corpus import read_corpus
 from gridpanel.llm.language_model import _dealt_to_cores, score_documents, train_attention
 from gridpanel.llm.queries import SCORING_RANKS, language_model_scores
@@ -30,6 +30,13 @@ def model() -> AttentionModel:
     return AttentionModel(counts, SMALL, np.random.default_rng(1).normal(0, 0.7, size))
 
 
+@pytest.fixture
+def scalar_exponentials(monkeypatch) -> None:
+    """A CPU for which NumPy works out exponentials one number at a time."""
+    monkeypatch.setattr("gridpanel.llm.attention._has_vector_code", lambda function: False)
+    monkeypatch.setattr("gridpanel.llm.attention._logit_scale", lambda: log2(e))
+
+
 def token_logs(model: AttentionModel, ids: list[int]) -> np.ndarray:
     windows, _ = model.windows(np.array(ids), np.array([0, len(ids)]))
     return model.log_probabilities(windows).ravel()
@@ -186,6 +193,41 @@ def test_powers_of_two_and_of_e_agree_within_and_beyond_the_logit_limit(model, m
     np.testing.assert_allclose(*results, atol=1e-7)
 
 
+def test_odds_keep_single_precision_without_scalar_exponentials(scalar_exponentials, monkeypatch):
+    exponents = np.append(np.linspace(-50, 50, 100_001), [-1e30, 1e30]).astype(np.float32)
+    exact = np.exp2(exponents.clip(-30 * log2(e), 30 * log2(e)), dtype=float)
+    with monkeypatch.context() as patched:
+        patched.delattr(np, "exp")
+        patched.delattr(np, "exp2")
+        factors = _odds(exponents, _Buffers(exponents.dtype)) / exact
+    np.testing.assert_allclose(factors, factors.mean(), rtol=1e-6)
+
+
+def test_single_precision_odds_give_the_model_of_double_precision(model, scalar_exponentials):
+    single = AttentionModel(np.arange(20.0) ** 2, SMALL, model.parameters.astype(np.float32))
+    windows, _ = model.windows(np.random.default_rng(10).integers(0, 20, 40), np.array([0, 40]))
+    for result in (AttentionModel.log_probabilities, AttentionModel.gradient):
+        np.testing.assert_allclose(result(single, windows), result(model, windows), atol=5e-5)
+
+
+def test_attention_leaves_out_half_of_the_pairs_that_no_target_sees():
+    model = AttentionModel(np.ones(20), Architecture())
+    windows, _ = model.windows(np.arange(96) % 20, np.array([0, 96]))
+    ((_, attended),) = model._attend(windows, model._blank_states(windows))
+    seen = sum(range(33, 129))
+    assert np.count_nonzero(attended.odds) == seen
+    assert attended.odds.size - seen <= (96 * 128 - seen) / 2
+
+
+@pytest.mark.parametrize("targets", [1, 2])
+def test_bands_change_neither_probabilities_nor_gradient(model, monkeypatch, targets):
+    monkeypatch.setattr("gridpanel.llm.attention._BAND_TARGETS", targets)
+    banded = AttentionModel(np.arange(20.0) ** 2, SMALL, model.parameters)
+    windows, _ = model.windows(np.random.default_rng(11).integers(0, 20, 40), np.array([0, 7, 40]))
+    for result in (AttentionModel.log_probabilities, AttentionModel.gradient):
+        np.testing.assert_allclose(result(banded, windows), result(model, windows), atol=1e-12)
+
+
 def test_training_leaves_no_shuffled_copies_or_broadcast_weights_on_disk(spark):
     context = spark.sparkContext
     blocks = context._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
